@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import partial
 from itertools import product
 
@@ -15,9 +14,9 @@ from tellerhouse.fraud.enrich import Histories
 from tellerhouse.fraud.report import event_type, rule_hits, sequence_hits
 from tellerhouse.fraud.rules import AMOUNT_PROBING, CITY_CHANGE, EVENT_TYPES
 from tellerhouse.functions.columns import any_of, present
-from tellerhouse.functions.temporal import day_of
+from tellerhouse.functions.temporal import MINUTE, day_of
 from tellerhouse.model import BLACKLIST_COLUMNS, INT, REPORT_COLUMNS, TEXT, schema
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import attach, having_key
 from tellerhouse.storage import materialize, small_table
 from tellerhouse.threads import concurrently
 
@@ -146,11 +145,11 @@ def threshold_sweep(
     """
     setting = schema(event_type=INT, window_minutes=INT, rejects=INT)
     moves = {
-        (EVENT_TYPES[CITY_CHANGE], minutes, 0): rules.changes_city(timedelta(minutes=minutes))
+        (EVENT_TYPES[CITY_CHANGE], minutes, 0): rules.changes_city(minutes * MINUTE)
         for minutes in city_minutes
     }
     probes = {
-        (EVENT_TYPES[AMOUNT_PROBING], minutes, n): rules.ends_probing(n, timedelta(minutes=minutes))
+        (EVENT_TYPES[AMOUNT_PROBING], minutes, n): rules.ends_probing(n, minutes * MINUTE)
         for minutes, n in product(probing_minutes, probing_rejects)
     }
 
@@ -158,9 +157,11 @@ def threshold_sweep(
         met = [F.when(test, F.struct(*map(F.lit, key)).cast(setting)) for key, test in tests.items()]
         return steps.where(any_of(tests.values())).select("card_num", F.inline(F.array(*met)))
 
+    steps = rules.city_steps(transactions, terminals, max(city_minutes) * MINUTE)
+    runs = rules.withdrawal_runs(transactions, max(probing_rejects), max(probing_minutes) * MINUTE)
     counts = (
-        hits(rules.city_steps(transactions, terminals), moves)
-        .union(hits(rules.withdrawal_runs(transactions, max(probing_rejects)), probes))
+        hits(steps, moves)
+        .union(hits(runs, probes))
         .where(present("event_type"))
         .groupBy(setting.names)
         .agg(F.count("*").alias("hits"), F.count_distinct("card_num").alias("cards"))
@@ -213,7 +214,7 @@ def restatement(
 
 def cards_ever_held(histories: Histories, passports: DataFrame) -> DataFrame:
     """The cards that any chain of versions, of any time, links to one of the passports."""
-    clients = histories.clients.join(passports, "passport_num", "left_semi")
+    clients = having_key(histories.clients, passports, "passport_num")
     owners = clients.select(F.col("client_id").alias("client"))
-    accounts = histories.accounts.join(owners, "client", "left_semi")
-    return histories.cards.join(accounts, "account_num", "left_semi").select("card_num")
+    accounts = having_key(histories.accounts, owners, "client")
+    return having_key(histories.cards, accounts, "account_num").select("card_num")

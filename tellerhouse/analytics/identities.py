@@ -12,7 +12,7 @@ from tellerhouse.functions.text import is_blank
 from tellerhouse.operators.asof import Lookup, as_of_join, has_extent
 from tellerhouse.operators.graph import connected_components, nearest_seeds
 from tellerhouse.operators.scd2 import live_versions
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import attach, having_key
 from tellerhouse.storage import materialize
 
 # What clerks enter for a client without a phone.
@@ -31,7 +31,7 @@ def shared_passports(clients: DataFrame) -> DataFrame:
     )
     periods = materialize(_where_clients_meet(periods, ["passport_num"]).distinct(), "periods")
     starts = periods.toDF("passport_num", "other_id", "other_from", "other_to")
-    holders = Lookup(periods.withColumn("own_to", F.col("effective_to")), "passport_num")
+    holders = Lookup.of(periods.withColumn("own_to", F.col("effective_to")), "passport_num")
     return (
         as_of_join(starts, "other_from", holders, how="inner")
         .where(F.col("client_id") != F.col("other_id"))
@@ -93,7 +93,7 @@ def shared_identifiers(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     memberships = (
         holders(known, "passport_num")
         .union(holders(known.where(F.col("phone") != PLACEHOLDER_PHONE), "phone"))
-        .union(holders(attach(owned, _client_ids(known), "client_id", "left_semi"), "account_num"))
+        .union(holders(having_key(owned, known, "client_id"), "account_num"))
     )
     shared = _where_clients_meet(memberships, ["group"]).distinct()
     return materialize(shared.withColumnRenamed("client_id", "node"), "memberships")
@@ -111,7 +111,9 @@ def identity_clusters(clients: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     linked = attach(members, clusters, "component").withColumnRenamed("node", "client_id")
     return (
-        _client_ids(clients)
+        clients.where(present("client_id"))
+        .select("client_id")
+        .distinct()
         .join(linked, "client_id", "left")
         .select(
             "client_id",
@@ -126,16 +128,12 @@ def distance_to_blacklist(
 ) -> DataFrame:
     """For clients connected to someone who ever held a listed passport: how closely, and to whom."""
     with_passport = clients.where(present("client_id") & ~is_blank("passport_num"))
-    listed = with_passport.join(blacklist, "passport_num", "left_semi")
+    listed = having_key(with_passport, blacklist, "passport_num")
     seeds = listed.select(F.col("client_id").alias("node"))
     reached = nearest_seeds(shared_identifiers(clients, accounts), seeds)
     return reached.toDF("client_id", "hops", "nearest_listed")
 
 
-def _client_ids(clients: DataFrame) -> DataFrame:
-    return clients.where(present("client_id")).select("client_id").distinct()
-
-
 def _pair() -> list[Column]:
     return [
         F.least("client_id", "other_id").alias("client_a"),

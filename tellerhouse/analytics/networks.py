@@ -11,7 +11,7 @@ from tellerhouse.analytics.alerts import confirmed_fraud
 from tellerhouse.fraud.rules import WITHDRAW
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import WEEK, shift, time_slot
-from tellerhouse.operators.graph import personalized_pagerank
+from tellerhouse.operators.graph import bipartite_pagerank
 from tellerhouse.operators.skew import attach
 from tellerhouse.storage import materialize
 
@@ -42,19 +42,13 @@ def common_points(
 
 
 def propagate_risk(
-    transactions: DataFrame, verdicts: DataFrame, steps: int = 10, damping: float = 0.85
+    transactions: DataFrame, verdicts: DataFrame, laps: int = 5, damping: float = 0.85
 ) -> DataFrame:
-    """Spread ``risk`` from defrauded cards over the graph of cards and the terminals they used."""
-
-    def node(kind: str, key: str) -> Column:
-        return F.struct(F.lit(kind).alias("node_type"), F.col(key).alias("node_id"))
-
-    card, terminal = node("card", "card_num"), node("terminal", "terminal")
-    uses = transactions.where(present("card_num", "terminal")).select("card_num", "terminal")
-    edges = uses.distinct().select(card.alias("a"), terminal.alias("b"))
-    seeds = confirmed_fraud(transactions, verdicts).select(card.alias("node"))
-    ranked = personalized_pagerank(edges, seeds, steps, damping)
-    return ranked.select("node.*", F.col("score").alias("risk"))
+    """Spread ``risk`` from defrauded cards to their terminals and back again, ``laps`` times."""
+    uses = transactions.where(present("card_num", "terminal"))
+    edges = uses.select(F.col("card_num").alias("card"), "terminal").distinct()
+    seeds = confirmed_fraud(transactions, verdicts).select("card_num")
+    return bipartite_pagerank(edges, seeds, laps, damping).toDF("node_type", "node_id", "risk")
 
 
 def travelling_pairs(transactions: DataFrame, gap: timedelta = MEETING_GAP) -> DataFrame:
@@ -74,7 +68,7 @@ def travelling_pairs(transactions: DataFrame, gap: timedelta = MEETING_GAP) -> D
         "meetings",
     )
 
-    # Cards sort by their number of visits, so it is the less active one whose visits are followed.
+    # Cards sort by their number of uses, so it is the less active one whose visits are followed.
     left_out = F.least("card.busiest", "other_card.busiest")["terminal"].alias("terminal")
     questions = found.select("card", "other_card", left_out).distinct()
     followed = questions.join(visits, ["card", "terminal"])
@@ -92,24 +86,28 @@ def travelling_pairs(transactions: DataFrame, gap: timedelta = MEETING_GAP) -> D
 def _visits(transactions: DataFrame, gap: timedelta) -> DataFrame:
     """The distinct withdrawal ``times`` per card, terminal and slot of length ``gap``.
 
-    ``card`` holds the card's visit count, number and busiest terminal. Cards that used a single
+    ``card`` holds the card's count of uses, its number and busiest terminal. Cards that used a single
     terminal are left out.
     """
     usable = present("card_num", "terminal", "trans_date") & (F.col("oper_type") == WITHDRAW)
     withdrawals = transactions.where(usable)
-    traffic = withdrawals.groupBy("terminal").agg(F.count("*").alias("traffic"))
     visits = withdrawals.groupBy(
         "card_num", "terminal", time_slot("trans_date", gap).alias("slot")
     ).agg(F.collect_set("trans_date").alias("times"))
+    uses = withdrawals.groupBy("card_num", "terminal").count()
+    traffic = uses.groupBy("terminal").agg(F.sum("count").alias("traffic"))
     rank = F.struct("traffic", "terminal")
     cards = (
-        attach(withdrawals, traffic, "terminal")
+        attach(uses, traffic, "terminal")
         .groupBy("card_num")
-        .agg(F.count("*").alias("visits"), F.max(rank).alias("busiest"), F.min(rank).alias("calmest"))
-        .where(F.col("busiest") != F.col("calmest"))
-        .select("card_num", F.struct("visits", "card_num", "busiest").alias("card"))
+        .agg(
+            F.struct(F.sum("count").alias("uses"), "card_num", F.max(rank).alias("busiest")),
+            F.count("*"),
+        )
+        .toDF("card_num", "card", "terminals")
+        .where(F.col("terminals") > 1)
     )
-    return attach(visits, cards, "card_num").drop("card_num")
+    return attach(visits, cards, "card_num").drop("card_num", "terminals")
 
 
 def _meetings(

@@ -11,6 +11,7 @@ from tellerhouse.functions.columns import present
 from tellerhouse.functions.money import total
 from tellerhouse.functions.text import is_blank, strip_strings
 from tellerhouse.operators.bloom import possibly_present
+from tellerhouse.operators.skew import lacking_key
 from tellerhouse.storage import materialize
 
 
@@ -21,13 +22,12 @@ def past_exposure(
 
     A listing can be backdated, and the daily report never returns to the days it has closed.
     """
-    newly_listed = materialize(
+    earliest = (
         delivered.where(present("passport_num", "entry_dt"))
         .groupBy("passport_num")
         .agg(F.min("entry_dt").alias("entry_dt"))
-        .join(blacklist.select("passport_num").distinct(), "passport_num", "left_anti"),
-        "listings",
     )
+    newly_listed = materialize(lacking_key(earliest, blacklist, "passport_num"), "listings")
     return (
         blacklisted_passport(transactions, histories, newly_listed)
         .groupBy("passport_num", "entry_dt")

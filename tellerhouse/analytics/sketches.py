@@ -18,7 +18,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 # Below this size, an amount survives the trip through a double to the last cent.
 _EXACT_AS_DOUBLE = 10**13
-_BUCKETS_PER_HEAVY_HITTER = 64
+_BUCKETS_PER_HEAVY_HITTER = 16
 
 
 def active_cards(transactions: DataFrame, terminals: DataFrame, days: int = 7) -> DataFrame:

@@ -20,7 +20,7 @@ def account_turnover(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """Each account's successful deposits, withdrawals and payments per day, with a running net."""
     kind = F.col("oper_type")
     settled = transactions.where(succeeded() & present("amt") & kind.isin(*_TOTALS.values()))
-    accounts = Lookup(distinct_periods(cards, "card_num", "account_num"), "card_num")
+    accounts = Lookup.of(distinct_periods(cards, "card_num", "account_num"), "card_num")
     net = F.col("deposits") - F.col("withdrawals") - F.col("payments")
     to_date = Window.partitionBy("account_num").orderBy("trans_day")
     return (

@@ -11,6 +11,7 @@ from tellerhouse.fraud.rules import was_rejected
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import DAY, HOUR, SECOND, clock_ticks, ticks, time_slot
 from tellerhouse.model import MONEY_TOTAL
+from tellerhouse.operators.ordered import window_by
 from tellerhouse.operators.skew import attach, hot_key_condition
 
 VELOCITY_COLUMNS = ("count_1h", "rejects_1h", "count_24h", "amt_24h", "idle_seconds")
@@ -18,12 +19,11 @@ VELOCITY_COLUMNS = ("count_1h", "rejects_1h", "count_24h", "amt_24h", "idle_seco
 _MEASURES = ("_rows", "_rejects", "_amount")
 
 
-def with_velocity(transactions: DataFrame, key_sizes_from: DataFrame | None = None) -> DataFrame:
+def with_velocity(transactions: DataFrame) -> DataFrame:
     """Add ``VELOCITY_COLUMNS`` to the transactions that have a card and a time.
 
     Both periods include both their ends, so rows of the same instant get equal values.
-    ``idle_seconds`` is the time since the card's latest strictly earlier transaction. Hot cards
-    are sought in ``key_sizes_from``, if there is a cheaper frame with the same cards.
+    ``idle_seconds`` is the time since the card's latest strictly earlier transaction.
     """
     usable = transactions.where(present("card_num", "trans_date"))
     events = usable.withColumns(
@@ -35,7 +35,7 @@ def with_velocity(transactions: DataFrame, key_sizes_from: DataFrame | None = No
         }
     )
     columns = [*transactions.columns, *VELOCITY_COLUMNS]
-    hot = hot_key_condition(usable if key_sizes_from is None else key_sizes_from, "card_num")
+    hot = hot_key_condition(usable, "card_num")
     if hot is None:
         return _trailing(events, "card_num").select(columns)
     busy = events.where(hot)
@@ -48,7 +48,7 @@ def _trailing(events: DataFrame, *keys: str) -> DataFrame:
 
     Spark would add up a sliding frame afresh for every row, which is quadratic for a busy card.
     """
-    in_time = Window.partitionBy(*keys).orderBy("_tick")
+    in_time = window_by(*keys).orderBy("_tick")
 
     def until(offset: int):
         return in_time.rangeBetween(Window.unboundedPreceding, offset)

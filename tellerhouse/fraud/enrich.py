@@ -6,15 +6,18 @@ that matches nothing stays, with nulls, and one that matches overlapping version
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import full_name
 from tellerhouse.model import DIMENSIONS
-from tellerhouse.operators.asof import Lookup, as_of_join
+from tellerhouse.operators.asof import Lookup, Period, as_of_join
+from tellerhouse.operators.skew import having_key
 from tellerhouse.sources.tables import Tables
+from tellerhouse.threads import concurrently
 
 HOLDER_COLUMNS = (
     "account_num",
@@ -44,20 +47,47 @@ class Histories:
         return cls(**{each.name: tables.read(each.history_table) for each in DIMENSIONS})
 
 
-def with_holder(events: DataFrame, histories: Histories, *client_extras: str) -> DataFrame:
+@dataclass(frozen=True)
+class Holders:
+    """The three lookups that lead from a card to its account and on to that account's client."""
+
+    cards: Lookup
+    accounts: Lookup
+    clients: Lookup
+    period: Period
+
+    @classmethod
+    def of(cls, histories: Histories, transactions: DataFrame) -> Holders:
+        """The lookups for the period that some transactions span."""
+        name_parts = ("last_name", "first_name", "patronymic")
+        clients = (
+            histories.clients.withColumnRenamed("client_id", "client")
+            .withColumn("fio", full_name(*name_parts))
+            .drop(*name_parts, "date_of_birth")
+        )
+        chain = {"card_num": histories.cards, "account_num": histories.accounts, "client": clients}
+        tasks = [partial(Lookup.of, rows.drop("deleted_flg"), key) for key, rows in chain.items()]
+        *lookups, period = concurrently(
+            clients.sparkSession, [*tasks, partial(Period.of, transactions, "trans_date")]
+        )
+        return cls(*[lookup.during(period) for lookup in lookups], period)
+
+    def only_clients(self, versions: DataFrame) -> Holders:
+        """The lookups narrowed to the chains that can end in one of these client versions."""
+        accounts = having_key(self.accounts.versions, versions, "client")
+        return replace(self.only_accounts(accounts), clients=self.clients.with_versions(versions))
+
+    def only_accounts(self, versions: DataFrame) -> Holders:
+        """The lookups narrowed to the chains that can pass through these account versions."""
+        cards = having_key(self.cards.versions, versions, "account_num")
+        accounts = self.accounts.with_versions(versions)
+        return replace(self, cards=self.cards.with_versions(cards), accounts=accounts)
+
+
+def with_holder(events: DataFrame, holders: Holders) -> DataFrame:
     """Follow ``card_num`` to the account and client of ``trans_date``, adding ``HOLDER_COLUMNS``."""
-    clients = histories.clients.withColumnRenamed("client_id", "client").withColumn(
-        "fio", full_name("last_name", "first_name", "patronymic")
-    )
-    held = as_of_join(
-        events,
-        "trans_date",
-        Lookup(histories.cards.drop("deleted_flg"), "card_num"),
-        Lookup(histories.accounts.drop("deleted_flg"), "account_num"),
-        Lookup(clients.drop("deleted_flg"), "client"),
-    )
-    named = held.withColumn("fio", F.coalesce("fio", F.lit(_NO_NAME)))
-    return named.select(*events.columns, *HOLDER_COLUMNS, *client_extras)
+    held = as_of_join(events, "trans_date", holders.cards, holders.accounts, holders.clients)
+    return held.withColumn("fio", F.coalesce("fio", F.lit(_NO_NAME)))
 
 
 def with_terminal(events: DataFrame, terminals: DataFrame, *attributes: str) -> DataFrame:
@@ -65,12 +95,12 @@ def with_terminal(events: DataFrame, terminals: DataFrame, *attributes: str) ->
     versions = terminals.select(
         F.col("terminal_id").alias("terminal"), *attributes, "effective_from", "effective_to"
     )
-    return as_of_join(events, "trans_date", Lookup(versions, "terminal"))
+    return as_of_join(events, "trans_date", Lookup.of(versions, "terminal"))
 
 
 def enrich(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Transactions with their holder and ``terminal_city``."""
     # The terminal comes first, so that the wide client columns pass through no further shuffle.
     located = with_terminal(transactions, histories.terminals, "terminal_city")
-    held = with_holder(located, histories)
+    held = with_holder(located, Holders.of(histories, transactions))
     return held.select(*transactions.columns, *HOLDER_COLUMNS, "terminal_city")

@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud import rules
-from tellerhouse.fraud.enrich import Histories, with_holder
+from tellerhouse.fraud.enrich import Histories, Holders, with_holder
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds, is_past
 from tellerhouse.functions.columns import any_of, every_label, nulls_last, present
 from tellerhouse.functions.temporal import DAY, day_of, moment, shift, start_of
-from tellerhouse.model import DAY_COLUMN, REPORT_COLUMNS, TEXT
+from tellerhouse.model import DAY_COLUMN, INT, REPORT_COLUMNS, TEXT
 from tellerhouse.operators.ordered import with_row_number
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import attach, having_key
 from tellerhouse.threads import concurrently
 
 # The order of a day's report, ascending with nulls last.
 REPORT_ORDER = ("event_dt", "fio", "passport", "event_type", "phone")
 
+_WORTH_SCREENING = 3 * DAY
+
 
 def event_type() -> Column:
     """The ``event_type`` of the rule named in column ``rule``."""
@@ -35,7 +37,8 @@ def event_type() -> Column:
 
 def document_hits(transactions: DataFrame, histories: Histories, blacklist: DataFrame) -> DataFrame:
     """The hits of the three document rules."""
-    return _judge(_events(transactions, None), histories, blacklist)
+    holders = Holders.of(histories, transactions)
+    return _judge(_suspects(transactions, holders, blacklist), holders, blacklist)
 
 
 def sequence_hits(
@@ -61,11 +64,16 @@ def rule_hits(
     """The hits of all five rules: ``rule``, ``trans_id``, ``card_num`` and the report's columns.
 
     The sequence rules need no holder, so they run on a few narrow columns. Their hits then travel
-    through the holder lookups together with the transactions, and each history is joined once.
+    through the holder lookups together with the transactions that a document rule might hit.
     """
-    sequences = sequence_hits(transactions, histories.terminals, thresholds)
-    events = _events(transactions, None).union(sequences)
-    return _judge(events, histories, blacklist)
+    sequences, holders = concurrently(
+        transactions.sparkSession,
+        [
+            partial(sequence_hits, transactions, histories.terminals, thresholds),
+            partial(Holders.of, histories, transactions),
+        ],
+    )
+    return _judge(_suspects(transactions, holders, blacklist).union(sequences), holders, blacklist)
 
 
 def report_rows(
@@ -121,29 +129,52 @@ def _events(rows: DataFrame, rule: str | None) -> DataFrame:
     return rows.select(label, "trans_id", "card_num", "trans_date", "terminal")
 
 
-def _judge(events: DataFrame, histories: Histories, blacklist: DataFrame) -> DataFrame:
-    # Clients are matched to the blacklist first, so that only hits are ever joined by passport.
-    first_listings = (
-        blacklist.where(present("passport_num"))
+def _suspects(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
+    """The transactions to hold against the document rules.
+
+    Screening by card spares most of them two joins, at the price of a second pass over the
+    histories. That pays once the transactions outnumber the cards, which a day's do not.
+    """
+    events = _events(transactions, None)
+    if holders.period.last - holders.period.first < _WORTH_SCREENING:
+        return events
+    return having_key(events, rules.suspect_cards(holders, blacklist), "card_num")
+
+
+def _with_listings(holders: Holders, blacklist: DataFrame) -> Holders:
+    """Give each client version its passport's ``listings``: each distinct date and its copies.
+
+    The calendar bounds that list, and transactions need no join by passport to be judged by it.
+    """
+    listings = (
+        blacklist.where(present("passport_num", "entry_dt"))
+        .groupBy("passport_num", "entry_dt")
+        .agg(F.count("*").cast(INT).alias("copies"))
         .groupBy("passport_num")
-        .agg(F.min("entry_dt").alias("first_listed"))
+        .agg(F.collect_list(F.struct("entry_dt", "copies")).alias("listings"))
     )
-    clients = attach(histories.clients, first_listings, "passport_num", "left")
-    held = with_holder(events, replace(histories, clients=clients), "first_listed")
+    clients = attach(holders.clients.versions, listings, "passport_num", "left")
+    return replace(holders, clients=holders.clients.with_versions(clients))
+
 
-    breaches = {
+def _judge(events: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFrame:
+    expiries = {
         rules.EXPIRED_PASSPORT: is_past("passport_valid_to"),
-        rules.BLACKLISTED_PASSPORT: is_past("first_listed"),
         rules.EXPIRED_ACCOUNT: is_past("valid_to"),
     }
-    broken = F.when(present("rule"), F.array("rule")).otherwise(every_label(breaches))
+    in_force = F.filter("listings", lambda listing: is_past(listing["entry_dt"]))
+    times_listed = F.aggregate(in_force, F.lit(0), lambda count, listing: count + listing["copies"])
+    breaches = F.concat(
+        every_label(expiries),
+        F.array_repeat(F.lit(rules.BLACKLISTED_PASSPORT), F.coalesce(times_listed, F.lit(0))),
+    )
     hits = (
-        held.where(present("rule") | any_of(breaches.values()))
-        .withColumn("rule", F.explode(broken))
+        with_holder(events, _with_listings(holders, blacklist))
+        .where(present("rule") | present("listings") | any_of(expiries.values()))
+        .withColumn("rule", F.explode(F.when(present("rule"), F.array("rule")).otherwise(breaches)))
         .where(present("rule"))
     )
-    is_listing = F.col("rule") == rules.BLACKLISTED_PASSPORT
-    return rules.join_listings(hits, blacklist, is_listing, "left").select(
+    return hits.select(
         "rule",
         "trans_id",
         "card_num",

@@ -2,21 +2,23 @@
 
 Three *document* rules judge a single transaction, of any type and result, by its holder's papers.
 A date stands for the midnight that starts it, so a document is void from one second into its last
-day. Two *sequence* rules judge a transaction by the ones just before it on the same card.
+day. Few holders are ever at fault, so these rules narrow the histories before they touch the
+transactions. Two *sequence* rules judge a transaction by the ones just before it on the same card.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.fraud.enrich import Histories, enrich, with_holder, with_terminal
-from tellerhouse.functions.columns import all_of, present
+from tellerhouse.fraud.enrich import Histories, Holders, enrich, with_holder, with_terminal
+from tellerhouse.functions.columns import ColumnLike, all_of, present
 from tellerhouse.functions.temporal import midnight, shift
-from tellerhouse.operators.ordered import previous, with_previous
+from tellerhouse.operators.ordered import SLICE, in_slices, own_slice, previous, with_previous
+from tellerhouse.operators.skew import attach, having_key
 from tellerhouse.storage import materialize
 
 EXPIRED_PASSPORT = "fraud_expired_passport"
@@ -64,48 +66,67 @@ def was_rejected() -> Column:
     return F.col("oper_result") == REJECT
 
 
-def is_past(day: str) -> Column:
+def is_past(day: ColumnLike) -> Column:
     """True for a transaction made after the midnight that starts a date."""
     return F.col("trans_date") > midnight(day)
 
 
+def outlives(day: str) -> Column:
+    """True for a version that lasts long enough for a transaction to be past one of its dates."""
+    return F.col("effective_to") > midnight(day)
+
+
 def expired_passport(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Transactions, with their holder, made after that holder's passport expired."""
-    return with_holder(transactions, histories).where(is_past("passport_valid_to"))
+    holders = Holders.of(histories, transactions)
+    suspects = holders.only_clients(holders.clients.versions.where(outlives("passport_valid_to")))
+    return with_holder(transactions, suspects).where(is_past("passport_valid_to"))
 
 
 def expired_account(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Transactions, with their holder, made after their account ran out."""
-    return with_holder(transactions, histories).where(is_past("valid_to"))
+    holders = Holders.of(histories, transactions)
+    suspects = holders.only_accounts(holders.accounts.versions.where(outlives("valid_to")))
+    return with_holder(transactions, suspects).where(is_past("valid_to"))
 
 
 def blacklisted_passport(
     transactions: DataFrame, histories: Histories, blacklist: DataFrame
 ) -> DataFrame:
     """Transactions, with their holder, once for each earlier listing of that holder's passport."""
-    listed = histories.clients.join(blacklist, "passport_num", "left_semi")
-    held = with_holder(transactions, replace(histories, clients=listed))
-    return join_listings(held, blacklist, F.lit(True), "inner")
-
-
-def join_listings(held: DataFrame, blacklist: DataFrame, where: Column, how: str) -> DataFrame:
-    """Add the ``entry_dt`` of each listing that precedes a transaction meeting ``where``."""
-    listings = blacklist.select(F.col("passport_num").alias("_listed"), "entry_dt")
-    match = where & (F.col("passport_num") == F.col("_listed")) & is_past("entry_dt")
-    return held.join(listings, match, how).drop("_listed")
+    holders = Holders.of(histories, transactions)
+    listed = having_key(holders.clients.versions, blacklist, "passport_num")
+    held = with_holder(transactions, holders.only_clients(listed))
+    listings = blacklist.select("passport_num", "entry_dt")
+    matched = attach(held.where(present("passport_num")), listings, "passport_num")
+    return matched.where(is_past("entry_dt"))
+
+
+def suspect_cards(holders: Holders, blacklist: DataFrame) -> DataFrame:
+    """The card versions on which any document rule could fire, found from the histories alone."""
+    clients, accounts = holders.clients.versions, holders.accounts.versions
+    void = clients.where(outlives("passport_valid_to")).unionByName(
+        having_key(clients, blacklist, "passport_num")
+    )
+    at_risk = accounts.where(outlives("valid_to")).unionByName(
+        holders.only_clients(void).accounts.versions
+    )
+    return holders.only_accounts(at_risk).cards.versions
 
 
-def city_steps(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Each dated transaction with its city, and the time and city of the card's one before."""
+def city_steps(transactions: DataFrame, terminals: DataFrame, reach: timedelta) -> DataFrame:
+    """Each dated transaction with its city, and the card's one before if that is within reach."""
     order = ["trans_date", "trans_id", "terminal", "terminal_city"]
-    dated = transactions.where(present("trans_date"))
-    located = with_terminal(
-        dated.select("trans_id", "card_num", "trans_date", "terminal"), terminals, "terminal_city"
-    )
+    uses = transactions.select("trans_id", "card_num", "trans_date", "terminal")
+    sliced = in_slices(uses, "trans_date", reach)
     steps = with_previous(
-        located, ["card_num"], order, ["trans_date", "terminal_city"], key_sizes_from=dated
+        with_terminal(sliced, terminals, "terminal_city"),
+        ["card_num", SLICE],
+        order,
+        ["trans_date", "terminal_city"],
+        key_sizes_from=sliced,
     )
-    return steps.withColumnRenamed(previous("terminal_city"), "prev_city")
+    return own_slice(steps).withColumnRenamed(previous("terminal_city"), "prev_city")
 
 
 def changes_city(window: timedelta) -> Column:
@@ -118,7 +139,8 @@ def city_change(
     transactions: DataFrame, terminals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Transactions that follow too soon on the same card's use in another city."""
-    return city_steps(transactions, terminals).where(changes_city(thresholds.city_window))
+    window = thresholds.city_window
+    return city_steps(transactions, terminals, window).where(changes_city(window))
 
 
 def city_change_by_client(
@@ -126,28 +148,34 @@ def city_change_by_client(
 ) -> DataFrame:
     """The two-cities rule across all the cards that a client held at the time."""
     order = ["trans_date", "trans_id", "card_num", "terminal_city"]
-    events = enrich(transactions, histories).where(present("client"))
-    events = materialize(
-        events.select("client", "trans_id", "card_num", "trans_date", "terminal_city"), "held"
-    )
-    return (
-        with_previous(events, ["client"], order, ["card_num", "trans_date", "terminal_city"])
-        .withColumnRenamed(previous("terminal_city"), "prev_city")
-        .where(changes_city(thresholds.city_window))
+    window = thresholds.city_window
+    held = enrich(transactions, histories).where(present("client"))
+    uses = held.select("client", "trans_id", "card_num", "trans_date", "terminal_city")
+    steps = with_previous(
+        in_slices(materialize(uses, "uses"), "trans_date", window),
+        ["client", SLICE],
+        order,
+        ["card_num", "trans_date", "terminal_city"],
     )
+    steps = own_slice(steps).withColumnRenamed(previous("terminal_city"), "prev_city")
+    return steps.where(changes_city(window))
+
 
+def withdrawal_runs(transactions: DataFrame, depth: int, reach: timedelta) -> DataFrame:
+    """Each dated withdrawal with the card's ``depth`` before it, as far as they are within reach.
 
-def withdrawal_runs(transactions: DataFrame, depth: int) -> DataFrame:
-    """Each dated withdrawal with the card's ``depth`` before it; other operations are ignored."""
+    Other operations are ignored, and so do not break a run.
+    """
     order = ["trans_date", "trans_id", "oper_result", "amt", "terminal"]
-    withdrawals = transactions.where(present("trans_date") & (F.col("oper_type") == WITHDRAW))
-    return with_previous(
-        withdrawals.select("card_num", *order),
-        ["card_num"],
+    withdrawals = transactions.where(F.col("oper_type") == WITHDRAW).select("card_num", *order)
+    runs = with_previous(
+        in_slices(withdrawals, "trans_date", reach),
+        ["card_num", SLICE],
         order,
         ["trans_date", "oper_result", "amt"],
         depth,
     )
+    return own_slice(runs)
 
 
 def ends_probing(rejects: int, window: timedelta) -> Column:
@@ -168,10 +196,10 @@ def amount_probing(
     transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Withdrawals that found the card's balance by trying ever smaller amounts."""
-    rejects = thresholds.probing_rejects
+    rejects, window = thresholds.probing_rejects, thresholds.probing_window
     return (
-        withdrawal_runs(transactions, rejects)
-        .where(ends_probing(rejects, thresholds.probing_window))
+        withdrawal_runs(transactions, rejects, window)
+        .where(ends_probing(rejects, window))
         .select(
             "trans_id",
             "card_num",

@@ -15,6 +15,7 @@ from tellerhouse.functions.columns import ColumnLike, as_column
 from tellerhouse.model import DATE, LONG, TEXT, TIME
 
 SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
@@ -83,9 +84,7 @@ def slot_start(slot: ColumnLike, width: timedelta) -> Column:
 
 def round_to_second(timestamp: ColumnLike) -> Column:
     """The nearest whole second, with halves going up."""
-    later = shift(timestamp, SECOND / 2)
-    fraction = F.date_part(F.lit("SECOND"), later) % 1
-    return later - F.lit(SECOND) * fraction
+    return slot_start(clock_seconds(shift(timestamp, SECOND / 2)), SECOND)
 
 
 def time_text(timestamp: ColumnLike) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tellerhouse.fraud.rules import DEPOSIT, WITHDRAW, was_rejected
 from tellerhouse.functions.columns import first_label, present
-from tellerhouse.learning.features import amount_level, with_place
+from tellerhouse.learning.features import amount_level, place_lookup
+from tellerhouse.operators.asof import as_of_join
 from tellerhouse.operators.skew import attach
 
 # A card's habits are blended with the whole bank's, which count as this many transactions.
@@ -22,9 +23,8 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Score every transaction that has a card and a time against the card's other transactions.
 
     Four surprises, in nats, are added up to ``score``: at the size of the ``amount``, the ``city``,
-    the ``hour`` and the kind of ``operation``. ``main_reason`` names the greatest. The transaction
-    itself is left out of the habits it is held against, and a card with little history is judged
-    mostly by the bank's habits.
+    the ``hour`` and the kind of ``operation``. ``main_reason`` names the greatest. Where a
+    card has little history, the bank's habits stand in for its own, except for its cities.
     """
     kind = F.col("oper_type")
     operation = F.when(was_rejected(), 0).when(kind == WITHDRAW, 1).when(kind == DEPOSIT, 2)
@@ -36,7 +36,7 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
         }
     )
     bank = events.agg(*_aliased(_tallies())).first().asDict()
-    located = with_place(events, terminals)
+    located = as_of_join(events, "trans_date", place_lookup(terminals))
     cards = events.groupBy("card_num").agg(*_aliased(_tallies()))
     cities = located.groupBy("card_num", "terminal_city").agg(F.count("*").alias("rows_here"))
     habits = attach(cities, cards, "card_num")

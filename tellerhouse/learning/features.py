@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.fraud.enrich import with_terminal
+from tellerhouse.operators.asof import Lookup
 from tellerhouse.operators.intervals import coverage
 from tellerhouse.storage import materialize
 
@@ -15,8 +15,9 @@ def amount_level() -> Column:
     return F.log1p(F.abs("amt"))
 
 
-def with_place(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Add one ``terminal_city`` and ``terminal_type``, even where versions overlap."""
-    place = ("terminal_city", "terminal_type")
-    periods = coverage(terminals, "terminal_id", *place).where(F.col("versions") > 0)
-    return with_terminal(transactions, materialize(periods, "places"), *place)
+def place_lookup(terminals: DataFrame) -> Lookup:
+    """Finds at most one ``terminal_city`` and ``terminal_type``, even where versions overlap."""
+    keyed = terminals.withColumnRenamed("terminal_id", "terminal")
+    periods = coverage(keyed, "terminal", "terminal_city", "terminal_type")
+    covered = periods.where(F.col("versions") > 0).drop("versions")
+    return Lookup.of(materialize(covered, "places"), "terminal")

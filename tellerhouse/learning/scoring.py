@@ -13,49 +13,47 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerhouse.analytics.velocity import with_velocity
 from tellerhouse.fraud.rules import DEPOSIT, WITHDRAW, was_rejected
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import day_of, moment
-from tellerhouse.learning.features import amount_level, with_place
+from tellerhouse.learning.features import amount_level, place_lookup
+from tellerhouse.operators.asof import as_of_join
 from tellerhouse.operators.skew import attach
-from tellerhouse.storage import materialize
 
 # Stands for an unknown feature; it lies below every real value, so a tree can single it out.
 _UNKNOWN = -100.0
-_TREES = 40
+_TREES = 30
 _TREE_DEPTH = 8
 
 
-def describe(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
-    """The ``features`` of each transaction that has a ``trans_id`` and a ``trans_date``."""
-    dated = transactions.where(present("trans_date"))
-    located = with_place(dated, terminals).withColumn("day", day_of("trans_date"))
-    paced = with_velocity(located, key_sizes_from=dated).unionByName(
-        located.where(F.isnull("card_num")), allowMissingColumns=True
-    )
-    known = attach(paced, _earlier_days(located), ["card_num", "terminal_city", "day"], "left")
+def judged_before(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
+    """The transactions that were both made and judged before ``cutoff``, with ``is_fraud``."""
+    known = verdicts.where(F.col("reviewed_at") < moment(cutoff)).drop("reviewed_at")
+    return transactions.where(F.col("trans_date") < moment(cutoff)).join(known, "trans_id")
+
+
+def describe(wanted: DataFrame, transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Add ``features`` to the ``wanted`` ones among the transactions."""
+    places = place_lookup(terminals)
+
+    def located(rows: DataFrame) -> DataFrame:
+        day = F.unix_date(day_of("trans_date"))
+        return as_of_join(rows, "trans_date", places).withColumn("day", day)
+
+    past = _earlier_days(located(transactions))
+    known = attach(located(wanted), past, ["card_num", "terminal_city", "day"], "left")
     features = [F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in _features()]
-    return known.where(present("trans_id")).select(
-        "trans_id", "trans_date", F.array(*features).alias("features")
-    )
+    return known.select(*wanted.columns, F.array(*features).alias("features"))
 
 
-def train(described: DataFrame, verdicts: DataFrame, cutoff: datetime, model_path: str) -> None:
-    """Fit a random forest to what was known before ``cutoff``, and store it.
+def train(examples: DataFrame, model_path: str) -> None:
+    """Fit a random forest to ``features`` and ``is_fraud``, and store it.
 
-    Without any verdict the stored model scores everything 0.
+    Without any example the stored model scores everything 0.
     """
-    known = verdicts.where(F.col("reviewed_at") < moment(cutoff))
-    examples = materialize(
-        described.where(F.col("trans_date") < moment(cutoff))
-        .join(known, "trans_id")
-        .select("features", "is_fraud"),
-        "examples",
-    )
     if examples.isEmpty():
         blank = F.array_repeat(F.lit(_UNKNOWN), len(_features())).alias("features")
-        examples = described.sparkSession.range(1).select(blank, F.lit(False).alias("is_fraud"))
+        examples = examples.sparkSession.range(1).select(blank, F.lit(False).alias("is_fraud"))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     labelled = examples.select(
         array_to_vector("features").alias("features"),
@@ -70,7 +68,8 @@ def train(described: DataFrame, verdicts: DataFrame, cutoff: datetime, model_pat
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """Each id's ``score`` from 0 to 1 by the stored model: the highest among the id's rows."""
     model = RandomForestClassificationModel.load(model_path)
-    predictions = model.transform(described.withColumn("features", array_to_vector("features")))
+    identified = described.where(present("trans_id"))
+    predictions = model.transform(identified.withColumn("features", array_to_vector("features")))
     chance = vector_to_array(F.col("probability"))[1]
     return predictions.groupBy("trans_id").agg(F.max(chance).alias("score"))
 
@@ -84,11 +83,6 @@ def _features() -> list[Column]:
         was_rejected(),
         F.col("terminal_type") == "ATM",
         F.isnull("terminal_city"),
-        F.col("count_1h"),
-        F.col("rejects_1h"),
-        F.col("count_24h"),
-        F.log1p(F.abs("amt_24h")),
-        F.log1p("idle_seconds"),
         F.log1p("uses"),
         F.try_divide(F.zeroifnull("uses_here"), "uses"),
         amount_level() - F.col("usual_level"),
@@ -101,26 +95,17 @@ def _earlier_days(located: DataFrame) -> DataFrame:
     The windows run over days, not transactions, so they are short even for the busiest card.
     """
 
-    def before(measure: str, *keys: str) -> Column:
+    def before(measure: Column, *keys: str) -> Column:
         days = Window.partitionBy(*keys).orderBy("day")
-        return F.sum(measure).over(days.rowsBetween(Window.unboundedPreceding, -1))
+        return F.sum(measure).over(days.rangeBetween(Window.unboundedPreceding, -1))
 
-    measures = {"rows": F.count("*"), "amounts": F.count("amt"), "levels": F.sum(amount_level())}
-    by_city = (
-        located.where(present("card_num"))
+    levels, amounts = before(F.sum(amount_level()), "card_num"), before(F.count("amt"), "card_num")
+    return (
+        located.where(present("card_num", "day"))
         .groupBy("card_num", "terminal_city", "day")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-    )
-    usual_level = F.try_divide(before("levels", "card_num"), before("amounts", "card_num"))
-    overall = (
-        by_city.groupBy("card_num", "day")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            "card_num",
-            "day",
-            before("rows", "card_num").alias("uses"),
-            usual_level.alias("usual_level"),
+        .agg(
+            before(F.count("*"), "card_num").alias("uses"),
+            F.try_divide(levels, amounts).alias("usual_level"),
+            before(F.count("*"), "card_num", "terminal_city").alias("uses_here"),
         )
     )
-    here = by_city.withColumn("uses_here", before("rows", "card_num", "terminal_city"))
-    return here.drop(*measures).join(overall, ["card_num", "day"])

@@ -3,27 +3,97 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import ColumnLike, as_column
-from tellerhouse.functions.temporal import clock_seconds
-from tellerhouse.threads import concurrently
+from tellerhouse.functions.temporal import clock_seconds, moment, seconds_between
+from tellerhouse.model import OPEN_END, SEED_MARK
 
 # Overrides the number of versions above which a key's history is searched slot by slot.
 LONG_HISTORY_SETTING = "spark.tellerhouse.longHistoryVersions"
 
 _LONG_HISTORY_VERSIONS = 256
-_VERSIONS_PER_SLOT = 8
-_MAX_SLOTS = 10_000
+_MAX_SLOTS = 100_000
 _MAX_LISTED_KEYS = 1_000
 
 
+def covers(instant: ColumnLike) -> Column:
+    """True for a version valid at the instant. Both bounds count, and a null one never does."""
+    return as_column(instant).between(F.col("effective_from"), F.col("effective_to"))
+
+
+def has_extent() -> Column:
+    """True for a version with both bounds, in the right order."""
+    return F.col("effective_from") <= F.col("effective_to")
+
+
+class Period(NamedTuple):
+    """The time from a first to a last event, both included."""
+
+    first: datetime
+    last: datetime
+
+    @classmethod
+    def of(cls, events: DataFrame, at: str) -> Period:
+        """The period of some events. Without any, it is a moment that precedes all history."""
+        first, last = events.agg(F.min(at), F.max(at)).first()
+        return cls(first or SEED_MARK, last or SEED_MARK)
+
+
+@dataclass(frozen=True)
+class SlotGrid:
+    """Equal time slots for the keys with the longest histories. All other keys have only slot 0."""
+
+    fingerprints: list[int]
+    start: int
+    width: int
+    slots: int
+
+    @classmethod
+    def of(cls, versions: DataFrame, key: str) -> SlotGrid | None:
+        """A grid over the period in which the longest histories change, if any is long.
+
+        A version is copied to every slot it touches. Slots are at least as wide as the average
+        version is long, which keeps that to a few copies each even where all versions overlap.
+        """
+        conf = versions.sparkSession.conf
+        threshold = int(conf.get(LONG_HISTORY_SETTING, str(_LONG_HISTORY_VERSIONS)))
+        is_closed = F.col("effective_to") < moment(OPEN_END)
+        length = F.when(is_closed, seconds_between("effective_from", "effective_to")).otherwise(0.0)
+        longest = (
+            versions.groupBy(F.xxhash64(key).alias("fingerprint"))
+            .agg(
+                F.count("*").alias("versions"),
+                F.count_if(~is_closed).alias("open"),
+                F.sum(length).alias("closed_seconds"),
+                clock_seconds(F.min("effective_from")).alias("first"),
+                clock_seconds(F.max("effective_from")).alias("last"),
+            )
+            .where(F.col("versions") > threshold)
+            .orderBy(F.desc("versions"))
+            .take(_MAX_LISTED_KEYS)
+        )
+        if not longest:
+            return None
+        start = min(each.first for each in longest)
+        span = max(each.last for each in longest) - start
+        seconds = sum(each.closed_seconds + each.open * span for each in longest)
+        width = int(max(seconds / sum(each.versions for each in longest), span / _MAX_SLOTS)) + 1
+        return cls([each.fingerprint for each in longest], start, width, span // width + 1)
+
+    def slot(self, key: str, time: str) -> Column:
+        position = F.floor((clock_seconds(time) - self.start) / self.width)
+        clamped = F.least(F.greatest(position, F.lit(0)), F.lit(self.slots))
+        return F.when(F.xxhash64(key).isin(self.fingerprints), clamped).otherwise(0)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """Versions to join to events.
+    """Versions prepared for ``as_of_join``.
 
     ``versions`` has the key, named as in the events, ``effective_from``, ``effective_to`` and the
     columns to attach.
@@ -31,16 +101,22 @@ class Lookup:
 
     versions: DataFrame
     key: str
+    grid: SlotGrid | None
 
+    @classmethod
+    def of(cls, versions: DataFrame, key: str) -> Lookup:
+        usable = versions.where(has_extent() & F.isnotnull(key))
+        return cls(usable, key, SlotGrid.of(usable, key))
 
-def covers(instant: ColumnLike) -> Column:
-    """True for a version valid at the instant. Both bounds count, and a null one never does."""
-    return as_column(instant).between(F.col("effective_from"), F.col("effective_to"))
+    def during(self, period: Period) -> Lookup:
+        """Only the versions that events of a period can meet, each cut off at the period's end."""
+        first, last = map(moment, period)
+        met = self.versions.where((F.col("effective_to") >= first) & (F.col("effective_from") <= last))
+        return self.with_versions(met.withColumn("effective_to", F.least("effective_to", last)))
 
-
-def has_extent() -> Column:
-    """True for a version with both bounds, in the right order."""
-    return F.col("effective_from") <= F.col("effective_to")
+    def with_versions(self, versions: DataFrame) -> Lookup:
+        """The same lookup into some of its versions, or into the same ones with more columns."""
+        return Lookup(versions, self.key, self.grid)
 
 
 def as_of_join(events: DataFrame, at: str, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -53,11 +129,10 @@ def as_of_join(events: DataFrame, at: str, *lookups: Lookup, how: str = "left")
     partitions of a shuffled one. For keys with very many versions a time slot joins the key, and
     their events meet only the versions of that slot.
     """
-    grids = concurrently(events.sparkSession, [partial(_slot_grid, each) for each in lookups])
-    for lookup, grid in zip(lookups, grids, strict=True):
-        versions = lookup.versions.where(has_extent()).withColumnRenamed(lookup.key, "_key")
+    for lookup in lookups:
+        versions = lookup.versions.withColumnRenamed(lookup.key, "_key")
         match = (F.col(lookup.key) == F.col("_key")) & covers(at)
-        if grid:
+        if grid := lookup.grid:
             first, last = grid.slot("_key", "effective_from"), grid.slot("_key", "effective_to")
             versions = versions.withColumn("_slot", F.explode(F.sequence(first, last)))
             match &= grid.slot(lookup.key, at) == F.col("_slot")
@@ -65,42 +140,3 @@ def as_of_join(events: DataFrame, at: str, *lookups: Lookup, how: str = "left")
             "_key", "_slot", "effective_from", "effective_to"
         )
     return events
-
-
-@dataclass(frozen=True)
-class _SlotGrid:
-    """Equal time slots over the period in which the longest histories change."""
-
-    fingerprints: list[int]
-    start: int
-    width: int
-    slots: int
-
-    def slot(self, key: str, time: str) -> Column:
-        position = F.floor((clock_seconds(time) - self.start) / self.width)
-        clamped = F.least(F.greatest(position, F.lit(0)), F.lit(self.slots))
-        return F.when(F.xxhash64(key).isin(self.fingerprints), clamped).otherwise(0)
-
-
-def _slot_grid(lookup: Lookup) -> _SlotGrid | None:
-    """A grid for the keys with most versions. All other keys stay whole, in slot 0."""
-    conf = lookup.versions.sparkSession.conf
-    threshold = int(conf.get(LONG_HISTORY_SETTING, str(_LONG_HISTORY_VERSIONS)))
-    longest = (
-        lookup.versions.where(has_extent() & F.isnotnull(lookup.key))
-        .groupBy(F.xxhash64(lookup.key).alias("fingerprint"))
-        .agg(
-            F.count("*").alias("versions"),
-            clock_seconds(F.min("effective_from")).alias("first"),
-            clock_seconds(F.max("effective_from")).alias("last"),
-        )
-        .where(F.col("versions") > threshold)
-        .orderBy(F.desc("versions"))
-        .take(_MAX_LISTED_KEYS)
-    )
-    if not longest:
-        return None
-    start = min(key.first for key in longest)
-    span = max(key.last for key in longest) - start
-    slots = min(longest[0].versions // _VERSIONS_PER_SLOT + 1, _MAX_SLOTS)
-    return _SlotGrid([key.fingerprint for key in longest], start, span // slots + 1, slots)

@@ -6,14 +6,15 @@ Open-ended loops store each step's result in the shared folder.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import attach
 from tellerhouse.storage import materialize
+from tellerhouse.threads import concurrently
 
 _LEVELS_PER_TABLE = 32
 
@@ -85,40 +86,68 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def personalized_pagerank(
-    edges: DataFrame, seeds: DataFrame, steps: int, damping: float
-) -> DataFrame:
-    """Each ``node``'s ``score`` after a fixed number of steps over distinct undirected edges.
+def bipartite_pagerank(edges: DataFrame, seeds: DataFrame, laps: int, damping: float) -> DataFrame:
+    """Personalised PageRank over the distinct edges between two sides, after ``2 * laps`` steps.
 
-    The seeds among the nodes share a base score of 1. A step gives every node ``1 - damping`` times
-    its base, plus ``damping`` times what its neighbours spread evenly over their edges.
+    ``edges`` has one column per side. The ``seeds`` among the first side's nodes share a base score
+    of 1. Scores start at the base, and a step gives every node ``1 - damping`` times its base plus
+    ``damping`` times what its neighbours spread evenly over their edges. The result has ``side``,
+    which is the column's name, ``node`` and ``score``.
+
+    A side's score depends only on the other side's score one step earlier. Carrying two consecutive
+    steps at once therefore lets each join run in one direction only, over half as many rows.
     """
+    near, far = edges.columns
     edges = materialize(edges, "edges")
-    degrees = both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"))
-    flagged = degrees.join(seeds.distinct().withColumn("seed", F.lit(1)), "node", "left")
-    nodes = materialize(flagged.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    base = F.zeroifnull("seed") / max(nodes.where(F.isnotnull("seed")).count(), 1)
-    nodes = nodes.select("node", "id", "degree", base.alias("base"))
-
-    # Each edge carries what its target needs, so a step is one join and one aggregation.
+    flagged = _degrees(edges, near).join(
+        seeds.toDF("node").distinct().withColumn("seed", F.lit(1)), "node", "left"
+    )
+    nears, fars = concurrently(
+        edges.sparkSession, [partial(_numbered, nodes) for nodes in (flagged, _degrees(edges, far))]
+    )
+    seed_count = nears.where(F.isnotnull("seed")).count()
+    nears = nears.withColumn("base", F.zeroifnull("seed") / max(seed_count, 1))
+    fars = fars.withColumn("base", F.lit(0.0))
     links = materialize(
-        both_ways(edges)
-        .join(nodes.select(F.col("node").alias("a"), "id"), "a")
-        .join(nodes.toDF("b", "target", "degree", "base"), "b")
-        .drop("a", "b"),
+        edges.join(nears.select(F.col("node").alias(near), F.col("id").alias("near_id")), near)
+        .join(fars.select(F.col("node").alias(far), F.col("id").alias("far_id")), far)
+        .drop(near, far),
         "links",
     )
-    scores = nodes.select("id", "degree", F.col("base").alias("score"))
-    for _ in range(steps):
-        shares = scores.select("id", (F.col("score") / F.col("degree")).alias("share"))
-        score = (1 - damping) * F.max("base") + damping * F.sum("share")
-        scores = (
-            attach(links, shares, "id")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.max("degree").alias("degree"), score.alias("score"))
+
+    def step(scores: DataFrame, source: str, target: str, targets: DataFrame) -> DataFrame:
+        steps = ("now", "next")
+        shares = scores.select(
+            F.col("id").alias(source), *[(F.col(s) / F.col("degree")).alias(s) for s in steps]
+        )
+        inflow = (
+            attach(links, shares, source)
+            .groupBy(F.col(target).alias("id"))
+            .agg(*[F.sum(s).alias(s) for s in steps])
         )
-    return nodes.join(scores, "id").select("node", "score")
+        blended = {s: (1 - damping) * F.col("base") + damping * F.col(s) for s in steps}
+        return inflow.join(targets, "id").withColumns(blended)
+
+    near_scores = nears.withColumns({"now": F.col("base"), "next": (1 - damping) * F.col("base")})
+    for _ in range(laps - 1):
+        near_scores = step(step(near_scores, "near_id", "far_id", fars), "far_id", "near_id", nears)
+    far_scores = materialize(step(near_scores, "near_id", "far_id", fars), "scores")
+    near_scores = step(far_scores, "far_id", "near_id", nears)
+    return (
+        near_scores.select(F.lit(near), "node", "now")
+        .union(far_scores.select(F.lit(far), "node", "next"))
+        .toDF("side", "node", "score")
+    )
+
+
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
+
+
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Nodes with a compact ``id``, stored so that no retry can number them differently."""
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
 
 
-def _smallest_seed():
+def _smallest_seed() -> Column:
     return F.min("seed").alias("seed")

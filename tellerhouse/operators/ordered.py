@@ -12,15 +12,22 @@ as the rows before a lookup, in which to find the hot ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tellerhouse.functions.temporal import clock_seconds
 from tellerhouse.operators.skew import hot_key_condition
 from tellerhouse.storage import materialize
 
 Order = Sequence[str | Column]
 
+SLICE = "_slice"
+
+_REACHES_PER_SLICE = 8
+_IN_OWN_SLICE = "_in_own_slice"
 _PIECE = "_piece"
 _OWN = "_own"
 
@@ -35,6 +42,38 @@ def so_far(column: str) -> str:
     return f"{column}_so_far"
 
 
+def window_by(*keys: str) -> WindowSpec:
+    """``Window.partitionBy``, but faster to sort.
+
+    Spark's sort compares the first eight bytes of the first key cheaply, and whole rows only on a
+    tie. Card numbers and ids share their first bytes, so a hash of the keys goes in front.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def in_slices(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
+    """Cut dated rows into time slices, each led in by copies of the rows within ``reach`` before it.
+
+    Where nothing further back matters, ``SLICE`` can join a window's key. That spreads a busy key
+    at almost no cost, and leaves only floods within one slice to be cut into pieces.
+    """
+    reach_seconds = ceil(reach.total_seconds())
+    width = max(reach_seconds, 1) * _REACHES_PER_SLICE
+    own, needed_by = (F.floor((F.col("_second") + ahead) / width) for ahead in (0, reach_seconds))
+    return (
+        rows.where(F.isnotnull(time))
+        .withColumn("_second", clock_seconds(time))
+        .withColumn(SLICE, F.explode(F.sequence(own, needed_by)))
+        .withColumn(_IN_OWN_SLICE, F.col(SLICE) == own)
+        .drop("_second")
+    )
+
+
+def own_slice(rows: DataFrame) -> DataFrame:
+    """Undo ``in_slices``: drop the copies."""
+    return rows.where(_IN_OWN_SLICE).drop(SLICE, _IN_OWN_SLICE)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -115,14 +154,15 @@ def _scan(
 ) -> DataFrame:
     hot = hot_key_condition(rows if key_sizes_from is None else key_sizes_from, *keys)
     if hot is None:
-        return rows.withColumns(look_back(Window.partitionBy(*keys).orderBy(ordering)))
+        # Partitioned by the bare keys, the result can be grouped by them without another shuffle.
+        return rows.repartition(*keys).withColumns(look_back(window_by(*keys).orderBy(ordering)))
     pieces = _cut(rows.where(hot), keys, ordering)
     whole_keys = rows.where(~hot).withColumn(_PIECE, F.lit(0))
     own = whole_keys.unionByName(pieces).withColumn(_OWN, F.lit(True))
     borrowed = lead_ins(pieces).withColumn(_OWN, F.lit(False))
     return (
         own.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(look_back(Window.partitionBy(*keys, _PIECE).orderBy(_OWN, *ordering)))
+        .withColumns(look_back(window_by(*keys, _PIECE).orderBy(_OWN, *ordering)))
         .where(_OWN)
         .drop(_PIECE, _OWN)
     )

@@ -12,9 +12,9 @@ from tellerhouse.functions.columns import all_of
 # Overrides the number of rows above which a key counts as hot.
 HOT_KEY_ROWS_SETTING = "spark.tellerhouse.hotKeyRows"
 
-_MIN_HOT_ROWS = 50_000
-_PROBES_PER_HOT_KEY = 100
-_MAX_LISTED_KEYS = 1_000
+_MIN_HOT_ROWS = 5_000
+_PROBES_PER_HOT_KEY = 50
+_MAX_LISTED_KEYS = 10_000
 
 
 def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
@@ -59,3 +59,18 @@ def attach(
     aliases = {name: f"_summary_{name}" for name in names}
     same_key = all_of(F.equal_null(name, alias) for name, alias in aliases.items())
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``. A null key occurs nowhere."""
+    return attach(rows, _distinct_keys(others, key), key, "left_semi")
+
+
+def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows that ``having_key`` leaves out."""
+    return attach(rows, _distinct_keys(others, key), key, "left_anti")
+
+
+def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The right side of a semi or anti join is never split, so its repeats must go beforehand."""
+    return rows.select(key).where(F.isnotnull(key)).distinct()

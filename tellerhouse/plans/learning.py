@@ -23,9 +23,16 @@ def fraud_score_model(
     """Train on the verdicts given before ``cutoff``, store the model, and score later ids."""
     bank = Bank(spark, folder)
     model_path = model_path or new_folder(spark, "fraud_model")
-    described = materialize(scoring.describe(bank.transactions, bank.history(TERMINALS)), "features")
-    scoring.train(described, bank.verdicts, cutoff, model_path)
-    return scoring.score(described.where(F.col("trans_date") >= moment(cutoff)), model_path)
+    is_new = F.col("trans_date") >= moment(cutoff)
+    wanted = scoring.judged_before(bank.transactions, bank.verdicts, cutoff).unionByName(
+        bank.transactions.where(is_new), allowMissingColumns=True
+    )
+    described = scoring.describe(wanted, bank.transactions, bank.history(TERMINALS))
+    described = materialize(
+        described.select("trans_id", "trans_date", "features", "is_fraud"), "features"
+    )
+    scoring.train(described.where(~is_new), model_path)
+    return scoring.score(described.where(is_new), model_path)
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _link(link: str, history: DataFrame, key: str, *leads_to: str) -> Lookup:
     periods = coverage(keyed, key, "deleted_flg", *leads_to).withColumnsRenamed(
         {"versions": f"{link}_versions", "deleted_flg": f"{link}_deleted"}
     )
-    return Lookup(materialize(periods, "coverage"), key)
+    return Lookup.of(materialize(periods, "coverage"), key)
 
 
 def _status(link: str, key: str) -> Column:

@@ -27,24 +27,23 @@ def file_stem() -> Column:
     return F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.[^.]*\z", "")
 
 
-def file_date() -> Column:
-    """The ``DDMMYYYY`` date that ends the stem of ``file_path``, if it is a real one."""
-    digits = F.regexp_extract(file_stem(), r"_([0-9]{8})\z", 1)
-    return parse_date(F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1"))
+def classify(files: DataFrame, source_table: Column) -> DataFrame:
+    """Add the ``feed`` and ``file_dt`` that ``file_path`` names; a stray lacks one or both.
 
-
-def feed_name(source_table: Column) -> Column:
-    """The first feed of the right kind whose name occurs in the stem of ``file_path``."""
-    stem = file_stem()
-    return first_label(
-        {feed.name: (source_table == feed.source_table) & stem.contains(feed.name) for feed in FEEDS}
-    )
+    The feed is the first of the right kind to occur in the stem, and the date ends the stem.
+    """
+    stem = F.col("_stem")
+    feeds = {f.name: (source_table == f.source_table) & stem.contains(f.name) for f in FEEDS}
+    iso_date = F.concat_ws("-", stem.substr(-4, 4), stem.substr(-6, 2), stem.substr(-8, 2))
+    named = evaluate_once(files, "_stem", file_stem()).withColumn("feed", first_label(feeds))
+    dated = evaluate_once(named, "file_dt", F.when(stem.substr(-9, 1) == "_", parse_date(iso_date)))
+    return dated.drop("_stem")
 
 
 def of_feed(contents: DataFrame, feed: Feed) -> DataFrame:
     """The lines or workbooks that belong to a feed's dated files, stamped with ``file_dt``."""
-    belongs = feed_name(F.lit(feed.source_table)) == feed.name
-    return evaluate_once(contents, "file_dt", F.when(belongs, file_date())).where(present("file_dt"))
+    classified = classify(contents, F.lit(feed.source_table))
+    return classified.where((F.col("feed") == feed.name) & present("file_dt")).drop("feed")
 
 
 class Inbox(ABC):
@@ -65,10 +64,8 @@ class Inbox(ABC):
         return contents if file_dt is None else contents.where(F.col("file_dt") == file_dt)
 
     def classified_files(self) -> DataFrame:
-        """Every file with its ``feed`` and ``file_dt``; strays lack one or both."""
-        return self.files().withColumns(
-            {"feed": feed_name(F.col("source_table")), "file_dt": file_date()}
-        )
+        """Every file with its ``feed`` and ``file_dt``."""
+        return classify(self.files(), F.col("source_table"))
 
     def deliveries(self) -> DataFrame:
         """One row per feed and date, numbered in loading order. The calendar bounds their count."""

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 UNREADABLE_ROW = 0
 
 _ROWS_PER_BATCH = 10_000
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _CELL = T.StructType().add("text", T.StringType()).add("is_number", T.BooleanType())
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -80,34 +82,32 @@ def _rows_or_damage(content: bytes, width: int) -> list[tuple[int, list[Cell]]]:
 
 
 def _rows(archive: zipfile.ZipFile, width: int) -> Iterator[tuple[int, list[Cell]]]:
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    ns = book.tag.removesuffix("workbook")
     parts, shared = {}, []
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_rich_text(item) for item in _elements(archive, part, "si")]
-    tabs = [
-        link_id
-        for tab in _elements(archive, "xl/workbook.xml", "sheet")
-        for name, link_id in tab.items()
-        if name.endswith("}id")
-    ]
+            shared = [_rich_text(item, ns) for item in _elements(archive, part, f"{ns}si")]
+    tabs = [tab.get(key) for tab in book.iter(f"{ns}sheet") for key in tab.attrib if "}id" in key]
+
     row_no = 0
-    for row in _elements(archive, parts[tabs[0]], "row"):
+    for row in _elements(archive, parts[tabs[0]], f"{ns}row"):
         row_no = int(row.get("r", row_no + 1))
         cells, column = [None] * width, 0
-        for cell in row.iterfind("{*}c"):
+        for cell in row.iter(f"{ns}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if column <= width:
-                cells[column - 1] = _value(cell, shared)
+                cells[column - 1] = _value(cell, shared, ns)
         yield row_no, cells
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream a part's elements of one tag, releasing each after use."""
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
@@ -120,21 +120,20 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element, ns: str) -> str:
     """The text of a string item's runs, without phonetic hints and with ``_x0009_`` decoded."""
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(run.text or "" for run in runs)
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    runs = [run for part in item if part.tag != f"{ns}rPh" for run in part.iter(f"{ns}t")]
+    text = "".join([run.text or "" for run in runs])
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _value(cell: ElementTree.Element, shared: list[str]) -> Cell:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
-    if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is"))), False
+def _value(cell: Element, shared: list[str], ns: str) -> Cell:
+    kind, content = cell.get("t", "n"), {child.tag.removeprefix(ns): child for child in cell}
+    if "is" in content:
+        return _rich_text(content["is"], ns), False
+    stored = content["v"].text if "v" in content else None
     if not stored:
         return None
-    if kind == "s":
-        return shared[int(stored)], False
     if kind != "n":
-        return stored, False
+        return (shared[int(stored)] if kind == "s" else stored), False
     return (str(int(Decimal(stored))) if float(stored).is_integer() else stored), True

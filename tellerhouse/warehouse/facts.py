@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.temporal import day_of
-from tellerhouse.model import BLACKLIST_COLUMNS, DAY_COLUMN, TRANSACTION_COLUMNS
-from tellerhouse.operators.skew import attach
+from tellerhouse.model import BLACKLIST_COLUMNS, DAY_COLUMN, LONG, TRANSACTION_COLUMNS
+from tellerhouse.operators.skew import attach, having_key, lacking_key
+from tellerhouse.storage import materialize
 
 _DETAILS = [name for name in TRANSACTION_COLUMNS if name != "trans_id"]
 
@@ -27,9 +28,8 @@ def write_by_day(transactions: DataFrame, path: str, in_time_order: bool = False
 
 def unseen_entries(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The staged listings to append: all but the dated ones of passports already listed."""
-    listed = blacklist.select(F.col("passport_num").alias("listed"))
-    known = (F.col("passport_num") == F.col("listed")) & F.isnotnull("entry_dt")
-    return staged.select(*BLACKLIST_COLUMNS).join(listed, known, "left_anti")
+    listings, dated = staged.select(*BLACKLIST_COLUMNS), F.isnotnull("entry_dt")
+    return lacking_key(listings.where(dated), blacklist, "passport_num").union(listings.where(~dated))
 
 
 def first_delivered(staged: DataFrame) -> DataFrame:
@@ -48,13 +48,13 @@ def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:
     arrival = F.struct("file_dt", "file_path", "line_no")
     identified = staged.where(F.isnotnull("trans_id"))
     last = identified.groupBy("trans_id").agg(F.max_by(F.struct(*_DETAILS), arrival).alias("row"))
-    sent = identified.select("trans_id")
-    resent = stored.join(sent, "trans_id", "left_semi").select("trans_id").distinct()
+    resent = having_key(stored, identified, "trans_id").select("trans_id").distinct()
+    resent = materialize(resent, "resent_ids")
     merged = last.join(resent.withColumn("outcome", F.lit("replaced")), "trans_id", "left").select(
         "trans_id", "row.*", F.coalesce("outcome", F.lit("inserted")).alias("outcome")
     )
     anonymous = staged.where(F.isnull("trans_id")).withColumn("outcome", F.lit("inserted"))
-    kept = stored.join(sent, "trans_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    kept = lacking_key(stored, resent, "trans_id").withColumn("outcome", F.lit("kept"))
     return merged.union(anonymous.select(merged.columns)).union(kept.select(merged.columns))
 
 
@@ -62,11 +62,19 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
     """Keep each id's latest row, with the number of its ``copies`` and of distinct ``variants``.
 
     Ties go to the greatest values in column order. Rows without an id merge only if they are equal.
+    The repeated ids are found first, so that only their few rows have to be compared.
     """
-    variants = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
+    repeated = transactions.groupBy("trans_id").count().where(F.col("count") > 1).drop("count")
+    repeated = materialize(repeated, "repeated_ids")
+    once = F.lit(1).cast(LONG)
+    unique = attach(transactions, repeated, "trans_id", "left_anti")
     row = F.struct(*_DETAILS)
-    return (
-        variants.groupBy("trans_id", F.when(F.isnull("trans_id"), row).alias("anonymous"))
-        .agg(F.max(row).alias("row"), F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+    merged = (
+        attach(transactions, repeated, "trans_id", "left_semi")
+        .groupBy(*TRANSACTION_COLUMNS)
+        .count()
+        .groupBy("trans_id", F.when(F.isnull("trans_id"), row).alias("anonymous"))
+        .agg(F.max(row).alias("row"), F.sum("count").alias("copies"), F.count("*").alias("variants"))
         .select("trans_id", "row.*", "copies", "variants")
     )
+    return merged.union(unique.select(*TRANSACTION_COLUMNS, once, once))

@@ -146,7 +146,8 @@ class MessyBank:
                 changed += self.random.choice([0, 1, 60]) * SECOND
                 audit = self._nullable(changed - SECOND, changed, probability=0.2)
                 rows.append((*map(self._padded, (key, *attributes)), *audit))
-        return self._repeated(rows)
+        too_long = ("L" * 51, *rows[0][1:-1], DELIVERY_DAYS[0])
+        return [*self._repeated(rows), too_long]
 
     def _listing(self) -> tuple:
         listed = date(2024, 2, self.random.choice([1, 21, 28, 29]))
