@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 from itertools import product
 
@@ -14,8 +15,9 @@ from tellerhouse.fraud.enrich import Histories
 from tellerhouse.fraud.report import event_type, rule_hits, sequence_hits
 from tellerhouse.fraud.rules import AMOUNT_PROBING, CITY_CHANGE, EVENT_TYPES
 from tellerhouse.functions.columns import any_of, present
-from tellerhouse.functions.temporal import MINUTE, day_of
+from tellerhouse.functions.temporal import DAY, MINUTE, day_of, time_slot
 from tellerhouse.model import BLACKLIST_COLUMNS, INT, REPORT_COLUMNS, TEXT, schema
+from tellerhouse.operators.intervals import with_island
 from tellerhouse.operators.skew import attach, having_key
 from tellerhouse.storage import materialize, small_table
 from tellerhouse.threads import concurrently
@@ -88,6 +90,35 @@ def repeat_offenders(report: DataFrame) -> DataFrame:
     )
 
 
+def cases(hits: DataFrame, gap: timedelta = DAY) -> DataFrame:
+    """Bundle each card's hits into cases, which a pause of more than ``gap`` closes.
+
+    One void passport raises a hit on every transaction; an analyst needs to look at it once.
+    """
+    rules_broken = F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules"))))
+    spans = (
+        hits.where(present("card_num"))
+        .groupBy("card_num", time_slot("event_dt", gap))
+        .agg(
+            F.min("event_dt").alias("first"),
+            F.max("event_dt").alias("last"),
+            F.count("*").alias("hits"),
+            F.collect_set("rule").alias("rules"),
+        )
+    )
+    return (
+        with_island(spans, "card_num", "first", "last", gap)
+        .groupBy("card_num", "island")
+        .agg(
+            F.min("first").alias("first_event_dt"),
+            F.max("last").alias("last_event_dt"),
+            F.sum("hits").alias("hits"),
+            F.array_join(rules_broken, ",").alias("rules"),
+        )
+        .drop("island")
+    )
+
+
 def terminal_hotspots(transactions: DataFrame, terminals: DataFrame, top: int = 10) -> DataFrame:
     """For each day and sequence rule, the terminals at which most cards raised an alert."""
     ranking = Window.partitionBy("report_dt", "event_type").orderBy(
@@ -154,7 +185,7 @@ def threshold_sweep(
     }
 
     def hits(steps: DataFrame, tests: dict[tuple, Column]) -> DataFrame:
-        met = [F.when(test, F.struct(*map(F.lit, key)).cast(setting)) for key, test in tests.items()]
+        met = [F.when(test, F.struct(*map(F.lit, s)).cast(setting)) for s, test in tests.items()]
         return steps.where(any_of(tests.values())).select("card_num", F.inline(F.array(*met)))
 
     steps = rules.city_steps(transactions, terminals, max(city_minutes) * MINUTE)

@@ -16,7 +16,7 @@ from tellerhouse.operators.scd2 import live_versions
 
 
 def holders_at(histories: Histories, instant: datetime) -> DataFrame:
-    """The cards that were live at an instant, with their account and client where those were too."""
+    """The cards that were live at an instant, with their account and client if those were too."""
     live = covers(moment(instant)) & ~F.col("deleted_flg")
     account = ["account_num", "valid_to", "client"]
     papers = ["passport_num", "passport_valid_to", "phone"]
@@ -60,7 +60,7 @@ def expiring_documents(
 
     def expiring(versions: DataFrame, key: str, document: str, expiry: str) -> DataFrame:
         soon = versions.where(days_left(expiry).between(1, horizon_days))
-        return soon.select(key, F.lit(document).alias("document"), F.col(expiry).alias("expires_on"))
+        return soon.select(key, F.lit(document), expiry).toDF(key, "document", "expires_on")
 
     accounts = live_versions(histories.accounts)
     clients = live_versions(histories.clients).withColumnRenamed("client_id", "client")

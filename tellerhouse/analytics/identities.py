@@ -44,7 +44,7 @@ def shared_passports(clients: DataFrame) -> DataFrame:
 
 
 def duplicate_candidates(clients: DataFrame) -> DataFrame:
-    """Pairs of live clients with one birth date and first name, and last names at most an edit apart.
+    """Pairs of live clients who differ in name and birth date by at most one edit of the last name.
 
     Case is ignored. Two last names are an edit apart exactly if they fit the same pattern with one
     wildcard, so names are joined on their patterns and dissimilar ones never meet.
@@ -68,10 +68,11 @@ def duplicate_candidates(clients: DataFrame) -> DataFrame:
         .withColumn("distance", F.levenshtein("last_name", "other_name", 1))
         .where(F.col("distance") >= 0)
     )
+    other_people = people.toDF(*block, "other_name", "other_id", "other_passport")
     same_passport = F.coalesce(F.col("passport_num") == F.col("other_passport"), F.lit(False))
     return (
         similar.join(people, [*block, "last_name"])
-        .join(people.toDF(*block, "other_name", "other_id", "other_passport"), [*block, "other_name"])
+        .join(other_people, [*block, "other_name"])
         .where(F.col("client_id") != F.col("other_id"))
         .groupBy(*_pair())
         .agg(F.min("distance").alias("distance"), F.max(same_passport).alias("same_passport"))
@@ -79,7 +80,7 @@ def duplicate_candidates(clients: DataFrame) -> DataFrame:
 
 
 def shared_identifiers(clients: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The known clients (``node``) of each passport, phone and account (``group``) that has several.
+    """The clients (``node``) of each passport, phone and account (``group``) that has several.
 
     Versions of all times count, tombstones too. Blank values and the placeholder link nobody.
     """
@@ -126,7 +127,7 @@ def identity_clusters(clients: DataFrame, accounts: DataFrame) -> DataFrame:
 def distance_to_blacklist(
     clients: DataFrame, accounts: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
-    """For clients connected to someone who ever held a listed passport: how closely, and to whom."""
+    """For clients connected to anyone who ever held a listed passport: how closely, and to whom."""
     with_passport = clients.where(present("client_id") & ~is_blank("passport_num"))
     listed = having_key(with_passport, blacklist, "passport_num")
     seeds = listed.select(F.col("client_id").alias("node"))

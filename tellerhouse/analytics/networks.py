@@ -86,8 +86,8 @@ def travelling_pairs(transactions: DataFrame, gap: timedelta = MEETING_GAP) -> D
 def _visits(transactions: DataFrame, gap: timedelta) -> DataFrame:
     """The distinct withdrawal ``times`` per card, terminal and slot of length ``gap``.
 
-    ``card`` holds the card's count of uses, its number and busiest terminal. Cards that used a single
-    terminal are left out.
+    ``card`` holds the card's count of uses, its number and its busiest terminal. Cards that used a
+    single terminal are left out.
     """
     usable = present("card_num", "terminal", "trans_date") & (F.col("oper_type") == WITHDRAW)
     withdrawals = transactions.where(usable)

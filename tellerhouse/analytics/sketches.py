@@ -29,9 +29,8 @@ def active_cards(transactions: DataFrame, terminals: DataFrame, days: int = 7) -
     located = with_terminal(
         transactions.where(present("card_num", "trans_date")), terminals, "terminal_city"
     )
-    trailing = (
-        Window.partitionBy("terminal_city").orderBy(F.unix_date("trans_day")).rangeBetween(1 - days, 0)
-    )
+    by_day = Window.partitionBy("terminal_city").orderBy(F.unix_date("trans_day"))
+    trailing = by_day.rangeBetween(1 - days, 0)
     return (
         located.where(present("terminal_city"))
         .groupBy("terminal_city", day_of("trans_date").alias("trans_day"))
@@ -61,9 +60,9 @@ def amount_quantiles(transactions: DataFrame, percents: Sequence[int] = (50, 95,
             F.count("*").alias("transactions"),
             F.percentile_approx("nearest_double", shares, _QUANTILE_ACCURACY).alias("estimates"),
         )
-        .select(*group, "transactions", F.posexplode("estimates").alias("position", "nearest_double"))
+        .select("*", F.posexplode("estimates").alias("position", "nearest_double"))
     )
-    # The sketch holds doubles, so the rare huge amounts are looked up again to get their cents back.
+    # The sketch holds doubles, so the rare huge amounts are looked up to get their cents back.
     huge = (
         amounts.where(~F.col("amt").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
         .groupBy(*group, "nearest_double")

@@ -85,7 +85,7 @@ class Holders:
 
 
 def with_holder(events: DataFrame, holders: Holders) -> DataFrame:
-    """Follow ``card_num`` to the account and client of ``trans_date``, adding ``HOLDER_COLUMNS``."""
+    """Add ``HOLDER_COLUMNS``: the account and client that ``card_num`` had at ``trans_date``."""
     held = as_of_join(events, "trans_date", holders.cards, holders.accounts, holders.clients)
     return held.withColumn("fio", F.coalesce("fio", F.lit(_NO_NAME)))
 

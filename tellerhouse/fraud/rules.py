@@ -40,6 +40,10 @@ EVENT_TYPES = {
 PAYMENT, WITHDRAW, DEPOSIT = "PAYMENT", "WITHDRAW", "DEPOSIT"
 SUCCESS, REJECT = "SUCCESS", "REJECT"
 
+# The order of a card's transactions. Everything after the time only makes ties come out the same.
+USE_ORDER = ("trans_date", "trans_id", "terminal", "terminal_city")
+WITHDRAWAL_ORDER = ("trans_date", "trans_id", "oper_result", "amt", "terminal")
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -116,13 +120,12 @@ def suspect_cards(holders: Holders, blacklist: DataFrame) -> DataFrame:
 
 def city_steps(transactions: DataFrame, terminals: DataFrame, reach: timedelta) -> DataFrame:
     """Each dated transaction with its city, and the card's one before if that is within reach."""
-    order = ["trans_date", "trans_id", "terminal", "terminal_city"]
     uses = transactions.select("trans_id", "card_num", "trans_date", "terminal")
     sliced = in_slices(uses, "trans_date", reach)
     steps = with_previous(
         with_terminal(sliced, terminals, "terminal_city"),
         ["card_num", SLICE],
-        order,
+        USE_ORDER,
         ["trans_date", "terminal_city"],
         key_sizes_from=sliced,
     )
@@ -161,17 +164,18 @@ def city_change_by_client(
     return steps.where(changes_city(window))
 
 
-def withdrawal_runs(transactions: DataFrame, depth: int, reach: timedelta) -> DataFrame:
-    """Each dated withdrawal with the card's ``depth`` before it, as far as they are within reach.
+def withdrawals(transactions: DataFrame) -> DataFrame:
+    """The dated withdrawals. Other operations are ignored, and so do not break a run of them."""
+    is_withdrawal = present("trans_date") & (F.col("oper_type") == WITHDRAW)
+    return transactions.where(is_withdrawal).select("card_num", *WITHDRAWAL_ORDER)
 
-    Other operations are ignored, and so do not break a run.
-    """
-    order = ["trans_date", "trans_id", "oper_result", "amt", "terminal"]
-    withdrawals = transactions.where(F.col("oper_type") == WITHDRAW).select("card_num", *order)
+
+def withdrawal_runs(transactions: DataFrame, depth: int, reach: timedelta) -> DataFrame:
+    """Each withdrawal with the card's ``depth`` before it, as far as they are within reach."""
     runs = with_previous(
-        in_slices(withdrawals, "trans_date", reach),
+        in_slices(withdrawals(transactions), "trans_date", reach),
         ["card_num", SLICE],
-        order,
+        WITHDRAWAL_ORDER,
         ["trans_date", "oper_result", "amt"],
         depth,
     )

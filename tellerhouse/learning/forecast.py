@@ -18,10 +18,10 @@ from tellerhouse.storage import materialize
 
 def daily_cash(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The number of successful ``withdrawals`` and their ``cash``, per city and ``day``."""
-    paid_out = transactions.where((F.col("oper_type") == WITHDRAW) & succeeded() & (F.col("amt") > 0))
+    is_payout = (F.col("oper_type") == WITHDRAW) & succeeded() & (F.col("amt") > 0)
     cities = distinct_periods(terminals, "terminal_id", "terminal_city")
     return (
-        with_terminal(paid_out, cities, "terminal_city")
+        with_terminal(transactions.where(is_payout), cities, "terminal_city")
         .where(present("terminal_city"))
         .groupBy("terminal_city", day_of("trans_date").alias("day"))
         .agg(F.count("*").alias("withdrawals"), total("amt").alias("cash"))
@@ -57,7 +57,8 @@ def forecast_cash(
         .groupBy("day")
         .agg(F.sum("withdrawals").alias("volume"))
     )
-    rhythm = volumes.groupBy(F.weekday("day").alias("weekday")).agg(F.median("volume").alias("usual"))
+    weekday = F.weekday("day").alias("weekday")
+    rhythm = volumes.groupBy(weekday).agg(F.median("volume").alias("usual"))
     levels = (
         calendar(learning_from, history_days)
         .join(volumes, "day")

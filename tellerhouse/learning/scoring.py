@@ -22,6 +22,7 @@ from tellerhouse.operators.skew import attach
 
 # Stands for an unknown feature; it lies below every real value, so a tree can single it out.
 _UNKNOWN = -100.0
+_EXAMPLES_PER_TASK = 20_000
 _TREES = 30
 _TREE_DEPTH = 8
 
@@ -49,13 +50,17 @@ def describe(wanted: DataFrame, transactions: DataFrame, terminals: DataFrame) -
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a random forest to ``features`` and ``is_fraud``, and store it.
 
-    Without any example the stored model scores everything 0.
+    Copies of a transaction count once. Without any example the stored model scores everything 0.
     """
-    if examples.isEmpty():
+    examples = examples.select("trans_id", "features", "is_fraud").distinct().drop("trans_id")
+    count = examples.count()
+    if not count:
         blank = F.array_repeat(F.lit(_UNKNOWN), len(_features())).alias("features")
         examples = examples.sparkSession.range(1).select(blank, F.lit(False).alias("is_fraud"))
+    # The trees draw examples by position, so a fixed layout makes the model reproducible.
+    spread = examples.repartition(count // _EXAMPLES_PER_TASK + 1, "features")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    labelled = examples.select(
+    labelled = spread.sortWithinPartitions("features", "is_fraud").select(
         array_to_vector("features").alias("features"),
         F.col("is_fraud").cast("double").alias("label", metadata=two_classes),
     )

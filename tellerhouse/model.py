@@ -188,7 +188,9 @@ WAREHOUSE_SCHEMAS = {
     **{d.live_keys_table: schema(**{d.key: TEXT}) for d in DIMENSIONS},
     STAGED_TRANSACTIONS: schema(**TRANSACTION_COLUMNS),
     STAGED_BLACKLIST: schema(**BLACKLIST_COLUMNS, update_dt=TIME),
-    MARKS: schema(table_name=TEXT, max_update_dt=TIME, run_no=INT, run_time=TIME, file_dt=DATE),
+    MARKS: schema(
+        table_name=TEXT, max_update_dt=TIME, run_no=INT, run_time=TIME, file_dt=DATE, files=LONG
+    ),
     REPORT: schema(run_no=INT, **REPORT_COLUMNS),
 }
 

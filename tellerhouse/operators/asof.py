@@ -17,6 +17,7 @@ from tellerhouse.model import OPEN_END, SEED_MARK
 LONG_HISTORY_SETTING = "spark.tellerhouse.longHistoryVersions"
 
 _LONG_HISTORY_VERSIONS = 256
+_PROBES_PER_LONG_HISTORY = 32
 _MAX_SLOTS = 100_000
 _MAX_LISTED_KEYS = 1_000
 
@@ -59,13 +60,16 @@ class SlotGrid:
 
         A version is copied to every slot it touches. Slots are at least as wide as the average
         version is long, which keeps that to a few copies each even where all versions overlap.
+        Lengths are estimated from a probe; any grid gives the same join result.
         """
         conf = versions.sparkSession.conf
         threshold = int(conf.get(LONG_HISTORY_SETTING, str(_LONG_HISTORY_VERSIONS)))
+        fraction = min(1.0, _PROBES_PER_LONG_HISTORY / threshold)
         is_closed = F.col("effective_to") < moment(OPEN_END)
         length = F.when(is_closed, seconds_between("effective_from", "effective_to")).otherwise(0.0)
         longest = (
-            versions.groupBy(F.xxhash64(key).alias("fingerprint"))
+            versions.sample(fraction, seed=0)
+            .groupBy(F.xxhash64(key).alias("fingerprint"))
             .agg(
                 F.count("*").alias("versions"),
                 F.count_if(~is_closed).alias("open"),
@@ -73,7 +77,7 @@ class SlotGrid:
                 clock_seconds(F.min("effective_from")).alias("first"),
                 clock_seconds(F.max("effective_from")).alias("last"),
             )
-            .where(F.col("versions") > threshold)
+            .where(F.col("versions") > threshold * fraction)
             .orderBy(F.desc("versions"))
             .take(_MAX_LISTED_KEYS)
         )
@@ -111,7 +115,8 @@ class Lookup:
     def during(self, period: Period) -> Lookup:
         """Only the versions that events of a period can meet, each cut off at the period's end."""
         first, last = map(moment, period)
-        met = self.versions.where((F.col("effective_to") >= first) & (F.col("effective_from") <= last))
+        overlaps = (F.col("effective_to") >= first) & (F.col("effective_from") <= last)
+        met = self.versions.where(overlaps)
         return self.with_versions(met.withColumn("effective_to", F.least("effective_to", last)))
 
     def with_versions(self, versions: DataFrame) -> Lookup:

@@ -18,7 +18,7 @@ _BITS_PER_VALUE = 7
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The filter of a column: each non-empty ``word``, its ``bits``, and the number of ``words``."""
+    """A column's filter: each non-empty ``word``, its ``bits``, and the number of ``words``."""
     values = rows.where(F.isnotnull(column))
     words = values.count() // _VALUES_PER_WORD + 1
     return values.groupBy(_word(column, words).alias("word")).agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import present
@@ -32,7 +32,8 @@ def distinct_periods(history: DataFrame, key: str, attribute: str) -> DataFrame:
     versions = history.where(present(key, attribute) & has_extent()).select(
         key, attribute, "effective_from", "effective_to"
     )
-    reached = with_preceding(versions, [key, attribute], ["effective_from"], {"effective_to": F.max})
+    latest_end = {"effective_to": F.max}
+    reached = with_preceding(versions, [key, attribute], ["effective_from"], latest_end)
     start = F.greatest("effective_from", shift(so_far("effective_to"), _TICK))
     return reached.withColumn("effective_from", start).where(has_extent()).select(versions.columns)
 
@@ -67,3 +68,15 @@ def coverage(history: DataFrame, key: str, *attributes: str) -> DataFrame:
         F.coalesce(so_far("at"), moment(datetime.min)).alias("effective_from"),
         shift("at", -_TICK).alias("effective_to"),
     ).where(has_extent())
+
+
+def with_island(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+    """Give the same ``island`` number to a key's spans that no pause longer than ``gap`` separates.
+
+    Events within one time slot of the gap's length always share an island. Aggregating them into
+    one span first leaves even the busiest key with few rows for this window.
+    """
+    in_time = Window.partitionBy(key).orderBy(start)
+    reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("island", F.col(start) > shift(reached, gap))
+    return marked.withColumn("island", F.count_if("island").over(in_time))

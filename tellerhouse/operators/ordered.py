@@ -52,7 +52,7 @@ def window_by(*keys: str) -> WindowSpec:
 
 
 def in_slices(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
-    """Cut dated rows into time slices, each led in by copies of the rows within ``reach`` before it.
+    """Cut dated rows into time slices, each led in by copies of the rows up to ``reach`` before it.
 
     Where nothing further back matters, ``SLICE`` can join a window's key. That spreads a busy key
     at almost no cost, and leaves only floods within one slice to be cut into pieces.

@@ -20,6 +20,7 @@ from tellerhouse.functions.columns import ColumnLike, first_label
 from tellerhouse.functions.temporal import SECOND, moment, shift
 from tellerhouse.model import OPEN_END, Dimension
 from tellerhouse.operators.intervals import chain
+from tellerhouse.operators.marks import latest
 from tellerhouse.operators.ordered import previous, with_previous
 from tellerhouse.operators.skew import attach
 
@@ -58,6 +59,15 @@ class Deletions:
     at: datetime
     estimated: bool = False
 
+    @classmethod
+    def beside(cls, staged: DataFrame, live_keys: DataFrame, run_time: datetime) -> Deletions:
+        """Deletions from a source that does not say when they happened.
+
+        They take the time of the newest change seen with them, or failing that the run time.
+        """
+        newest = latest(staged, "update_dt")
+        return cls(live_keys, newest or run_time, estimated=newest is None)
+
     def time_for(self, version_start: Column) -> Column:
         if self.estimated:
             return F.greatest(moment(self.at), shift(version_start, SECOND))
@@ -85,7 +95,7 @@ def plan_changes(
     """
     key, attributes = dimension.key, F.struct(*dimension.attributes)
     evidence = open_versions(history).select(
-        key, attributes.alias("old"), "effective_from", "deleted_flg"
+        key, attributes.alias("old"), "effective_from", (~F.col("deleted_flg")).alias("undeleted")
     )
     evidence = evidence.unionByName(
         staged.select(key, attributes.alias("new"), "update_dt", F.lit(True).alias("live")),
@@ -99,18 +109,17 @@ def plan_changes(
         .groupBy(key)
         .agg(
             F.count("old").alias("open_count"),
+            F.min("old").alias("other_old"),
             *[F.max(name).alias(name) for name in evidence.columns if name != key],
         )
     )
 
-    is_staged, tombstone, start = F.isnotnull("new"), F.col("deleted_flg"), F.col("effective_from")
-    actions = {
-        INSERT: is_staged & F.isnull("old"),
-        UPDATE: is_staged & (differs("new", "old") | (tombstone & revive)),
-    }
+    is_staged, undeleted, start = F.isnotnull("new"), F.col("undeleted"), F.col("effective_from")
+    is_news = differs("new", "old") | differs("new", "other_old") | (~undeleted & revive)
+    actions = {INSERT: is_staged & F.isnull("old"), UPDATE: is_staged & is_news}
     changed_at = F.col("update_dt")
     if deletions:
-        actions[DELETE] = F.isnull("live") & ~tombstone
+        actions[DELETE] = F.isnull("live") & undeleted
         changed_at = F.when(is_staged, changed_at).otherwise(deletions.time_for(start))
     obstacles = {"several_open": F.col("open_count") > 1, "not_later": changed_at <= start}
     return (
@@ -141,13 +150,10 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension)
 
 def close_versions(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """End each changed key's open version one second before its ``changed_at``."""
-    closing = is_open() & F.isnotnull("changed_at")
-    end = F.when(closing, shift("changed_at", -SECOND)).otherwise(F.col("effective_to"))
-    return (
-        attach(history, changes.select(key, "changed_at"), key, "left")
-        .withColumn("effective_to", end)
-        .drop("changed_at")
-    )
+    end = F.coalesce(shift("changed_at", -SECOND), "effective_to")
+    current = attach(open_versions(history), changes.select(key, "changed_at"), key, "left")
+    others = history.where(differs("effective_to", moment(OPEN_END)))
+    return others.union(current.withColumn("effective_to", end).drop("changed_at"))
 
 
 def merge(

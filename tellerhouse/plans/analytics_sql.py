@@ -69,7 +69,7 @@ WHERE client_id <> '' AND passport_num <> ''
 
 COMMON_POINTS = f"""
 WITH victims AS (
-    SELECT card_num, min(trans_date) AS defrauded_at {_DATED_USES} AND {_CONFIRMED} GROUP BY card_num
+    SELECT card_num, min(trans_date) AS defrauded_at {_DATED_USES} AND {_CONFIRMED} GROUP BY ALL
 )
 SELECT terminal,
        count(DISTINCT card_num) FILTER (

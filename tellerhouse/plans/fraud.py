@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerhouse.analytics import alerts
 from tellerhouse.fraud import report, rules
 from tellerhouse.fraud.enrich import enrich
-from tellerhouse.model import BLACKLIST_FEED, REPORT, SEED_MARK, TERMINALS, TRANSACTIONS_FEED
+from tellerhouse.model import REPORT, SEED_MARK, TERMINALS, TRANSACTIONS_FEED
 from tellerhouse.operators.marks import latest_day
 from tellerhouse.operators.validation import accepted
+from tellerhouse.plans import steps
 from tellerhouse.plans.bank import RUN_TIME, Bank
 from tellerhouse.sources.delimited import parse_transactions
-from tellerhouse.sources.workbooks import parse_blacklist
-from tellerhouse.storage import materialize
-from tellerhouse.warehouse import facts, loads
+from tellerhouse.warehouse import loads
 
 _TRANSACTION = ("trans_id", "card_num", "trans_date")
 
@@ -89,13 +88,12 @@ def fraud_report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     last_day = latest_day(bank.transactions) or SEED_MARK.date()
     pending = accepted(parse_transactions(bank.inbox.read(TRANSACTIONS_FEED)))
-    listings = materialize(accepted(parse_blacklist(bank.inbox.read(BLACKLIST_FEED))), "listings")
     return alerts.restatement(
         bank.transactions,
         bank.histories,
         bank.blacklist,
         late_transactions=report.lookback_slice(pending, None, last_day),
-        new_listings=facts.unseen_entries(facts.first_delivered(listings), bank.blacklist),
+        new_listings=steps.unseen_entries(spark, folder),
     )
 
 
@@ -108,12 +106,17 @@ def fraud_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, passports and hit rate per day and event type."""
     bank = Bank(spark, folder)
-    return alerts.daily_summary(_hits(bank), bank.transactions)
+    return alerts.daily_summary(steps.union_hits(spark, folder), bank.transactions)
 
 
 def fraud_repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Passports that the report names on more than one day."""
-    return alerts.repeat_offenders(_hits(Bank(spark, folder)))
+    return alerts.repeat_offenders(steps.union_hits(spark, folder))
+
+
+def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The hits of each card bundled into cases for an analyst; a day without a hit closes one."""
+    return alerts.cases(steps.union_hits(spark, folder))
 
 
 def fraud_terminal_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +128,4 @@ def fraud_terminal_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule's precision and recall against the analysts' verdicts."""
     bank = Bank(spark, folder)
-    return alerts.rule_precision(_hits(bank), bank.transactions, bank.verdicts)
-
-
-def _hits(bank: Bank) -> DataFrame:
-    return report.rule_hits(bank.transactions, bank.histories, bank.blacklist)
+    return alerts.rule_precision(steps.union_hits(spark, folder), bank.transactions, bank.verdicts)

@@ -93,13 +93,15 @@ _RULES = [
     ("fraud_amount_probing", 4, _with_holder(AMOUNT_PROBING_HITS)),
 ]
 
-_RULE_HITS = " UNION ALL ".join(
-    f"""SELECT '{rule}' AS rule, trans_id, trans_date AS event_dt, passport_num AS passport, fio,
-               phone, {event_type} AS event_type, trans_date::DATE AS report_dt FROM ({hits})"""
+RULE_HITS = " UNION ALL ".join(
+    f"""SELECT '{rule}' AS rule, trans_id, card_num, trans_date AS event_dt,
+               passport_num AS passport, fio, phone, {event_type} AS event_type,
+               trans_date::DATE AS report_dt
+        FROM ({hits})"""
     for rule, event_type, hits in _RULES
 )
 
-WHOLE_REPORT = f"SELECT * EXCLUDE (rule, trans_id) FROM ({_RULE_HITS})"
+WHOLE_REPORT = f"SELECT * EXCLUDE (rule, trans_id, card_num) FROM ({RULE_HITS})"
 
 LATEST_DAY_REPORT = f"""
 FROM ({WHOLE_REPORT}) WHERE report_dt = (SELECT max(trans_date)::DATE FROM fact_transactions)
@@ -154,6 +156,18 @@ SELECT passport, count(*) AS hits, count(DISTINCT report_dt)::INT AS hit_days,
 FROM hits h WHERE passport IS NOT NULL GROUP BY passport HAVING hit_days > 1
 """
 
+CASES = f"""
+WITH hits AS (FROM ({RULE_HITS}) WHERE card_num IS NOT NULL), openings AS (
+    SELECT DISTINCT card_num, event_dt AS first_event_dt FROM hits
+    QUALIFY count(*) OVER (PARTITION BY card_num ORDER BY event_dt
+                           RANGE INTERVAL 1 DAY PRECEDING EXCLUDE GROUP) = 0
+)
+SELECT h.card_num, first_event_dt, max(event_dt) AS last_event_dt, count(*) AS hits,
+       array_to_string(list_sort(list(DISTINCT rule)), ',') AS rules
+FROM hits h ASOF JOIN openings o ON o.card_num = h.card_num AND event_dt >= first_event_dt
+GROUP BY ALL
+"""
+
 TERMINAL_HOTSPOTS = f"""
 SELECT report_dt, event_type,
        row_number() OVER (PARTITION BY report_dt, event_type
@@ -169,7 +183,7 @@ QUALIFY place <= 10
 
 RULE_PRECISION = f"""
 WITH flagged AS (
-    SELECT DISTINCT unnest([rule, 'any']) AS rule_name, trans_id FROM ({_RULE_HITS})
+    SELECT DISTINCT unnest([rule, 'any']) AS rule_name, trans_id FROM ({RULE_HITS})
 ), names AS (
     SELECT unnest({[rule for rule, _, _ in _RULES] + ["any"]}) AS rule_name
 )

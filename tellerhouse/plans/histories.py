@@ -12,12 +12,12 @@ from tellerhouse.model import ACCOUNTS, CLIENTS, DATABASE_DIMENSIONS, DIMENSIONS
 from tellerhouse.operators.marks import latest_day
 from tellerhouse.plans.bank import Bank, end_as_text
 from tellerhouse.quality.histories import attribute_changes, audit, reconcile
-from tellerhouse.quality.links import audit_links
+from tellerhouse.quality.links import audit_links, uses_after_deletion
 from tellerhouse.threads import concurrently
 
 
 def history_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys of all four histories whose versions overlap, leave gaps, repeat or are malformed."""
+    """The keys in all four histories whose versions overlap, leave gaps, repeat or are broken."""
     bank = Bank(spark, folder)
     audits = [partial(audit, bank.history(dimension), dimension) for dimension in DIMENSIONS]
     return reduce(DataFrame.union, concurrently(spark, audits))
@@ -36,6 +36,12 @@ def transaction_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_links(bank.transactions, bank.histories)
 
 
+def transactions_after_deletion(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that moved through a deleted card, account, client or terminal."""
+    bank = Bank(spark, folder)
+    return uses_after_deletion(bank.transactions, bank.histories)
+
+
 def client_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The client history as an audit trail of single changes, with old and new value."""
     return attribute_changes(Bank(spark, folder).history(CLIENTS), CLIENTS)

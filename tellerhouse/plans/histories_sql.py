@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from tellerhouse.model import CLIENTS, DATABASE_DIMENSIONS, DIMENSIONS, Dimension
+from tellerhouse.model import (
+    ACCOUNTS,
+    CARDS,
+    CLIENTS,
+    DATABASE_DIMENSIONS,
+    DIMENSIONS,
+    TERMINALS,
+    Dimension,
+)
 from tellerhouse.plans.fraud_sql import valid
 from tellerhouse.plans.loading_sql import SECOND, end_as_text
 from tellerhouse.plans.staging_sql import OPEN, cleaned_columns, mark_of
@@ -37,7 +45,8 @@ def _findings(dimension: Dimension) -> str:
     key, columns = dimension.key, ", ".join(dimension.columns)
     return f"""(
 WITH source AS (
-    SELECT {cleaned_columns(dimension)}, coalesce(update_dt, create_dt) > {mark_of(dimension)} AS late
+    SELECT {cleaned_columns(dimension)},
+           coalesce(update_dt, create_dt) > {mark_of(dimension)} AS late
     FROM {dimension.source_table} src
 ), opened AS (FROM {dimension.history_table} WHERE effective_to = {OPEN}),
 live AS (SELECT {columns} FROM opened WHERE NOT deleted_flg),
@@ -53,7 +62,8 @@ FROM unequal u WHERE {key} <> ''
 )"""
 
 
-def _link(name: str, rows: str, key: str, history: str, history_key: str, leads_to: str) -> str:
+def _link(name: str, rows: str, key: str, dimension: Dimension, leads_to: str) -> str:
+    history, history_key = dimension.history_table, dimension.key
     return f"""
 SELECT id, trans_date, '{name}' AS link, count(deleted_flg) AS versions,
        any_value(h.{leads_to}) AS next_key,
@@ -74,19 +84,36 @@ LINK_STATUS_COUNTS = f"""
 WITH dated AS MATERIALIZED (
     SELECT *, row_number() OVER () AS id FROM fact_transactions WHERE trans_date IS NOT NULL
 ), terminals AS (
-    {_link("terminal", "FROM dated", "terminal", "dim_terminals_hist", "terminal_id", "terminal_id")}
+    {_link("terminal", "FROM dated", "terminal", TERMINALS, "terminal_id")}
 ), cards AS (
-    {_link("card", "FROM dated", "card_num", "dim_cards_hist", "card_num", "account_num")}
+    {_link("card", "FROM dated", "card_num", CARDS, "account_num")}
 ), one_card AS (FROM cards WHERE versions = 1), accounts AS (
-    {_link("account", "FROM one_card", "next_key", "dim_accounts_hist", "account_num", "client")}
+    {_link("account", "FROM one_card", "next_key", ACCOUNTS, "client")}
 ), one_account AS (FROM accounts WHERE versions = 1), clients AS (
-    {_link("client", "FROM one_account", "next_key", "dim_clients_hist", "client_id", "client_id")}
+    {_link("client", "FROM one_account", "next_key", CLIENTS, "client_id")}
 )
 SELECT trans_date::DATE AS trans_day, link, status, count(*) AS transactions
 FROM (FROM terminals UNION ALL FROM cards UNION ALL FROM accounts UNION ALL FROM clients)
 GROUP BY ALL
 """
 
+USES_AFTER_DELETION = f"""
+SELECT DISTINCT * EXCLUDE (deleted) FROM (
+    SELECT trans_id, t.card_num, trans_date, amt,
+           unnest(['terminal', 'card', 'account', 'client']) AS link,
+           unnest([terminal, t.card_num, c.account_num, client]) AS entity_key,
+           unnest([m.effective_from, c.effective_from, a.effective_from, p.effective_from])
+               AS deleted_at,
+           unnest([m.deleted_flg, c.deleted_flg, a.deleted_flg, p.deleted_flg]) AS deleted
+    FROM fact_transactions t
+    LEFT JOIN dim_terminals_hist m ON terminal_id = terminal AND {valid("m")}
+    LEFT JOIN dim_cards_hist c ON c.card_num = t.card_num AND {valid("c")}
+    LEFT JOIN dim_accounts_hist a ON a.account_num = c.account_num AND {valid("a")}
+    LEFT JOIN dim_clients_hist p ON client_id = client AND {valid("p")}
+    WHERE oper_result = 'SUCCESS')
+WHERE deleted
+"""
+
 _TRACKED = [*CLIENTS.attributes, "deleted_flg"]
 
 CLIENT_ATTRIBUTE_CHANGES = " UNION ALL ".join(

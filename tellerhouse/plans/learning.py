@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,8 @@ def card_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_cards(Bank(spark, folder).transactions)
 
 
-def city_cash_forecast(spark: SparkSession, folder: str, first_day: date | None = None) -> DataFrame:
+def city_cash_forecast(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """A week's forecast of each city's cash withdrawals, beside what was really withdrawn."""
     bank = Bank(spark, folder)
     cash = forecast.daily_cash(bank.transactions, bank.history(TERMINALS))
-    return forecast.forecast_cash(cash, first_day or CUTOFF.date())
+    return forecast.forecast_cash(cash, cutoff.date())

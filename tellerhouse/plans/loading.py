@@ -15,7 +15,7 @@ from tellerhouse.plans.bank import RUN_TIME, Bank, end_as_text
 from tellerhouse.sources.delimited import parse_transactions
 from tellerhouse.storage import materialize, new_folder
 from tellerhouse.warehouse import facts, loads
-from tellerhouse.warehouse.daily import DailyJob, load_delivery, load_feed
+from tellerhouse.warehouse.daily import DailyJob, load_feed
 from tellerhouse.warehouse.store import Warehouse
 
 
@@ -138,7 +138,8 @@ def transactions_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.create({TRANSACTIONS: bank.transactions})
     loaded = load_feed(warehouse, bank.inbox, model.TRANSACTIONS_FEED, RUN_TIME)
     if loaded:
-        load_delivery(warehouse, bank.inbox, model.TRANSACTIONS_FEED, loaded[-1], RUN_TIME)
+        with warehouse.run(RUN_TIME) as run:
+            loads.load_delivery(run, bank.inbox, loaded[-1])
     return warehouse.read(TRANSACTIONS).drop(model.DAY_COLUMN)
 
 

@@ -15,39 +15,47 @@ SECOND = "INTERVAL 1 SECOND"
 
 
 def end_as_text(history: str, column: str = "effective_to") -> str:
-    return f"SELECT * REPLACE (strftime({column}, '%Y-%m-%d %H:%M:%S') AS {column}) FROM ({history})"
+    text = f"strftime({column}, '%Y-%m-%d %H:%M:%S')"
+    return f"SELECT * REPLACE ({text} AS {column}) FROM ({history})"
 
 
-def _merged(
+def _changes(
     dimension: Dimension, staged: str, gone: str, deleted_at: str, revive: bool = False
 ) -> str:
-    """A history after one increment. ``gone`` and ``deleted_at`` speak of its open version ``o``."""
+    """How an increment differs from the open versions, which the arguments may call ``o``."""
     key = dimension.key
     new, old = (", ".join(f"{side}.{name}" for name in dimension.columns) for side in "so")
     return f"""
 WITH staged AS ({staged}), open_versions AS (
     SELECT *, count(*) OVER (PARTITION BY {key}) AS open_count
     FROM {dimension.history_table} WHERE effective_to = {OPEN} AND {key} IS NOT NULL
-), changes AS (
-    SELECT {new}, update_dt AS changed_at, false AS deleted, open_count, effective_from AS started
-    FROM staged s LEFT JOIN open_versions o ON s.{key} = o.{key}
-    WHERE ({new}) IS DISTINCT FROM ({old}) OR ({revive} AND deleted_flg)
-    UNION ALL
-    SELECT {old}, {deleted_at}, true, open_count, effective_from
-    FROM open_versions o WHERE NOT deleted_flg AND {gone}
-), applied AS (
-    FROM changes WHERE coalesce(open_count, 0) < 2 AND coalesce(changed_at > started, true)
+)
+SELECT {new}, update_dt AS changed_at, false AS deleted, open_count, effective_from AS started
+FROM staged s LEFT JOIN open_versions o ON s.{key} = o.{key}
+WHERE ({new}) IS DISTINCT FROM ({old}) OR ({revive} AND deleted_flg)
+UNION ALL
+SELECT {old}, {deleted_at}, true, open_count, effective_from
+FROM open_versions o WHERE NOT deleted_flg AND {gone}
+"""
+
+
+def _merged(dimension: Dimension, changes: str) -> str:
+    key = dimension.key
+    return f"""
+WITH applied AS (
+    FROM ({changes}) WHERE coalesce(open_count, 0) < 2 AND coalesce(changed_at > started, true)
 )
 SELECT o.* REPLACE (coalesce(changed_at - {SECOND}, effective_to) AS effective_to)
 FROM {dimension.history_table} o LEFT JOIN applied s ON s.{key} = o.{key} AND effective_to = {OPEN}
 UNION ALL
-SELECT {new}, changed_at, {OPEN}, deleted FROM applied s
+SELECT {", ".join(dimension.columns)}, changed_at, {OPEN}, deleted FROM applied
 """
 
 
-def _after_increment(dimension: Dimension, staged: str) -> str:
+def increment_changes(dimension: Dimension) -> str:
+    staged = staging.staged_changes(dimension, staging.mark_of(dimension))
     source = f"SELECT {staging.cleaned_columns(dimension)} FROM {dimension.source_table} src"
-    return _merged(
+    return _changes(
         dimension,
         f"FROM ({staged}) WHERE reject_reason IS NULL",
         f"NOT EXISTS (FROM ({source}) k WHERE k.{dimension.key} = o.{dimension.key})",
@@ -61,9 +69,9 @@ def _delivery_date(feed: str) -> str:
                 WHERE feed = '{feed}' AND delivery_no = $delivery_no)"""
 
 
-ACCOUNTS_AFTER_INCREMENT = _after_increment(ACCOUNTS, staging.STAGED_ACCOUNTS)
-CARDS_AFTER_INCREMENT = _after_increment(CARDS, staging.STAGED_CARDS)
-CLIENTS_AFTER_INCREMENT = _after_increment(CLIENTS, staging.STAGED_CLIENTS)
+ACCOUNTS_AFTER_INCREMENT = _merged(ACCOUNTS, increment_changes(ACCOUNTS))
+CARDS_AFTER_INCREMENT = _merged(CARDS, increment_changes(CARDS))
+CLIENTS_AFTER_INCREMENT = _merged(CLIENTS, increment_changes(CLIENTS))
 
 MERGED_ACCOUNTS = end_as_text(ACCOUNTS_AFTER_INCREMENT)
 MERGED_CARDS = end_as_text(CARDS_AFTER_INCREMENT)
@@ -77,19 +85,19 @@ FROM ({staging.staged_changes(CLIENTS, SEED)}) WHERE reject_reason IS NULL
 
 _SOURCE_CARDS = f"SELECT DISTINCT {staging.cleaned_columns(CARDS)} FROM src_cards src"
 
-RESYNCED_CARDS = end_as_text(
-    _merged(
-        CARDS,
-        f"""SELECT *, {RUN_TIME} AS update_dt FROM ({_SOURCE_CARDS})
-            QUALIFY count(*) OVER (PARTITION BY card_num) = 1
-                AND length(card_num) BETWEEN 1 AND 30 AND coalesce(length(account_num), 0) <= 50""",
-        f"""length(card_num) BETWEEN 1 AND 30
-            AND NOT EXISTS (FROM ({_SOURCE_CARDS}) k WHERE k.card_num = o.card_num)""",
-        RUN_TIME,
-        revive=True,
-    )
+_RESYNC_CHANGES = _changes(
+    CARDS,
+    f"""SELECT *, {RUN_TIME} AS update_dt FROM ({_SOURCE_CARDS})
+        QUALIFY count(*) OVER (PARTITION BY card_num) = 1
+            AND length(card_num) BETWEEN 1 AND 30 AND coalesce(length(account_num), 0) <= 50""",
+    f"""length(card_num) BETWEEN 1 AND 30
+        AND NOT EXISTS (FROM ({_SOURCE_CARDS}) k WHERE k.card_num = o.card_num)""",
+    RUN_TIME,
+    revive=True,
 )
 
+RESYNCED_CARDS = end_as_text(_merged(CARDS, _RESYNC_CHANGES))
+
 REPAIRED_ACCOUNTS = end_as_text(f"""
 WITH started AS (
     SELECT * REPLACE (coalesce(effective_from, {RUN_TIME}) AS effective_from)
@@ -101,7 +109,8 @@ WITH started AS (
         ORDER BY effective_to DESC, deleted_flg DESC, valid_to DESC, client DESC) = 1
 ), changed AS (
     FROM chosen
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY account_num ORDER BY effective_from)
+    QUALIFY lag(state) OVER (PARTITION BY account_num ORDER BY effective_from)
+        IS DISTINCT FROM state
 )
 SELECT account_num, valid_to, client, effective_from,
        coalesce(lead(effective_from) OVER (PARTITION BY account_num ORDER BY effective_from)
@@ -112,7 +121,7 @@ FROM changed
 
 _SNAPSHOT = f"FROM ({staging.STAGED_TERMINALS}) k WHERE file_dt = {_delivery_date('terminals')}"
 
-TERMINALS_AFTER_DELIVERY = _merged(
+_SNAPSHOT_CHANGES = _changes(
     TERMINALS,
     f"""SELECT DISTINCT {TERMINAL}, file_dt::TIMESTAMP AS update_dt
         {_SNAPSHOT} AND reject_reason IS NULL""",
@@ -122,6 +131,8 @@ TERMINALS_AFTER_DELIVERY = _merged(
     f"{_delivery_date('terminals')}::TIMESTAMP",
 )
 
+TERMINALS_AFTER_DELIVERY = _merged(TERMINALS, _SNAPSHOT_CHANGES)
+
 TRANSACTIONS_AFTER_DELIVERY = f"""
 FROM fact_transactions
 UNION ALL

@@ -203,3 +203,19 @@ WHERE d.feed = 'passport_blacklist' AND last_day(d.file_dt) = last_day(l.file_dt
   AND NOT EXISTS (FROM listed n WHERE n.file_dt = d.file_dt AND n.passport_num = l.passport_num)
 GROUP BY ALL
 """
+
+SENDER_COVERAGE = f"""
+WITH files AS (
+    SELECT feed, file_dt, array_to_string(string_split(file_path, '/')[:-2], '/') AS sender
+    FROM ({MANIFEST}) WHERE delivery_no IS NOT NULL
+)
+SELECT feed, d.file_dt, sender, bool_or(s.file_dt = d.file_dt) AS arrived
+FROM (SELECT DISTINCT feed, file_dt FROM files) d JOIN files s USING (feed)
+GROUP BY ALL
+"""
+
+LATENESS = f"""
+SELECT file_dt, (file_dt - trans_date::DATE)::INT AS days_late, count(*) AS transactions,
+       coalesce(sum(amt), 0) AS total_amt
+FROM ({ACCEPTED_TRANSACTIONS}) WHERE trans_date IS NOT NULL GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """The streaming jobs, each run on a table's files until they are used up.
 
-To keep one running, or to resume it later, create its class with a folder of your own and ``start``.
+To keep one running, or to resume it later, give its class a folder of your own and call ``start``.
 """
 
 from __future__ import annotations

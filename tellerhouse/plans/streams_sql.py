@@ -34,7 +34,8 @@ SELECT h.* REPLACE (coalesce((SELECT min(update_dt) - {SECOND} FROM applied a
 FROM dim_clients_hist h
 UNION ALL
 SELECT {", ".join(CLIENTS.columns)}, update_dt,
-       coalesce(lead(update_dt) OVER (PARTITION BY client_id ORDER BY update_dt) - {SECOND}, {OPEN}),
+       coalesce(lead(update_dt) OVER (PARTITION BY client_id ORDER BY update_dt) - {SECOND},
+                {OPEN}),
        false
 FROM applied
 """)

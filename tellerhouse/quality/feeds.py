@@ -63,6 +63,35 @@ def control_totals(inbox: Inbox) -> DataFrame:
     )
 
 
+def sender_coverage(inbox: Inbox) -> DataFrame:
+    """For each delivery and each ``sender`` folder that sends its feed: has a file ``arrived``?
+
+    Loading a terminal snapshot without one branch's workbook deletes all that branch's terminals.
+    """
+    sender = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("sender")
+    sent = (
+        inbox.classified_files()
+        .where(present("feed", "file_dt"))
+        .groupBy("feed", sender)
+        .agg(F.collect_set("file_dt").alias("sent"))
+    )
+    arrived = F.array_contains("sent", F.col("file_dt")).alias("arrived")
+    return attach(sent, inbox.queue(), "feed").select("feed", "file_dt", "sender", arrived)
+
+
+def lateness(staged: DataFrame) -> DataFrame:
+    """How many of each delivery's dated transactions, and how much money, came how many days late.
+
+    The longest delay says how far back reports must be restated after loading the delivery.
+    """
+    days_late = F.datediff("file_dt", day_of("trans_date")).alias("days_late")
+    return (
+        staged.where(present("trans_date"))
+        .groupBy("file_dt", days_late)
+        .agg(F.count("*").alias("transactions"), total("amt").alias("total_amt"))
+    )
+
+
 def snapshot_differences(
     history: DataFrame, snapshots: DataFrame, dates: Sequence[date]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import every_label, first_label, present
@@ -18,6 +18,11 @@ from tellerhouse.operators.scd2 import differs, is_open, open_versions
 from tellerhouse.sources.changes import change_time, conform
 
 
+def entity(dimension: Dimension) -> list[Column]:
+    """A row's ``dimension`` and ``entity_key``, by which several dimensions can share a result."""
+    return [F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("entity_key")]
+
+
 def audit(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per ``entity_key`` and ``fault``; sound keys give none.
 
@@ -46,13 +51,13 @@ def audit(history: DataFrame, dimension: Dimension) -> DataFrame:
         with_preceding(versions, [key], ["effective_from"], {"end": F.max}, key_sizes_from=history)
         .groupBy(key)
         .agg(faults.alias("faults"))
-        .select(*_identity(dimension), F.explode("faults").alias("fault"))
+        .select(*entity(dimension), F.explode("faults").alias("fault"))
         .where(present("fault"))
     )
 
 
 def repair(history: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """Rebuild a history so that versions abut, differ from their predecessor and end in an open one.
+    """Rebuild a history so that versions abut, differ from the one before and end in an open one.
 
     Starts are trusted and ends recomputed. A missing start becomes ``run_time``. Of versions with
     the same start the one that lasts longest stays. Rows without a key go.
@@ -127,10 +132,6 @@ def reconcile(source: DataFrame, history: DataFrame, dimension: Dimension) -> Da
         .agg(*seen)
         .groupBy(key)
         .agg(*seen, F.max(sourced != live).alias("one_sided"))
-        .select(*_identity(dimension), finding.alias("finding"), "after_mark")
+        .select(*entity(dimension), finding.alias("finding"), "after_mark")
         .where(present("finding"))
     )
-
-
-def _identity(dimension: Dimension) -> list:
-    return [F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("entity_key")]

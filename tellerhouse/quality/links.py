@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.enrich import Histories
+from tellerhouse.fraud.rules import succeeded
 from tellerhouse.functions.columns import first_label, present
 from tellerhouse.functions.temporal import day_of
+from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
 from tellerhouse.operators.asof import Lookup, as_of_join
 from tellerhouse.operators.intervals import coverage
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 
+# Each link's dimension, the column that it is looked up by, and the one that it leads on to.
+_LINKS = {
+    "terminal": (TERMINALS, "terminal"),
+    "card": (CARDS, "card_num", "account_num"),
+    "account": (ACCOUNTS, "account_num", "client"),
+    "client": (CLIENTS, "client"),
+}
+
 
 def audit_links(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Count dated transactions per ``trans_day``, ``link`` and ``status``.
@@ -25,15 +36,6 @@ def audit_links(transactions: DataFrame, histories: Histories) -> DataFrame:
 
     Versions are counted on the histories' side, so the lookups never repeat a transaction.
     """
-    lookups = concurrently(
-        transactions.sparkSession,
-        [
-            partial(_link, "terminal", histories.terminals, "terminal"),
-            partial(_link, "card", histories.cards, "card_num", "account_num"),
-            partial(_link, "account", histories.accounts, "account_num", "client"),
-            partial(_link, "client", histories.clients, "client"),
-        ],
-    )
     dated = transactions.where(present("trans_date")).select("trans_date", "card_num", "terminal")
     one_card, one_account = F.col("card_versions") == 1, F.col("account_versions") == 1
     statuses = {
@@ -43,8 +45,9 @@ def audit_links(transactions: DataFrame, histories: Histories) -> DataFrame:
         "client": F.when(one_card & one_account, _status("client", "client")),
     }
     return (
-        as_of_join(dated, "trans_date", *lookups)
-        .groupBy(day_of("trans_date").alias("trans_day"), *[s.alias(n) for n, s in statuses.items()])
+        as_of_join(dated, "trans_date", *_lookups(histories, _counted_periods))
+        .withColumns(statuses)
+        .groupBy(day_of("trans_date").alias("trans_day"), *statuses)
         .count()
         .unpivot(["trans_day", "count"], list(statuses), "link", "status")
         .where(present("status"))
@@ -53,12 +56,50 @@ def audit_links(transactions: DataFrame, histories: Histories) -> DataFrame:
     )
 
 
-def _link(link: str, history: DataFrame, key: str, *leads_to: str) -> Lookup:
-    keyed = history.withColumnRenamed(history.columns[0], key)
-    periods = coverage(keyed, key, "deleted_flg", *leads_to).withColumnsRenamed(
+def uses_after_deletion(transactions: DataFrame, histories: Histories) -> DataFrame:
+    """Successful transactions whose card, account, client or terminal had been deleted.
+
+    The fraud rules follow tombstones like any other version and so never object. There is one row
+    per distinct transaction and deleted ``link``, with its key and the time it was ``deleted_at``.
+    """
+
+    def deletions(link: str, history: DataFrame, key: str, *leads_to: str) -> DataFrame:
+        since = F.when(F.col("deleted_flg"), F.col("effective_from")).alias(f"{link}_deleted")
+        return history.select(key, *leads_to, since, "effective_from", "effective_to")
+
+    findings = [
+        F.struct(
+            F.lit(link).alias("link"),
+            F.col(key).alias("entity_key"),
+            F.col(f"{link}_deleted").alias("deleted_at"),
+        )
+        for link, (_, key, *_) in _LINKS.items()
+    ]
+    return (
+        as_of_join(transactions.where(succeeded()), "trans_date", *_lookups(histories, deletions))
+        .where(F.coalesce(*[f"{link}_deleted" for link in _LINKS]).isNotNull())
+        .select("trans_id", "card_num", "trans_date", "amt", F.inline(F.array(*findings)))
+        .where(present("deleted_at"))
+        .distinct()
+    )
+
+
+def _lookups(histories: Histories, versions: Callable[..., DataFrame]) -> list[Lookup]:
+    """One lookup per link, into what ``versions`` makes of that link's history."""
+
+    def lookup(link: str, dimension: Dimension, key: str, *leads_to: str) -> Lookup:
+        history = getattr(histories, dimension.name).withColumnRenamed(dimension.key, key)
+        return Lookup.of(versions(link, history, key, *leads_to), key)
+
+    tasks = [partial(lookup, link, *path) for link, path in _LINKS.items()]
+    return concurrently(histories.cards.sparkSession, tasks)
+
+
+def _counted_periods(link: str, history: DataFrame, key: str, *leads_to: str) -> DataFrame:
+    periods = coverage(history, key, "deleted_flg", *leads_to).withColumnsRenamed(
         {"versions": f"{link}_versions", "deleted_flg": f"{link}_deleted"}
     )
-    return Lookup.of(materialize(periods, "coverage"), key)
+    return materialize(periods, "coverage")
 
 
 def _status(link: str, key: str) -> Column:

@@ -44,7 +44,7 @@ def conform(source: DataFrame, dimension: Dimension, *extra: Column) -> DataFram
 
 
 def clean_changes(source: DataFrame, dimension: Dimension, mark: datetime) -> DataFrame:
-    """The conformed rows changed after the mark, with that time in whole seconds as ``update_dt``."""
+    """The conformed rows changed after the mark; ``update_dt`` is that time in whole seconds."""
     update_dt = round_to_second("changed_at").alias("update_dt")
     return conform(changed_since(source, mark), dimension, update_dt)
 
@@ -83,4 +83,6 @@ def extract(database: Tables, dimension: Dimension, mark: datetime) -> Extract:
 
 
 def _validated(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    return validate_keyed(rows.distinct(), dimension.key, [*dimension.attributes, "update_dt"])
+    # Validation passes over the rows twice, and a live database might answer differently each time.
+    fetched = materialize(rows.distinct(), "increment")
+    return validate_keyed(fetched, dimension.key, [*dimension.attributes, "update_dt"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -46,6 +47,14 @@ def of_feed(contents: DataFrame, feed: Feed) -> DataFrame:
     return classified.where((F.col("feed") == feed.name) & present("file_dt")).drop("feed")
 
 
+class Delivery(NamedTuple):
+    """The files of one feed and date, and how many of them have arrived."""
+
+    feed: Feed
+    file_dt: date
+    files: int
+
+
 class Inbox(ABC):
     """The files that senders have delivered."""
 
@@ -67,7 +76,7 @@ class Inbox(ABC):
         """Every file with its ``feed`` and ``file_dt``."""
         return classify(self.files(), F.col("source_table"))
 
-    def deliveries(self) -> DataFrame:
+    def queue(self) -> DataFrame:
         """One row per feed and date, numbered in loading order. The calendar bounds their count."""
         oldest_first = Window.partitionBy("feed").orderBy("file_dt")
         return (
@@ -78,14 +87,17 @@ class Inbox(ABC):
             .withColumn("delivery_no", F.row_number().over(oldest_first))
         )
 
-    def delivery_dates(self, feed: Feed) -> list[date]:
-        """The dates of a feed's deliveries, oldest first."""
+    def deliveries(self, feed: Feed) -> list[Delivery]:
+        """A feed's deliveries, oldest first."""
         files = of_feed(self.files().where(F.col("source_table") == feed.source_table), feed)
-        return sorted(row.file_dt for row in files.select("file_dt").distinct().collect())
+        return [Delivery(feed, *row) for row in sorted(files.groupBy("file_dt").count().collect())]
+
+    def delivery_dates(self, feed: Feed) -> list[date]:
+        return [delivery.file_dt for delivery in self.deliveries(feed)]
 
     def manifest(self) -> DataFrame:
         """Every file with its feed, its date and the number of its delivery."""
-        return attach(self.classified_files(), self.deliveries(), ["feed", "file_dt"], "left")
+        return attach(self.classified_files(), self.queue(), ["feed", "file_dt"], "left")
 
 
 @dataclass(frozen=True)
@@ -100,7 +112,7 @@ class TableInbox(Inbox):
             for table in (LINES, WORKBOOKS)
         )
         # Conditions on the name are then tested once per file, and not on each of its lines.
-        return evaluate_once(lines.distinct(), "file_path", F.col("file_path")).unionByName(workbooks)
+        return evaluate_once(lines.distinct(), "file_path", F.col("file_path")).union(workbooks)
 
     def _contents(self, feed: Feed, stamp: str) -> DataFrame:
         path = F.col("file_path")

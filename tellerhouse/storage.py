@@ -46,7 +46,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files in some folders, of which there may be none."""
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

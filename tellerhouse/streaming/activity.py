@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.rules import was_rejected
@@ -12,6 +12,8 @@ from tellerhouse.functions.columns import present
 from tellerhouse.functions.money import total
 from tellerhouse.functions.temporal import moment, shift, slot_start, time_slot
 from tellerhouse.model import LONG, MONEY_TOTAL, TEXT, TIME, schema
+from tellerhouse.operators.asof import Period
+from tellerhouse.operators.intervals import with_island
 from tellerhouse.operators.skew import attach
 from tellerhouse.storage import materialize
 from tellerhouse.streaming.alerts import NeighbourhoodJob
@@ -79,26 +81,22 @@ class CardSessions(StreamingJob):
             rejects=LONG,
             total_amt=MONEY_TOTAL,
         )
-        self.sessions = self.revisable_table("sessions", columns)
+        self.sessions = self.revisable("sessions", columns, dated_by="session_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Rows within one slot of the gap's length always share a session. However busy a card is,
-        # it therefore reaches the window below with at most one row per slot.
         fragments = (
             batch.where(present("card_num", "trans_date"))
             .groupBy("card_num", time_slot("trans_date", self.gap))
             .agg(*_span("trans_date", "trans_date"), *_counts(), total("amt").alias("total_amt"))
-            .select(self.sessions.columns.names)
+            .select(self.sessions.columns)
         )
-        stored = self.sessions.read(batch_id)
-        if not stored.inputFiles():
+        if batch_id == 0:
             self.sessions.revise(batch_id, None, self._merged(fragments))
             return
         fragments = materialize(fragments, "fragments")
-        earliest = fragments.agg(F.min("session_start")).first()[0]
-        if earliest is None:
-            return
-        recent = stored.where(F.col("session_end") >= shift(moment(earliest), -self.gap))
+        since = Period.of(fragments, "session_start").first - self.gap
+        days = [day for day in self.sessions.revisions.days() if day >= since.date()]
+        recent = self.sessions.read(batch_id, days).where(F.col("session_end") >= moment(since))
         touched = attach(recent, fragments.select("card_num").distinct(), "card_num")
         self.sessions.revise(batch_id, touched, self._merged(touched.union(fragments)))
 
@@ -106,13 +104,11 @@ class CardSessions(StreamingJob):
         return self.sessions.read()
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("card_num").orderBy("session_start")
-        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        bounds = ("session_start", "session_end")
         return (
-            fragments.withColumn("pause", F.col("session_start") > shift(reached, self.gap))
-            .withColumn("session", F.count_if("pause").over(in_time))
-            .groupBy("card_num", "session")
-            .agg(*_span("session_start", "session_end"), *_sums("transactions", "rejects", "total_amt"))
+            with_island(fragments, "card_num", *bounds, self.gap)
+            .groupBy("card_num", "island")
+            .agg(*_span(*bounds), *_sums("transactions", "rejects", "total_amt"))
         )
 
 

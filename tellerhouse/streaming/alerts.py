@@ -62,7 +62,8 @@ class NeighbourhoodJob(StreamingJob):
         self.key = key
         self.reach = reach
         self.events = self.day_log("events", event_columns, "trans_date")
-        self.output = self.revisable_table("output", result_columns)
+        first_time = next(field.name for field in result_columns if field.dataType == TIME)
+        self.output = self.revisable("output", result_columns, dated_by=first_time)
 
     @abstractmethod
     def select_events(self, transactions: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class ChangeHistory(StreamingJob):
     """Merges a stream of source rows into a history, keeping every intermediate state.
 
     Rows changed at or before the ``opening`` history's mark are ignored. Rows that describe one key
-    differently at the same second are all quarantined, even if one was merged before the other came.
+    differently at the same second are all quarantined, even if one of them was merged already.
     """
 
     def __init__(
@@ -37,18 +37,19 @@ class ChangeHistory(StreamingJob):
         self.opening = opening
         self.mark = history_mark(opening)
         change = {**dimension.columns, "update_dt": TIME}
-        self.changes = self.day_log("changes", schema(**change), "update_dt")
-        self.history = self.revisable_table("history", opening.schema)
-        self.quarantine = self.revisable_table("quarantine", schema(**change, reject_reason=TEXT))
+        self.changes = self.day_log("changes", schema(**change), dated_by=None)
+        self.history = self.revisable("history", opening.schema, dated_by=None)
+        dropped = schema(**change, reject_reason=TEXT)
+        self.quarantine = self.revisable("quarantine", dropped, dated_by="update_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key = self.dimension.key
+        key, attributes = self.dimension.key, self.dimension.attributes
         fresh, _ = self.changes.append(clean_changes(batch, self.dimension, self.mark), batch_id)
         touched = fresh.select(key).distinct()
         current = attach(open_versions(self.opening), touched, key, "left_semi")
 
         def outcome(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-            judged = validate_keyed(changes.distinct(), key, self.dimension.attributes, ["update_dt"])
+            judged = validate_keyed(changes.distinct(), key, attributes, within=["update_dt"])
             judged = materialize(judged, "judged")
             return merge_change_log(current, accepted(judged), self.dimension), rejected(judged)
 

@@ -26,7 +26,7 @@ _ORIGIN = {"file_path": TEXT, "line_no": LONG, "file_dt": DATE}
 
 
 class LineJob(StreamingJob):
-    """Reads lines, from ``FolderInbox.stream_lines`` or a table of them, and quarantines bad ones."""
+    """Parses lines, from ``FolderInbox.stream_lines`` or a table, and quarantines bad ones."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

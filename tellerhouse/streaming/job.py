@@ -1,7 +1,7 @@
 """What all streaming jobs share: the query, and two kinds of table that a batch can write twice.
 
-After a stop, Spark repeats the unfinished micro-batch with the same id and rows. Every write goes to
-folders named after that id, and every read of state is limited to earlier ids, so the repeat
+After a stop, Spark repeats the unfinished micro-batch with the same id and rows. Every write goes
+to folders named after that id, and every read of state is limited to earlier ids, so the repeat
 replaces the first attempt.
 """
 
@@ -57,27 +57,28 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def day_log(self, name: str, columns: StructType, dated_by: str) -> DayLog:
+    def day_log(self, name: str, columns: StructType, dated_by: str | None) -> DayLog:
         return DayLog(self.spark, f"{self.folder}/{name}", columns, dated_by)
 
-    def revisable_table(self, name: str, columns: StructType) -> RevisableTable:
-        return RevisableTable(self.spark, f"{self.folder}/{name}", columns)
+    def revisable(self, name: str, columns: StructType, dated_by: str | None) -> RevisableTable:
+        counted = StructType([*columns, *schema(copies=LONG)])
+        return RevisableTable(self.day_log(name, counted, dated_by), columns.names)
 
 
 @dataclass(frozen=True)
 class DayLog:
-    """An append-only table in folders ``day=D/batch=N``, where D is the day of ``dated_by``."""
+    """An append-only table in folders ``day=D/batch=N``; D is the day of ``dated_by``, if any."""
 
     spark: SparkSession
     path: str
     columns: StructType
-    dated_by: str
+    dated_by: str | None
 
     def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[Day]]:
         """Store a batch's rows. Returns them as stored, and the days they fall on."""
         (
             rows.select(self.columns.names)
-            .withColumns({"day": day_of(self.dated_by), "batch": F.lit(batch_id)})
+            .withColumns({"day": day_of(self.dated_by or F.lit(None)), "batch": F.lit(batch_id)})
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["day", "batch"])
         )
@@ -111,29 +112,29 @@ class DayLog:
 class RevisableTable:
     """A table whose rows a late event can take back.
 
-    Folder ``batch=N`` holds what batch N changed: rows with the number of copies that it added or,
-    if negative, withdrew. Consumers can follow these revisions, or read their sum.
+    ``revisions`` holds what each batch changed: rows with the number of ``copies`` that it added
+    or, if negative, withdrew. Consumers can follow these revisions, or read their sum.
     """
 
-    spark: SparkSession
-    path: str
-    columns: StructType
+    revisions: DayLog
+    columns: list[str]
 
     def revise(self, batch_id: int, old: DataFrame | None, new: DataFrame) -> None:
         """Replace the rows ``old``, if any, by ``new``. Rows in both are not written."""
-        revisions = self._counted(new, 1)
+        change = self._counted(new, 1)
         if old is not None:
-            revisions = self._summed(revisions.union(self._counted(old, -1)))
-        revisions.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+            both = change.union(self._counted(old, -1)).groupBy(self.columns)
+            change = both.agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+        self.revisions.append(change, batch_id)
 
-    def revisions(self, before_batch: int | None = None) -> DataFrame:
-        folders = _batch_folders(self.spark, self.path, before_batch)
-        stored = StructType([*self.columns, *schema(copies=LONG)])
-        return storage.read_folders(self.spark, folders, stored)
-
-    def read(self, before_batch: int | None = None, opening: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before_batch: int | None = None,
+        days: Collection[Day] | None = None,
+        opening: DataFrame | None = None,
+    ) -> DataFrame:
         """The rows that stand when the revisions are applied to the ``opening`` ones, if any."""
-        revisions = self.revisions(before_batch)
+        revisions = self.revisions.read(before_batch, days)
         if opening is not None:
             revisions = revisions.union(self._counted(opening, 1))
         added, withdrawn = (
@@ -145,11 +146,7 @@ class RevisableTable:
         return added.exceptAll(withdrawn)
 
     def _counted(self, rows: DataFrame, copies: int) -> DataFrame:
-        return rows.select(*self.columns.names, F.lit(copies).cast(LONG).alias("copies"))
-
-    def _summed(self, revisions: DataFrame) -> DataFrame:
-        summed = revisions.groupBy(self.columns.names).agg(F.sum("copies").alias("copies"))
-        return summed.where(F.col("copies") != 0)
+        return rows.select(*self.columns, F.lit(copies).cast(LONG).alias("copies"))
 
 
 def _value(folder: str) -> str:
@@ -161,7 +158,9 @@ def _day(folder: str) -> Day:
 
 
 def _is_near(day: Day, others: Collection[Day], days: int) -> bool:
-    return day in others or any(day and other and abs((day - other).days) <= days for other in others)
+    if day is None:
+        return None in others
+    return any(abs((day - other).days) <= days for other in others if other)
 
 
 def _batch_folders(spark: SparkSession, path: str, before_batch: int | None) -> list[str]:

@@ -51,7 +51,8 @@ class VerdictMatching(StreamingJob):
         pairs = new_transactions.join(all_verdicts, "trans_id").union(
             waiting.join(new_verdicts, "trans_id")
         )
-        in_time = F.col("reviewed_at").between(F.col("trans_date"), shift("trans_date", self.within))
+        deadline = shift("trans_date", self.within)
+        in_time = F.col("reviewed_at").between(F.col("trans_date"), deadline)
         delay = seconds_between("trans_date", "reviewed_at")
         self.matches.append(pairs.where(in_time).withColumn("delay_seconds", delay), batch_id)
 

@@ -5,9 +5,9 @@ There is no separate restart: after a failure, call the same function again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
@@ -23,38 +23,26 @@ from tellerhouse.model import (
     Feed,
 )
 from tellerhouse.operators.marks import latest_day
-from tellerhouse.sources.inbox import Inbox
+from tellerhouse.sources.inbox import Delivery, Inbox
 from tellerhouse.sources.tables import Tables
 from tellerhouse.storage import discarding_intermediates
 from tellerhouse.threads import concurrently
-from tellerhouse.warehouse.loads import FEED_LOADS, load_dimension, report_day, write_report
+from tellerhouse.warehouse.loads import load_delivery, load_dimension, report_day, write_report
 from tellerhouse.warehouse.store import Run, Snapshot, Warehouse
 
 
-def oldest_pending(delivered: Mapping[Feed, Sequence[date]], state: Snapshot) -> dict[Feed, date]:
-    """Each feed's oldest delivery that is not archived. A feed without one is left out."""
-    pending = {
-        feed: set(dates) - set(state.archived(feed.target_table))
-        for feed, dates in delivered.items()
-    }
-    return {feed: min(dates) for feed, dates in pending.items() if dates}
-
-
-def load_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_time: datetime) -> list[date]:
+def load_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_time: datetime) -> list[Delivery]:
     """Load all of one feed's pending deliveries, oldest first, one run each, without reporting."""
-    archived = warehouse.current().archived(feed.target_table)
-    pending = [day for day in inbox.delivery_dates(feed) if day not in archived]
-    for file_dt in pending:
-        load_delivery(warehouse, inbox, feed, file_dt, run_time)
+    pending = warehouse.current().pending(inbox.deliveries(feed))
+    for delivery in pending:
+        with warehouse.run(run_time) as run:
+            load_delivery(run, inbox, delivery)
     return pending
 
 
-def load_delivery(
-    warehouse: Warehouse, inbox: Inbox, feed: Feed, file_dt: date, run_time: datetime
-) -> None:
-    """Load one delivery. If it was loaded before, it replaces its own rows and no others."""
-    with warehouse.run(run_time) as run:
-        FEED_LOADS[feed](run, inbox, file_dt)
+def oldest_pending(queues: Iterable[Sequence[Delivery]], state: Snapshot) -> list[Delivery]:
+    """The first pending delivery of each feed's queue. A feed without one is skipped."""
+    return [pending[0] for pending in map(state.pending, queues) if pending]
 
 
 @dataclass(frozen=True)
@@ -74,7 +62,7 @@ class DailyJob:
     def run(self, run_time: datetime) -> int:
         """Load the database changes and each feed's oldest delivery. Returns the run's number."""
         run = self.warehouse.begin(run_time)
-        self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self._delivered(), run))
+        self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self._queues(), run))
         return run.number
 
     def catch_up(self, run_time: datetime) -> list[int]:
@@ -83,13 +71,13 @@ class DailyJob:
         The database shows only its present state, so it is merged once per ``run_time``. Calling
         this again with the same time therefore continues a stopped catch-up, or does nothing.
         """
-        delivered = self._delivered()
+        queues = self._queues()
         numbers = []
         while True:
             run = self.warehouse.begin(run_time)
             done = {mark.table_name for mark in run.log if mark.run_time == run_time}
             dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
-            deliveries = oldest_pending(delivered, run)
+            deliveries = oldest_pending(queues, run)
             if not dimensions and not deliveries:
                 return numbers
             self._execute(run, dimensions, deliveries)
@@ -102,31 +90,37 @@ class DailyJob:
         if not state.last_run or not {TRANSACTIONS, REPORT} <= last.keys():
             raise ValueError("The last run was not a daily run")
         dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table in last]
-        marks = {feed: last.get(feed.target_table) for feed in FEEDS}
-        deliveries = {feed: mark.file_dt for feed, mark in marks.items() if mark and mark.file_dt}
+        deliveries = [
+            Delivery(feed, mark.file_dt, mark.files)
+            for feed in FEEDS
+            if (mark := last.get(feed.target_table)) and mark.file_dt
+        ]
+        at_hand = {delivery[:2]: delivery.files for queue in self._queues() for delivery in queue}
+        if any(at_hand.get(delivery[:2], 0) < delivery.files for delivery in deliveries):
+            raise ValueError("Files of the last run have left the inbox; a replay would lose rows")
         self._execute(self.warehouse.reopen(), dimensions, deliveries)
         return state.last_run
 
-    def _delivered(self) -> dict[Feed, list[date]]:
-        listings = [partial(self.inbox.delivery_dates, feed) for feed in FEEDS]
-        return dict(zip(FEEDS, concurrently(self.warehouse.spark, listings), strict=True))
+    def _queues(self) -> list[list[Delivery]]:
+        listings = [partial(self.inbox.deliveries, feed) for feed in FEEDS]
+        return concurrently(self.warehouse.spark, listings)
 
     def _execute(
-        self, run: Run, dimensions: Sequence[Dimension], deliveries: Mapping[Feed, date]
+        self, run: Run, dimensions: Sequence[Dimension], deliveries: Sequence[Delivery]
     ) -> None:
-        def take_delivery(feed: Feed) -> None:
-            FEED_LOADS[feed](run, self.inbox, deliveries[feed])
-            self._announce(feed.target_table)
+        def take_delivery(delivery: Delivery) -> None:
+            load_delivery(run, self.inbox, delivery)
+            self._announce(delivery.feed.target_table)
 
         def take_changes(dimension: Dimension) -> None:
             load_dimension(run, self.sources.read(dimension.source_table), dimension)
             self._announce(dimension.history_table)
 
-        loads = [partial(take_delivery, feed) for feed in deliveries]
+        loads = [partial(take_delivery, delivery) for delivery in deliveries]
         loads += [partial(take_changes, dimension) for dimension in dimensions]
         with discarding_intermediates(run.spark):
             concurrently(run.spark, loads, self.parallel_loads)
-            if TRANSACTIONS_FEED not in deliveries:
+            if not any(delivery.feed == TRANSACTIONS_FEED for delivery in deliveries):
                 day = latest_day(run.read(TRANSACTIONS))
                 run.loaded(TRANSACTIONS, day and start_of(day))
             write_report(run, first_day=report_day(run), thresholds=self.thresholds)

@@ -13,7 +13,9 @@ from tellerhouse.storage import materialize
 _DETAILS = [name for name in TRANSACTION_COLUMNS if name != "trans_id"]
 
 
-def write_by_day(transactions: DataFrame, path: str, in_time_order: bool = False) -> DataFrame:
+def write_by_day(
+    transactions: DataFrame, path: str, mode: str = "errorifexists", in_time_order: bool = False
+) -> DataFrame:
     """Store transactions in one folder per day, and return them as stored.
 
     Rows that are roughly ``in_time_order`` are written where they are. Others are regrouped first,
@@ -22,20 +24,24 @@ def write_by_day(transactions: DataFrame, path: str, in_time_order: bool = False
     dated = transactions.withColumn(DAY_COLUMN, day_of("trans_date"))
     arranged = dated if in_time_order else dated.hint("rebalance", DAY_COLUMN)
     writer = arranged.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=DAY_COLUMN)
+    writer.parquet(path, mode=mode, partitionBy=DAY_COLUMN)
     return transactions.sparkSession.read.schema(dated.schema).parquet(path).drop(DAY_COLUMN)
 
 
 def unseen_entries(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The staged listings to append: all but the dated ones of passports already listed."""
     listings, dated = staged.select(*BLACKLIST_COLUMNS), F.isnotnull("entry_dt")
-    return lacking_key(listings.where(dated), blacklist, "passport_num").union(listings.where(~dated))
+    unseen = lacking_key(listings.where(dated), blacklist, "passport_num")
+    return unseen.union(listings.where(~dated))
 
 
-def first_delivered(staged: DataFrame) -> DataFrame:
-    """Of several deliveries' listings, those from the first delivery to name their passport."""
-    firsts = staged.groupBy("passport_num").agg(F.min("file_dt").alias("file_dt"))
-    return attach(staged, firsts, ["passport_num", "file_dt"], "left_semi")
+def unseen_in_turn(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """The ``unseen_entries`` of several deliveries, as if they were loaded in ``file_dt`` order."""
+    named = staged.where(F.isnotnull("passport_num"))
+    firsts = named.groupBy("passport_num").agg(F.min("file_dt").alias("first_dt"))
+    is_first = F.col("file_dt") == F.coalesce("first_dt", "file_dt")
+    candidates = attach(staged, firsts, "passport_num", "left")
+    return unseen_entries(candidates.where(is_first | F.isnull("entry_dt")), blacklist)
 
 
 def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -74,7 +80,11 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
         .groupBy(*TRANSACTION_COLUMNS)
         .count()
         .groupBy("trans_id", F.when(F.isnull("trans_id"), row).alias("anonymous"))
-        .agg(F.max(row).alias("row"), F.sum("count").alias("copies"), F.count("*").alias("variants"))
+        .agg(
+            F.max(row).alias("row"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
+        )
         .select("trans_id", "row.*", "copies", "variants")
     )
     return merged.union(unique.select(*TRANSACTION_COLUMNS, once, once))

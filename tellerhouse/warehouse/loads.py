@@ -16,7 +16,7 @@ from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
 from tellerhouse.functions.temporal import start_of
 from tellerhouse.functions.text import is_blank, too_long
 from tellerhouse.model import BLACKLIST, REPORT, TERMINALS, TRANSACTIONS, Dimension, Feed
-from tellerhouse.operators.marks import history_mark, latest, latest_day
+from tellerhouse.operators.marks import history_mark, latest_day
 from tellerhouse.operators.scd2 import (
     SKIP_REASON,
     Deletions,
@@ -28,7 +28,7 @@ from tellerhouse.operators.validation import REJECT_REASON, accepted, rejected
 from tellerhouse.quality.histories import repair
 from tellerhouse.sources import changes
 from tellerhouse.sources.delimited import parse_transactions
-from tellerhouse.sources.inbox import Inbox
+from tellerhouse.sources.inbox import Delivery, Inbox
 from tellerhouse.sources.workbooks import (
     is_unreadable,
     parse_blacklist,
@@ -72,16 +72,13 @@ def stage_blacklist(run: Run, workbooks: DataFrame) -> DataFrame:
 def load_dimension(run: Run, source: DataFrame, dimension: Dimension, revive: bool = False) -> None:
     """Merge a source table's new, changed and deleted rows into its history.
 
-    The source does not say when a row was deleted, so deletions take the time of the newest change
-    seen with them. Without one they take the run time, which says nothing about how far the source
-    has been read and so leaves the mark alone.
+    If nothing was staged, deletions are dated by the run time. That says nothing about how far the
+    source has been read, so the mark then stays where it is.
     """
     staged = accepted(stage_dimension(run, source, dimension))
-    newest = latest(staged, "update_dt")
-    live = run.read(dimension.live_keys_table)
-    deletions = Deletions(live, newest or run.time, estimated=newest is None)
+    deletions = Deletions.beside(staged, run.read(dimension.live_keys_table), run.time)
     history = _merge(run, staged, dimension, deletions, revive)
-    run.loaded(dimension.history_table, newest and history_mark(history))
+    run.loaded(dimension.history_table, None if deletions.estimated else history_mark(history))
 
 
 def resync_dimension(run: Run, source: DataFrame, dimension: Dimension) -> None:
@@ -114,38 +111,42 @@ def snapshot_deletions(rows: DataFrame, file_dt: date) -> Deletions | None:
     return None
 
 
-def load_terminals(run: Run, inbox: Inbox, file_dt: date) -> None:
-    """Apply one full terminal snapshot, from its day's midnight."""
-    judged = stage_terminals(run, inbox.read(model.TERMINALS_FEED, file_dt))
-    history = _merge(run, accepted(judged), TERMINALS, snapshot_deletions(judged, file_dt))
-    run.loaded(TERMINALS.history_table, history_mark(history), file_dt)
+def load_delivery(run: Run, inbox: Inbox, delivery: Delivery) -> None:
+    """Load one delivery of any feed. If it was loaded before, it replaces only its own rows."""
+    feed, file_dt, _ = delivery
+    mark = _FEED_LOADS[feed](run, inbox.read(feed, file_dt), file_dt)
+    run.loaded(feed.target_table, mark, delivery)
+
 
+def _load_terminals(run: Run, workbooks: DataFrame, file_dt: date) -> datetime:
+    """Apply a full terminal snapshot, from its day's midnight."""
+    judged = stage_terminals(run, workbooks)
+    history = _merge(run, accepted(judged), TERMINALS, snapshot_deletions(judged, file_dt))
+    return history_mark(history)
 
-def load_transactions(run: Run, inbox: Inbox, file_dt: date) -> None:
-    """Append one delivery of transactions, late rows and repeats included.
 
-    The mark becomes the day of the delivery's newest transaction, which is the day to report.
-    """
-    judged = stage_transactions(run, inbox.read(model.TRANSACTIONS_FEED, file_dt))
-    staged = accepted(judged).select(*model.TRANSACTION_COLUMNS)
+def _load_transactions(run: Run, lines: DataFrame, file_dt: date) -> datetime | None:
+    """Append transactions, late rows and repeats included. The newest one's day is the mark."""
+    staged = accepted(stage_transactions(run, lines)).select(*model.TRANSACTION_COLUMNS)
     store = partial(run.store_delivery, TRANSACTIONS, file_dt, staged)
     _, day = concurrently(run.spark, [store, partial(latest_day, staged)])
-    run.loaded(TRANSACTIONS, _midnight(day or latest_day(run.read(TRANSACTIONS))), file_dt)
+    return _midnight(day or latest_day(run.read(TRANSACTIONS)))
 
 
-def load_blacklist(run: Run, inbox: Inbox, file_dt: date) -> None:
-    """Append the passports of one delivery that were not listed before it. Nothing is removed."""
-    staged = accepted(stage_blacklist(run, inbox.read(model.BLACKLIST_FEED, file_dt)))
+def _load_blacklist(run: Run, workbooks: DataFrame, file_dt: date) -> datetime:
+    """Append the passports that were not listed before this delivery. Nothing is removed."""
+    staged = accepted(stage_blacklist(run, workbooks))
     earlier = list(takewhile(lambda loaded: loaded != file_dt, run.archived(BLACKLIST)))
     unseen = unseen_entries(staged, run.read_deliveries(BLACKLIST, earlier))
     run.store_delivery(BLACKLIST, file_dt, unseen)
-    run.loaded(BLACKLIST, start_of(file_dt), file_dt)
+    return start_of(file_dt)
 
 
-FEED_LOADS: dict[Feed, Callable[[Run, Inbox, date], None]] = {
-    model.TRANSACTIONS_FEED: load_transactions,
-    model.TERMINALS_FEED: load_terminals,
-    model.BLACKLIST_FEED: load_blacklist,
+# Each of these stores a delivery's contents and returns the table's new mark.
+_FEED_LOADS: dict[Feed, Callable[[Run, DataFrame, date], datetime | None]] = {
+    model.TRANSACTIONS_FEED: _load_transactions,
+    model.TERMINALS_FEED: _load_terminals,
+    model.BLACKLIST_FEED: _load_blacklist,
 }
 
 
@@ -165,7 +166,8 @@ def write_report(
     Every stored day in the range is replaced, even one that no longer has a hit. The mark becomes
     the day of the newest hit found, counting those in the look-back before the first day.
     """
-    transactions = lookback_slice(run.read(TRANSACTIONS), first_day, last_day, thresholds)
+    since = (start_of(first_day) - thresholds.lookback).date() if first_day else date.min
+    transactions = lookback_slice(run.transactions_reaching(since), first_day, last_day, thresholds)
     found = report_rows(transactions, Histories.read(run), run.read(BLACKLIST), thresholds)
     # Sorting first samples its input, which would otherwise evaluate the rules twice.
     hits = materialize(found, "hits")

@@ -17,7 +17,7 @@ into the same folders.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -33,6 +33,7 @@ from tellerhouse.functions.temporal import day_of, start_of
 from tellerhouse.model import DAY_COLUMN, MARKS, REPORT, SEED_MARK, TRANSACTIONS, WAREHOUSE_SCHEMAS
 from tellerhouse.operators.marks import history_mark, latest_day
 from tellerhouse.operators.validation import REJECT_REASON
+from tellerhouse.sources.inbox import Delivery
 from tellerhouse.sources.tables import Tables
 from tellerhouse.storage import NULL_PARTITION
 from tellerhouse.threads import concurrently
@@ -52,6 +53,7 @@ class Mark(NamedTuple):
     run_no: int = 0
     run_time: datetime | None = None
     file_dt: date | None = None
+    files: int | None = None
 
 
 @dataclass(frozen=True)
@@ -165,6 +167,11 @@ class Snapshot:
         dates = (mark.file_dt for mark in self.log if mark.table_name == table and mark.file_dt)
         return list(dict.fromkeys(dates))
 
+    def pending(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
+        """The deliveries that were never loaded, or have gained a file since they were."""
+        loaded = {(mark.table_name, mark.file_dt): mark.files for mark in self.log}
+        return [d for d in deliveries if d.files > loaded.get((d.feed.target_table, d.file_dt), 0)]
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared columns. Facts also have their partition columns."""
         warehouse, schema = self.warehouse, WAREHOUSE_SCHEMAS[table]
@@ -193,6 +200,12 @@ class Snapshot:
         rows = self.warehouse.scan(table, schema, [f"file_dt={value}" for value in own])
         return base.read(table).withColumns(derived).unionByName(rows) if base else rows
 
+    def transactions_reaching(self, day: date) -> DataFrame:
+        """The transactions, without so much as listing the deliveries that end before a day."""
+        marks = (mark for mark in self.log if mark.table_name == TRANSACTIONS and mark.file_dt)
+        recent = {mark.file_dt for mark in marks if mark.max_update_dt.date() >= day}
+        return self.read_deliveries(TRANSACTIONS, recent)
+
     def inventory(self, tables: Collection[str]) -> DataFrame:
         """Each table's ``row_count`` and, if it has one, its stored mark."""
         marks = {name: mark.max_update_dt for name, mark in self._newest_marks().items()}
@@ -265,7 +278,7 @@ class Run(Snapshot):
     def quarantine(self, step: str, rows: DataFrame) -> None:
         """Keep rows that are not loaded, with their ``reject_reason``."""
         self.warehouse.write(
-            quarantine_records(rows), QUARANTINE, f"run={self.number}", f"step={step}"
+            _quarantine_records(rows), QUARANTINE, f"run={self.number}", f"step={step}"
         )
 
     def store_history(self, table: str, history: DataFrame) -> DataFrame:
@@ -278,7 +291,7 @@ class Run(Snapshot):
         """Store one delivery's facts, in place of any earlier attempt at the same delivery."""
         folder = f"file_dt={file_dt}"
         if table == TRANSACTIONS:
-            write_by_day(rows, self.warehouse.path(table, folder), in_time_order=True)
+            write_by_day(rows, self.warehouse.path(table, folder), "overwrite", in_time_order=True)
         else:
             self.warehouse.write(rows, table, folder)
 
@@ -299,10 +312,11 @@ class Run(Snapshot):
         days = (folder.rpartition("=")[2] for folder in folders)
         return [date.fromisoformat(day) for day in days if day != NULL_PARTITION]
 
-    def loaded(self, table: str, mark: datetime | None, file_dt: date | None = None) -> None:
+    def loaded(self, table: str, mark: datetime | None, delivery: Delivery | None = None) -> None:
         """Note that a table is stored. Without a new ``mark``, the old one stays."""
         value = mark or self.mark(table).max_update_dt
-        self.log.append(Mark(table, value, self.number, self.time, file_dt))
+        origin = (delivery.file_dt, delivery.files) if delivery else ()
+        self.log.append(Mark(table, value, self.number, self.time, *origin))
 
     def finish(self, tables: Collection[str] = ()) -> None:
         """Store the marks in one file, and thereby make this run's loads count.
@@ -314,7 +328,7 @@ class Run(Snapshot):
         self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, f"run={self.number}")
 
 
-def quarantine_records(rows: DataFrame) -> DataFrame:
+def _quarantine_records(rows: DataFrame) -> DataFrame:
     """Rejected rows of any shape as reason, origin and record: the raw line, or else JSON."""
     rows = rows.withColumnRenamed("line_no", "row_no")
     values = [name for name in rows.columns if name not in QUARANTINE_SCHEMA.names]

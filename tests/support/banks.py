@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -101,3 +102,18 @@ def for_each(scenarios: Sequence[Scenario], check: Callable[[Scenario], None]) -
 
     with ThreadPoolExecutor(len(scenarios)) as pool:
         list(pool.map(named_check, scenarios))
+
+
+@contextmanager
+def started_early(request, check: Callable, workers: int = 3) -> Iterator[dict[Hashable, Future]]:
+    """Check all of a module's selected ``case`` parameters in the background, a few at a time."""
+    cases = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and "case" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(workers)
+    try:
+        yield {case: pool.submit(check, case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -25,7 +25,7 @@ KEYS = {
     "terminals": ["T1", "T2", "T3", "T4", "t4", "500", "007", "T8"],
 }
 PASSPORTS = [f"P {n}" for n in range(40)]
-EXPIRIES = [None, date(2024, 2, 21), date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 29)]
+EXPIRIES = [None, *[date(2024, 2, day) for day in (14, 21, 22, 28, 29)], date(2024, 3, 29)]
 VALUES = {
     "account_num": KEYS["accounts"],
     "client": [*KEYS["clients"][:8], "unknown"],
@@ -58,14 +58,16 @@ DAMAGED_LINES = [
 class MessyBank:
     def __init__(self, seed: int) -> None:
         self.random = Random(seed)
+        self.histories = {dimension: self._history(dimension) for dimension in model.DIMENSIONS}
+        owners = [row for row in self.histories[model.CLIENTS] if row[0] in VALUES["client"]]
+        self.passports_in_use = [row[5] for row in owners]
 
     def tables(self) -> dict[str, list[tuple]]:
         stored_days = [datetime(2024, 2, day) for day in (14, 21, 22, 27)] + [LAST_DAY]
         transactions = [row for day in stored_days for row in self._day_of_transactions(day)]
-        histories = {d: self._history(d) for d in model.DIMENSIONS}
         return {
-            **{d.history_table: rows for d, rows in histories.items()},
-            **{d.source_table: self._source(d, histories[d]) for d in model.DATABASE_DIMENSIONS},
+            **{d.history_table: rows for d, rows in self.histories.items()},
+            **{d.source_table: self._source(d) for d in model.DATABASE_DIMENSIONS},
             model.TRANSACTIONS: transactions,
             model.BLACKLIST: self._repeated([self._listing() for _ in range(10)]),
             model.VERDICTS: self._verdicts(transactions),
@@ -107,15 +109,11 @@ class MessyBank:
             for n, result in enumerate(["REJECT"] * rejects + ["SUCCESS"]):
                 rows.append((start + n * pace * SECOND, card, "WITHDRAW", 900 - 100 * n, result))
         first_id = self.random.randrange(400)
-        return self._repeated(
-            [
-                self._nullable(
-                    f"{first_id + n:04}", time, card, kind, Decimal(amount), result, pick(terminals),
-                    probability=0.02,
-                )
-                for n, (time, card, kind, amount, result) in enumerate(rows)
-            ]
-        )
+        numbered = [
+            (f"{first_id + n:04}", time, card, kind, Decimal(amount), result, pick(terminals))
+            for n, (time, card, kind, amount, result) in enumerate(rows)
+        ]
+        return self._repeated([self._nullable(*row, probability=0.02) for row in numbered])
 
     def _attributes(self, dimension: Dimension) -> tuple:
         return self._nullable(*[self.random.choice(VALUES[name]) for name in dimension.attributes])
@@ -135,8 +133,8 @@ class MessyBank:
                 rows.append((key, *attributes, *self._nullable(start, end), self._chance(0.15)))
         return self._repeated(rows)
 
-    def _source(self, dimension: Dimension, history: list[tuple]) -> list[tuple]:
-        last_known = {row[0]: row[1:-3] for row in history}
+    def _source(self, dimension: Dimension) -> list[tuple]:
+        last_known = {row[0]: row[1:-3] for row in self.histories[dimension]}
         rows = []
         for key in [*KEYS[dimension.name], "", None, "K" * 51]:
             changed = self._near(self.random.choice([LAST_DAY, *DELIVERY_DAYS]))
@@ -150,8 +148,8 @@ class MessyBank:
         return [*self._repeated(rows), too_long]
 
     def _listing(self) -> tuple:
-        listed = date(2024, 2, self.random.choice([1, 21, 28, 29]))
-        return self._nullable(self.random.choice(PASSPORTS), listed, probability=0.1)
+        listed = date(2024, 2, self.random.choice([1, 1, 14, 21, 28, 29]))
+        return self._nullable(self.random.choice(self.passports_in_use), listed, probability=0.1)
 
     def _verdicts(self, transactions: list[tuple]) -> list[tuple]:
         delays = [-SECOND, 0 * SECOND, 5000.5 * SECOND, timedelta(7), timedelta(7) + SECOND]
@@ -181,7 +179,7 @@ class MessyBank:
 
     def _workbooks(self) -> list[tuple]:
         files = {
-            "in/a/upload_terminals_01032024.xlsx": workbook([("T1",)])[:200],
+            "in/late/terminals_01032024.xlsx": workbook([("T1",)])[:200],
             "in/a/upload_passport_blacklist_02032024.xlsx": b"",
             "in/a/terminals_28022024.xlsx.backup": workbook([("T1",)]),
             "in/a/TERMINALS_02032024.xlsx": workbook([("T1",)]),
@@ -197,7 +195,8 @@ class MessyBank:
                 ]
                 odd_rows = [(), (None, "POS"), ("T9", "TOO LONG")]
                 files[f"in/{branch}/terminals_{day:%d%m%Y}.xlsx"] = workbook(terminals + odd_rows)
-                listings = [self._listing_cells() for _ in range(8)] + [("soon", "P 1"), (1, "P" * 21)]
+                listings = [self._listing_cells() for _ in range(8)]
+                listings += [("soon", "P 1"), (1, "P" * 21)]
                 files[f"in/{branch}/passport_blacklist_{day:%d%m%Y}.xlsx"] = workbook(listings)
         return [(path, self._near(DELIVERY_DAYS[-1]), content) for path, content in files.items()]
 

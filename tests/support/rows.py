@@ -29,7 +29,8 @@ def transaction(
     result: str = "SUCCESS",
     terminal: str | None = "X",
 ) -> tuple:
-    return (trans_id, time, card, kind, None if amount is None else Decimal(amount), result, terminal)
+    amt = None if amount is None else Decimal(amount)
+    return (trans_id, time, card, kind, amt, result, terminal)
 
 
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: DataType = TEXT) -> list:

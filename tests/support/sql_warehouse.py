@@ -32,7 +32,8 @@ class SqlWarehouse:
         return self.rows(statement, **parameters)[0][0]
 
     def load(self, table: str, delivery_no: int) -> None:
-        self.rows(f"CREATE OR REPLACE TABLE {table} AS {FEED_LOADS[table]}", delivery_no=delivery_no)
+        statement = f"CREATE OR REPLACE TABLE {table} AS {FEED_LOADS[table]}"
+        self.rows(statement, delivery_no=delivery_no)
 
     def load_all(self, table: str) -> list[tuple]:
         for delivery_no in range(1, self.deliveries + 1):

@@ -8,8 +8,8 @@ from datetime import datetime
 from tellerhouse import model
 from tellerhouse.functions.temporal import start_of
 from tellerhouse.model import BLACKLIST, REPORT, SEED_MARK, TERMINALS, TRANSACTIONS
-from tellerhouse.plans import fraud, fraud_sql, loading, loading_sql, staging_sql, streams
-from tests.support.banks import assert_same_rows, for_each
+from tellerhouse.plans import fraud, fraud_sql, loading, loading_sql, staging_sql, steps, streams
+from tests.support.banks import assert_same_rows, for_each, rows_of
 from tests.support.sql_warehouse import SqlWarehouse
 
 
@@ -30,7 +30,8 @@ def test_warehouse_init(scenarios):
         last_day = expected.value(f"SELECT max(trans_date)::DATE::TIMESTAMP FROM {TRANSACTIONS}")
         marks = history_marks(expected) | {TRANSACTIONS: last_day, BLACKLIST: None}
         staging = [(name, 0, None) for name in model.WAREHOUSE_SCHEMAS if name.startswith("stg_")]
-        rows = [*inventory(expected, marks), (REPORT, 0, SEED_MARK), (model.MARKS, 7, None), *staging]
+        others = [(REPORT, 0, SEED_MARK), (model.MARKS, 7, None)]
+        rows = inventory(expected, marks) + staging + others
         assert len(rows) == 18
         assert_same_rows(scenario.run(loading.warehouse_init), rows)
 
@@ -52,6 +53,8 @@ def test_blacklist_load(scenarios):
     def check(scenario):
         expected = SqlWarehouse(scenario).load_all(BLACKLIST)
         assert_same_rows(scenario.run(loading.blacklist_load), expected)
+        previewed = rows_of(scenario.run(steps.unseen_entries))
+        assert_same_rows(scenario.sql(f"FROM {BLACKLIST}") + previewed, expected)
 
     for_each(scenarios, check)
 

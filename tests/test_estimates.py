@@ -24,7 +24,8 @@ def area_under_curve(scores, scenario: Scenario) -> float:
     verdicts = Bank(scenario.spark, scenario.folder).verdicts
     judged = scores.join(verdicts, "trans_id").select("score", "is_fraud").toPandas()
     frauds, others = judged.is_fraud.sum(), (~judged.is_fraud).sum()
-    return (judged.score.rank()[judged.is_fraud].sum() - frauds * (frauds + 1) / 2) / frauds / others
+    wins = judged.score.rank()[judged.is_fraud].sum() - frauds * (frauds + 1) / 2
+    return wins / (frauds * others)
 
 
 @pytest.fixture
@@ -120,7 +121,7 @@ def test_segments_are_tight_and_settled(large):
     cards = large.run(learning.card_behaviour_segments).toPandas()
     points = (cards[[*TRAITS]] - cards[[*TRAITS]].mean()) / cards[[*TRAITS]].std(ddof=0)
     means = points.groupby(cards.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     own = distances.to_numpy()[np.arange(len(cards)), cards.segment]
     assert list(means.index) == [0, 1, 2, 3]
     assert own.sum() < 0.45 * (points**2).to_numpy().sum()

@@ -100,4 +100,5 @@ def test_a_day_s_report_looks_back_as_far_as_the_thresholds_need(spark, historie
     ]
     recent = report.lookback_slice(table(spark, TRANSACTIONS, rows), DAY, DAY, thresholds)
     hits = report.report_rows(recent, histories, table(spark, BLACKLIST, []), thresholds)
-    assert_same_rows(report.within_days(hits, DAY, DAY), [(at("00:00:00"), None, "  ", None, 3, DAY)])
+    unknown_holder = (at("00:00:00"), None, "  ", None, 3, DAY)
+    assert_same_rows(report.within_days(hits, DAY, DAY), [unknown_holder])

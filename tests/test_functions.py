@@ -54,7 +54,7 @@ def test_amounts_are_exact_and_strict(strained):
         "1,00499999999999999999999999999999999999999999": "1.00",
         "9999999999999999,99": "9999999999999999.99",
     }
-    bad = ["9999999999999999,995", "1 000,00", "1.000,00", "1e3", "+1", ",5", "5,", "NaN", "٣", "1\n"]
+    bad = ["9999999999999999,995", "1 000,0", "1.000,0", "1e3", "+1", ",5", "5,", "NaN", "٣", "1\n"]
     cases = {written: Decimal(value) for written, value in good.items()} | dict.fromkeys(bad)
     check(strained, money.parse_decimal_comma("value"), cases)
 

@@ -43,7 +43,8 @@ def by_key(rows):
 @example(rows=[("hot", 1)] * 20 + [("hot", 0), ("hot", 2)])
 @example(rows=[("hot", n) for n in range(5)])
 def test_previous_rows_are_found_across_pieces(strained, rows):
-    lagged = ordered.with_previous(small_table(strained, rows, KEYED), ["key"], ["value"], ["value"], 3)
+    frame = small_table(strained, rows, KEYED)
+    lagged = ordered.with_previous(frame, ["key"], ["value"], ["value"], depth=3)
     expected = [
         (key, value, *[values[n - back] if n >= back else None for back in (1, 2, 3)])
         for key, values in by_key(rows)

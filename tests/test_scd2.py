@@ -86,13 +86,12 @@ def test_a_change_log_equals_its_changes_merged_one_by_one(spark, strained):
     history = [("old", "A", DAY_2, OPEN_END, False), ("deleted", "A", None, OPEN_END, True)]
     accounts = {"old": "XABB", "deleted": "AABA", "new": [None, None, "A", None]}
     days = [DAY_1, DAY_2, DAY_3, DAY_4]
-    log = [(card, values[n], day) for card, values in accounts.items() for n, day in enumerate(days)]
+    log = [(card, *change) for card, values in accounts.items() for change in zip(values, days)]
     expected = history
     for day in days:
         expected = merged(spark, expected, [change for change in log if change[2] == day])
-    at_once = scd2.merge_change_log(
-        table(strained, CARDS.history_table, history), table(strained, CARDS.staging_table, log), CARDS
-    )
+    stored = table(strained, CARDS.history_table, history)
+    at_once = scd2.merge_change_log(stored, table(strained, CARDS.staging_table, log), CARDS)
     assert_same_rows(at_once, expected)
 
 

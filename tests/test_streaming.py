@@ -73,7 +73,7 @@ def run(spark, messy_tables, tmp_path: Path):
 
 
 def withdrew_rows(table) -> bool:
-    return not table.revisions().where("copies < 0").isEmpty()
+    return not table.revisions.read().where("copies < 0").isEmpty()
 
 
 def test_document_alerts(run, bank, messy):

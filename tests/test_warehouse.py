@@ -14,7 +14,7 @@ from tellerhouse.model import BLACKLIST, CARDS, MARKS, OPEN_END, REPORT, TERMINA
 from tellerhouse.sources.inbox import FolderInbox
 from tellerhouse.sources.tables import ParquetTables
 from tellerhouse.warehouse import loads
-from tellerhouse.warehouse.daily import load_delivery, load_feed
+from tellerhouse.warehouse.daily import DailyJob, load_feed
 from tellerhouse.warehouse.store import Warehouse
 from tests.support.banks import assert_same_rows, rows_of, table, write_tables
 from tests.support.inboxes import write_files
@@ -109,11 +109,11 @@ def test_a_corrected_delivery_replaces_only_its_own_rows(spark, warehouse_on, tm
     # The malformed line is made up for the test.
     files = {
         "transactions_15012024.txt": b"h\nfirst;2024-01-15 10:00:00;;;;;\nbroken line\n",
-        "transactions_16012024.txt": b"h\nlate;2024-01-15 11:00:00;;;;;\nx;2024-01-16 10:00:00;;;;;",
+        "transactions_16012024.txt": b"h\nlate;2024-01-15 11:00:00;;;;;\n;2024-01-16 10:00:00;;;;;",
     }
     warehouse = warehouse_on({TRANSACTIONS: [transaction("stored", at("09:00:00"))]})
     inbox = FolderInbox(spark, write_files(tmp_path / "inbox", files))
-    assert len(load_feed(warehouse, inbox, model.TRANSACTIONS_FEED, RUN_TIME)) == 2
+    _, newest = load_feed(warehouse, inbox, model.TRANSACTIONS_FEED, RUN_TIME)
     assert load_feed(warehouse, inbox, model.TRANSACTIONS_FEED, RUN_TIME) == []
     assert mark(warehouse, TRANSACTIONS) == at("00:00:00", day=16)
     assert_same_rows(
@@ -122,21 +122,45 @@ def test_a_corrected_delivery_replaces_only_its_own_rows(spark, warehouse_on, tm
     )
 
     write_files(tmp_path / "inbox", {"transactions_16012024.txt": b"h\nundated;;;;;;\n"})
-    load_delivery(warehouse, inbox, model.TRANSACTIONS_FEED, date(2024, 1, 16), RUN_TIME)
+    with warehouse.run(RUN_TIME) as run:
+        loads.load_delivery(run, inbox, newest)
     ids = warehouse.read(TRANSACTIONS).select("trans_id")
     assert_same_rows(ids, zip(["stored", "first", "undated"]))
     assert mark(warehouse, TRANSACTIONS) == at("00:00:00", day=15)
 
 
+def test_a_straggling_file_is_loaded_and_a_vanished_one_blocks_the_replay(
+    spark, warehouse_on, tmp_path
+):
+    def files(*senders: str) -> dict[str, bytes]:
+        line = "header\n{};2024-01-15 10:00:00;;;;;"
+        return {f"{s}/transactions_15012024.txt": line.format(s).encode() for s in senders}
+
+    def job(inbox: str, *senders: str) -> DailyJob:
+        folder = FolderInbox(spark, write_files(tmp_path / inbox, files(*senders)))
+        return DailyJob(warehouse.base, folder, warehouse)
+
+    terminals = [("X", "ATM", "City", None, *ALWAYS)]
+    warehouse = warehouse_on({TERMINALS.history_table: terminals})
+    load_feed(warehouse, job("inbox", "early").inbox, model.TRANSACTIONS_FEED, RUN_TIME)
+    job("inbox", "early", "late").run(RUN_TIME)
+    with pytest.raises(ValueError, match="left the inbox"):
+        job("tidied", "late").replay()
+    assert_same_rows(warehouse.read(TRANSACTIONS).select("trans_id"), zip(["early", "late"]))
+    assert_same_rows(warehouse.read(TERMINALS.history_table), terminals)
+    assert warehouse.read(MARKS).count() == 7
+
+
 def test_replaying_an_older_blacklist_delivery_changes_nothing(spark, warehouse_on, tmp_path):
     files = {
         "passport_blacklist_15012024.xlsx": workbook([("2024-01-15", "P"), ("2024-01-15", "P")]),
         "passport_blacklist_16012024.xlsx": workbook([("2024-01-01", "P"), (None, "P")]),
     }
     warehouse, inbox = warehouse_on({}), FolderInbox(spark, write_files(tmp_path / "inbox", files))
-    load_feed(warehouse, inbox, model.BLACKLIST_FEED, RUN_TIME)
+    oldest, _ = load_feed(warehouse, inbox, model.BLACKLIST_FEED, RUN_TIME)
     assert mark(warehouse, BLACKLIST) == at("00:00:00", day=16)
-    load_delivery(warehouse, inbox, model.BLACKLIST_FEED, date(2024, 1, 15), RUN_TIME)
+    with warehouse.run(RUN_TIME) as run:
+        loads.load_delivery(run, inbox, oldest)
     expected = [("P", date(2024, 1, 15)), ("P", date(2024, 1, 15)), ("P", None)]
     assert_same_rows(warehouse.read(BLACKLIST).drop("file_dt"), expected)
 
