@@ -4,7 +4,8 @@ from __future__ import annotations
 
 
 def valid(version: str) -> str:
-    return f"t.trans_date BETWEEN {version}.effective_from AND {version}.effective_to"
+    """``IS TRUE`` keeps DuckDB from pairing all rows by time before it compares their keys."""
+    return f"(t.trans_date BETWEEN {version}.effective_from AND {version}.effective_to) IS TRUE"
 
 
 def _with_holder(events: str) -> str:

@@ -219,13 +219,15 @@ SELECT client_id, min(origin) AS cluster_id, count(*) AS cluster_size FROM reach
 """
 
 BLACKLIST_DISTANCES = f"""
-WITH RECURSIVE {_CLIENT_LINKS}, sizes AS ({IDENTITY_CLUSTERS}), walks(client_id, hops, origin) AS (
+WITH RECURSIVE {_CLIENT_LINKS}, sized_links AS MATERIALIZED (
+    FROM links JOIN ({IDENTITY_CLUSTERS}) USING (client_id)
+), walks(client_id, hops, origin) AS (
     SELECT DISTINCT client_id, 0, client_id
     FROM dim_clients_hist SEMI JOIN fact_passport_blacklist USING (passport_num)
     WHERE client_id IS NOT NULL AND passport_num <> ''
     UNION
     SELECT neighbour, hops + 1, origin
-    FROM walks JOIN links USING (client_id) JOIN sizes USING (client_id) WHERE hops < cluster_size
+    FROM walks JOIN sized_links USING (client_id) WHERE hops < cluster_size
 )
 SELECT client_id, hops, origin AS nearest_listed FROM walks
 QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY hops, origin) = 1
