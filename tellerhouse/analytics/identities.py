@@ -11,8 +11,9 @@ from tellerhouse.functions.columns import present
 from tellerhouse.functions.text import is_blank
 from tellerhouse.operators.asof import Lookup, as_of_join, has_extent
 from tellerhouse.operators.graph import connected_components, nearest_seeds
+from tellerhouse.operators.intervals import distinct_periods
 from tellerhouse.operators.scd2 import live_versions
-from tellerhouse.operators.skew import attach, having_key
+from tellerhouse.operators.skew import attach, having_key, tile_for_pairing
 from tellerhouse.storage import materialize
 
 # What clerks enter for a client without a phone.
@@ -29,11 +30,16 @@ def shared_passports(clients: DataFrame) -> DataFrame:
     periods = clients.where(usable).select(
         "passport_num", "client_id", "effective_from", "effective_to"
     )
-    periods = materialize(_where_clients_meet(periods, ["passport_num"]).distinct(), "periods")
-    starts = periods.toDF("passport_num", "other_id", "other_from", "other_to")
-    holders = Lookup.of(periods.withColumn("own_to", F.col("effective_to")), "passport_num")
+    contested = materialize(_where_clients_meet(periods, ["passport_num"]), "contested")
+    spells = materialize(distinct_periods(contested, "passport_num", "client_id"), "spells")
+    starts, holders = (
+        side.withColumn("tile", F.struct("passport_num", "tile"))
+        for side in tile_for_pairing(spells, spells, ["passport_num"], "client_id")
+    )
+    starts = starts.toDF("passport_num", "other_id", "other_from", "other_to", "tile")
+    holders = holders.drop("passport_num").withColumn("own_to", F.col("effective_to"))
     return (
-        as_of_join(starts, "other_from", holders, how="inner")
+        as_of_join(starts, "other_from", Lookup.of(holders, "tile"), how="inner")
         .where(F.col("client_id") != F.col("other_id"))
         .groupBy("passport_num", *_pair())
         .agg(
@@ -69,10 +75,13 @@ def duplicate_candidates(clients: DataFrame) -> DataFrame:
         .where(F.col("distance") >= 0)
     )
     other_people = people.toDF(*block, "other_name", "other_id", "other_passport")
+    name = [*block, "last_name"]
+    people, lookalikes = tile_for_pairing(
+        people, similar.join(other_people, [*block, "other_name"]), name, "client_id"
+    )
     same_passport = F.coalesce(F.col("passport_num") == F.col("other_passport"), F.lit(False))
     return (
-        similar.join(people, [*block, "last_name"])
-        .join(other_people, [*block, "other_name"])
+        people.join(lookalikes, [*name, "tile"])
         .where(F.col("client_id") != F.col("other_id"))
         .groupBy(*_pair())
         .agg(F.min("distance").alias("distance"), F.max(same_passport).alias("same_passport"))

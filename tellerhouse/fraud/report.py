@@ -115,7 +115,8 @@ def within_days(report: DataFrame, first_day: date | None, last_day: date | None
 
 
 def in_report_order(report: DataFrame) -> DataFrame:
-    return report.orderBy("report_dt", *nulls_last(*REPORT_ORDER))
+    """Sort by day and ``REPORT_ORDER``. A flood of equal rows is split by where they came from."""
+    return report.orderBy("report_dt", *nulls_last(*REPORT_ORDER), F.spark_partition_id())
 
 
 def numbered(report: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ HOT_KEY_ROWS_SETTING = "spark.tellerhouse.hotKeyRows"
 _MIN_HOT_ROWS = 5_000
 _PROBES_PER_HOT_KEY = 50
 _MAX_LISTED_KEYS = 10_000
+_MEMBERS_PER_TILE = 32
 
 
 def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
@@ -61,6 +62,26 @@ def attach(
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def tile_for_pairing(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], member: str
+) -> list[DataFrame]:
+    """Add a ``tile`` to both sides of a join that lists pairs, for use as a further join key.
+
+    Such a join is heavy in its output, which adaptive execution cannot foresee. The ``member``
+    values of a large group of ``rows`` are dealt out to tiles, and its ``others`` are copied to
+    each, so that many tasks share its pairs. A small group has one tile and is not copied.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(F.count_distinct(member) / _MEMBERS_PER_TILE), F.lit(partitions))
+    sizes = rows.groupBy(*keys).agg(tiles.alias("tile"))
+    one = F.pmod(F.xxhash64(member), "tile")
+    every = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
+    return [
+        attach(side, sizes, keys).withColumn("tile", tile).repartition(partitions, *keys, "tile")
+        for side, tile in ((rows, one), (others, every))
+    ]
+
+
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``. A null key occurs nowhere."""
     return attach(rows, _distinct_keys(others, key), key, "left_semi")

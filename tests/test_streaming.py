@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 from random import Random
 
@@ -18,124 +19,149 @@ from tellerhouse.streaming.activity import CardSessions, RejectWindows
 from tellerhouse.streaming.alerts import AmountProbingAlerts, CityChangeAlerts, DocumentAlerts
 from tellerhouse.streaming.histories import ChangeHistory, TerminalHistory
 from tellerhouse.streaming.ingest import NewTransactions, TransactionIngest
-from tellerhouse.streaming.job import StreamingJob
+from tellerhouse.streaming.job import RevisableTable
 from tellerhouse.streaming.verdicts import VerdictMatching, interleave
-from tests.support.banks import assert_same_rows, write_table
+from tests.support.banks import Scenario, assert_same_rows, started_early, write_table
 from tests.support.inboxes import inbox_files, write_files
 from tests.support.sql_warehouse import SqlWarehouse
 
 BATCHES = 3
 
 
-def run_roughly(
-    new_job: Callable[[], StreamingJob], deliver: Callable[[int], DataFrame]
-) -> StreamingJob:
-    """Feed a job batch by batch, each time restarted. The second batch fails after its writes."""
-    for batch in range(BATCHES):
-        stream = deliver(batch)
-        if batch == 1:
-            doomed = new_job()
-            process = doomed.process
+@dataclass(frozen=True)
+class RoughRide:
+    """Feeds a job batch by batch, restarting it for each. The second fails after its writes."""
 
-            def process_and_crash(rows: DataFrame, batch_id: int, process=process) -> None:
-                process(rows, batch_id)
-                raise OSError("cluster lost")
-
-            doomed.process = process_and_crash
-            with pytest.raises(StreamingQueryException, match="cluster lost"):
-                doomed.drain(stream)
-        new_job().drain(stream)
-    return new_job()
-
-
-@pytest.fixture
-def bank(spark, messy) -> Bank:
-    return Bank(spark, messy.folder)
+    messy: Scenario
+    tables: dict[str, list[tuple]]
+    bank: Bank
+    folder: Path
 
-
-@pytest.fixture
-def run(spark, messy_tables, tmp_path: Path):
-    """Run a job on the shuffled rows of some tables."""
-
-    def run_on(names: list[str], job_class, *arguments, combine=lambda stream: stream):
-        arrivals = Bank(spark, str(tmp_path / "arrivals"))
+    def on_tables(self, names: list[str], job_class, *arguments, combine=lambda stream: stream):
+        """Run a job on the shuffled rows of some tables."""
+        arrivals = Bank(self.bank.spark, str(self.folder / "arrivals"))
 
         def deliver(batch: int) -> DataFrame:
             for name in names:
-                rows = Random(0).sample(messy_tables[name], len(messy_tables[name]))
+                rows = Random(0).sample(self.tables[name], len(self.tables[name]))
                 path = Path(arrivals.folder, f"{name}.parquet", f"{batch}.parquet")
                 write_table(path, name, rows[batch::BATCHES])
             return combine(*map(arrivals.stream, names))
 
-        return run_roughly(lambda: job_class(spark, str(tmp_path / "job"), *arguments), deliver)
+        return self.on(deliver, job_class, *arguments)
 
-    return run_on
+    def on(self, deliver: Callable[[int], DataFrame], job_class, *arguments):
+        class Doomed(job_class):
+            def process(self, batch: DataFrame, batch_id: int) -> None:
+                super().process(batch, batch_id)
+                raise OSError("cluster lost")
 
+        arguments = (self.bank.spark, str(self.folder / "job"), *arguments)
+        for batch in range(BATCHES):
+            stream = deliver(batch)
+            if batch == 1:
+                with pytest.raises(StreamingQueryException, match="cluster lost"):
+                    Doomed(*arguments).drain(stream)
+            job_class(*arguments).drain(stream)
+        return job_class(*arguments)
 
-def withdrew_rows(table) -> bool:
+
+def withdrew_rows(table: RevisableTable) -> bool:
     return not table.revisions.read().where("copies < 0").isEmpty()
 
 
-def test_document_alerts(run, bank, messy):
-    job = run([TRANSACTIONS], DocumentAlerts, bank.histories, bank.blacklist)
-    assert_same_rows(job.result(), messy.sql(streams_sql.DOCUMENT_ALERTS))
+def workbooks_apply_in_date_order(ride: RoughRide):
+    job = ride.on_tables([WORKBOOKS], TerminalHistory, ride.bank.history(TERMINALS))
+    assert_same_rows(job.result(), SqlWarehouse(ride.messy).load_all(TERMINALS.history_table))
+    rejects = [row for row in ride.messy.sql(staging_sql.STAGED_TERMINALS) if row[-1]]
+    assert_same_rows(job.quarantined(), rejects)
 
 
-def test_late_transactions_withdraw_city_alerts(run, bank, messy):
-    job = run([TRANSACTIONS], CityChangeAlerts, bank.history(TERMINALS))
-    assert_same_rows(job.result(), messy.sql(fraud_sql.CITY_CHANGE_HITS))
-    assert withdrew_rows(job.output)
+def client_changes_merge_in_time_order(ride: RoughRide):
+    job = ride.on_tables([CLIENTS.source_table], ChangeHistory, CLIENTS, ride.bank.history(CLIENTS))
+    expected = ride.messy.sql(streams_sql.CLIENTS_AFTER_EVERY_CHANGE)
+    assert_same_rows(end_as_text(job.result()), expected)
+    reasons = job.quarantine.read().select("reject_reason").distinct()
+    assert_same_rows(reasons, zip(["no_key", "too_long", "conflict"]))
 
 
-def test_late_withdrawals_complete_probing_runs(run, messy):
-    job = run([TRANSACTIONS], AmountProbingAlerts)
-    assert_same_rows(job.result(), messy.sql(fraud_sql.AMOUNT_PROBING_HITS))
+def documents_are_judged_as_of_each_transaction(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS], DocumentAlerts, ride.bank.histories, ride.bank.blacklist)
+    assert_same_rows(job.result(), ride.messy.sql(streams_sql.DOCUMENT_ALERTS))
 
 
-def test_late_transactions_revise_reject_windows(run, messy):
-    job = run([TRANSACTIONS], RejectWindows)
-    assert_same_rows(job.result(), messy.sql(streams_sql.REJECT_WINDOWS))
+def late_transactions_withdraw_city_alerts(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS], CityChangeAlerts, ride.bank.history(TERMINALS))
+    assert_same_rows(job.result(), ride.messy.sql(fraud_sql.CITY_CHANGE_HITS))
     assert withdrew_rows(job.output)
 
 
-def test_late_transactions_join_sessions(run, messy):
-    job = run([TRANSACTIONS], CardSessions)
-    assert_same_rows(job.result(), messy.sql(streams_sql.CARD_SESSIONS))
-    assert withdrew_rows(job.sessions)
+def late_withdrawals_complete_probing_runs(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS], AmountProbingAlerts)
+    assert_same_rows(job.result(), ride.messy.sql(fraud_sql.AMOUNT_PROBING_HITS))
 
 
-def test_verdicts_match_whichever_side_comes_first(run, messy):
-    job = run([TRANSACTIONS, VERDICTS], VerdictMatching, combine=interleave)
-    assert_same_rows(job.result(), messy.sql(streams_sql.MATCHED_VERDICTS))
+def late_transactions_revise_reject_windows(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS], RejectWindows)
+    assert_same_rows(job.result(), ride.messy.sql(streams_sql.REJECT_WINDOWS))
+    assert withdrew_rows(job.output)
 
 
-def test_repeats_are_dropped_across_batches(run, bank, messy):
-    job = run([LINES], NewTransactions, bank.transactions)
-    assert_same_rows(job.result(), messy.sql(streams_sql.NEW_TRANSACTIONS))
+def late_transactions_join_sessions(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS], CardSessions)
+    assert_same_rows(job.result(), ride.messy.sql(streams_sql.CARD_SESSIONS))
+    assert withdrew_rows(job.sessions)
 
 
-def test_client_changes_merge_in_time_order(run, bank, messy):
-    job = run([CLIENTS.source_table], ChangeHistory, CLIENTS, bank.history(CLIENTS))
-    assert_same_rows(end_as_text(job.result()), messy.sql(streams_sql.CLIENTS_AFTER_EVERY_CHANGE))
-    reasons = job.quarantine.read().select("reject_reason").distinct()
-    assert_same_rows(reasons, zip(["no_key", "too_long", "conflict"]))
+def verdicts_match_whichever_side_comes_first(ride: RoughRide):
+    job = ride.on_tables([TRANSACTIONS, VERDICTS], VerdictMatching, combine=interleave)
+    assert_same_rows(job.result(), ride.messy.sql(streams_sql.MATCHED_VERDICTS))
 
 
-def test_workbooks_apply_in_date_order(run, bank, messy):
-    job = run([WORKBOOKS], TerminalHistory, bank.history(TERMINALS))
-    assert_same_rows(job.result(), SqlWarehouse(messy).load_all(TERMINALS.history_table))
-    rejects = [row for row in messy.sql(staging_sql.STAGED_TERMINALS) if row[-1]]
-    assert_same_rows(job.quarantined(), rejects)
+def repeats_are_dropped_across_batches(ride: RoughRide):
+    job = ride.on_tables([LINES], NewTransactions, ride.bank.transactions)
+    assert_same_rows(job.result(), ride.messy.sql(streams_sql.NEW_TRANSACTIONS))
 
 
-def test_real_files_land_exactly_once(spark, messy, messy_tables, tmp_path):
-    files = list(inbox_files(messy_tables).items())
+def real_files_land_exactly_once(ride: RoughRide):
+    files = list(inbox_files(ride.tables).items())
 
     def deliver(batch: int) -> DataFrame:
-        root = write_files(tmp_path / "inbox", dict(files[batch::BATCHES]))
-        return FolderInbox(spark, root).stream_lines()
+        root = write_files(ride.folder / "inbox", dict(files[batch::BATCHES]))
+        return FolderInbox(ride.bank.spark, root).stream_lines()
 
-    job = run_roughly(lambda: TransactionIngest(spark, str(tmp_path / "job")), deliver)
-    assert_same_rows(job.result(), messy.sql(staging_sql.ACCEPTED_TRANSACTIONS))
-    rejects = [(*row[:3], row[-1]) for row in messy.sql(staging_sql.STAGED_TRANSACTIONS) if row[-1]]
+    job = ride.on(deliver, TransactionIngest)
+    staged = ride.messy.sql(staging_sql.STAGED_TRANSACTIONS)
+    assert_same_rows(job.result(), [row[:-1] for row in staged if not row[-1]])
+    rejects = [(*row[:3], row[-1]) for row in staged if row[-1]]
     assert_same_rows(job.quarantine.read().drop("raw_line"), rejects)
+
+
+CASES = [
+    workbooks_apply_in_date_order,
+    client_changes_merge_in_time_order,
+    documents_are_judged_as_of_each_transaction,
+    late_transactions_withdraw_city_alerts,
+    late_withdrawals_complete_probing_runs,
+    late_transactions_revise_reject_windows,
+    late_transactions_join_sessions,
+    verdicts_match_whichever_side_comes_first,
+    repeats_are_dropped_across_batches,
+    real_files_land_exactly_once,
+]
+
+
+@pytest.fixture(scope="module")
+def rides(request, spark, messy, messy_tables, tmp_path_factory):
+    root, bank = tmp_path_factory.mktemp("streams"), Bank(spark, messy.folder)
+
+    def check(case: Callable[[RoughRide], None]) -> None:
+        case(RoughRide(messy, messy_tables, bank, root / case.__name__))
+
+    with started_early(request, check, workers=5) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.__name__)
+def test_stream(case, rides):
+    rides[case].result()
