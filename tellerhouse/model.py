@@ -198,5 +198,4 @@ SCHEMAS = INPUT_SCHEMAS | WAREHOUSE_SCHEMAS
 
 HISTORY_TABLES = tuple(dimension.history_table for dimension in DIMENSIONS)
 FACT_TABLES = (TRANSACTIONS, BLACKLIST)
-STAGING_TABLES = (*(d.staging_table for d in DIMENSIONS), STAGED_TRANSACTIONS, STAGED_BLACKLIST)
 MARKED_TABLES = (*HISTORY_TABLES, *FACT_TABLES, REPORT)

@@ -90,6 +90,7 @@ class SlotGrid:
         return cls([each.fingerprint for each in longest], start, width, span // width + 1)
 
     def slot(self, key: str, time: str) -> Column:
+        """A row's slot. Times beyond either end of the grid fall into the outermost one."""
         position = F.floor((clock_seconds(time) - self.start) / self.width)
         clamped = F.least(F.greatest(position, F.lit(0)), F.lit(self.slots))
         return F.when(F.xxhash64(key).isin(self.fingerprints), clamped).otherwise(0)
@@ -109,6 +110,7 @@ class Lookup:
 
     @classmethod
     def of(cls, versions: DataFrame, key: str) -> Lookup:
+        """Keep the versions that can match at all, and run a small job to find long histories."""
         usable = versions.where(has_extent() & F.isnotnull(key))
         return cls(usable, key, SlotGrid.of(usable, key))
 

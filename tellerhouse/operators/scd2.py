@@ -69,6 +69,7 @@ class Deletions:
         return cls(live_keys, newest or run_time, estimated=newest is None)
 
     def time_for(self, version_start: Column) -> Column:
+        """The time at which a version with this start is deleted."""
         if self.estimated:
             return F.greatest(moment(self.at), shift(version_start, SECOND))
         return moment(self.at)
@@ -104,6 +105,8 @@ def plan_changes(
     if deletions:
         live = deletions.live_keys.select(key, F.lit(True).alias("live"))
         evidence = evidence.unionByName(live, allowMissingColumns=True)
+    # Each input has one row for a sound key, which max picks out. Of several open versions, the
+    # least and the greatest are enough to tell whether any differs from the staged row.
     keys = (
         evidence.where(F.isnotnull(key))
         .groupBy(key)

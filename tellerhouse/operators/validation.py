@@ -15,10 +15,12 @@ REJECT_REASON = "reject_reason"
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that may be loaded, without the empty reason."""
     return rows.where(F.isnull(REJECT_REASON)).drop(REJECT_REASON)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """The rows that may not be loaded, with their reason."""
     return rows.where(F.isnotnull(REJECT_REASON))
 
 

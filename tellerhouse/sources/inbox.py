@@ -34,7 +34,7 @@ def classify(files: DataFrame, source_table: Column) -> DataFrame:
     The feed is the first of the right kind to occur in the stem, and the date ends the stem.
     """
     stem = F.col("_stem")
-    feeds = {f.name: (source_table == f.source_table) & stem.contains(f.name) for f in FEEDS}
+    feeds = {f.name: source_table.isin(f.source_table) & stem.contains(f.name) for f in FEEDS}
     iso_date = F.concat_ws("-", stem.substr(-4, 4), stem.substr(-6, 2), stem.substr(-8, 2))
     named = evaluate_once(files, "_stem", file_stem()).withColumn("feed", first_label(feeds))
     dated = evaluate_once(named, "file_dt", F.when(stem.substr(-9, 1) == "_", parse_date(iso_date)))
@@ -93,6 +93,7 @@ class Inbox(ABC):
         return [Delivery(feed, *row) for row in sorted(files.groupBy("file_dt").count().collect())]
 
     def delivery_dates(self, feed: Feed) -> list[date]:
+        """The dates of a feed's deliveries, oldest first."""
         return [delivery.file_dt for delivery in self.deliveries(feed)]
 
     def manifest(self) -> DataFrame:

@@ -47,6 +47,7 @@ class ChangeHistory(StreamingJob):
         fresh, _ = self.changes.append(clean_changes(batch, self.dimension, self.mark), batch_id)
         touched = fresh.select(key).distinct()
         current = attach(open_versions(self.opening), touched, key, "left_semi")
+        current = materialize(current, "open_versions")
 
         def outcome(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
             judged = validate_keyed(changes.distinct(), key, attributes, within=["update_dt"])

@@ -94,6 +94,7 @@ class Warehouse:
         return Snapshot(self, sorted({Mark(*row) for row in rows}, key=lambda mark: mark.run_no))
 
     def read(self, table: str) -> DataFrame:
+        """A table as the last finished run left it."""
         return self.current().read(table)
 
     def quarantined(self) -> DataFrame:
@@ -141,6 +142,7 @@ class Warehouse:
         return reader.parquet(*[self.path(table, folder) for folder in folders])
 
     def write(self, rows: DataFrame, *parts: str) -> None:
+        """Replace the contents of one of the warehouse's own folders."""
         rows.write.parquet(self.path(*parts), mode="overwrite")
 
 
