@@ -224,6 +224,7 @@ def restatement(
     touched = late.select("card_num").union(cards_ever_held(histories, listings)).distinct()
     touched = materialize(touched.withColumn("touched", F.lit(True)), "touched")
     rejudged = attach(transactions, touched, "card_num", "left_semi").union(late)
+    rejudged = materialize(rejudged, "rejudged")
     before, after = concurrently(
         spark,
         [

@@ -76,7 +76,9 @@ def with_island(spans: DataFrame, key: str, start: str, end: str, gap: timedelta
     Events within one time slot of the gap's length always share an island. Aggregating them into
     one span first leaves even the busiest key with few rows for this window.
     """
-    in_time = Window.partitionBy(key).orderBy(start)
+    # As in window_by, but with the hash as a column, so that both windows share one sort.
+    hashed = spans.repartition(key).withColumn("_hash", F.xxhash64(key))
+    in_time = Window.partitionBy("_hash", key).orderBy(start)
     reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("island", F.col(start) > shift(reached, gap))
-    return marked.withColumn("island", F.count_if("island").over(in_time))
+    after_pause = F.col(start) > shift(reached, gap)
+    return hashed.withColumn("island", F.count_if(after_pause).over(in_time)).drop("_hash")

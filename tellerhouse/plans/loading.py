@@ -125,7 +125,7 @@ def blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     warehouse = bank.new_warehouse()
     load_feed(warehouse, bank.inbox, model.BLACKLIST_FEED, RUN_TIME)
-    return warehouse.read(model.BLACKLIST).drop("file_dt")
+    return warehouse.read(model.BLACKLIST)
 
 
 def transactions_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +140,7 @@ def transactions_load(spark: SparkSession, folder: str) -> DataFrame:
     if loaded:
         with warehouse.run(RUN_TIME) as run:
             loads.load_delivery(run, bank.inbox, loaded[-1])
-    return warehouse.read(TRANSACTIONS).drop(model.DAY_COLUMN)
+    return warehouse.current().partitioned(TRANSACTIONS).drop(model.DAY_COLUMN)
 
 
 def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,8 +53,10 @@ class RejectWindows(NeighbourhoodJob):
 
     def evaluate(self, events: DataFrame) -> DataFrame:
         starts = [shift("trans_date", -self.slide * back) for back in range(self.panes)]
+        # Shuffling first moves each pane once, and not once for every window that holds it.
         return (
-            events.withColumn("window_start", F.explode(F.array(*starts)))
+            events.repartition("terminal")
+            .withColumn("window_start", F.explode(F.array(*starts)))
             .groupBy("terminal", "window_start")
             .agg(*_sums("transactions", "rejects", "rejected_amt"))
             .where(F.col("rejects") >= self.min_rejects)

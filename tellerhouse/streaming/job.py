@@ -143,7 +143,7 @@ class RevisableTable:
             .drop("copies")
             for sign in (1, -1)
         )
-        return added.exceptAll(withdrawn)
+        return added if withdrawn.isEmpty() else added.exceptAll(withdrawn)
 
     def _counted(self, rows: DataFrame, copies: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(copies).cast(LONG).alias("copies"))

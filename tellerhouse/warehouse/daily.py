@@ -75,7 +75,7 @@ class DailyJob:
         numbers = []
         while True:
             run = self.warehouse.begin(run_time)
-            done = {mark.table_name for mark in run.log if mark.run_time == run_time}
+            done = {mark.table_name for mark in run.log if mark.run_time == run.time}
             dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
             deliveries = oldest_pending(queues, run)
             if not dimensions and not deliveries:

@@ -137,7 +137,7 @@ def _load_blacklist(run: Run, workbooks: DataFrame, file_dt: date) -> datetime:
     """Append the passports that were not listed before this delivery. Nothing is removed."""
     staged = accepted(stage_blacklist(run, workbooks))
     earlier = list(takewhile(lambda loaded: loaded != file_dt, run.archived(BLACKLIST)))
-    unseen = unseen_entries(staged, run.read_deliveries(BLACKLIST, earlier))
+    unseen = unseen_entries(staged, run.partitioned(BLACKLIST, earlier))
     run.store_delivery(BLACKLIST, file_dt, unseen)
     return start_of(file_dt)
 

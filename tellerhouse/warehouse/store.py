@@ -102,11 +102,11 @@ class Warehouse:
         return self.scan(QUARANTINE, _extend(QUARANTINE_SCHEMA, run=model.INT, step=model.TEXT))
 
     def begin(self, run_time: datetime) -> Run:
-        """Start the run after the last finished one."""
+        """Start the next run. Its time may become a version's start, so it is cut to the second."""
         state = self.current()
         if not state.log and not self.base:
             raise ValueError(f"There is no warehouse at {self.root}; create it first")
-        return Run(self, state.log, state.last_run + 1, run_time)
+        return Run(self, state.log, state.last_run + 1, run_time.replace(microsecond=0))
 
     @contextmanager
     def run(self, run_time: datetime) -> Iterator[Run]:
@@ -175,10 +175,10 @@ class Snapshot:
         return [d for d in deliveries if d.files > loaded.get((d.feed.target_table, d.file_dt), 0)]
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared columns. Facts also have their partition columns."""
+        """A table with its declared columns."""
         warehouse, schema = self.warehouse, WAREHOUSE_SCHEMAS[table]
         if table in model.FACT_TABLES:
-            return self.read_deliveries(table, self.archived(table))
+            return self.partitioned(table).select(schema.names)
         if table in model.HISTORY_TABLES:
             run_no = self._newest_marks().get(table, Mark(table, SEED_MARK)).run_no
             if warehouse.base and not run_no:
@@ -190,8 +190,12 @@ class Snapshot:
             return warehouse.scan(table, schema)
         return self._staged(table, schema).where(~F.col("rejected")).select(schema.names)
 
-    def read_deliveries(self, table: str, deliveries: Collection[date]) -> DataFrame:
-        """A fact table's opening rows, whose ``file_dt`` is null, and some of its deliveries."""
+    def partitioned(self, table: str, deliveries: Collection[date] | None = None) -> DataFrame:
+        """A fact table with its partition columns, and optionally only some of its deliveries.
+
+        The opening rows are always included; their ``file_dt`` is null.
+        """
+        deliveries = self.archived(table) if deliveries is None else deliveries
         base = self.warehouse.base
         schema = _extend(WAREHOUSE_SCHEMAS[table], file_dt=model.DATE)
         derived = {"file_dt": F.lit(None).cast(model.DATE)}
@@ -206,7 +210,7 @@ class Snapshot:
         """The transactions, without so much as listing the deliveries that end before a day."""
         marks = (mark for mark in self.log if mark.table_name == TRANSACTIONS and mark.file_dt)
         recent = {mark.file_dt for mark in marks if mark.max_update_dt.date() >= day}
-        return self.read_deliveries(TRANSACTIONS, recent)
+        return self.partitioned(TRANSACTIONS, recent)
 
     def inventory(self, tables: Collection[str]) -> DataFrame:
         """Each table's ``row_count`` and, if it has one, its stored mark."""

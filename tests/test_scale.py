@@ -86,7 +86,7 @@ def test_a_day_s_report_reads_two_days_of_facts(spark, sample, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.create({TRANSACTIONS: Bank(spark, sample.folder).transactions})
     day = date(2024, 2, 20)
-    plan = physical_plan(lookback_slice(warehouse.read(TRANSACTIONS), day, day))
+    plan = physical_plan(lookback_slice(warehouse.current().partitioned(TRANSACTIONS), day, day))
     assert re.search(r"PartitionFilters: .*>= 2024-02-19.*<= 2024-02-20", plan)
 
 

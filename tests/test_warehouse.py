@@ -77,7 +77,7 @@ def test_a_load_stages_quarantines_and_only_then_moves_the_mark(spark, warehouse
 
 def test_a_deletion_dated_by_the_run_leaves_the_mark(spark, warehouse_on):
     warehouse = warehouse_on({CARDS.history_table: [("C1", "A1", *ALWAYS)]})
-    with warehouse.run(RUN_TIME) as run:
+    with warehouse.run(RUN_TIME.replace(microsecond=5)) as run:
         loads.load_dimension(run, table(spark, CARDS.source_table, []), CARDS)
     assert ("C1", "A1", RUN_TIME, OPEN_END, True) in rows_of(warehouse.read(CARDS.history_table))
     assert mark(warehouse, CARDS.history_table) == ALWAYS[0]
@@ -162,7 +162,7 @@ def test_replaying_an_older_blacklist_delivery_changes_nothing(spark, warehouse_
     with warehouse.run(RUN_TIME) as run:
         loads.load_delivery(run, inbox, oldest)
     expected = [("P", date(2024, 1, 15)), ("P", date(2024, 1, 15)), ("P", None)]
-    assert_same_rows(warehouse.read(BLACKLIST).drop("file_dt"), expected)
+    assert_same_rows(warehouse.read(BLACKLIST), expected)
 
 
 def test_a_rebuilt_report_day_is_sorted_and_replaced_even_without_hits(warehouse_on):
