@@ -102,5 +102,19 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _intermediates.reset(token)
         for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed on leaving the block."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
