@@ -2,8 +2,9 @@
 
 An n-gram seen c times after its context has the probability d(c) * c / total, where d is the
 Good-Turing discount. Any other word gets its probability after the shorter context, times the
-weight that makes the context's probabilities add up to one. What the single words leave over goes
-to the unknown word. Every n-gram is kept, however rare.
+weight that makes the context's probabilities add up to one. What the single words leave over is
+shared by the unknown words, of which there are taken to be one more than known tokens; as a single
+class they would make gibberish look likely. Every n-gram is kept, however rare.
 
 The vocabulary, the counts and the weights are tables in hash shards. Nothing but a few counts of
 counts is ever collected or broadcast.
@@ -83,7 +84,7 @@ class Summary:
         counts = answers.get(order, ngrams)[:, 0]
         if order == 1:
             totals, weights = _normalise(np.array([[self.tokens, self.freed_by_words, 0]])).T
-            shorter = 1.0
+            shorter = 1 / (self.distinct_tokens + 1)
         else:
             totals, weights = answers.get(-order, ngrams[:, :-1], 2, float).T
             weights[totals == 0] = 1
@@ -248,7 +249,8 @@ def _questions(ngrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _summarise(counts: DataFrame, order: int, max_discounted: int, shards: int) -> Summary:
-    classes = np.arange(max_discounted + 2)
+    # The estimates need the first trusted count as a class of its own; the last holds all above.
+    classes = np.arange(max_discounted + 3)
 
     def classify(batches: Batches) -> Batches:
         for shard in each_row(batches):
@@ -261,8 +263,8 @@ def _summarise(counts: DataFrame, order: int, max_discounted: int, shards: int)
     histogram = map_batches(counts.select("table", "values"), classify, _COUNT_CLASS)
     for size, count, *sums in histogram.groupBy("order", "count").sum("ngrams", "tokens").collect():
         ngrams[size - 1, count], tokens[size - 1, count] = sums
-    discounts = [good_turing_discounts(row) for row in ngrams.tolist()]
-    freed = float(tokens[0] @ (1 - np.array(discounts[0])))
+    discounts = [good_turing_discounts(row) for row in ngrams[:, :-1].tolist()]
+    freed = float(tokens[0, :-1] @ (1 - np.array(discounts[0])))
     return Summary(shards, int(tokens[0].sum()), int(ngrams[0].sum()), freed, discounts)
 
 
