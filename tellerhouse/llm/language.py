@@ -184,14 +184,15 @@ def _words(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's word and hash. N-grams include the space on either side of the word."""
+    """Each feature's word and hash. Longer n-grams include the space on either side."""
     if size == _WHOLE_WORD:
         return np.arange(len(words)), hash_strings(words)
     padded = " " + "  ".join(words.to_numpy(zero_copy_only=False)) + " "
     characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(words).to_numpy() + 2
-    counts = np.maximum(lengths - size + 1, 0)
-    starts = ranges(offsets(lengths)[:-1], counts)
+    margin = int(size == 1)
+    counts = np.maximum(lengths - size + 1 - 2 * margin, 0)
+    starts = ranges(offsets(lengths)[:-1] + margin, counts)
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(size):
         hashes = mix(hashes + characters[starts + step])
