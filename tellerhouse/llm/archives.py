@@ -56,7 +56,7 @@ _RECORD = pa.schema(
 def write_packages(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Write one record per row into a new folder, and return each package's ``path`` and ``records``.
+    """Write a record per row into a new folder; return each package's ``path`` and ``records``.
 
     The payload is the ``html`` in UTF-8, and empty if that is null. Among equal payloads of at
     least ``min_revisit_bytes``, the smallest ``page_id`` is the response and the others revisit
@@ -83,8 +83,8 @@ def write_packages(
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The ``path`` of each package below a folder."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.load(folder).select(F.col("_metadata.file_path").alias("path"))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("path"))
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
@@ -176,8 +176,8 @@ def _locations(path: str) -> Iterator[dict]:
                 offset, length = int(entry["offset"]), int(entry["length"])
                 if archive.method != STORED or not 0 <= offset <= offset + length <= archive.size:
                     raise ValueError(f"{archive.name} in {path} cannot be read by its index")
-                place = {"member": archive.name, "offset": archive.offset + offset, "length": length}
-                yield entry | place | {"path": path, "timestamp": timestamp}
+                place = {"path": path, "offset": archive.offset + offset, "length": length}
+                yield entry | place | {"member": archive.name, "timestamp": timestamp}
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:

@@ -26,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a row is in one of some stable folds, by its ``doc_id``. Without one it is in none."""
+    """Whether a row is in one of some stable folds, by its ``doc_id``; a null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.equal_null(checksum % folds, F.lit(fold))
 

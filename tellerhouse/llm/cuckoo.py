@@ -50,7 +50,7 @@ class CuckooFilter:
         return self._find(keys) >= 0
 
     def insert(self, keys: np.ndarray) -> None:
-        """Add one entry per key. In each step a bucket takes one entry, evicting another if full."""
+        """Add one entry per key. In each step a bucket takes one, evicting another if full."""
         marks, buckets = self._address(keys)
         victims = np.random.default_rng(0)
         for _ in range(_MAX_KICKS):

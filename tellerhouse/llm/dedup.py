@@ -80,8 +80,8 @@ class DigestIndex:
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         content = F.regexp_replace("text", _IRREGULAR_SPACE, " ").alias("content")
-        contents = texts(docs).select("doc_id", content)
-        contents = contents.select("doc_id", self.digest(F.col("content")).alias("digest"), "content")
+        digest = self.digest(F.col("content")).alias("digest")
+        contents = texts(docs).select("doc_id", content).select("doc_id", digest, "content")
         arrivals = store(contents.drop("content"), "digests")
         offered = self._keyed(arrivals).mapInArrow(_at_most_twice, self._keyed(arrivals).schema)
         hits = store(self._with_filters(offered, _probe, "digest binary"), "hits")

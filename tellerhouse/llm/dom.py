@@ -144,7 +144,7 @@ class Forest:
     def _start_block(self, tag: str, hints: int) -> None:
         self._end_run()
         ended = _IMPLIED_ENDS.get(tag, ())
-        while (open_tag := self._stack[self._blocks[-1]].tag) in _NEVER_PARENTS or open_tag in ended:
+        while (inner := self._stack[self._blocks[-1]].tag) in _NEVER_PARENTS or inner in ended:
             self._pop_to(self._blocks[-1])
         outer = self._stack[-1]
         self._push(_Open(tag, len(self.nodes), 0, outer.linked, outer.silent or hints >= _HIDDEN))

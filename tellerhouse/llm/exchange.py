@@ -195,7 +195,9 @@ def count_keys(blocks: DataFrame, questions: Questions, shards: int) -> DataFram
     return parcels.applyInArrow(reply, from_arrow_schema(_PARCEL))
 
 
-def fetch_keys(blocks: DataFrame, questions: Questions, shards: int, tables: DataFrame) -> DataFrame:
+def fetch_keys(
+    blocks: DataFrame, questions: Questions, shards: int, tables: DataFrame
+) -> DataFrame:
     """Replies that give each block the values of its keys in tables made by ``sum_by_key``."""
 
     def reply(parcels: pa.Table, shard: pa.Table) -> pa.Table:

@@ -22,7 +22,9 @@ from tellerhouse.llm.tree_model import Trees, fit_weights, potentials
 _HTML_PER_BATCH = 2 * MEGABYTE
 
 _LABELLED = pa.schema({"html": pa.string(), "text": pa.string()})
-_EXAMPLE = pa.schema(dict.fromkeys(["parents", "depths", "states", "features"], pa.list_(pa.int32())))
+_EXAMPLE = pa.schema(
+    dict.fromkeys(["parents", "depths", "states", "features"], pa.list_(pa.int32()))
+)
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -55,7 +57,8 @@ def fit_page_model(labelled: DataFrame, max_pages: int = 1000, max_nodes: int =
             yield pa.record_batch([*columns, features], _EXAMPLE)
 
     sample = _sample(labelled.select("html", "text").dropna(), max_pages)
-    examples = map_batches(sample, describe, _EXAMPLE).where(F.size("states") <= max_nodes).toArrow()
+    described = map_batches(sample, describe, _EXAMPLE)
+    examples = described.where(F.size("states") <= max_nodes).toArrow()
     if not len(examples):
         raise ValueError("There is no labelled page to learn from")
     lists = [column.combine_chunks() for column in examples.columns]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tellerhouse.llm.arrays import bounded, mix, offsets, owners, ranges, run_starts
+from tellerhouse.llm.arrays import bounded, mix, offsets, ranges, run_starts
 from tellerhouse.llm.exchange import Answers, count_keys, receive, shards_for, unpack, word_blocks
 from tellerhouse.llm.tables import (
     Batches,
@@ -89,7 +89,7 @@ class JaccardJoin:
         return cls(rows.select("doc_id", F.col("size").alias("n_shingles"), "set"), sets, exact)
 
     def members(self) -> DataFrame:
-        """Each row's ``doc_id``, ``n_shingles`` and ``class_id``, the first id with an equal set."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``class_id``, the first id with its set."""
         return self._per_row(self.sets.select("set", "first_id"), "class_id")
 
     def links(self) -> DataFrame:
@@ -121,7 +121,8 @@ class JaccardJoin:
                 break
             is_last = step > 0 and not _PAIRS_PER_POSTING * size < pairs < pairs_before / 2
             probes = _minorities(postings, tokens) if is_last else tokens.select("token", "pivot.*")
-            verdicts.append(self._verify(reduce(_untested, verdicts, _candidates(probes, postings))))
+            candidates = reduce(_untested, verdicts, _candidates(probes, postings))
+            verdicts.append(self._verify(candidates))
             labels, pairs_before = _hook(labels, verdicts[-1]), pairs
             if is_last:
                 break
@@ -152,7 +153,7 @@ class JaccardJoin:
         reach = F.expr(f"({remaining}) * {part + whole} div {part} - size")
         return (
             self.sets.join(broadcast_if_small(labels), "set")
-            .select("set", "label", "size", "prefix", F.posexplode("prefix").alias("place", "token"))
+            .select("*", F.posexplode("prefix").alias("place", "token"))
             .select("token", "set", "label", "size", reach.alias("reach"))
         )
 
@@ -271,11 +272,12 @@ def _minorities(postings: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each pair of a probing set ``a`` and a set ``b`` that passes the filters, in one direction."""
+    """Each pair of a probing set ``a`` and a set ``b`` that passes the filters, once."""
     probes = probes.select("token", F.struct("set", "label", "size", "reach").alias("probe"))
     return (
         _join_on_token(postings, probes)
-        .where((F.col("label") != F.col("probe.label")) & _within_reach("probe.size", "probe.reach"))
+        .where(F.col("label") != F.col("probe.label"))
+        .where(_within_reach("probe.size", "probe.reach"))
         .groupBy(*_unordered("set", "probe.set"))
         .agg(F.bool_or(F.col("probe.set") < F.col("set")).alias("low_probes"))
         .withColumn("a", F.when(F.col("low_probes"), F.col("low")).otherwise(F.col("high")))
@@ -322,7 +324,7 @@ def _overlap(x: np.ndarray, y: np.ndarray) -> int:
 
 
 def _overlap_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:
-    """The suffix filter: split both sides at one token; no part shares more than its shorter side."""
+    """The suffix filter: split both at one token; no part shares more than its shorter side."""
     if not (depth and len(x) and len(y)):
         return min(len(x), len(y))
     middle = len(y) // 2

@@ -293,6 +293,5 @@ def _score(summary: Summary, block: dict, answers: Answers) -> pa.Table:
     per_document = partial(np.bincount, owners(n_tokens))
     counts = answers.get(1, ngrams[:, -1:])[:, 0]
     add_one = (counts + 1) / (summary.tokens + summary.distinct_tokens + 1)
-    columns = [block["doc_ids"], n_tokens, per_document(counts > 0), per_document(np.log10(add_one))]
-    scores = per_document(np.log10(summary.probabilities(ngrams, answers)))
-    return pa.table([*columns, scores], _SCORE)
+    per_token = counts > 0, np.log10(add_one), np.log10(summary.probabilities(ngrams, answers))
+    return pa.table([block["doc_ids"], n_tokens, *map(per_document, per_token)], _SCORE)

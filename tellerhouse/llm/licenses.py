@@ -78,7 +78,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     Words are runs of ASCII letters, digits and non-ASCII characters. Phrases match whole words,
     whatever their ASCII case and whatever separates them. A match has the number of its first
     ``word``, its ``label``, ``phrase`` and ``edits``, and the ``excerpt`` between the code points
-    ``start`` and ``end``. Every exact occurrence is reported; of overlapping inexact ones, the best.
+    ``start`` and ``end``. Every exact occurrence counts; of overlapping inexact ones, the best.
 
     A null or empty text has no words and no matches. Ids may be null or repeated.
     """

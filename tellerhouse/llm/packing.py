@@ -40,7 +40,8 @@ _ENDS_SPACE = np.isin(
 )
 
 _DOCUMENT = pa.schema(
-    dict.fromkeys(["doc_id", "partition", "before", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
+    dict.fromkeys(["doc_id", "partition", "before", "doc_tokens"], pa.int64())
+    | {"ids": pa.binary()}
 )
 _PIECE = pa.schema(
     dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64())

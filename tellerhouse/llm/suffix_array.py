@@ -26,7 +26,7 @@ class SuffixArray:
         self._suffixes = stable_order(ranks).astype(np.int32)
 
     def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All occurrences of the rows of a zero-padded matrix: their rows, ascending, and starts."""
+        """The row, ascending, and the start of each occurrence of a zero-padded matrix's rows."""
         low = np.zeros(len(patterns), np.int64)
         high = np.full(len(patterns), len(self._suffixes))
         for depth, symbols in enumerate(patterns.T):

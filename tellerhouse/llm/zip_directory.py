@@ -62,9 +62,8 @@ def content(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise ValueError(f"{member.name} uses the unsupported ZIP method {member.method}")
     end = member.offset + member.size
-    chunks = (
-        file.read_at(min(_READ_BYTES, end - at), at) for at in range(member.offset, end, _READ_BYTES)
-    )
+    starts = range(member.offset, end, _READ_BYTES)
+    chunks = (file.read_at(min(_READ_BYTES, end - start), start) for start in starts)
     return chunks if member.method == STORED else inflate(chunks, RAW_DEFLATE)
 
 

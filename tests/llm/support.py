@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable
+from hashlib import shake_128
+from html import unescape
 from random import Random
 
 import duckdb
@@ -57,6 +60,21 @@ def ascii_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
 
 
+def plain_fingerprint(text: str | None, lanes: int = 8) -> list[int]:
+    sums = [0] * lanes
+    for paragraph in filter(None, (text or "").split("\n")):
+        vector = struct.unpack(f"<{lanes}h", shake_128(paragraph.encode()).digest(2 * lanes))
+        sums = [(total + value + 2**31) % 2**32 - 2**31 for total, value in zip(sums, vector)]
+    return sums
+
+
+def article(html: str) -> str:
+    """The main text of a sample page, by the one layout that they all have."""
+    inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    parts = [re.sub("</?b>", "", part) for part in re.split("</?(?:p|h1|br)>", inner)]
+    return "\n\n".join(filter(None, (" ".join(unescape(part).split()) for part in parts)))
+
+
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 

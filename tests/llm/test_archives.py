@@ -37,7 +37,7 @@ def test_members_equal_those_that_the_standard_library_wrote(monkeypatch, zip64)
     files, buffer = {"empty": b"", "été/a": b"stored" * 400_000, "b": b"packed" * 50}, io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as package:
         for name, data in files.items():
-            package.writestr(name, data, zipfile.ZIP_DEFLATED if name == "b" else zipfile.ZIP_STORED)
+            package.writestr(name, data, zipfile.ZIP_DEFLATED if name == "b" else None)
         package.comment = b"PK\x05\x06 a comment that looks like the end record"
     assert (b"PK\x06\x06" in buffer.getvalue()) == zip64
     file = pa.BufferReader(buffer.getvalue())
@@ -108,6 +108,7 @@ def test_only_the_chosen_ranges_of_a_foreign_package_are_parsed(spark, tmp_path)
         zipped = b"".join(map(gzip.compress, index))
         package.writestr("indexes/index.cdx.gz", zipped, zipfile.ZIP_DEFLATED)
     located = locate_records(list_packages(spark, str(tmp_path)))
-    assert rows_of(read_records(located.where("url = 'a.warc'")).select("payload")) == [(b"wanted",)]
+    chosen = read_records(located.where("url = 'a.warc'"))
+    assert rows_of(chosen.select("payload")) == [(b"wanted",)]
     with pytest.raises(PythonException, match="foreign.wacz at byte"):
         read_records(located).collect()

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import re
-from html import unescape
 from itertools import product
 from random import Random
 
@@ -12,7 +10,7 @@ from tellerhouse.llm.corpus import read_pages
 from tellerhouse.llm.dom import Forest
 from tellerhouse.llm.extraction import extract_text, fit_page_model, label_by_markup
 from tellerhouse.llm.tree_model import Trees
-from tests.llm.support import pages, prose, sample_folder, sample_rows
+from tests.llm.support import article, pages, prose, sample_folder, sample_rows
 from tests.support.banks import assert_same_rows, rows_of
 
 
@@ -51,7 +49,7 @@ def test_marginals_equal_a_sum_over_all_labellings():
     [
         ("<P>a<b>b</b>\n c<br>d<p>e &amp;amp; &#233;&lt;p&gt;", ["ab c d", "e &amp; é<p>"]),
         ('<title>t</title><script>x = "</p>"</script>a<!-- <p>b --><style>p{}</style>', ["a"]),
-        ("<div title='a > b'>1 < 2<ul><li>x<li>y</ul>tail</div></div>", ["1 < 2", "x", "y", "tail"]),
+        ("<div title='a > b'>1 < 2<ul><li>x<li>y</ul>end</div></div>", ["1 < 2", "x", "y", "end"]),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><svg/>e', ["ce"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><b><p>d</b>e", ["a", "b", "c", "de"]),
         ("a<script>never closed <p>b", ["a"]),
@@ -64,11 +62,6 @@ def test_blocks_of_tag_soup(html, blocks):
 
 
 def test_the_sample_yields_its_articles(spark, model):
-    def article(html: str) -> str:
-        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        parts = [re.sub("</?b>", "", part) for part in re.split("</?(?:p|h1|br)>", inner)]
-        return "\n\n".join(filter(None, (" ".join(unescape(part).split()) for part in parts)))
-
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows("pages")]
     assert_same_rows(extract_text(read_pages(spark, sample_folder()), model), expected)
 

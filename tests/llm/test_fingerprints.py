@@ -1,24 +1,12 @@
 from __future__ import annotations
 
-import struct
-from hashlib import shake_128
-
 import pytest
-from pyspark.sql import functions as F
 
 from tellerhouse.llm.fingerprints import combine, deleting, fingerprint, inserting, likeness
-from tests.llm.support import ODD_TEXTS, documents, numbered
+from tests.llm.support import ODD_TEXTS, documents, numbered, plain_fingerprint
 from tests.support.banks import rows_of
 
 
-def plain_fingerprint(text: str | None, lanes: int = 8) -> list[int]:
-    sums = [0] * lanes
-    for paragraph in filter(None, (text or "").split("\n")):
-        vector = struct.unpack(f"<{lanes}h", shake_128(paragraph.encode()).digest(2 * lanes))
-        sums = [(total + value + 2**31) % 2**32 - 2**31 for total, value in zip(sums, vector)]
-    return sums
-
-
 def lines(numbers) -> str:
     return "\n".join(f"paragraph {number}" for number in numbers)
 
@@ -47,7 +35,8 @@ def test_edits_need_only_the_paragraphs_they_touch(spark):
 def test_groups_have_the_fingerprint_of_all_their_paragraphs(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a"), (1, None), (None, "c")])
     combined = combine(docs.withColumn("fingerprint", fingerprint("text", 8)), ["doc_id"])
-    assert dict(rows_of(combined)) == {1: plain_fingerprint("a\na\nb"), None: plain_fingerprint("c")}
+    expected = {1: plain_fingerprint("a\na\nb"), None: plain_fingerprint("c")}
+    assert dict(rows_of(combined)) == expected
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):

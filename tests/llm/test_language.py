@@ -38,7 +38,8 @@ def plain_prediction(text: str) -> tuple[str, float]:
     counts = {(lang, size): Counter() for lang in languages for size in sizes}
     for lang, lesson in LESSONS:
         for size in sizes:
-            counts[lang, size].update(f for word in words_of(lesson) for f in features_of(word, size))
+            for word in words_of(lesson):
+                counts[lang, size].update(features_of(word, size))
 
     def log_frequency(lang: str, size: int, feature: str) -> float:
         missing = 0.1 / max(counts[other, size].total() for other in languages)

@@ -34,7 +34,7 @@ def test_the_pipeline_packs_one_of_each_text_that_has_a_language(spark, tmp_path
 
 
 def test_filters_return_whole_rows_without_broadcasts(cramped):
-    rows = [(1, "one", "en"), (1, "one", "en"), (2, "one", None), (None, "two", "en"), (3, "", "en")]
+    rows = [(1, "one", "en")] * 2 + [(2, "one", None), (None, "two", "en"), (3, "", "en")]
     docs = labelled(cramped, rows)
     identified = stages.keep_identified(cramped, docs, "")
     unique = stages.drop_exact_copies(cramped, docs, "")
