@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.enrich import with_terminal
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import day_of
-from tellerhouse.model import MONEY
 from tellerhouse.operators.skew import attach
+from tellerhouse.storage import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
-# Below this size, an amount survives the trip through a double to the last cent.
-_EXACT_AS_DOUBLE = 10**13
 _BUCKETS_PER_HEAVY_HITTER = 16
 
 
@@ -45,7 +43,11 @@ def active_cards(transactions: DataFrame, terminals: DataFrame, days: int = 7) -
 
 
 def amount_quantiles(transactions: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per day and operation type, amounts that occur within 0.01% in rank of each percentile."""
+    """Per day and operation type, amounts that occur within 0.01% in rank of each percentile.
+
+    The sketch holds doubles, and many huge amounts share one. A second pass therefore counts the
+    amounts below each estimate, and picks by rank among those that it stands for.
+    """
     group = ["trans_day", "oper_type"]
     amounts = transactions.where(present("trans_date", "amt")).select(
         day_of("trans_date").alias("trans_day"),
@@ -54,32 +56,31 @@ def amount_quantiles(transactions: DataFrame, percents: Sequence[int] = (50, 95,
         F.col("amt").cast("double").alias("nearest_double"),
     )
     shares = [percent / 100 for percent in percents]
-    estimates = (
-        amounts.groupBy(group)
-        .agg(
-            F.count("*").alias("transactions"),
-            F.percentile_approx("nearest_double", shares, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-        .select("*", F.posexplode("estimates").alias("position", "nearest_double"))
-    )
-    # The sketch holds doubles, so the rare huge amounts are looked up to get their cents back.
-    huge = (
-        amounts.where(~F.col("amt").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
-        .groupBy(*group, "nearest_double")
-        .agg(F.min("amt").alias("amt"))
+    estimates = amounts.groupBy(group).agg(
+        F.count("*").alias("transactions"),
+        F.percentile_approx("nearest_double", shares, _QUANTILE_ACCURACY).alias("estimates"),
     )
-    amount = F.coalesce("amt", F.col("nearest_double").try_cast(MONEY))
-    return (
-        attach(estimates, huge, [*group, "nearest_double"], "left")
-        .groupBy(*group, "transactions")
-        .agg(
-            *[
-                F.max(F.when(F.col("position") == position, amount)).alias(f"p{percent}")
-                for position, percent in enumerate(percents)
-            ]
-        )
+    # An amount that an estimate stands for is counted alone, and those between estimates together.
+    value = F.col("nearest_double")
+    stretch = sum((value > F.get("estimates", index)).cast("int") for index in range(len(shares)))
+    candidate = F.when(F.array_contains("estimates", value), F.col("amt"))
+    ascending = Window.partitionBy(group).orderBy("stretch", F.asc_nulls_first("amt"))
+    ranked = (
+        attach(amounts, materialize(estimates, "estimates"), group)
+        .groupBy(*group, "transactions", stretch.alias("stretch"), candidate.alias("amt"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("last_rank", F.sum("copies").over(ascending))
+        .where(present("amt"))
     )
 
+    def nearest_in_rank(share: float) -> Column:
+        beyond = F.ceil(F.col("transactions") * share) - F.col("last_rank")
+        distance = F.greatest(beyond, 1 - F.col("copies") - beyond, F.lit(0))
+        return F.min(F.struct(distance, "amt"))["amt"]
+
+    quantiles = [nearest_in_rank(share).alias(f"p{p}") for share, p in zip(shares, percents)]
+    return ranked.groupBy(*group, "transactions").agg(*quantiles)
+
 
 def heavy_hitters(transactions: DataFrame, share: float = 0.001) -> DataFrame:
     """The cards and terminals with at least a ``share`` of the transactions that name one.

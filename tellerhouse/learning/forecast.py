@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.enrich import with_terminal
 from tellerhouse.fraud.rules import WITHDRAW, succeeded
-from tellerhouse.functions.columns import present
+from tellerhouse.functions.columns import ColumnLike, present
 from tellerhouse.functions.money import total
 from tellerhouse.functions.temporal import day_of
 from tellerhouse.operators.intervals import distinct_periods
 from tellerhouse.storage import materialize
 
+# Medians take whole weights. They fall from this one, and even the oldest day keeps one.
+_NEWEST_WEIGHT = 1_000_000
+
 
 def daily_cash(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """The number of successful ``withdrawals`` and their ``cash``, per city and ``day``."""
@@ -29,53 +32,53 @@ def daily_cash(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
 
 def forecast_cash(
-    cash: DataFrame, first_day: date, days: int = 7, history_days: int = 56
+    cash: DataFrame, first_day: date, days: int = 7, half_life_days: float = 28
 ) -> DataFrame:
-    """Forecast ``daily_cash`` from ``first_day`` on, from earlier days only, beside the actual.
+    """Forecast ``daily_cash`` from ``first_day`` on, from all earlier days, beside the actual.
 
     The weekly rhythm is learnt from the whole bank, whose counts are steady: it is the median
-    number of withdrawals on each weekday. A city adds only its level: the median of its cash per
-    withdrawal made anywhere that day. Medians keep one huge amount from distorting a week.
+    number of withdrawals on each weekday. A city adds only its level: the median, up to its last
+    day with cash, of its cash per withdrawal made anywhere that day. Medians keep one huge amount
+    from distorting a week. A day's weight in them halves with every half-life of its age, and so
+    does the level of a city that has fallen silent while others have not.
     """
     cash = materialize(cash, "cash")
     past = cash.where(F.col("day") < first_day)
-    cities = past.select("terminal_city").distinct()
+    volumes = past.groupBy("day").agg(F.sum("withdrawals").alias("volume"))
+    extent = past.agg(F.min("day"), F.max("day")).first()
+    oldest, newest = (F.lit(day or first_day) for day in extent)
 
-    def calendar(start: date, length: int) -> DataFrame:
-        each_day = F.sequence(F.lit(start), F.lit(start + timedelta(length - 1)))
-        every = cities.withColumn("day", F.explode(each_day))
-        return every.join(cash, ["terminal_city", "day"], "left").select(
-            "terminal_city",
-            "day",
-            F.weekday("day").alias("weekday"),
-            F.zeroifnull("cash").alias("cash"),
-        )
+    def faded(since: ColumnLike, until: ColumnLike) -> Column:
+        return F.pow(0.5, F.datediff(until, since) / half_life_days)
+
+    def median(value: ColumnLike, today: ColumnLike) -> Column:
+        return F.percentile(value, 0.5, F.floor(_NEWEST_WEIGHT * faded("day", today)) + 1)
+
+    def each_day(cities: DataFrame, first: Column, last: Column) -> DataFrame:
+        every = cities.withColumn("day", F.explode(F.sequence(first, last)))
+        filled = every.join(cash, ["terminal_city", "day"], "left")
+        return filled.withColumns({"weekday": F.weekday("day"), "cash": F.zeroifnull("cash")})
 
-    learning_from = first_day - timedelta(history_days)
-    volumes = (
-        past.where(F.col("day") >= learning_from)
-        .groupBy("day")
-        .agg(F.sum("withdrawals").alias("volume"))
-    )
     weekday = F.weekday("day").alias("weekday")
-    rhythm = volumes.groupBy(weekday).agg(F.median("volume").alias("usual"))
+    rhythm = volumes.groupBy(weekday).agg(median("volume", newest).alias("usual"))
+    cities = past.groupBy("terminal_city").agg(F.max("day").alias("last_day"))
     levels = (
-        calendar(learning_from, history_days)
+        each_day(cities, oldest, F.col("last_day"))
         .join(volumes, "day")
-        .groupBy("terminal_city")
+        .groupBy("terminal_city", "last_day")
         .agg(
-            F.median(F.col("cash").cast("double") / F.col("volume")).alias("level"),
-            F.median("volume").alias("any_weekday"),
+            median(F.col("cash").cast("double") / F.col("volume"), "last_day").alias("level"),
+            median("volume", "last_day").alias("any_weekday"),
         )
     )
+    forecast = F.col("level") * faded("last_day", newest) * F.coalesce("usual", "any_weekday")
     return (
-        calendar(first_day, days)
-        .join(levels, "terminal_city", "left")
+        each_day(levels, F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
         .join(rhythm, "weekday", "left")
         .select(
             "terminal_city",
             F.col("day").alias("forecast_day"),
             F.col("cash").alias("actual_amt"),
-            F.zeroifnull(F.col("level") * F.coalesce("usual", "any_weekday")).alias("forecast_amt"),
+            forecast.alias("forecast_amt"),
         )
     )

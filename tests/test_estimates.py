@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tellerhouse.analytics.sketches import amount_quantiles
+from tellerhouse.learning.forecast import forecast_cash
 from tellerhouse.learning.segments import TRAITS, segment_cards
 from tellerhouse.model import TRANSACTIONS, VERDICTS
 from tellerhouse.plans import analytics, analytics_sql, learning, learning_sql
@@ -70,6 +71,12 @@ def test_quantiles_keep_the_cents_of_huge_amounts(spark):
     assert_same_rows(amount_quantiles(table(spark, TRANSACTIONS, rows)).select("p99"), zip(amounts))
 
 
+def test_quantiles_go_by_rank_among_amounts_that_share_a_double(spark):
+    amounts = [Decimal(f"9500000000000000.{cents:02}") for cents in range(100)]
+    rows = table(spark, TRANSACTIONS, [transaction("1", at("10:00:00"), amount=a) for a in amounts])
+    assert rows_of(amount_quantiles(rows))[0][3:] == (amounts[49], amounts[94], amounts[98])
+
+
 def test_the_screen_passes_every_listed_client_and_few_others(large, messy, empty):
     def check(scenario):
         candidates = {row[:2]: row[2] for row in scenario.sql(analytics_sql.SCREENED_CLIENTS)}
@@ -156,6 +163,14 @@ def test_the_forecast_beats_repeating_last_week(large, messy, empty):
     for_each([large, messy, empty], check)
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    today, steady = CUTOFF.date(), Decimal(500)
+    rows = [("City", today - timedelta(age), 5, steady) for age in range(60, 110)]
+    columns = "terminal_city string, day date, withdrawals long, cash decimal(38,2)"
+    forecast = forecast_cash(spark.createDataFrame(rows, columns), today)
+    assert_same_rows(forecast.select("forecast_amt"), [(500.0,)] * 7)
+
+
 def test_the_forecast_does_not_see_the_week_it_predicts(messy_tables, variants):
     past = [row for row in messy_tables[TRANSACTIONS] if row[1] and row[1] < CUTOFF]
     forecasts = [s.run(learning.city_cash_forecast) for s in variants({TRANSACTIONS: past})]
