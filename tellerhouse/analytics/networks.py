@@ -86,16 +86,26 @@ def travelling_pairs(transactions: DataFrame, gap: timedelta = MEETING_GAP) -> D
 def _visits(transactions: DataFrame, gap: timedelta) -> DataFrame:
     """The distinct withdrawal ``times`` per card, terminal and slot of length ``gap``.
 
-    ``card`` holds the card's count of uses, its number and its busiest terminal. Cards that used a
-    single terminal are left out.
+    Visits with no other card in a neighbouring slot are left out, and then the cards that remain
+    with a single terminal. ``card`` holds the card's count of visits, its number and its busiest
+    terminal: the one at which a search would form the most pairs.
     """
     usable = present("card_num", "terminal", "trans_date") & (F.col("oper_type") == WITHDRAW)
-    withdrawals = transactions.where(usable)
-    visits = withdrawals.groupBy(
-        "card_num", "terminal", time_slot("trans_date", gap).alias("slot")
-    ).agg(F.collect_set("trans_date").alias("times"))
-    uses = withdrawals.groupBy("card_num", "terminal").count()
-    traffic = uses.groupBy("terminal").agg(F.sum("count").alias("traffic"))
+    visits = (
+        transactions.where(usable)
+        .groupBy("card_num", "terminal", time_slot("trans_date", gap).alias("slot"))
+        .agg(F.collect_set("trans_date").alias("times"))
+    )
+    crowds = (
+        visits.withColumn("slot", _neighbouring_slots())
+        .groupBy("terminal", "slot")
+        .agg(F.count("*").alias("crowd"), (F.min("card_num") != F.max("card_num")).alias("mixed"))
+        .where("mixed")
+    )
+    visits = materialize(attach(visits, crowds.drop("mixed"), ["terminal", "slot"]), "company")
+    uses = visits.groupBy("card_num", "terminal").count()
+    traffic = visits.groupBy("terminal").agg(F.sum(F.col("crowd").cast("decimal(28)")))
+    traffic = traffic.toDF("terminal", "traffic")
     rank = F.struct("traffic", "terminal")
     cards = (
         attach(uses, traffic, "terminal")
@@ -107,7 +117,11 @@ def _visits(transactions: DataFrame, gap: timedelta) -> DataFrame:
         .toDF("card_num", "card", "terminals")
         .where(F.col("terminals") > 1)
     )
-    return attach(visits, cards, "card_num").drop("card_num", "terminals")
+    return attach(visits, cards, "card_num").drop("card_num", "terminals", "crowd")
+
+
+def _neighbouring_slots() -> Column:
+    return F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
 
 
 def _meetings(
@@ -117,13 +131,12 @@ def _meetings(
 
     A meeting happens at the later of its two times.
     """
-    around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     others = others.withColumnsRenamed({"card": "other_card", "times": "other_times"})
     both_came = F.greatest(F.array_min("times"), F.array_min("other_times"))
     parted = shift(F.least(F.array_max("times"), F.array_max("other_times")), gap)
     together = F.filter(F.concat("times", "other_times"), lambda time: time <= parted)
     return (
-        visits.withColumn("slot", around)
+        visits.withColumn("slot", _neighbouring_slots())
         .join(others, [*keys, "slot"])
         .where(where & (both_came <= parted))
         .withColumns({"first_met": both_came, "last_met": F.array_max(together)})

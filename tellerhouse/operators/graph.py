@@ -6,10 +6,12 @@ Open-ended loops store each step's result in the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import attach
@@ -17,6 +19,7 @@ from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 
 _LEVELS_PER_TABLE = 32
+_MEMBERS_PER_TILE = 10_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -63,27 +66,48 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``memberships`` has ``node`` and ``group``; members of a group are one hop apart, without their
     pairs ever being formed. Each node reached gets its ``hops`` and the smallest ``seed`` that far
-    away. The work of a step is in proportion to its frontier.
+    away. The memberships are partitioned once by node and once by group, a large group into several
+    tiles. A step shuffles only the newest levels, and enters no group twice.
     """
+    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = F.least(F.ceil(F.count("*") / _MEMBERS_PER_TILE), F.lit(partitions)).alias("tiles")
+    sized = attach(memberships, memberships.groupBy("group").agg(tiles), "group")
+    tiled = materialize(sized.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")), "members")
     start = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed"))
     levels = [materialize(start.distinct(), "frontier")]
-    for hops in count(1):
-        if levels[-1].isEmpty():
-            break
-        entered = memberships.join(levels[-1], "node").groupBy("group").agg(_smallest_seed())
-        # A neighbour of the frontier lies in its level, the one before or the one after.
-        recent = reduce(DataFrame.union, levels[-2:])
-        reached = attach(memberships, entered, "group").select("node", F.lit(hops), "seed")
-        frontier = (
-            recent.union(reached)
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), _smallest_seed())
-            .where(F.col("hops") == hops)
-        )
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels[:-1] = [materialize(reduce(DataFrame.union, levels[:-1]), "reached")]
-        levels.append(materialize(frontier, "frontier"))
-    return reduce(DataFrame.union, levels)
+    with (
+        _partitioned(tiled, partitions, "node") as by_node,
+        _partitioned(tiled, partitions, "group", "tile") as by_group,
+    ):
+        for hops in count(1):
+            if levels[-1].isEmpty():
+                return reduce(DataFrame.union, levels)
+            # A neighbour of the frontier lies in its level, the one before or the one after.
+            recent = reduce(DataFrame.union, levels[-2:])
+            entered = _nearest(by_node.join(recent, "node"), hops - 1, "group", "tiles")
+            each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+            reached = by_group.join(entered.select("group", each_tile, "seed"), ["group", "tile"])
+            reached = reached.select("node", F.lit(hops), "seed")
+            if len(levels) > _LEVELS_PER_TABLE:
+                levels[:-1] = [materialize(reduce(DataFrame.union, levels[:-1]), "reached")]
+            levels.append(materialize(_nearest(recent.union(reached), hops, "node"), "frontier"))
+
+
+@contextmanager
+def _partitioned(stored: DataFrame, partitions: int, *keys: str) -> Iterator[DataFrame]:
+    """A stored table, cached so that joins on some keys need neither shuffle nor sort it."""
+    cached = stored.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _nearest(rows: DataFrame, hops: int, *keys: str) -> DataFrame:
+    """The keys whose nearest rows are so many hops from a seed, each with its smallest seed."""
+    nearest = rows.groupBy(*keys).agg(F.min("hops").alias("hops"), F.min("seed").alias("seed"))
+    return nearest.where(F.col("hops") == hops)
 
 
 def bipartite_pagerank(edges: DataFrame, seeds: DataFrame, laps: int, damping: float) -> DataFrame:
@@ -147,7 +171,3 @@ def _degrees(edges: DataFrame, side: str) -> DataFrame:
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Nodes with a compact ``id``, stored so that no retry can number them differently."""
     return materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-
-
-def _smallest_seed() -> Column:
-    return F.min("seed").alias("seed")

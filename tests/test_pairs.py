@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.analytics.identities import duplicate_candidates, shared_passports
 from tellerhouse.analytics.networks import travelling_pairs
+from tellerhouse.functions.temporal import HOUR
 from tellerhouse.model import CLIENTS, OPEN_END, TRANSACTIONS
 from tests.support.banks import assert_same_rows, table
 from tests.support.rows import ALWAYS, at, transaction
@@ -51,3 +52,14 @@ def test_a_crew_is_found_without_pairing_the_crowd_at_a_busy_terminal(spark):
 
     pairs = travelling_pairs(crowd.union(table(spark, TRANSACTIONS, crew)))
     assert_same_rows(pairs, [("a", "b", 2, at("09:00:01"), at("10:05:00"))])
+
+
+def test_a_crowd_is_not_paired_where_its_second_terminal_has_the_most_traffic(spark):
+    # All 50,000 cards meet at one terminal. At the other they come more often, but two at a time.
+    stops = [("crowded", "10:00:00"), ("popular", "10:00:00"), ("popular", "10:00:01")]
+    rows = [transaction(None, at(clock), "", "WITHDRAW", terminal=name) for name, clock in stops]
+    crowd = table(spark, TRANSACTIONS, rows).withColumn("n", F.expr("explode(sequence(0, 49999))"))
+    turn = F.when(F.col("terminal") == "popular", F.floor(F.col("n") / 2)).otherwise(0)
+    time = F.col("trans_date") + F.lit(HOUR) * turn
+    crowd = crowd.withColumns({"card_num": F.col("n").cast("string"), "trans_date": time})
+    assert travelling_pairs(crowd).count() == 25_000
