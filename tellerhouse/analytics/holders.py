@@ -11,7 +11,7 @@ from tellerhouse.fraud.enrich import Histories
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import moment
 from tellerhouse.model import DATE
-from tellerhouse.operators.asof import covers, has_extent
+from tellerhouse.operators.asof import Lookup, covers, has_extent, overlap_join
 from tellerhouse.operators.scd2 import live_versions
 
 
@@ -82,12 +82,7 @@ def expiring_documents(
 
 
 def _intersect(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join versions that share a key and an instant, into versions of their common period."""
-    other = {"effective_from": "_from", "effective_to": "_to", "deleted_flg": "_deleted"}
-    common = {
-        "effective_from": F.greatest("effective_from", "_from"),
-        "effective_to": F.least("effective_to", "_to"),
-        "deleted_flg": F.col("deleted_flg") | F.col("_deleted"),
-    }
-    joined = left.join(right.withColumnsRenamed(other), key)
-    return joined.withColumns(common).where(has_extent()).drop(*other.values())
+    """The common periods of two histories' versions. Each is deleted if either version is."""
+    lookup = Lookup.of(right.withColumnRenamed("deleted_flg", "_deleted"), key)
+    either = F.col("deleted_flg") | F.col("_deleted")
+    return overlap_join(left, lookup).withColumn("deleted_flg", either).drop("_deleted")

@@ -24,7 +24,7 @@ def account_turnover(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     net = F.col("deposits") - F.col("withdrawals") - F.col("payments")
     to_date = Window.partitionBy("account_num").orderBy("trans_day")
     return (
-        as_of_join(settled, "trans_date", accounts, how="inner")
+        as_of_join(settled, "trans_date", accounts.spread_over(settled), how="inner")
         .groupBy("account_num", day_of("trans_date").alias("trans_day"))
         .agg(
             F.count("*").alias("transactions"),

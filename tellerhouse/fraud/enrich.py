@@ -6,6 +6,7 @@ that matches nothing stays, with nulls, and one that matches overlapping version
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import full_name
-from tellerhouse.model import DIMENSIONS
+from tellerhouse.model import DIMENSIONS, SEED_MARK
 from tellerhouse.operators.asof import Lookup, Period, as_of_join
-from tellerhouse.operators.skew import having_key
+from tellerhouse.operators.intervals import composed
+from tellerhouse.operators.skew import KeyProfile, having_key
 from tellerhouse.sources.tables import Tables
 from tellerhouse.threads import concurrently
 
@@ -55,10 +57,14 @@ class Holders:
     accounts: Lookup
     clients: Lookup
     period: Period
+    profile: KeyProfile
 
     @classmethod
-    def of(cls, histories: Histories, transactions: DataFrame) -> Holders:
-        """The lookups for the period that some transactions span."""
+    def of(cls, histories: Histories, transactions: DataFrame, *keys: Sequence[str]) -> Holders:
+        """The lookups for the period that some transactions span.
+
+        The one pass that finds the period also finds the hot cards, and hot values of other keys.
+        """
         name_parts = ("last_name", "first_name", "patronymic")
         clients = (
             histories.clients.withColumnRenamed("client_id", "client")
@@ -67,10 +73,11 @@ class Holders:
         )
         chain = {"card_num": histories.cards, "account_num": histories.accounts, "client": clients}
         tasks = [partial(Lookup.of, rows.drop("deleted_flg"), key) for key, rows in chain.items()]
-        *lookups, period = concurrently(
-            clients.sparkSession, [*tasks, partial(Period.of, transactions, "trans_date")]
-        )
-        return cls(*[lookup.during(period) for lookup in lookups], period)
+        keys = (["card_num"], *keys)
+        tasks.append(partial(KeyProfile.of, transactions, *keys, extent_of="trans_date"))
+        *lookups, profile = concurrently(clients.sparkSession, tasks)
+        period = Period(*[bound or SEED_MARK for bound in profile.extent])
+        return cls(*[lookup.during(period) for lookup in lookups], period, profile)
 
     def only_clients(self, versions: DataFrame) -> Holders:
         """The lookups narrowed to the chains that can end in one of these client versions."""
@@ -84,23 +91,36 @@ class Holders:
         return replace(self, cards=self.cards.with_versions(cards), accounts=accounts)
 
 
-def with_holder(events: DataFrame, holders: Holders) -> DataFrame:
-    """Add ``HOLDER_COLUMNS``: the account and client that ``card_num`` had at ``trans_date``."""
-    held = as_of_join(events, "trans_date", holders.cards, holders.accounts, holders.clients)
+def with_holder(events: DataFrame, holders: Holders, how: str = "left") -> DataFrame:
+    """Add ``HOLDER_COLUMNS``: the account and client that ``card_num`` had at ``trans_date``.
+
+    Histories that are too large to broadcast are first joined to each other, so that the events
+    are shuffled once and not three times.
+    """
+    chain = [holders.cards, holders.accounts, holders.clients]
+    if not all(lookup.is_broadcast for lookup in chain):
+        chain = [composed(*chain, how=how).spread_over(holders.profile)]
+    held = as_of_join(events, "trans_date", *chain, how=how)
     return held.withColumn("fio", F.coalesce("fio", F.lit(_NO_NAME)))
 
 
-def with_terminal(events: DataFrame, terminals: DataFrame, *attributes: str) -> DataFrame:
+def with_terminal(
+    events: DataFrame, terminals: DataFrame, *attributes: str, profile: KeyProfile | None = None
+) -> DataFrame:
     """Add attributes that ``terminal`` had at ``trans_date``."""
     versions = terminals.select(
         F.col("terminal_id").alias("terminal"), *attributes, "effective_from", "effective_to"
     )
-    return as_of_join(events, "trans_date", Lookup.of(versions, "terminal"))
+    lookup = Lookup.of(versions, "terminal").spread_over(profile or events)
+    return as_of_join(events, "trans_date", lookup)
 
 
 def enrich(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Transactions with their holder and ``terminal_city``."""
+    holders = Holders.of(histories, transactions, ["terminal"])
     # The terminal comes first, so that the wide client columns pass through no further shuffle.
-    located = with_terminal(transactions, histories.terminals, "terminal_city")
-    held = with_holder(located, Holders.of(histories, transactions))
+    located = with_terminal(
+        transactions, histories.terminals, "terminal_city", profile=holders.profile
+    )
+    held = with_holder(located, holders)
     return held.select(*transactions.columns, *HOLDER_COLUMNS, "terminal_city")

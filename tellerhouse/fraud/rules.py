@@ -4,6 +4,7 @@ Three *document* rules judge a single transaction, of any type and result, by it
 A date stands for the midnight that starts it, so a document is void from one second into its last
 day. Few holders are ever at fault, so these rules narrow the histories before they touch the
 transactions. Two *sequence* rules judge a transaction by the ones just before it on the same card.
+They find hot keys themselves, unless they are given a ``profile`` of ``SEQUENCE_KEYS``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tellerhouse.fraud.enrich import Histories, Holders, enrich, with_holder, wi
 from tellerhouse.functions.columns import ColumnLike, all_of, present
 from tellerhouse.functions.temporal import midnight, shift
 from tellerhouse.operators.ordered import SLICE, in_slices, own_slice, previous, with_previous
-from tellerhouse.operators.skew import attach, having_key
+from tellerhouse.operators.skew import KeyProfile, attach, having_key
 from tellerhouse.storage import materialize
 
 EXPIRED_PASSPORT = "fraud_expired_passport"
@@ -44,6 +45,9 @@ SUCCESS, REJECT = "SUCCESS", "REJECT"
 USE_ORDER = ("trans_date", "trans_id", "terminal", "terminal_city")
 WITHDRAWAL_ORDER = ("trans_date", "trans_id", "oper_result", "amt", "terminal")
 
+# What the sequence rules shuffle by, in transactions cut into slices by the look-back.
+SEQUENCE_KEYS = (("terminal",), ("card_num", SLICE))
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -84,7 +88,7 @@ def expired_passport(transactions: DataFrame, histories: Histories) -> DataFrame
     """Transactions, with their holder, made after that holder's passport expired."""
     holders = Holders.of(histories, transactions)
     suspects = holders.only_clients(holders.clients.versions.where(outlives("passport_valid_to")))
-    return with_holder(transactions, suspects).where(is_past("passport_valid_to"))
+    return with_holder(transactions, suspects, "inner").where(is_past("passport_valid_to"))
 
 
 def expired_account(transactions: DataFrame, histories: Histories) -> DataFrame:
@@ -100,7 +104,7 @@ def blacklisted_passport(
     """Transactions, with their holder, once for each earlier listing of that holder's passport."""
     holders = Holders.of(histories, transactions)
     listed = having_key(holders.clients.versions, blacklist, "passport_num")
-    held = with_holder(transactions, holders.only_clients(listed))
+    held = with_holder(transactions, holders.only_clients(listed), "inner")
     listings = blacklist.select("passport_num", "entry_dt")
     matched = attach(held.where(present("passport_num")), listings, "passport_num")
     return matched.where(is_past("entry_dt"))
@@ -118,16 +122,21 @@ def suspect_cards(holders: Holders, blacklist: DataFrame) -> DataFrame:
     return holders.only_accounts(at_risk).cards.versions
 
 
-def city_steps(transactions: DataFrame, terminals: DataFrame, reach: timedelta) -> DataFrame:
+def city_steps(
+    transactions: DataFrame,
+    terminals: DataFrame,
+    reach: timedelta,
+    profile: KeyProfile | None = None,
+) -> DataFrame:
     """Each dated transaction with its city, and the card's one before if that is within reach."""
     uses = transactions.select("trans_id", "card_num", "trans_date", "terminal")
     sliced = in_slices(uses, "trans_date", reach)
     steps = with_previous(
-        with_terminal(sliced, terminals, "terminal_city"),
+        with_terminal(sliced, terminals, "terminal_city", profile=profile),
         ["card_num", SLICE],
         USE_ORDER,
         ["trans_date", "terminal_city"],
-        key_sizes_from=sliced,
+        key_sizes_from=profile or sliced,
     )
     return own_slice(steps).withColumnRenamed(previous("terminal_city"), "prev_city")
 
@@ -139,11 +148,14 @@ def changes_city(window: timedelta) -> Column:
 
 
 def city_change(
-    transactions: DataFrame, terminals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    transactions: DataFrame,
+    terminals: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Transactions that follow too soon on the same card's use in another city."""
-    window = thresholds.city_window
-    return city_steps(transactions, terminals, window).where(changes_city(window))
+    steps = city_steps(transactions, terminals, thresholds.lookback, profile)
+    return steps.where(changes_city(thresholds.city_window))
 
 
 def city_change_by_client(
@@ -170,7 +182,9 @@ def withdrawals(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_withdrawal).select("card_num", *WITHDRAWAL_ORDER)
 
 
-def withdrawal_runs(transactions: DataFrame, depth: int, reach: timedelta) -> DataFrame:
+def withdrawal_runs(
+    transactions: DataFrame, depth: int, reach: timedelta, profile: KeyProfile | None = None
+) -> DataFrame:
     """Each withdrawal with the card's ``depth`` before it, as far as they are within reach."""
     runs = with_previous(
         in_slices(withdrawals(transactions), "trans_date", reach),
@@ -178,6 +192,7 @@ def withdrawal_runs(transactions: DataFrame, depth: int, reach: timedelta) -> Da
         WITHDRAWAL_ORDER,
         ["trans_date", "oper_result", "amt"],
         depth,
+        key_sizes_from=profile,
     )
     return own_slice(runs)
 
@@ -197,12 +212,14 @@ def ends_probing(rejects: int, window: timedelta) -> Column:
 
 
 def amount_probing(
-    transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    transactions: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Withdrawals that found the card's balance by trying ever smaller amounts."""
     rejects, window = thresholds.probing_rejects, thresholds.probing_window
     return (
-        withdrawal_runs(transactions, rejects, window)
+        withdrawal_runs(transactions, rejects, thresholds.lookback, profile)
         .where(ends_probing(rejects, window))
         .select(
             "trans_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.columns import ColumnLike, as_column
 from tellerhouse.functions.temporal import clock_seconds, moment, seconds_between
 from tellerhouse.model import OPEN_END, SEED_MARK
+from tellerhouse.operators.skew import KeySizes, profile_of, will_be_broadcast
 
 # Overrides the number of versions above which a key's history is searched slot by slot.
 LONG_HISTORY_SETTING = "spark.tellerhouse.longHistoryVersions"
@@ -19,7 +20,7 @@ LONG_HISTORY_SETTING = "spark.tellerhouse.longHistoryVersions"
 _LONG_HISTORY_VERSIONS = 256
 _PROBES_PER_LONG_HISTORY = 32
 _MAX_SLOTS = 100_000
-_MAX_LISTED_KEYS = 1_000
+_KEY_BUCKETS = 1 << 22
 
 
 def covers(instant: ColumnLike) -> Column:
@@ -47,16 +48,19 @@ class Period(NamedTuple):
 
 @dataclass(frozen=True)
 class SlotGrid:
-    """Equal time slots for the keys with the longest histories. All other keys have only slot 0."""
+    """Equal time slots for the keys with long histories. Other keys have only slot 0.
 
-    fingerprints: list[int]
+    Keys are listed by their hash ``buckets``, whose number is fixed, so there is room for them all.
+    """
+
+    buckets: list[int]
     start: int
     width: int
     slots: int
 
     @classmethod
     def of(cls, versions: DataFrame, key: str) -> SlotGrid | None:
-        """A grid over the period in which the longest histories change, if any is long.
+        """A grid over the period in which the long histories change, if there are any.
 
         A version is copied to every slot it touches. Slots are at least as wide as the average
         version is long, which keeps that to a few copies each even where all versions overlap.
@@ -67,7 +71,7 @@ class SlotGrid:
         fraction = min(1.0, _PROBES_PER_LONG_HISTORY / threshold)
         is_closed = F.col("effective_to") < moment(OPEN_END)
         length = F.when(is_closed, seconds_between("effective_from", "effective_to")).otherwise(0.0)
-        longest = (
+        long = (
             versions.sample(fraction, seed=0)
             .groupBy(F.xxhash64(key).alias("fingerprint"))
             .agg(
@@ -78,22 +82,31 @@ class SlotGrid:
                 clock_seconds(F.max("effective_from")).alias("last"),
             )
             .where(F.col("versions") > threshold * fraction)
-            .orderBy(F.desc("versions"))
-            .take(_MAX_LISTED_KEYS)
         )
-        if not longest:
+        buckets, start, last, n_versions, n_open, closed_seconds = long.agg(
+            F.collect_set(F.pmod("fingerprint", F.lit(_KEY_BUCKETS))),
+            F.min("first"),
+            F.max("last"),
+            *map(F.sum, ("versions", "open", "closed_seconds")),
+        ).first()
+        if not buckets:
             return None
-        start = min(each.first for each in longest)
-        span = max(each.last for each in longest) - start
-        seconds = sum(each.closed_seconds + each.open * span for each in longest)
-        width = int(max(seconds / sum(each.versions for each in longest), span / _MAX_SLOTS)) + 1
-        return cls([each.fingerprint for each in longest], start, width, span // width + 1)
+        span = last - start
+        width = int(max((closed_seconds + n_open * span) / n_versions, span / _MAX_SLOTS)) + 1
+        return cls(buckets, start, width, span // width + 1)
 
     def slot(self, key: str, time: str) -> Column:
         """A row's slot. Times beyond either end of the grid fall into the outermost one."""
         position = F.floor((clock_seconds(time) - self.start) / self.width)
         clamped = F.least(F.greatest(position, F.lit(0)), F.lit(self.slots))
-        return F.when(F.xxhash64(key).isin(self.fingerprints), clamped).otherwise(0)
+        listed = ", ".join(map(str, self.buckets))
+        is_long = F.expr(f"pmod(xxhash64(`{key}`), {_KEY_BUCKETS}) IN ({listed})")
+        return F.when(is_long, clamped).otherwise(0)
+
+    def each_slot(self, key: str) -> Column:
+        """Repeats a version for every slot that it touches."""
+        first, last = (self.slot(key, bound) for bound in ("effective_from", "effective_to"))
+        return F.explode(F.sequence(first, last))
 
 
 @dataclass(frozen=True)
@@ -107,12 +120,14 @@ class Lookup:
     versions: DataFrame
     key: str
     grid: SlotGrid | None
+    is_broadcast: bool
+    hot: Column | None = None
 
     @classmethod
     def of(cls, versions: DataFrame, key: str) -> Lookup:
         """Keep the versions that can match at all, and run a small job to find long histories."""
         usable = versions.where(has_extent() & F.isnotnull(key))
-        return cls(usable, key, SlotGrid.of(usable, key))
+        return cls(usable, key, SlotGrid.of(usable, key), will_be_broadcast(usable))
 
     def during(self, period: Period) -> Lookup:
         """Only the versions that events of a period can meet, each cut off at the period's end."""
@@ -123,7 +138,13 @@ class Lookup:
 
     def with_versions(self, versions: DataFrame) -> Lookup:
         """The same lookup into some of its versions, or into the same ones with more columns."""
-        return Lookup(versions, self.key, self.grid)
+        return replace(self, versions=versions)
+
+    def spread_over(self, events: KeySizes) -> Lookup:
+        """The same lookup, sharing the events' hot keys among all tasks if it needs a shuffle."""
+        if self.is_broadcast:
+            return self
+        return replace(self, hot=profile_of(events, self.key).hottest(self.key))
 
 
 def as_of_join(events: DataFrame, at: str, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -132,18 +153,51 @@ def as_of_join(events: DataFrame, at: str, *lookups: Lookup, how: str = "left")
     Lookups apply in order, so one may use a key that an earlier one attached. Overlapping versions
     give one row each.
 
-    Every lookup is an equi-join on the key, so Spark broadcasts a small history and splits the hot
-    partitions of a shuffled one. For keys with very many versions a time slot joins the key, and
-    their events meet only the versions of that slot.
+    Every lookup is an equi-join on the key, so Spark broadcasts a small history. For keys with very
+    many versions a time slot joins the key, and their events meet only the versions of that slot.
     """
     for lookup in lookups:
-        versions = lookup.versions.withColumnRenamed(lookup.key, "_key")
-        match = (F.col(lookup.key) == F.col("_key")) & covers(at)
-        if grid := lookup.grid:
-            first, last = grid.slot("_key", "effective_from"), grid.slot("_key", "effective_to")
-            versions = versions.withColumn("_slot", F.explode(F.sequence(first, last)))
-            match &= grid.slot(lookup.key, at) == F.col("_slot")
-        events = events.join(versions, match, how).drop(
-            "_key", "_slot", "effective_from", "effective_to"
-        )
+        slot = lookup.grid and lookup.grid.slot(lookup.key, at)
+        events = _join_versions(events, at, at, slot, lookup, how).drop("_from", "_to")
     return events
+
+
+def overlap_join(periods: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+    """Join versions that share a key and an instant, into versions of their common period.
+
+    Long histories meet slot by slot, and a pair counts in the slot in which it starts. For a left
+    join, the lookup's versions of a key must cover all time.
+    """
+    grid, key = lookup.grid, lookup.key
+    if grid:
+        periods = periods.withColumn("_own_slot", grid.each_slot(key))
+    bounds = {
+        "effective_from": F.greatest("effective_from", "_from"),
+        "effective_to": F.least("effective_to", "_to"),
+    }
+    joined = _join_versions(periods, *bounds, F.col("_own_slot"), lookup, how).withColumns(bounds)
+    if grid:
+        joined = joined.where(grid.slot(key, "effective_from") == F.col("_own_slot"))
+    return joined.drop("_from", "_to", "_own_slot")
+
+
+def _join_versions(
+    rows: DataFrame, start: str, end: str, slot: Column | None, lookup: Lookup, how: str
+) -> DataFrame:
+    """Join the versions valid at some time from ``start`` to ``end``, as ``_from`` and ``_to``."""
+    versions, key = lookup.versions, lookup.key
+    match = F.col(key) == F.col("_key")
+    match &= (F.col("_from") <= F.col(end)) & (F.col(start) <= F.col("_to"))
+    if lookup.grid:
+        versions = versions.withColumn("_slot", lookup.grid.each_slot(key))
+        match &= slot == F.col("_slot")
+    if lookup.hot is not None:
+        # The partition that a row comes from also tells apart a flood of equal rows.
+        tiles = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiles = F.when(lookup.hot, tiles).otherwise(1)
+        rows = rows.withColumn("_lot", F.pmod(F.xxhash64(start, F.spark_partition_id()), tiles))
+        versions = versions.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        match &= F.col("_lot") == F.col("_tile")
+    names = {key: "_key", "effective_from": "_from", "effective_to": "_to"}
+    joined = rows.join(versions.withColumnsRenamed(names), match, how)
+    return joined.drop("_key", "_slot", "_lot", "_tile")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.columns import present
 from tellerhouse.functions.temporal import SECOND, moment, shift
 from tellerhouse.model import OPEN_END
-from tellerhouse.operators.asof import has_extent
+from tellerhouse.operators.asof import Lookup, has_extent, overlap_join
 from tellerhouse.operators.ordered import previous, so_far, with_preceding, with_previous
+from tellerhouse.storage import materialize
 
 _TICK = timedelta.resolution
 
@@ -70,6 +71,21 @@ def coverage(history: DataFrame, key: str, *attributes: str) -> DataFrame:
     ).where(has_extent())
 
 
+def composed(first: Lookup, *others: Lookup, how: str = "left") -> Lookup:
+    """One lookup that attaches what an as-of join with all of these in turn would.
+
+    For a left join, the times at which a key has no version become versions with null columns.
+    """
+    periods = first.versions
+    for lookup in others:
+        if how == "left":
+            gaps = coverage(lookup.versions, lookup.key).where("versions = 0").drop("versions")
+            filled = lookup.versions.unionByName(gaps, allowMissingColumns=True)
+            lookup = lookup.with_versions(filled)
+        periods = overlap_join(periods, lookup, how)
+    return Lookup.of(materialize(periods, "periods"), first.key)
+
+
 def with_island(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
     """Give the same ``island`` number to a key's spans that no pause longer than ``gap`` separates.
 

@@ -6,7 +6,7 @@ same window then runs per piece and gives the same answer.
 
 In all functions, null keys form one group. Names in ``order`` sort ascending with nulls last, and
 sort expressions are used as given. ``key_sizes_from`` is a cheaper frame with the same keys, such
-as the rows before a lookup, in which to find the hot ones.
+as the rows before a lookup, in which to find the hot ones, or a profile that already knows them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.temporal import clock_seconds
-from tellerhouse.operators.skew import hot_key_condition
+from tellerhouse.operators.skew import KeySizes, attach, hot_key_condition
 from tellerhouse.storage import materialize
 
 Order = Sequence[str | Column]
@@ -80,7 +80,7 @@ def with_previous(
     order: Order,
     columns: Sequence[str],
     depth: int = 1,
-    key_sizes_from: DataFrame | None = None,
+    key_sizes_from: KeySizes | None = None,
 ) -> DataFrame:
     """Add the values that ``columns`` had in each of the key's ``depth`` preceding rows."""
     ordering = _ordering(order)
@@ -111,7 +111,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Order,
     aggregates: Mapping[str, Callable[[str], Column]],
-    key_sizes_from: DataFrame | None = None,
+    key_sizes_from: KeySizes | None = None,
 ) -> DataFrame:
     """Add aggregates of columns over all the key's preceding rows, the row itself excluded.
 
@@ -140,6 +140,22 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     return counted.withColumn(name, F.zeroifnull(so_far(name)) + 1).drop(so_far(name))
 
 
+def number_by_position(
+    rows: DataFrame, key: str, block: str, position: str, name: str
+) -> DataFrame:
+    """Number each key's stored rows from 1 without sorting them.
+
+    Their order is by ``block``, and within a block their ``position`` values are consecutive.
+    """
+    rows_so_far = F.sum("rows").over(Window.partitionBy(key).orderBy(block))
+    offsets = (
+        rows.groupBy(key, block)
+        .agg(F.count("*").alias("rows"), F.max(position).alias("last"))
+        .select(key, block, (rows_so_far - F.col("last")).alias(name))
+    )
+    return attach(rows, offsets, [key, block]).withColumn(name, F.col(position) + F.col(name))
+
+
 def _ordering(order: Order) -> list[Column]:
     return [F.asc_nulls_last(item) if isinstance(item, str) else item for item in order]
 
@@ -148,7 +164,7 @@ def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     ordering: list[Column],
-    key_sizes_from: DataFrame | None,
+    key_sizes_from: KeySizes | None,
     lead_ins: Callable[[DataFrame], DataFrame],
     look_back: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +20,73 @@ _MAX_LISTED_KEYS = 10_000
 _MEMBERS_PER_TILE = 32
 
 
-def hot_key_condition(rows: DataFrame, *keys: str) -> Column | None:
+@dataclass(frozen=True)
+class KeyProfile:
+    """What one pass over some rows tells: the hot values of several keys, and a column's extent.
+
+    A value is hot if it alone would fill more than an average shuffle partition. Sizes are
+    estimated from a share of the rows. They only choose between two exact ways of processing a
+    row, so a wrong estimate costs time and never changes a result. The extent is exact.
+    """
+
+    fingerprints: Mapping[tuple[str, ...], list[int]]
+    extent: tuple
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Sequence[str], extent_of: str | None = None) -> KeyProfile:
+        conf = rows.sparkSession.conf
+        configured = int(conf.get(HOT_KEY_ROWS_SETTING, "0"))
+        least = configured or _MIN_HOT_ROWS
+        fraction = min(1.0, _PROBES_PER_HOT_KEY / least)
+        # Every row counts towards kind 0, and a drawn one towards one further kind for each key.
+        drawn = F.array(F.lit(0), *[F.xxhash64(*key) for key in keys])
+        entries = F.when(F.rand(seed=0) < fraction, drawn).otherwise(F.array(F.lit(0)))
+        largest = (
+            rows.select(extent_of or F.lit(0), entries)
+            .toDF("value", "entries")
+            .select("value", F.posexplode("entries").alias("kind", "fingerprint"))
+            .groupBy("kind", "fingerprint")
+            .agg(F.count("*").alias("rows"), F.min("value"), F.max("value"))
+            .where((F.col("kind") == 0) | (F.col("rows") > least * fraction))
+            .orderBy(F.desc("rows"), "kind")
+            .take(_MAX_LISTED_KEYS + 2)
+        )
+        _, _, total, *extent = largest[0] if largest else (0, 0, 0, None, None)
+        threshold = configured or total / int(conf.get("spark.sql.shuffle.partitions"))
+        hot = defaultdict(list)
+        for kind, fingerprint, size, *_ in largest[1:]:
+            if size / fraction > threshold:
+                hot[kind].append(fingerprint)
+        return cls({tuple(key): hot[kind] for kind, key in enumerate(keys, 1)}, tuple(extent))
+
+    def hottest(self, *keys: str) -> Column | None:
+        """A condition that is true for the listed hot values of a key, or None without any."""
+        listed = self.fingerprints[keys]
+        return F.xxhash64(*keys).isin(listed) if listed else None
+
+
+KeySizes = DataFrame | KeyProfile
+
+
+def profile_of(sizes: KeySizes, *keys: str) -> KeyProfile:
+    return sizes if isinstance(sizes, KeyProfile) else KeyProfile.of(sizes, keys)
+
+
+def hot_key_condition(sizes: KeySizes, *keys: str) -> Column | None:
     """A condition that is true for the rows of hot keys, or None if no key is hot.
 
-    A key is hot if it alone would fill more than an average shuffle partition. Sizes are estimated
-    from a probe of the key columns. The answer only chooses between two exact ways of processing a
-    row, so a wrong estimate costs time and never changes a result. If too many keys are hot to
-    list them, the condition holds for all rows.
+    If too many keys are hot to list them, the condition holds for all rows.
     """
-    conf = rows.sparkSession.conf
-    configured = int(conf.get(HOT_KEY_ROWS_SETTING, "0"))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / (configured or _MIN_HOT_ROWS))
-    fingerprint = F.xxhash64(*keys)
-    largest = (
-        rows.select(fingerprint.alias("fingerprint"))
-        .sample(fraction, seed=0)
-        .rollup("fingerprint")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("fingerprint"))
-        .take(_MAX_LISTED_KEYS + 2)
-    )
-    sizes = {row["fingerprint"]: row["count"] / fraction for row in largest}
-    partition_rows = sizes.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
-    threshold = configured or max(_MIN_HOT_ROWS, partition_rows)
-    hot = [key for key, size in sizes.items() if size > threshold]
-    if len(hot) > _MAX_LISTED_KEYS:
+    profile = profile_of(sizes, *keys)
+    if sum(map(len, profile.fingerprints.values())) > _MAX_LISTED_KEYS:
         return F.lit(True)
-    return fingerprint.isin(hot) if hot else None
+    return profile.hottest(*keys)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast some rows."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def attach(

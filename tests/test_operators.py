@@ -14,7 +14,7 @@ from tellerhouse.model import LONG, OPEN_END, TEXT, TIME, schema
 from tellerhouse.operators import graph, ordered
 from tellerhouse.operators.asof import Lookup, as_of_join
 from tellerhouse.operators.bloom import build_filter, possibly_present
-from tellerhouse.operators.intervals import coverage, distinct_periods
+from tellerhouse.operators.intervals import composed, coverage, distinct_periods
 from tellerhouse.operators.skew import attach, having_key, hot_key_condition, lacking_key
 from tellerhouse.storage import small_table
 from tests.support.banks import assert_same_rows
@@ -104,6 +104,28 @@ def test_slots_are_fine_for_a_long_history_and_coarse_for_overlaps(spark):
     assert Lookup.of(small_table(spark, chained[:100], VERSIONS), "key").grid is None
 
 
+def test_every_long_history_gets_its_slots(strained):
+    days = [datetime(2020, 1, day) for day in range(1, 5)]
+    rows = [(str(n), 0, day, day) for n in range(1500) for day in days]
+    history = small_table(strained, rows, VERSIONS)
+    slot = Lookup.of(history, "key").grid.slot("key", "effective_from")
+    assert history.select("key", slot).distinct().count() == len(rows)
+
+
+@few_examples
+@given(outer=versions, inner=versions)
+def test_a_composed_lookup_equals_its_parts_in_turn(strained, outer, inner):
+    names = ["hot", "a", "unknown"]
+    links = [(key, names[value], start, end) for key, value, start, end in outer]
+    columns = schema(start=TEXT, key=TEXT, effective_from=TIME, effective_to=TIME)
+    first = Lookup.of(small_table(strained, links, columns), "start")
+    second = Lookup.of(small_table(strained, inner, VERSIONS), "key")
+    events = [(key, instant) for key in (*names, None) for instant in INSTANTS]
+    events = small_table(strained, events, schema(start=TEXT, at=TIME))
+    at_once = as_of_join(events, "at", composed(first, second).spread_over(events))
+    assert_same_rows(at_once, as_of_join(events, "at", first, second))
+
+
 def test_only_keys_that_outweigh_a_partition_are_hot(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 1000)
     rows = spark.range(300_000).select(key.alias("key"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse import storage
 from tellerhouse.fraud import rules
+from tellerhouse.fraud.enrich import enrich
 from tellerhouse.fraud.report import lookback_slice
 from tellerhouse.functions.temporal import HOUR, SECOND, moment
 from tellerhouse.model import CLIENTS, TRANSACTIONS
@@ -38,6 +39,8 @@ def uncoalesced(spark):
     "job",
     [
         fraud.transactions_enrich,
+        fraud.fraud_expired_passport,
+        fraud.fraud_blacklisted_passport,
         fraud.fraud_rule_precision,
         histories.card_holder_timeline,
         analytics.account_daily_turnover,
@@ -50,6 +53,27 @@ def test_plans_hold_no_python_no_loop_join_and_no_forced_broadcast(uncoalesced,
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("job", [fraud.fraud_expired_passport, fraud.fraud_blacklisted_passport])
+def test_only_suspects_get_past_the_card_join(uncoalesced, sample, job):
+    plan = physical_plan(job(uncoalesced, sample.folder))
+    assert "LeftOuter" not in plan
+    assert not re.search(r"hashpartitioning\((account_num|client)", plan)
+
+
+def test_enriching_shuffles_twice_and_spreads_a_flood_on_one_card(uncoalesced, sample):
+    bank = Bank(uncoalesced, sample.folder)
+    card = bank.transactions.dropna().first()["card_num"]
+    key = F.when(F.col("id") % 3 == 0, card).when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    time = moment(datetime(2024, 2, 1)).alias("trans_date")
+    facts = uncoalesced.range(0, 90_000, 1, 64).select(key.alias("card_num"), time)
+    enriched = enrich(facts.withColumn("terminal", F.col("card_num")), bank.histories)
+    shuffled_by = re.findall(r"hashpartitioning\((?!_key)(\w+)", physical_plan(enriched))
+    assert sorted(shuffled_by) == ["card_num", "terminal"]
+    flood = enriched.select("card_num", F.spark_partition_id().alias("task"))
+    per_task = flood.groupBy("card_num", "task").count().agg(F.max("count")).first()[0]
+    assert per_task < 30_000 / 2
+
+
 @pytest.mark.parametrize("seconds_apart", [10, 0], ids=["busy card", "flood of copies"])
 def test_a_third_of_all_rows_on_one_card_never_meet_in_one_task(uncoalesced, seconds_apart):
     n, is_hot = F.col("id"), F.col("id") % 3 == 0
