@@ -15,12 +15,13 @@ from tellerhouse.session import build_session
 from tellerhouse.sources.inbox import FolderInbox
 from tellerhouse.sources.jdbc import Database
 from tellerhouse.sources.tables import ParquetTables, Tables
-from tellerhouse.warehouse import loads
+from tellerhouse.warehouse import erasure, loads, rollback
 from tellerhouse.warehouse.daily import DailyJob
 from tellerhouse.warehouse.store import Warehouse
 
 log = logging.getLogger("tellerhouse")
 
+_FEEDS = {feed.name: feed for feed in model.FEEDS}
 _DIMENSIONS = {dimension.name: dimension for dimension in model.DIMENSIONS}
 
 
@@ -40,7 +41,7 @@ def init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the tables and seed the marks."""
     tables = model.HISTORY_TABLES + model.FACT_TABLES if options.copy_from else ()
     existing = ParquetTables(warehouse.spark, options.copy_from)
-    warehouse.create({table: existing.read(table) for table in tables})
+    warehouse.create({table: existing.read(table) for table in tables}, options.replace)
 
 
 def run(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -58,6 +59,17 @@ def replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _daily_job(warehouse, options).replay()
 
 
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Back the loaded files of one date out, and rebuild what depended on them."""
+    feeds = [_FEEDS[name] for name in options.feed or _FEEDS]
+    rollback.withdraw(warehouse, options.date, options.run_time, feeds)
+
+
+def erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Erase the personal data of the clients deleted by some time from every stored history."""
+    erasure.erase_clients(warehouse, options.deleted_by, options.run_time)
+
+
 def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild the fraud report for a range of days; by default for all."""
     with warehouse.run(options.run_time) as current:
@@ -106,13 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     now = datetime.now().replace(microsecond=0)
     parsers = {}
-    for command in (init, run, catch_up, replay, report, resync, repair, status):
+    for command in (init, run, catch_up, replay, withdraw, erase, report, resync, repair, status):
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         sub = parsers[command] = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         sub.add_argument("warehouse", help="the warehouse's root folder")
         sub.add_argument("--base", help="a folder of earlier histories and facts, read in place")
-    for command in (run, catch_up, report, resync, repair):
+    for command in (run, catch_up, withdraw, erase, report, resync, repair):
         parsers[command].add_argument(
             "--run-time", type=datetime.fromisoformat, default=now, help="by default the present"
         )
@@ -123,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, catch_up, replay):
         parsers[command].add_argument("--inbox", required=True, help="the folder of feed files")
     parsers[init].add_argument("--copy-from", help="a folder of histories and facts to take over")
+    parsers[init].add_argument("--replace", action="store_true", help="even if data is loaded")
+    parsers[withdraw].add_argument("date", type=date.fromisoformat, help="as in the file names")
+    parsers[withdraw].add_argument("--feed", action="append", choices=_FEEDS, help="by default all")
+    parsers[erase].add_argument("--deleted-by", required=True, type=datetime.fromisoformat)
     parsers[report].add_argument("--first-day", type=date.fromisoformat)
     parsers[report].add_argument("--last-day", type=date.fromisoformat)
     parsers[resync].add_argument("dimension", choices=[d.name for d in model.DATABASE_DIMENSIONS])

@@ -18,15 +18,17 @@ from tellerhouse.fraud.enrich import Histories, Holders, with_holder
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds, is_past
 from tellerhouse.functions.columns import any_of, every_label, nulls_last, present
 from tellerhouse.functions.temporal import DAY, day_of, moment, shift, start_of
-from tellerhouse.model import DAY_COLUMN, INT, REPORT_COLUMNS, TEXT
-from tellerhouse.operators.ordered import with_row_number
-from tellerhouse.operators.skew import attach, having_key
+from tellerhouse.model import DAY_COLUMN, INT, REPORT_COLUMNS, REPORT_POSITION, TEXT
+from tellerhouse.operators.ordered import in_slices, number_by_position
+from tellerhouse.operators.skew import KeyProfile, attach, having_key
 from tellerhouse.threads import concurrently
 
 # The order of a day's report, ascending with nulls last.
 REPORT_ORDER = ("event_dt", "fio", "passport", "event_type", "phone")
 
 _WORTH_SCREENING = 3 * DAY
+# In a stored position, the bits above these number the task that wrote the row.
+_ROW_BITS = 33
 
 
 def event_type() -> Column:
@@ -42,14 +44,17 @@ def document_hits(transactions: DataFrame, histories: Histories, blacklist: Data
 
 
 def sequence_hits(
-    transactions: DataFrame, terminals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    transactions: DataFrame,
+    terminals: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """The transactions that the two sequence rules hit, with the ``rule``'s name."""
     moves, probes = concurrently(
         transactions.sparkSession,
         [
-            partial(rules.city_change, transactions, terminals, thresholds),
-            partial(rules.amount_probing, transactions, thresholds),
+            partial(rules.city_change, transactions, terminals, thresholds, profile),
+            partial(rules.amount_probing, transactions, thresholds, profile),
         ],
     )
     return _events(moves, rules.CITY_CHANGE).union(_events(probes, rules.AMOUNT_PROBING))
@@ -65,14 +70,11 @@ def rule_hits(
 
     The sequence rules need no holder, so they run on a few narrow columns. Their hits then travel
     through the holder lookups together with the transactions that a document rule might hit.
+    The transactions are read four times: for a profile, by each sequence rule, and for documents.
     """
-    sequences, holders = concurrently(
-        transactions.sparkSession,
-        [
-            partial(sequence_hits, transactions, histories.terminals, thresholds),
-            partial(Holders.of, histories, transactions),
-        ],
-    )
+    sliced = in_slices(transactions, "trans_date", thresholds.lookback)
+    holders = Holders.of(histories, sliced, *rules.SEQUENCE_KEYS)
+    sequences = sequence_hits(transactions, histories.terminals, thresholds, holders.profile)
     return _judge(_suspects(transactions, holders, blacklist).union(sequences), holders, blacklist)
 
 
@@ -120,8 +122,9 @@ def in_report_order(report: DataFrame) -> DataFrame:
 
 
 def numbered(report: DataFrame) -> DataFrame:
-    """Add ``row_no``: each row's position in its day's report."""
-    return with_row_number(report, ["report_dt"], REPORT_ORDER, "row_no")
+    """Add ``row_no`` to a stored report: each row's place in its day, as sorted for the write."""
+    rows = report.withColumn("_task", F.shiftright(REPORT_POSITION, _ROW_BITS))
+    return number_by_position(rows, "report_dt", "_task", REPORT_POSITION, "row_no").drop("_task")
 
 
 def _events(rows: DataFrame, rule: str | None) -> DataFrame:

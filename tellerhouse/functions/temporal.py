@@ -38,6 +38,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
+def calendar_day(value: date | None) -> Column:
+    """A date literal; ``lit`` fails before the year 1000."""
+    return F.lit(value and value.isoformat()).cast(DATE)
+
+
 def midnight(day: ColumnLike) -> Column:
     """The midnight that starts a date column's day."""
     return as_column(day).cast(TIME)

@@ -164,6 +164,10 @@ REPORT_COLUMNS = {
 }
 # The date of trans_date, by which stored transactions are partitioned.
 DAY_COLUMN = "trans_day"
+# Where a delivered row came from.
+ORIGIN_COLUMNS = {"run_no": INT, "file_dt": DATE, "file_path": TEXT}
+# Stored with a report's rows, and ascending in their order.
+REPORT_POSITION = "position"
 VERSION_COLUMNS = {"effective_from": TIME, "effective_to": TIME, "deleted_flg": FLAG}
 
 INPUT_SCHEMAS = {
@@ -189,7 +193,13 @@ WAREHOUSE_SCHEMAS = {
     STAGED_TRANSACTIONS: schema(**TRANSACTION_COLUMNS),
     STAGED_BLACKLIST: schema(**BLACKLIST_COLUMNS, update_dt=TIME),
     MARKS: schema(
-        table_name=TEXT, max_update_dt=TIME, run_no=INT, run_time=TIME, file_dt=DATE, files=LONG
+        table_name=TEXT,
+        max_update_dt=TIME,
+        run_no=INT,
+        run_time=TIME,
+        first_day=DATE,
+        last_day=DATE,
+        withdrawn_dt=DATE,
     ),
     REPORT: schema(run_no=INT, **REPORT_COLUMNS),
 }

@@ -5,12 +5,24 @@ from __future__ import annotations
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerhouse.model import SEED_MARK
 
 
+class Newest:
+    """Notes the greatest value of a time column while ``rows`` are written, to save a pass."""
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.max(column).cast("string").alias("newest"))
+
+    def value(self) -> datetime | None:
+        text = self._observation.get["newest"]
+        return datetime.fromisoformat(text) if text else None
+
+
 def latest(rows: DataFrame, column: str, otherwise: Any = None) -> Any:
     """A column's greatest value, or ``otherwise`` if it has none."""
     value = rows.agg(F.max(column)).first()[0]

@@ -78,7 +78,7 @@ def fraud_report_backfill(
     """Write the report for all days, or those from ``first_day``; return it numbered by day."""
     with Bank(spark, folder).new_warehouse().run(RUN_TIME) as run:
         loads.write_report(run, first_day)
-    return report.numbered(run.read(REPORT)).select(
+    return report.numbered(run.report()).select(
         "report_dt", "row_no", "event_dt", "passport", "fio", "phone", "event_type"
     )
 

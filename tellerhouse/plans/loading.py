@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerhouse import model
 from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, REPORT, TERMINALS, TRANSACTIONS, Dimension
@@ -14,8 +16,8 @@ from tellerhouse.operators.validation import accepted
 from tellerhouse.plans.bank import RUN_TIME, Bank, end_as_text
 from tellerhouse.sources.delimited import parse_transactions
 from tellerhouse.storage import materialize, new_folder
-from tellerhouse.warehouse import facts, loads
-from tellerhouse.warehouse.daily import DailyJob, load_feed
+from tellerhouse.warehouse import erasure, facts, loads, rollback
+from tellerhouse.warehouse.daily import DailyJob, load_pending
 from tellerhouse.warehouse.store import Warehouse
 
 
@@ -62,6 +64,31 @@ def daily_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN
     return job.warehouse.current().inventory(model.MARKED_TABLES)
 
 
+def delivery_rollback(
+    spark: SparkSession,
+    folder: str,
+    file_dt: date = date(2024, 3, 1),
+    feeds: Collection[model.Feed] = model.FEEDS,
+) -> DataFrame:
+    """Clear the backlog, back one day's deliveries out again, and count what that changed."""
+    job = _daily_job(Bank(spark, folder))
+    job.catch_up(RUN_TIME)
+    before = job.warehouse.current()
+    rollback.withdraw(job.warehouse, file_dt, RUN_TIME, feeds)
+    tables = [*model.FACT_TABLES, TERMINALS.history_table, REPORT]
+    return rollback.differences(before, job.warehouse.current(), tables)
+
+
+def client_data_erasure(
+    spark: SparkSession, folder: str, cutoff: datetime = RUN_TIME.replace(year=RUN_TIME.year - 1)
+) -> DataFrame:
+    """Erase the personal data of clients deleted by the cut-off, and return the whole history."""
+    bank = Bank(spark, folder)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.create({name: bank.read(name) for name in (CLIENTS.history_table, model.BLACKLIST)})
+    return end_as_text(erasure.erase_clients(warehouse, cutoff, RUN_TIME))
+
+
 def accounts_history_load(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -116,7 +143,7 @@ def terminals_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all pending terminal snapshots, oldest first, and return the whole history."""
     bank = Bank(spark, folder)
     warehouse = bank.new_warehouse()
-    load_feed(warehouse, bank.inbox, model.TERMINALS_FEED, RUN_TIME)
+    load_pending(warehouse, bank.inbox, RUN_TIME, [model.TERMINALS_FEED])
     return end_as_text(warehouse.read(TERMINALS.history_table))
 
 
@@ -124,7 +151,7 @@ def blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the unseen passports of all pending lists, and return the whole blacklist."""
     bank = Bank(spark, folder)
     warehouse = bank.new_warehouse()
-    load_feed(warehouse, bank.inbox, model.BLACKLIST_FEED, RUN_TIME)
+    load_pending(warehouse, bank.inbox, RUN_TIME, [model.BLACKLIST_FEED])
     return warehouse.read(model.BLACKLIST)
 
 
@@ -136,11 +163,17 @@ def transactions_load(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.create({TRANSACTIONS: bank.transactions})
-    loaded = load_feed(warehouse, bank.inbox, model.TRANSACTIONS_FEED, RUN_TIME)
-    if loaded:
+    inbox, feed = bank.inbox, model.TRANSACTIONS_FEED
+    is_newest = F.col("file_dt").isin(inbox.delivery_dates(feed)[-1:])
+    for is_wanted in (~is_newest, is_newest):
         with warehouse.run(RUN_TIME) as run:
-            loads.load_delivery(run, bank.inbox, loaded[-1])
-    return warehouse.current().partitioned(TRANSACTIONS).drop(model.DAY_COLUMN)
+            loaded = loads.load_files(run, inbox, feed, run.pending(inbox, feed).where(is_wanted))
+    if loaded:
+        replay = warehouse.reopen()
+        loads.load_files(replay, inbox, feed, replay.pending(inbox, feed))
+        replay.finish()
+    stored = warehouse.current().partitioned(TRANSACTIONS)
+    return stored.select(*model.TRANSACTION_COLUMNS, "file_dt")
 
 
 def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,20 @@ SELECT account_num, valid_to, client, effective_from,
 FROM changed
 """)
 
+ERASED_CLIENTS = end_as_text(f"""
+WITH due AS (
+    SELECT client_id FROM dim_clients_hist WHERE effective_to = {OPEN}
+    GROUP BY client_id
+    HAVING bool_and(coalesce(deleted_flg AND effective_from <= {RUN_TIME} - INTERVAL 1 YEAR, false))
+    EXCEPT
+    SELECT client_id FROM dim_clients_hist JOIN fact_passport_blacklist USING (passport_num)
+    WHERE passport_num <> ''
+)
+SELECT * REPLACE ({", ".join(f"if(erased, NULL, {name}) AS {name}" for name in CLIENTS.attributes)})
+FROM (SELECT *, EXISTS (FROM due WHERE due.client_id = h.client_id) AS erased
+      FROM dim_clients_hist h)
+""")
+
 _SNAPSHOT = f"FROM ({staging.STAGED_TERMINALS}) k WHERE file_dt = {_delivery_date('terminals')}"
 
 _SNAPSHOT_CHANGES = _changes(

@@ -16,6 +16,7 @@ from tellerhouse.fraud import report, rules
 from tellerhouse.fraud.enrich import with_terminal
 from tellerhouse.functions.columns import present
 from tellerhouse.model import (
+    BLACKLIST_COLUMNS,
     BLACKLIST_FEED,
     CARDS,
     CLIENTS,
@@ -34,7 +35,7 @@ from tellerhouse.sources import changes
 from tellerhouse.sources.workbooks import parse_blacklist
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
-from tellerhouse.warehouse import facts
+from tellerhouse.warehouse import daily, facts
 
 
 def cdc_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,15 +80,20 @@ def open_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def oldest_pending(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the next run would load: those of each feed's oldest delivery."""
-    manifest = Bank(spark, folder).inbox.manifest()
-    return manifest.where(F.col("delivery_no") == 1).select("feed", "file_dt", "file_path")
+    bank = Bank(spark, folder)
+    chosen = [
+        files.select(F.lit(feed.name).alias("feed"), "file_dt", "file_path")
+        for feed, files in daily.oldest_pending(bank.inbox, bank.new_warehouse().current()).items()
+    ]
+    return reduce(DataFrame.union, chosen)
 
 
 def unseen_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that loading all pending deliveries would append to the blacklist."""
     bank = Bank(spark, folder)
     staged = accepted(parse_blacklist(bank.inbox.read(BLACKLIST_FEED)))
-    return facts.unseen_in_turn(materialize(staged, "listings"), bank.blacklist)
+    unseen = facts.unseen_in_turn(materialize(staged, "listings"), bank.blacklist)
+    return unseen.select(*BLACKLIST_COLUMNS)
 
 
 def lookback_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +105,8 @@ def lookback_slice(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction with its card's account at the time, and whether the card was deleted."""
     bank = Bank(spark, folder)
-    return as_of_join(bank.transactions, "trans_date", Lookup.of(bank.history(CARDS), "card_num"))
+    cards = Lookup.of(bank.history(CARDS), "card_num").spread_over(bank.transactions)
+    return as_of_join(bank.transactions, "trans_date", cards)
 
 
 def previous_event(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tellerhouse.streaming.activity import CardSessions, RejectWindows
 from tellerhouse.streaming.alerts import AmountProbingAlerts, CityChangeAlerts, DocumentAlerts
 from tellerhouse.streaming.histories import ChangeHistory, TerminalHistory
 from tellerhouse.streaming.ingest import NewTransactions, TransactionIngest
+from tellerhouse.streaming.report import LiveReport, all_feeds
 from tellerhouse.streaming.verdicts import VerdictMatching, interleave
 
 
@@ -44,6 +45,14 @@ def stream_clients_history(spark: SparkSession, folder: str) -> DataFrame:
     return end_as_text(job.drain(bank.stream(CLIENTS.source_table)))
 
 
+def stream_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all three feeds as they arrive, and keep the fraud report of every day current."""
+    bank = Bank(spark, folder)
+    opening = bank.transactions, bank.histories, bank.blacklist
+    job = LiveReport(spark, new_folder(spark, "live_report"), *opening)
+    return job.drain(all_feeds(bank.stream(LINES), bank.stream(WORKBOOKS)))
+
+
 def stream_document_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise passport and account alerts as transactions arrive."""
     bank = Bank(spark, folder)

@@ -7,20 +7,22 @@ date, whichever sender's folder they are in, form one delivery. Deliveries load
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.columns import evaluate_once, first_label, present
-from tellerhouse.functions.temporal import parse_date
-from tellerhouse.model import FEEDS, LINES, TEXT, TRANSACTIONS_FEED, WORKBOOKS, Feed, schema
+from tellerhouse.functions.columns import any_of, evaluate_once, first_label, present
+from tellerhouse.functions.temporal import calendar_day, parse_date
+from tellerhouse.model import FEEDS, LINES, TRANSACTIONS_FEED, WORKBOOKS, Feed
+from tellerhouse.operators.ordered import number_by_position
 from tellerhouse.operators.skew import attach
+from tellerhouse.sources import hidden
 from tellerhouse.sources.tables import Tables
-from tellerhouse.storage import materialize, qualified, small_table
+from tellerhouse.storage import list_files, materialize, qualified
 
 
 def file_stem() -> Column:
@@ -47,12 +49,9 @@ def of_feed(contents: DataFrame, feed: Feed) -> DataFrame:
     return classified.where((F.col("feed") == feed.name) & present("file_dt")).drop("feed")
 
 
-class Delivery(NamedTuple):
-    """The files of one feed and date, and how many of them have arrived."""
-
-    feed: Feed
-    file_dt: date
-    files: int
+def dates_of(rows: DataFrame) -> list[date]:
+    """The distinct values of ``file_dt``, oldest first. The calendar bounds their count."""
+    return sorted(file_dt for (file_dt,) in rows.select("file_dt").distinct().collect())
 
 
 class Inbox(ABC):
@@ -63,14 +62,20 @@ class Inbox(ABC):
         """Every file once: its ``file_path``, and as ``source_table`` the kind of its content."""
 
     @abstractmethod
-    def _contents(self, feed: Feed, stamp: str) -> DataFrame:
-        """The lines or workbooks of at least the files with the feed and stamp in their name."""
+    def _contents(self, feed: Feed, stamps: Sequence[str]) -> DataFrame:
+        """The lines or workbooks of at least the files with the feed and a stamp in their name."""
+
+    def read(self, feed: Feed, *dates: date) -> DataFrame:
+        """The lines or workbooks of some deliveries, or by default of all the feed's."""
+        stamps = [f"{day:%d%m}{day.year:04}" for day in dates]
+        contents = of_feed(self._contents(feed, stamps or [""]), feed)
+        is_wanted = F.col("file_dt").isin(*map(calendar_day, dates))
+        return contents.where(is_wanted) if dates else contents
 
-    def read(self, feed: Feed, file_dt: date | None = None) -> DataFrame:
-        """The lines or workbooks of one delivery, or by default of all the feed's deliveries."""
-        stamp = "" if file_dt is None else f"{file_dt:%d%m}{file_dt.year:04}"
-        contents = of_feed(self._contents(feed, stamp), feed)
-        return contents if file_dt is None else contents.where(F.col("file_dt") == file_dt)
+    def feed_files(self, feed: Feed) -> DataFrame:
+        """The ``file_path`` and ``file_dt`` of a feed's files."""
+        of_its_kind = self.files().where(F.col("source_table") == feed.source_table)
+        return of_feed(of_its_kind.select("file_path"), feed)
 
     def classified_files(self) -> DataFrame:
         """Every file with its ``feed`` and ``file_dt``."""
@@ -87,14 +92,9 @@ class Inbox(ABC):
             .withColumn("delivery_no", F.row_number().over(oldest_first))
         )
 
-    def deliveries(self, feed: Feed) -> list[Delivery]:
-        """A feed's deliveries, oldest first."""
-        files = of_feed(self.files().where(F.col("source_table") == feed.source_table), feed)
-        return [Delivery(feed, *row) for row in sorted(files.groupBy("file_dt").count().collect())]
-
     def delivery_dates(self, feed: Feed) -> list[date]:
         """The dates of a feed's deliveries, oldest first."""
-        return [delivery.file_dt for delivery in self.deliveries(feed)]
+        return dates_of(self.feed_files(feed))
 
     def manifest(self) -> DataFrame:
         """Every file with its feed, its date and the number of its delivery."""
@@ -115,47 +115,47 @@ class TableInbox(Inbox):
         # Conditions on the name are then tested once per file, and not on each of its lines.
         return evaluate_once(lines.distinct(), "file_path", F.col("file_path")).union(workbooks)
 
-    def _contents(self, feed: Feed, stamp: str) -> DataFrame:
-        path = F.col("file_path")
-        contents = self.tables.read(feed.source_table)
-        return contents.where(path.contains(feed.name) & path.contains(f"_{stamp}"))
+    def _contents(self, feed: Feed, stamps: Sequence[str]) -> DataFrame:
+        return self.tables.read(feed.source_table).where(_mentions(feed, stamps))
 
 
 @dataclass(frozen=True)
 class FolderInbox(Inbox):
-    """An inbox of real files, at any depth under ``root``. Paths are given relative to it."""
+    """An inbox of real files, at any depth under ``root``. Paths are given relative to it.
+
+    A file is text if it names the transactions feed and has no workbook's extension.
+    """
 
     spark: SparkSession
     root: str
 
     def files(self) -> DataFrame:
-        kind = F.when(file_stem().contains(TRANSACTIONS_FEED.name), LINES).otherwise(WORKBOOKS)
-        listed = self._listing(self._reader("*").format("binaryFile").load(self.root))
-        return listed.select(kind.alias("source_table"), "file_path")
+        return list_files(self.spark, self.root).select(_kind().alias("source_table"), "file_path")
 
     def stream_lines(self) -> DataFrame:
         """The lines of transaction files as they arrive; ``number_lines`` finishes each batch."""
         reader = self.spark.readStream.options(**_search(f"*{TRANSACTIONS_FEED.name}*"))
-        return self._located(reader.text(self.root))
+        return self._located(reader.text(self.root)).where(_kind() == LINES)
 
-    def _contents(self, feed: Feed, stamp: str) -> DataFrame:
-        reader = self._reader(f"*{feed.name}*_{stamp}*")
+    def _contents(self, feed: Feed, stamps: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.options(**_search(f"*{feed.name}*_{{{','.join(stamps)}}}*"))
+        is_wanted = _mentions(feed, stamps) & (_kind() == feed.source_table)
+        is_scanned = is_wanted & ~hidden.is_hidden()
+        listed = list_files(self.spark, self.root).where(is_wanted)
         if feed.source_table == LINES:
-            return number_lines(self._located(reader.text(self.root)))
-        scan = reader.format("binaryFile").load(self.root)
-        filled = scan.select(
-            self._relative("_metadata.file_path"), F.col("content").alias("file_bytes")
-        )
-        # Spark lists files of zero bytes but does not scan them; they must show up as unreadable.
-        empty = self._listing(scan).join(filled, "file_path", "left_anti")
-        return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")))
-
-    def _reader(self, pattern: str) -> DataFrameReader:
-        return self.spark.read.options(**_search(pattern))
-
-    def _listing(self, scan: DataFrame) -> DataFrame:
-        uris = small_table(self.spark, zip(scan.inputFiles()), schema(uri=TEXT))
-        return uris.select(self._relative("uri"))
+            read_hidden = hidden.read_lines
+            contents = number_lines(self._located(reader.text(self.root)).where(is_scanned))
+        else:
+            read_hidden = hidden.read_bytes
+            scan = reader.format("binaryFile").load(self.root)
+            filled = scan.select(self._relative("_metadata.file_path"), "content")
+            # Spark does not scan files of zero bytes, but they must show up as unreadable.
+            empty = listed.where(F.col("size") == 0).select("file_path", F.lit(b""))
+            contents = filled.union(empty).toDF("file_path", "file_bytes").where(is_scanned)
+        unscanned = listed.where(hidden.is_hidden())
+        if unscanned.isEmpty():
+            return contents
+        return contents.unionByName(read_hidden(unscanned, qualified(self.spark, self.root)))
 
     def _located(self, text: DataFrame) -> DataFrame:
         return text.select(
@@ -171,6 +171,17 @@ class FolderInbox(Inbox):
         return F.substr(decoded, F.lit(len(root) + 2)).alias("file_path")
 
 
+def _kind() -> Column:
+    is_workbook = F.col("file_path").rlike(r"(?i)\.xls[xm]?(\.[^/.]*)?\z")
+    is_text = file_stem().contains(TRANSACTIONS_FEED.name) & ~is_workbook
+    return F.when(is_text, LINES).otherwise(WORKBOOKS)
+
+
+def _mentions(feed: Feed, stamps: Sequence[str]) -> Column:
+    path = F.col("file_path")
+    return path.contains(feed.name) & any_of(path.contains(f"_{stamp}") for stamp in stamps)
+
+
 def _search(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
 
@@ -182,12 +193,5 @@ def number_lines(lines: DataFrame) -> DataFrame:
     block is offset by the lines of the blocks before it.
     """
     scanned = materialize(lines.withColumn("_scanned", F.monotonically_increasing_id()), "lines")
-    block = ["file_path", "block_start"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    offsets = (
-        scanned.groupBy(block)
-        .agg(F.count("*").alias("lines"), F.max("_scanned").alias("last"))
-        .select(*block, (lines_so_far - F.col("last")).alias("_offset"))
-    )
-    line_no = (F.col("_scanned") + F.col("_offset")).alias("line_no")
-    return attach(scanned, offsets, block).select("file_path", line_no, "raw_line")
+    numbered = number_by_position(scanned, "file_path", "block_start", "_scanned", "line_no")
+    return numbered.select("file_path", "line_no", "raw_line")

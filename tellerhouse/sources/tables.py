@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.model import SCHEMAS
+from tellerhouse.storage import literally
 
 _BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
@@ -32,7 +32,7 @@ class ParquetTables:
     def stream(self, table: str) -> DataFrame:
         """The table's files as a stream, including those added later."""
         # A plain path must be a folder to be streamed, whereas a pattern may also match one file.
-        folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(self.folder))
+        folder = literally(str(self.folder))
         return (
             self.spark.readStream.schema(SCHEMAS[table])
             .option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder name that Spark reads as a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_FILES_IN_MEMORY = 100_000
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -38,12 +43,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literally(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literally(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` and the ``size`` of every file below a folder, even hidden ones.
+
+    A long listing is moved to the shared folder part by part.
+    """
+    file_system, root = _locate(spark, folder)
+    if not file_system.exists(root):
+        raise FileNotFoundError(folder)
+
+    def walk(location, prefix: str) -> Iterator[tuple[str, int]]:
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                yield from walk(path, f"{prefix}{path.getName()}/")
+            else:
+                yield prefix + path.getName(), status.getLen()
+
+    def hand_over(files: Sequence[tuple]) -> DataFrame:
+        part = small_table(spark, files, StructType.fromDDL("file_path string, size long"))
+        return materialize(part, "files") if len(files) == _FILES_IN_MEMORY else part
+
+    parts = [hand_over(files) for files in batched(walk(root, ""), _FILES_IN_MEMORY)]
+    return reduce(DataFrame.union, parts) if parts else hand_over([])
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The Parquet files in some folders, of which there may be none."""
     if not folders:
@@ -51,6 +86,27 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Replace a job's own table, with a folder for each value of a column, and mark it done."""
+    (
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .option("partitionOverwriteMode", "static")
+        .parquet(path, mode="overwrite", partitionBy=column)
+    )
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Replace some partitions of a job's own table by rows, also those left without any."""
+    written = Observation()
+    name = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+    writer = rows.observe(written, F.collect_set(name).alias("names")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    names = {NULL_PARTITION if value is None else str(value) for value in values}
+    nothing = small_table(rows.sparkSession, [], rows.drop(column).schema)
+    for emptied in names.difference(written.get["names"]):
+        nothing.write.parquet(f"{path}/{column}={emptied}", mode="overwrite")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few Python rows, handed to the JVM without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -2,6 +2,6 @@
 
 Card operations arrive up to a week late and none may be dropped, so there is no watermark, and
 Spark's state store could never forget a row. These jobs keep their state in Parquet tables
-partitioned by day instead. A micro-batch reads only the days and keys that it touches, with the
+partitioned by day or key instead. A micro-batch reads only the parts that it touches, with the
 same operators as the batch jobs, and so gives the same results however the stream is cut.
 """

@@ -83,22 +83,23 @@ class CardSessions(StreamingJob):
             rejects=LONG,
             total_amt=MONEY_TOTAL,
         )
-        self.sessions = self.revisable("sessions", columns, dated_by="session_end")
+        self.sessions = self.revisable("sessions", columns, by="session_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fragments = (
             batch.where(present("card_num", "trans_date"))
             .groupBy("card_num", time_slot("trans_date", self.gap))
             .agg(*_span("trans_date", "trans_date"), *_counts(), total("amt").alias("total_amt"))
-            .select(self.sessions.columns)
+            .select(self.sessions.columns.names)
         )
         if batch_id == 0:
             self.sessions.revise(batch_id, None, self._merged(fragments))
             return
         fragments = materialize(fragments, "fragments")
         since = Period.of(fragments, "session_start").first - self.gap
-        days = [day for day in self.sessions.revisions.days() if day >= since.date()]
-        recent = self.sessions.read(batch_id, days).where(F.col("session_end") >= moment(since))
+        days = [day for day in self.sessions.revisions.parts(batch_id) if day >= since.date()]
+        stored = self.sessions.as_before(batch_id, days)
+        recent = stored.where(F.col("session_end") >= moment(since))
         touched = attach(recent, fragments.select("card_num").distinct(), "card_num")
         self.sessions.revise(batch_id, touched, self._merged(touched.union(fragments)))
 

@@ -32,7 +32,7 @@ class DocumentAlerts(StreamingJob):
         super().__init__(spark, folder)
         self.histories = histories
         self.blacklist = blacklist
-        self.alerts = self.day_log("alerts", schema(trans_id=TEXT, **REPORT_COLUMNS), "report_dt")
+        self.alerts = self.log("alerts", schema(trans_id=TEXT, **REPORT_COLUMNS), "report_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.append(document_hits(batch, self.histories, self.blacklist), batch_id)
@@ -61,9 +61,9 @@ class NeighbourhoodJob(StreamingJob):
         super().__init__(spark, folder)
         self.key = key
         self.reach = reach
-        self.events = self.day_log("events", event_columns, "trans_date")
+        self.events = self.log("events", event_columns, "trans_date")
         first_time = next(field.name for field in result_columns if field.dataType == TIME)
-        self.output = self.revisable("output", result_columns, dated_by=first_time)
+        self.output = self.revisable("output", result_columns, by=first_time)
 
     @abstractmethod
     def select_events(self, transactions: DataFrame) -> DataFrame:

@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse import storage
+from tellerhouse.functions.temporal import start_of
 from tellerhouse.model import DATE, INT, TERMINALS, TERMINALS_FEED, TEXT, TIME, Dimension, schema
 from tellerhouse.operators.marks import history_mark
-from tellerhouse.operators.scd2 import apply_changes, merge_change_log, open_versions, plan_changes
+from tellerhouse.operators.scd2 import merge_change_log, open_versions
 from tellerhouse.operators.skew import attach
+from tellerhouse.operators.snapshots import apply_snapshot_changes, plan_snapshot_changes
 from tellerhouse.operators.validation import accepted, rejected, validate_keyed
 from tellerhouse.sources.changes import clean_changes
 from tellerhouse.sources.inbox import of_feed
-from tellerhouse.sources.workbooks import decode_terminals, stamp_file_date, validate_terminals
+from tellerhouse.sources.workbooks import (
+    decode_terminals,
+    is_unreadable,
+    stamp_file_date,
+    validate_terminals,
+)
 from tellerhouse.storage import materialize
-from tellerhouse.streaming.job import Day, StreamingJob
+from tellerhouse.streaming.job import StreamingJob
+from tellerhouse.streaming.tables import ByKey
 from tellerhouse.threads import concurrently
-from tellerhouse.warehouse.loads import snapshot_deletions
+
+_VERSIONS_PER_BUCKET = 100_000
 
 
 class ChangeHistory(StreamingJob):
@@ -27,26 +37,39 @@ class ChangeHistory(StreamingJob):
 
     Rows changed at or before the ``opening`` history's mark are ignored. Rows that describe one key
     differently at the same second are all quarantined, even if one of them was merged already.
+
+    The history and its changes are kept in ``buckets`` by key, and a batch reads and rewrites only
+    those of its own keys. By default their number follows the size of the opening history.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, dimension: Dimension, opening: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str,
+        dimension: Dimension,
+        opening: DataFrame,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.dimension = dimension
         self.opening = opening
         self.mark = history_mark(opening)
+        by_key = ByKey(dimension.key, buckets or opening.count() // _VERSIONS_PER_BUCKET + 1)
         change = {**dimension.columns, "update_dt": TIME}
-        self.changes = self.day_log("changes", schema(**change), dated_by=None)
-        self.history = self.revisable("history", opening.schema, dated_by=None)
+        self.changes = self.log("changes", schema(**change), by_key)
+        self.first_open = self.log("first_open", opening.schema, by_key)
+        self.history = self.revisable("history", opening.schema, by_key)
         dropped = schema(**change, reject_reason=TEXT)
-        self.quarantine = self.revisable("quarantine", dropped, dated_by="update_dt")
+        self.quarantine = self.revisable("quarantine", dropped, by="update_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key, attributes = self.dimension.key, self.dimension.attributes
-        fresh, _ = self.changes.append(clean_changes(batch, self.dimension, self.mark), batch_id)
+        if batch_id == 0:
+            self.first_open.append(open_versions(self.opening), batch_id)
+        cleaned = clean_changes(batch, self.dimension, self.mark)
+        fresh, buckets = self.changes.append(cleaned, batch_id)
         touched = fresh.select(key).distinct()
-        current = attach(open_versions(self.opening), touched, key, "left_semi")
+        current = attach(self.first_open.read(1, buckets), touched, key, "left_semi")
         current = materialize(current, "open_versions")
 
         def outcome(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,10 +77,12 @@ class ChangeHistory(StreamingJob):
             judged = materialize(judged, "judged")
             return merge_change_log(current, accepted(judged), self.dimension), rejected(judged)
 
-        stored = self.changes.read(batch_id)
+        stored = self.changes.read(batch_id, buckets)
         earlier = attach(stored, touched, key, "left_semi")
         old_versions, old_rejects = outcome(earlier) if stored.inputFiles() else (current, None)
         new_versions, new_rejects = outcome(earlier.union(fresh))
+        if batch_id == 0:
+            new_versions = new_versions.unionByName(self.opening)
         concurrently(
             self.spark,
             [
@@ -67,7 +92,7 @@ class ChangeHistory(StreamingJob):
         )
 
     def result(self) -> DataFrame:
-        return self.history.read(opening=self.opening)
+        return self.history.read()
 
 
 class TerminalHistory(StreamingJob):
@@ -82,42 +107,52 @@ class TerminalHistory(StreamingJob):
         super().__init__(spark, folder)
         self.opening = opening
         row = {"file_path": TEXT, "row_no": INT, "file_dt": DATE, **TERMINALS.columns}
-        self.rows = self.day_log("rows", schema(**row), "file_dt")
+        self.rows = self.log("rows", schema(**row), "file_dt")
         self._judged_row = schema(**row, reject_reason=TEXT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.take(batch, batch_id)
+
+    def take(self, batch: DataFrame, batch_id: int) -> list[date]:
+        """Process a batch, and return the dates of the deliveries that it added to."""
         workbooks = of_feed(batch, TERMINALS_FEED)
         # A receipt makes a delivery count even if its workbooks hold no rows.
         receipts = workbooks.select("file_path", "file_dt")
         arrived = decode_terminals(workbooks).unionByName(receipts, allowMissingColumns=True)
         _, touched = self.rows.append(arrived, batch_id)
-        deliveries = self.rows.days()
+        deliveries = sorted(self.rows.parts(batch_id + 1))
         for previous, file_dt in zip([None, *deliveries], deliveries):
             if touched and file_dt >= min(touched):
-                self._apply(self._history_after(previous), file_dt)
+                self._apply(self._history_after(previous), file_dt, batch_id)
+        return touched
 
     def result(self) -> DataFrame:
-        return self._history_after(max(self.rows.days(), default=None))
+        return self._history_after(max(self.rows.parts(), default=None))
+
+    def as_before(self, next_batch: int) -> DataFrame:
+        """The ``result``, for a caller that knows which batch comes next."""
+        return self._history_after(max(self.rows.parts(next_batch), default=None))
 
     def quarantined(self) -> DataFrame:
         """The rejected rows and unreadable files of all deliveries."""
-        folders = storage.matching(self.spark, f"{self.folder}/quarantine/day=*")
+        folders = storage.matching(self.spark, self.folder, "quarantine/day=*")
         return storage.read_folders(self.spark, folders, self._judged_row)
 
-    def _history_after(self, file_dt: Day) -> DataFrame:
+    def _history_after(self, file_dt: date | None) -> DataFrame:
         if file_dt is None:
             return self.opening
         folder = f"{self.folder}/history/day={file_dt}"
         return storage.read_folders(self.spark, [folder], self.opening.schema)
 
-    def _apply(self, history: DataFrame, file_dt: Day) -> None:
-        rows = self.rows.read(near=[file_dt]).where(F.isnotnull("row_no"))
+    def _apply(self, history: DataFrame, file_dt: date, batch_id: int) -> None:
+        rows = self.rows.read(batch_id + 1, [file_dt]).where(F.isnotnull("row_no"))
         judged = validate_terminals(rows)
-        snapshot = stamp_file_date(accepted(judged))
 
         def store_history() -> None:
-            planned = plan_changes(history, snapshot, TERMINALS, snapshot_deletions(rows, file_dt))
-            merged = apply_changes(history, materialize(planned, "changes"), TERMINALS)
+            is_complete = {start_of(file_dt): rows.where(is_unreadable()).isEmpty()}
+            snapshot = stamp_file_date(judged)
+            planned = plan_snapshot_changes(history, snapshot, TERMINALS, is_complete)
+            merged = apply_snapshot_changes(history, materialize(planned, "changes"), TERMINALS)
             merged.write.parquet(f"{self.folder}/history/day={file_dt}", mode="overwrite")
 
         def store_rejects() -> None:

@@ -31,7 +31,7 @@ class LineJob(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         bad_line = schema(**_ORIGIN, raw_line=TEXT, reject_reason=TEXT)
-        self.quarantine = self.day_log("quarantine", bad_line, "file_dt")
+        self.quarantine = self.log("quarantine", bad_line, "file_dt")
 
     def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's accepted transactions."""
@@ -50,7 +50,7 @@ class TransactionIngest(LineJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.landed = self.day_log("landed", schema(**_ORIGIN, **TRANSACTION_COLUMNS), "file_dt")
+        self.landed = self.log("landed", schema(**_ORIGIN, **TRANSACTION_COLUMNS), "file_dt")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.append(self.parse(batch, batch_id), batch_id)
@@ -69,7 +69,7 @@ class NewTransactions(LineJob):
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
         self.stored = stored
-        self.passed = self.day_log("passed", schema(**TRANSACTION_COLUMNS), "trans_date")
+        self.passed = self.log("passed", schema(**TRANSACTION_COLUMNS), "trans_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = list(TRANSACTION_COLUMNS)

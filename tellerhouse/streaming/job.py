@@ -1,29 +1,15 @@
-"""What all streaming jobs share: the query, and two kinds of table that a batch can write twice.
-
-After a stop, Spark repeats the unfinished micro-batch with the same id and rows. Every write goes
-to folders named after that id, and every read of state is limited to earlier ids, so the repeat
-replaces the first attempt.
-"""
+"""What all streaming jobs share: the query, and tables in the job's folder."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date, timedelta
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tellerhouse import storage
-from tellerhouse.functions.temporal import DAY, day_of
-from tellerhouse.model import LONG, schema
-from tellerhouse.storage import NULL_PARTITION
-
-Day = date | None
+from tellerhouse.streaming.tables import ByDay, ByKey, Log, RevisableTable
 
 
 class StreamingJob(ABC):
@@ -57,112 +43,13 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def day_log(self, name: str, columns: StructType, dated_by: str | None) -> DayLog:
-        return DayLog(self.spark, f"{self.folder}/{name}", columns, dated_by)
-
-    def revisable(self, name: str, columns: StructType, dated_by: str | None) -> RevisableTable:
-        counted = StructType([*columns, *schema(copies=LONG)])
-        return RevisableTable(self.day_log(name, counted, dated_by), columns.names)
-
-
-@dataclass(frozen=True)
-class DayLog:
-    """An append-only table in folders ``day=D/batch=N``; D is the day of ``dated_by``, if any."""
-
-    spark: SparkSession
-    path: str
-    columns: StructType
-    dated_by: str | None
-
-    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[Day]]:
-        """Store a batch's rows. Returns them as stored, and the days they fall on."""
-        (
-            rows.select(self.columns.names)
-            .withColumns({"day": day_of(self.dated_by or F.lit(None)), "batch": F.lit(batch_id)})
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=["day", "batch"])
-        )
-        folders = storage.matching(self.spark, f"{self.path}/day=*/batch={batch_id}")
-        return self._scan(folders), [_day(folder.rpartition("/")[0]) for folder in folders]
-
-    def days(self) -> list[Day]:
-        """The days that have rows, oldest first."""
-        return [_day(folder) for folder in storage.matching(self.spark, f"{self.path}/day=*")]
-
-    def read(
-        self,
-        before_batch: int | None = None,
-        near: Collection[Day] | None = None,
-        reach: timedelta = timedelta(0),
-    ) -> DataFrame:
-        """The rows of earlier batches, on days within ``reach`` of the given ones; or all rows."""
-        folders = [
-            folder
-            for day_folder in storage.matching(self.spark, f"{self.path}/day=*")
-            if near is None or _is_near(_day(day_folder), near, ceil(reach / DAY))
-            for folder in _batch_folders(self.spark, day_folder, before_batch)
-        ]
-        return self._scan(folders)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return storage.read_folders(self.spark, folders, self.columns)
-
-
-@dataclass(frozen=True)
-class RevisableTable:
-    """A table whose rows a late event can take back.
-
-    ``revisions`` holds what each batch changed: rows with the number of ``copies`` that it added
-    or, if negative, withdrew. Consumers can follow these revisions, or read their sum.
-    """
-
-    revisions: DayLog
-    columns: list[str]
-
-    def revise(self, batch_id: int, old: DataFrame | None, new: DataFrame) -> None:
-        """Replace the rows ``old``, if any, by ``new``. Rows in both are not written."""
-        change = self._counted(new, 1)
-        if old is not None:
-            both = change.union(self._counted(old, -1)).groupBy(self.columns)
-            change = both.agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
-        self.revisions.append(change, batch_id)
-
-    def read(
-        self,
-        before_batch: int | None = None,
-        days: Collection[Day] | None = None,
-        opening: DataFrame | None = None,
-    ) -> DataFrame:
-        """The rows that stand when the revisions are applied to the ``opening`` ones, if any."""
-        revisions = self.revisions.read(before_batch, days)
-        if opening is not None:
-            revisions = revisions.union(self._counted(opening, 1))
-        added, withdrawn = (
-            revisions.where(F.col("copies") * sign > 0)
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.abs("copies"))))
-            .drop("copies")
-            for sign in (1, -1)
-        )
-        return added if withdrawn.isEmpty() else added.exceptAll(withdrawn)
-
-    def _counted(self, rows: DataFrame, copies: int) -> DataFrame:
-        return rows.select(*self.columns, F.lit(copies).cast(LONG).alias("copies"))
-
-
-def _value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _day(folder: str) -> Day:
-    return None if _value(folder) == NULL_PARTITION else date.fromisoformat(_value(folder))
-
-
-def _is_near(day: Day, others: Collection[Day], days: int) -> bool:
-    if day is None:
-        return None in others
-    return any(abs((day - other).days) <= days for other in others if other)
-
-
-def _batch_folders(spark: SparkSession, path: str, before_batch: int | None) -> list[str]:
-    folders = storage.matching(spark, f"{path}/batch=*")
-    return [f for f in folders if before_batch is None or int(_value(f)) < before_batch]
+    def log(self, name: str, columns: StructType, by: str | ByKey) -> Log:
+        """An append-only table, by key or by the days of a column."""
+        return Log(self.spark, f"{self.folder}/{name}", columns, _layout(by))
+
+    def revisable(self, name: str, columns: StructType, by: str | ByKey) -> RevisableTable:
+        return RevisableTable(self.spark, f"{self.folder}/{name}", columns, _layout(by))
+
+
+def _layout(by: str | ByKey) -> ByDay | ByKey:
+    return ByDay(by) if isinstance(by, str) else by

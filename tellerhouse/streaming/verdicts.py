@@ -33,16 +33,16 @@ class VerdictMatching(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = WEEK) -> None:
         super().__init__(spark, folder)
         self.within = within
-        self.transactions = self.day_log("transactions", schema(**_TRANSACTION), "trans_date")
-        self.verdicts = self.day_log("verdicts", schema(**_VERDICT), "reviewed_at")
+        self.transactions = self.log("transactions", schema(**_TRANSACTION), "trans_date")
+        self.verdicts = self.log("verdicts", schema(**_VERDICT), "reviewed_at")
         match = schema(**_TRANSACTION | _VERDICT, delay_seconds=LONG)
-        self.matches = self.day_log("matches", match, "trans_date")
+        self.matches = self.log("matches", match, "trans_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         (new_transactions, days_made), (new_verdicts, days_judged) = concurrently(
             self.spark,
             [
-                partial(log.append, batch.where(present("trans_id", log.dated_by)), batch_id)
+                partial(log.append, batch.where(present("trans_id", log.layout.column)), batch_id)
                 for log in (self.transactions, self.verdicts)
             ],
         )

@@ -5,10 +5,13 @@ There is no separate restart: after a failure, call the same function again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
 from tellerhouse.functions.temporal import start_of
@@ -18,31 +21,34 @@ from tellerhouse.model import (
     MARKED_TABLES,
     REPORT,
     TRANSACTIONS,
-    TRANSACTIONS_FEED,
     Dimension,
     Feed,
 )
 from tellerhouse.operators.marks import latest_day
-from tellerhouse.sources.inbox import Delivery, Inbox
+from tellerhouse.sources.inbox import Inbox
 from tellerhouse.sources.tables import Tables
-from tellerhouse.storage import discarding_intermediates
+from tellerhouse.storage import discarding_intermediates, materialize
 from tellerhouse.threads import concurrently
-from tellerhouse.warehouse.loads import load_delivery, load_dimension, report_day, write_report
+from tellerhouse.warehouse.loads import load_dimension, load_files, report_day, write_report
 from tellerhouse.warehouse.store import Run, Snapshot, Warehouse
 
 
-def load_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_time: datetime) -> list[Delivery]:
-    """Load all of one feed's pending deliveries, oldest first, one run each, without reporting."""
-    pending = warehouse.current().pending(inbox.deliveries(feed))
-    for delivery in pending:
-        with warehouse.run(run_time) as run:
-            load_delivery(run, inbox, delivery)
-    return pending
+def load_pending(
+    warehouse: Warehouse, inbox: Inbox, run_time: datetime, feeds: Sequence[Feed] = FEEDS
+) -> None:
+    """Load every file of some feeds that is not consumed yet, in one run, without reporting."""
+    with warehouse.run(run_time) as run:
+        loads = [partial(load_files, run, inbox, feed, run.pending(inbox, feed)) for feed in feeds]
+        concurrently(run.spark, loads)
+
+
+def oldest_pending(inbox: Inbox, state: Snapshot) -> dict[Feed, DataFrame]:
+    """Each feed's pending files of the oldest date that has any, even if that date was loaded."""
 
+    def oldest(files: DataFrame) -> DataFrame:
+        return files.join(files.agg(F.min("file_dt").alias("file_dt")), "file_dt", "left_semi")
 
-def oldest_pending(queues: Iterable[Sequence[Delivery]], state: Snapshot) -> list[Delivery]:
-    """The first pending delivery of each feed's queue. A feed without one is skipped."""
-    return [pending[0] for pending in map(state.pending, queues) if pending]
+    return {feed: oldest(state.pending(inbox, feed)) for feed in FEEDS}
 
 
 @dataclass(frozen=True)
@@ -62,67 +68,63 @@ class DailyJob:
     def run(self, run_time: datetime) -> int:
         """Load the database changes and each feed's oldest delivery. Returns the run's number."""
         run = self.warehouse.begin(run_time)
-        self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self._queues(), run))
+        self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self.inbox, run))
         return run.number
 
     def catch_up(self, run_time: datetime) -> list[int]:
-        """Run until no delivery is pending, and return the numbers of the runs made.
+        """Run until no file is pending, and return the numbers of the runs made.
 
         The database shows only its present state, so it is merged once per ``run_time``. Calling
         this again with the same time therefore continues a stopped catch-up, or does nothing.
         """
-        queues = self._queues()
         numbers = []
         while True:
             run = self.warehouse.begin(run_time)
             done = {mark.table_name for mark in run.log if mark.run_time == run.time}
             dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
-            deliveries = oldest_pending(queues, run)
-            if not dimensions and not deliveries:
+            files = oldest_pending(self.inbox, run)
+            if not dimensions and reduce(DataFrame.union, files.values()).isEmpty():
                 return numbers
-            self._execute(run, dimensions, deliveries)
+            self._execute(run, dimensions, files)
             numbers.append(run.number)
 
     def replay(self) -> int:
-        """Do the last run again, from the state before it and with the same deliveries."""
+        """Do the last run again, from the state before it and with the same files."""
         state = self.warehouse.current()
-        last = {mark.table_name: mark for mark in state.log if mark.run_no == state.last_run}
-        if not state.last_run or not {TRANSACTIONS, REPORT} <= last.keys():
+        last = {mark.table_name for mark in state.log if mark.run_no == state.last_run}
+        if state.last_run == state.opening_run or not {TRANSACTIONS, REPORT} <= last:
             raise ValueError("The last run was not a daily run")
+
+        def same_files(feed: Feed) -> DataFrame:
+            files = state.files(feed).where(F.col("run_no") == state.last_run)
+            if not files.join(self.inbox.feed_files(feed), "file_path", "left_anti").isEmpty():
+                raise ValueError("Files of the last run have left the inbox; rows would be lost")
+            return materialize(files, "files")
+
         dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table in last]
-        deliveries = [
-            Delivery(feed, mark.file_dt, mark.files)
-            for feed in FEEDS
-            if (mark := last.get(feed.target_table)) and mark.file_dt
-        ]
-        at_hand = {delivery[:2]: delivery.files for queue in self._queues() for delivery in queue}
-        if any(at_hand.get(delivery[:2], 0) < delivery.files for delivery in deliveries):
-            raise ValueError("Files of the last run have left the inbox; a replay would lose rows")
-        self._execute(self.warehouse.reopen(), dimensions, deliveries)
+        with discarding_intermediates(state.spark):
+            files = concurrently(state.spark, [partial(same_files, feed) for feed in FEEDS])
+            self._execute(self.warehouse.reopen(), dimensions, dict(zip(FEEDS, files)))
         return state.last_run
 
-    def _queues(self) -> list[list[Delivery]]:
-        listings = [partial(self.inbox.deliveries, feed) for feed in FEEDS]
-        return concurrently(self.warehouse.spark, listings)
-
     def _execute(
-        self, run: Run, dimensions: Sequence[Dimension], deliveries: Sequence[Delivery]
+        self, run: Run, dimensions: Sequence[Dimension], files: Mapping[Feed, DataFrame]
     ) -> None:
-        def take_delivery(delivery: Delivery) -> None:
-            load_delivery(run, self.inbox, delivery)
-            self._announce(delivery.feed.target_table)
+        def take_files(feed: Feed) -> None:
+            if load_files(run, self.inbox, feed, files[feed]):
+                self._announce(feed.target_table)
+            elif feed.target_table == TRANSACTIONS:
+                day = latest_day(run.read(TRANSACTIONS))
+                run.loaded(TRANSACTIONS, day and start_of(day))
 
         def take_changes(dimension: Dimension) -> None:
             load_dimension(run, self.sources.read(dimension.source_table), dimension)
             self._announce(dimension.history_table)
 
-        loads = [partial(take_delivery, delivery) for delivery in deliveries]
+        loads = [partial(take_files, feed) for feed in files]
         loads += [partial(take_changes, dimension) for dimension in dimensions]
         with discarding_intermediates(run.spark):
             concurrently(run.spark, loads, self.parallel_loads)
-            if not any(delivery.feed == TRANSACTIONS_FEED for delivery in deliveries):
-                day = latest_day(run.read(TRANSACTIONS))
-                run.loaded(TRANSACTIONS, day and start_of(day))
             write_report(run, first_day=report_day(run), thresholds=self.thresholds)
             self._announce(REPORT)
         run.finish(MARKED_TABLES)

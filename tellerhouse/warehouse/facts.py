@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.temporal import day_of
-from tellerhouse.model import BLACKLIST_COLUMNS, DAY_COLUMN, LONG, TRANSACTION_COLUMNS
+from tellerhouse.model import DAY_COLUMN, LONG, TRANSACTION_COLUMNS
 from tellerhouse.operators.skew import attach, having_key, lacking_key
 from tellerhouse.storage import materialize
 
@@ -30,18 +32,21 @@ def write_by_day(
 
 def unseen_entries(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The staged listings to append: all but the dated ones of passports already listed."""
-    listings, dated = staged.select(*BLACKLIST_COLUMNS), F.isnotnull("entry_dt")
-    unseen = lacking_key(listings.where(dated), blacklist, "passport_num")
-    return unseen.union(listings.where(~dated))
+    dated = F.isnotnull("entry_dt")
+    return lacking_key(staged.where(dated), blacklist, "passport_num").union(staged.where(~dated))
 
 
-def unseen_in_turn(staged: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """The ``unseen_entries`` of several deliveries, as if they were loaded in ``file_dt`` order."""
+def unseen_in_turn(
+    staged: DataFrame, blacklist: DataFrame, order: Sequence[str] = ("file_dt",)
+) -> DataFrame:
+    """The ``unseen_entries`` of several deliveries, as if they were loaded in some order."""
+    turn = F.struct(*order)
     named = staged.where(F.isnotnull("passport_num"))
-    firsts = named.groupBy("passport_num").agg(F.min("file_dt").alias("first_dt"))
-    is_first = F.col("file_dt") == F.coalesce("first_dt", "file_dt")
+    firsts = named.groupBy("passport_num").agg(F.min(turn).alias("first_turn"))
+    is_first = turn == F.coalesce("first_turn", turn)
     candidates = attach(staged, firsts, "passport_num", "left")
-    return unseen_entries(candidates.where(is_first | F.isnull("entry_dt")), blacklist)
+    candidates = candidates.where(is_first | F.isnull("entry_dt")).drop("first_turn")
+    return unseen_entries(candidates, blacklist)
 
 
 def upsert(stored: DataFrame, staged: DataFrame) -> DataFrame:

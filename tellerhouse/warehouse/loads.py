@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,7 @@ from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
 from tellerhouse.functions.temporal import start_of
 from tellerhouse.functions.text import is_blank, too_long
 from tellerhouse.model import BLACKLIST, REPORT, TERMINALS, TRANSACTIONS, Dimension, Feed
-from tellerhouse.operators.marks import history_mark, latest_day
+from tellerhouse.operators.marks import Newest, latest_day
 from tellerhouse.operators.scd2 import (
     SKIP_REASON,
     Deletions,
@@ -24,21 +23,24 @@ from tellerhouse.operators.scd2 import (
     open_versions,
     plan_changes,
 )
+from tellerhouse.operators.skew import attach
 from tellerhouse.operators.validation import REJECT_REASON, accepted, rejected
 from tellerhouse.quality.histories import repair
 from tellerhouse.sources import changes
 from tellerhouse.sources.delimited import parse_transactions
-from tellerhouse.sources.inbox import Delivery, Inbox
+from tellerhouse.sources.inbox import Inbox, dates_of
 from tellerhouse.sources.workbooks import (
-    is_unreadable,
+    decode_terminals,
     parse_blacklist,
     parse_terminals,
     stamp_file_date,
+    validate_terminals,
 )
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
-from tellerhouse.warehouse.facts import unseen_entries
+from tellerhouse.warehouse.facts import unseen_entries, unseen_in_turn
 from tellerhouse.warehouse.store import Run
+from tellerhouse.warehouse.terminals import Rewound
 
 
 def stage_dimension(run: Run, source: DataFrame, dimension: Dimension) -> DataFrame:
@@ -77,8 +79,8 @@ def load_dimension(run: Run, source: DataFrame, dimension: Dimension, revive: bo
     """
     staged = accepted(stage_dimension(run, source, dimension))
     deletions = Deletions.beside(staged, run.read(dimension.live_keys_table), run.time)
-    history = _merge(run, staged, dimension, deletions, revive)
-    run.loaded(dimension.history_table, None if deletions.estimated else history_mark(history))
+    newest = _merge(run, staged, dimension, deletions, revive)
+    run.loaded(dimension.history_table, None if deletions.estimated else newest)
 
 
 def resync_dimension(run: Run, source: DataFrame, dimension: Dimension) -> None:
@@ -104,46 +106,71 @@ def repair_dimension(run: Run, dimension: Dimension) -> None:
     run.loaded(table, None)
 
 
-def snapshot_deletions(rows: DataFrame, file_dt: date) -> Deletions | None:
-    """A terminal in none of a delivery's rows is deleted, unless a file could not be read."""
-    if rows.where(is_unreadable()).isEmpty():
-        return Deletions(rows, start_of(file_dt))
-    return None
+def load_files(run: Run, inbox: Inbox, feed: Feed, files: DataFrame) -> list[date]:
+    """Load some of a feed's files, given by ``file_path`` and ``file_dt``, and return their dates.
 
-
-def load_delivery(run: Run, inbox: Inbox, delivery: Delivery) -> None:
-    """Load one delivery of any feed. If it was loaded before, it replaces only its own rows."""
-    feed, file_dt, _ = delivery
-    mark = _FEED_LOADS[feed](run, inbox.read(feed, file_dt), file_dt)
-    run.loaded(feed.target_table, mark, delivery)
+    Without files the feed is skipped, never read as empty. A run can do this once per feed.
+    """
+    claimed = run.claim(feed, files)
+    dates = dates_of(claimed)
+    if dates:
+        paths = claimed.select("file_path")
+        contents = attach(inbox.read(feed, *dates), paths, "file_path", "left_semi")
+        run.loaded(feed.target_table, _FEED_LOADS[feed](run, contents, dates), dates[0], dates[-1])
+    return dates
+
+
+def apply_terminal_snapshots(
+    run: Run, rewound: Rewound, rows: DataFrame, dates: Collection[date]
+) -> datetime:
+    """Stage the snapshots of some dates, store the history after them, and return its mark."""
+    staging_table, table = TERMINALS.staging_table, TERMINALS.history_table
+    judged = run.stage(staging_table, stamp_file_date(validate_terminals(rows.drop("run_no"))))
+
+    def merge() -> datetime:
+        planned = rewound.plan(judged, dates)
+        skipped = _skipped(planned.drop("first_change", "next_change"))
+        store = partial(run.store_history, table, rewound.apply(planned))
+        quarantine = partial(run.quarantine, table, skipped, rewound.merging_runs)
+        return concurrently(run.spark, [store, quarantine])[0]
+
+    steps = [
+        merge,
+        partial(run.stage, TERMINALS.live_keys_table, judged.select(TERMINALS.key).dropna()),
+        partial(run.quarantine, staging_table, rejected(judged), rewound.merging_runs),
+    ]
+    return concurrently(run.spark, steps)[0]
 
 
-def _load_terminals(run: Run, workbooks: DataFrame, file_dt: date) -> datetime:
-    """Apply a full terminal snapshot, from its day's midnight."""
-    judged = stage_terminals(run, workbooks)
-    history = _merge(run, accepted(judged), TERMINALS, snapshot_deletions(judged, file_dt))
-    return history_mark(history)
+def _load_terminals(run: Run, workbooks: DataFrame, dates: list[date]) -> datetime:
+    """Apply full terminal snapshots, each from its day's midnight, and any later ones again."""
+    rows = run.land(model.TERMINALS_FEED, decode_terminals(workbooks))
+    rewound = Rewound.to_before(dates[0], run)
+    every_date = {*dates, *rewound.dates}
+    return apply_terminal_snapshots(run, rewound, rows.union(rewound.rows), every_date)
 
 
-def _load_transactions(run: Run, lines: DataFrame, file_dt: date) -> datetime | None:
+def _load_transactions(run: Run, lines: DataFrame, dates: list[date]) -> datetime | None:
     """Append transactions, late rows and repeats included. The newest one's day is the mark."""
-    staged = accepted(stage_transactions(run, lines)).select(*model.TRANSACTION_COLUMNS)
-    store = partial(run.store_delivery, TRANSACTIONS, file_dt, staged)
-    _, day = concurrently(run.spark, [store, partial(latest_day, staged)])
-    return _midnight(day or latest_day(run.read(TRANSACTIONS)))
+    staged = run.signed(accepted(stage_transactions(run, lines)))
+    newest = Newest(staged.select(*model.TRANSACTION_COLUMNS, *model.ORIGIN_COLUMNS), "trans_date")
+    run.store(TRANSACTIONS, newest.rows)
+    day = newest.value() or latest_day(run.read(TRANSACTIONS))
+    return day and start_of(day)
 
 
-def _load_blacklist(run: Run, workbooks: DataFrame, file_dt: date) -> datetime:
-    """Append the passports that were not listed before this delivery. Nothing is removed."""
-    staged = accepted(stage_blacklist(run, workbooks))
-    earlier = list(takewhile(lambda loaded: loaded != file_dt, run.archived(BLACKLIST)))
-    unseen = unseen_entries(staged, run.partitioned(BLACKLIST, earlier))
-    run.store_delivery(BLACKLIST, file_dt, unseen)
-    return start_of(file_dt)
+def _load_blacklist(run: Run, workbooks: DataFrame, dates: list[date]) -> datetime:
+    """Append the passports that were not listed before their delivery. Nothing is removed."""
+    staged = run.signed(accepted(stage_blacklist(run, workbooks)))
+    listings = staged.select(*model.BLACKLIST_COLUMNS, *model.ORIGIN_COLUMNS)
+    unseen = (unseen_in_turn if len(dates) > 1 else unseen_entries)(listings, run.read(BLACKLIST))
+    land = partial(run.land, model.BLACKLIST_FEED, listings)
+    concurrently(run.spark, [land, partial(run.store, BLACKLIST, unseen)])
+    return start_of(dates[-1])
 
 
-# Each of these stores a delivery's contents and returns the table's new mark.
-_FEED_LOADS: dict[Feed, Callable[[Run, DataFrame, date], datetime | None]] = {
+# Each of these stores the contents of some dates' files and returns the table's new mark.
+_FEED_LOADS: dict[Feed, Callable[[Run, DataFrame, list[date]], datetime | None]] = {
     model.TRANSACTIONS_FEED: _load_transactions,
     model.TERMINALS_FEED: _load_terminals,
     model.BLACKLIST_FEED: _load_blacklist,
@@ -167,22 +194,18 @@ def write_report(
     the day of the newest hit found, counting those in the look-back before the first day.
     """
     since = (start_of(first_day) - thresholds.lookback).date() if first_day else date.min
-    transactions = lookback_slice(run.transactions_reaching(since), first_day, last_day, thresholds)
+    transactions = run.partitioned(TRANSACTIONS, reaching=since)
+    transactions = lookback_slice(transactions, first_day, last_day, thresholds)
     found = report_rows(transactions, Histories.read(run), run.read(BLACKLIST), thresholds)
+    newest = Newest(found, "report_dt")
     # Sorting first samples its input, which would otherwise evaluate the rules twice.
-    hits = materialize(found, "hits")
-    hit_days = {row.report_dt for row in hits.select("report_dt").distinct().collect()}
-    emptied = [
-        day
-        for day in run.report_days()
-        if (first_day or day) <= day <= (last_day or day) and day not in hit_days
-    ]
-    run.store_report(in_report_order(within_days(hits, first_day, last_day)), emptied)
-    run.loaded(REPORT, _midnight(max(hit_days, default=None)))
+    hits = materialize(newest.rows, "hits")
+    run.store_report(in_report_order(within_days(hits, first_day, last_day)))
+    run.loaded(REPORT, newest.value(), first_day, last_day)
 
 
-def _midnight(day: date | None) -> datetime | None:
-    return day and start_of(day)
+def _skipped(planned: DataFrame) -> DataFrame:
+    return rejected(planned.withColumnRenamed(SKIP_REASON, REJECT_REASON))
 
 
 def _stage(run: Run, table: str, judged: DataFrame) -> DataFrame:
@@ -197,11 +220,10 @@ def _merge(
     dimension: Dimension,
     deletions: Deletions | None,
     revive: bool = False,
-) -> DataFrame:
-    """Store the merged history and quarantine the changes that had to be skipped."""
+) -> datetime:
+    """Store the merged history, quarantine the skipped changes, and return the newest start."""
     table = dimension.history_table
     history = run.read(table)
     planned = materialize(plan_changes(history, staged, dimension, deletions, revive), "changes")
-    skipped = rejected(planned.withColumnRenamed(SKIP_REASON, REJECT_REASON))
     store = partial(run.store_history, table, apply_changes(history, planned, dimension))
-    return concurrently(run.spark, [store, partial(run.quarantine, table, skipped)])[0]
+    return concurrently(run.spark, [store, partial(run.quarantine, table, _skipped(planned))])[0]

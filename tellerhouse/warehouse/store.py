@@ -2,17 +2,18 @@
 
 ====================================  =========================================================
 ``dim_*_hist/run=N``                  the whole history as run N left it
-``fact_*/file_dt=D``                  the rows of one delivery; transactions also by ``trans_day``
-``stg_*``                             replaced by every load
-``rep_fraud/report_dt=D``             one day's report
+``fact_*/run=N``                      the rows that run N added; transactions by ``trans_day``
+``rep_fraud/run=N/report_dt=D``       the report days that run N wrote
+``files_<feed>/run=N``                the files that run N consumed
+``rows_<feed>/run=N``                 the rows of its workbooks, for when they must be reapplied
 ``quarantine/run=N/step=S``           rows that were not loaded, with the reason
+``stg_*``                             replaced by every load
 ``meta_dwh/run=N``                    the marks after run N
 ====================================  =========================================================
 
-A run reads what the runs before it left and writes its marks last. Each mark names the run and the
-delivery that loaded its table, so that one small write also publishes the new histories and
-archives the deliveries. A run that stops earlier is simply done again, under the same number and
-into the same folders.
+A run reads what the runs before it left, writes to folders of its own, and stores its marks last.
+Readers follow the marks, so that one small write publishes the tables and the report and counts
+the files as consumed. A run that stops earlier is simply done again, under the same number.
 """
 
 from __future__ import annotations
@@ -29,13 +30,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerhouse import model, storage
+from tellerhouse.functions.columns import any_of
 from tellerhouse.functions.temporal import day_of, start_of
-from tellerhouse.model import DAY_COLUMN, MARKS, REPORT, SEED_MARK, TRANSACTIONS, WAREHOUSE_SCHEMAS
-from tellerhouse.operators.marks import history_mark, latest_day
+from tellerhouse.model import (
+    BLACKLIST,
+    DAY_COLUMN,
+    MARKS,
+    ORIGIN_COLUMNS,
+    REPORT,
+    REPORT_POSITION,
+    SEED_MARK,
+    TRANSACTIONS,
+    WAREHOUSE_SCHEMAS,
+    Feed,
+)
+from tellerhouse.operators.marks import Newest, history_mark, latest_day
 from tellerhouse.operators.validation import REJECT_REASON
-from tellerhouse.sources.inbox import Delivery
+from tellerhouse.sources.inbox import Inbox
 from tellerhouse.sources.tables import Tables
-from tellerhouse.storage import NULL_PARTITION
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.facts import write_by_day
 
@@ -44,16 +56,29 @@ QUARANTINE_SCHEMA = model.schema(
     reject_reason=model.TEXT, file_path=model.TEXT, row_no=model.LONG, record=model.TEXT
 )
 
+_LANDED_COLUMNS = {
+    model.TERMINALS_FEED: {"row_no": model.INT, **model.TERMINALS.columns},
+    model.BLACKLIST_FEED: model.BLACKLIST_COLUMNS,
+}
+
 
 class Mark(NamedTuple):
-    """How far a table is loaded, and by which run and delivery. Run 0 is the opening state."""
+    """How far a table is loaded, and by which run. The opening state's marks have no run time.
+
+    The days span the dates of the files that the run consumed, if any. For the report they span
+    the days that it rebuilt, and may be open. A run that backed a delivery out names its date.
+    """
 
     table_name: str
     max_update_dt: datetime
     run_no: int = 0
     run_time: datetime | None = None
-    file_dt: date | None = None
-    files: int | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+    withdrawn_dt: date | None = None
+
+    def spans(self, day: date) -> bool:
+        return (self.first_day or day) <= day <= (self.last_day or day)
 
 
 @dataclass(frozen=True)
@@ -68,16 +93,21 @@ class Warehouse:
     root: str
     base: Tables | None = None
 
-    def create(self, existing: Mapping[str, DataFrame] | None = None) -> None:
+    def create(
+        self, existing: Mapping[str, DataFrame] | None = None, replace: bool = False
+    ) -> None:
         """Create all tables, copy the ``existing`` histories and facts in, and seed the marks.
 
-        This can be repeated until the first run has finished; a loaded warehouse is never reset.
+        Repeating this gives the same state. Once a run has finished that takes ``replace``; the
+        earlier runs' folders are then left in place, but are never read again.
         """
-        if self.current().last_run:
+        state = self.current()
+        is_loaded = state.last_run > state.opening_run
+        if is_loaded and not replace:
             raise ValueError(f"{self.root} already holds loaded data")
         if existing and self.base:
             raise ValueError("Existing tables are either copied or read in place, not both")
-        opening = Run(self, [], number=0, time=None)
+        opening = Run(self, [], number=state.last_run + is_loaded, time=None)
         tasks = [
             partial(opening.create_table, table, (existing or {}).get(table))
             for table in WAREHOUSE_SCHEMAS
@@ -90,16 +120,18 @@ class Warehouse:
         """The warehouse as its finished runs left it."""
         if not storage.exists(self.spark, self.path(MARKS)):
             return Snapshot(self, [])
-        rows = self.scan(MARKS, WAREHOUSE_SCHEMAS[MARKS]).select(*Mark._fields).collect()
-        return Snapshot(self, sorted({Mark(*row) for row in rows}, key=lambda mark: mark.run_no))
+        marks = {Mark(*row) for row in self.scan(MARKS, WAREHOUSE_SCHEMAS[MARKS]).collect()}
+        opening_run = Snapshot(self, marks).opening_run
+        since_opening = (mark for mark in marks if mark.run_no >= opening_run)
+        return Snapshot(self, sorted(since_opening, key=lambda mark: mark.run_no))
 
     def read(self, table: str) -> DataFrame:
         """A table as the last finished run left it."""
         return self.current().read(table)
 
     def quarantined(self) -> DataFrame:
-        """Every row that a load turned away, with its ``run`` and ``step``."""
-        return self.scan(QUARANTINE, _extend(QUARANTINE_SCHEMA, run=model.INT, step=model.TEXT))
+        """Every row that a finished run turned away, with its ``run`` and ``step``."""
+        return self.current().quarantined()
 
     def begin(self, run_time: datetime) -> Run:
         """Start the next run. Its time may become a version's start, so it is cut to the second."""
@@ -118,12 +150,11 @@ class Warehouse:
 
     def reopen(self) -> Run:
         """Start the last run anew. Its marks are withdrawn first, as if it had never finished."""
-        log = self.current().log
-        if not log or not log[-1].run_no:
+        state = self.current()
+        if state.last_run == state.opening_run:
             raise ValueError("There is no run to reopen")
-        number, time = log[-1].run_no, log[-1].run_time
-        self.write(self.empty(MARKS), MARKS, f"run={number}")
-        return Run(self, [mark for mark in log if mark.run_no < number], number, time)
+        self.write(self.empty(MARKS), MARKS, f"run={state.last_run}")
+        return Run(self, state.before(state.last_run).log, state.last_run, state.log[-1].run_time)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -131,6 +162,11 @@ class Warehouse:
     def empty(self, table: str) -> DataFrame:
         return storage.small_table(self.spark, [], WAREHOUSE_SCHEMAS[table])
 
+    def folders(self, table: str, pattern: str) -> list[str]:
+        """The folders of a table that match a glob pattern, relative to the table."""
+        paths = storage.matching(self.spark, self.path(table), pattern)
+        return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths]
+
     def scan(self, table: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
         """The given folders of a table, or all that it has."""
         path = self.path(table)
@@ -139,7 +175,7 @@ class Warehouse:
         if not folders:
             return storage.small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*[self.path(table, folder) for folder in folders])
+        return reader.parquet(*[self.path(table, name) for name in folders]).select(schema.names)
 
     def write(self, rows: DataFrame, *parts: str) -> None:
         """Replace the contents of one of the warehouse's own folders."""
@@ -149,30 +185,39 @@ class Warehouse:
 class Snapshot:
     """The tables that a list of marks, oldest first, describes."""
 
-    def __init__(self, warehouse: Warehouse, log: list[Mark]) -> None:
+    def __init__(self, warehouse: Warehouse, log: Iterable[Mark]) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.log = list(log)
+        self.opening_run = max((mark.run_no for mark in self.log if not mark.run_time), default=0)
+        self.last_run = max((mark.run_no for mark in self.log), default=0)
 
-    @property
-    def last_run(self) -> int:
-        return max((mark.run_no for mark in self.log), default=0)
+    def before(self, run_no: int) -> Snapshot:
+        """The warehouse as a run found it."""
+        return Snapshot(self.warehouse, (mark for mark in self.log if mark.run_no < run_no))
 
     def mark(self, table: str) -> Mark:
         """A table's newest mark. Before its first load, that is derived from its opening rows."""
         if table not in self._newest_marks():
-            self.log.append(Mark(table, self._opening_mark(table)))
+            self.log.append(Mark(table, self._opening_mark(table), self.opening_run))
         return self._newest_marks()[table]
 
-    def archived(self, table: str) -> list[date]:
-        """The dates of the deliveries loaded into a table, in the order of their first load."""
-        dates = (mark.file_dt for mark in self.log if mark.table_name == table and mark.file_dt)
-        return list(dict.fromkeys(dates))
+    def loads(self, table: str) -> list[Mark]:
+        """The marks of all the runs that have changed a table, oldest first."""
+        return [mark for mark in self.log if mark.table_name == table and mark.run_time]
+
+    def files(self, feed: Feed) -> DataFrame:
+        """A feed's consumed files, as ``ORIGIN_COLUMNS`` and whether they were ``withdrawn``."""
+        return self._delivered(f"files_{feed.name}", {}, self.loads(feed.target_table))
 
-    def pending(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
-        """The deliveries that were never loaded, or have gained a file since they were."""
-        loaded = {(mark.table_name, mark.file_dt): mark.files for mark in self.log}
-        return [d for d in deliveries if d.files > loaded.get((d.feed.target_table, d.file_dt), 0)]
+    def pending(self, inbox: Inbox, feed: Feed) -> DataFrame:
+        """The ``file_path`` and ``file_dt`` of a feed's files that no run has consumed."""
+        return inbox.feed_files(feed).join(self.files(feed), "file_path", "left_anti")
+
+    def landed(self, feed: Feed, since_run: int = 0) -> DataFrame:
+        """The kept rows of a feed's workbooks, apart from withdrawn ones."""
+        marks = [mark for mark in self.loads(feed.target_table) if mark.run_no >= since_run]
+        return _in_force(self._delivered(f"rows_{feed.name}", _LANDED_COLUMNS[feed], marks))
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared columns."""
@@ -180,37 +225,50 @@ class Snapshot:
         if table in model.FACT_TABLES:
             return self.partitioned(table).select(schema.names)
         if table in model.HISTORY_TABLES:
-            run_no = self._newest_marks().get(table, Mark(table, SEED_MARK)).run_no
-            if warehouse.base and not run_no:
+            runs = [mark.run_no for mark in self.loads(table)]
+            if warehouse.base and not runs:
                 return warehouse.base.read(table)
-            return warehouse.scan(table, schema, [f"run={run_no}"]).select(schema.names)
+            return warehouse.scan(table, schema, [f"run={max(runs, default=self.opening_run)}"])
         if table == MARKS:
             return storage.small_table(self.spark, self._newest_marks().values(), schema)
         if table == REPORT:
-            return warehouse.scan(table, schema)
+            return self.report().select(schema.names)
         return self._staged(table, schema).where(~F.col("rejected")).select(schema.names)
 
-    def partitioned(self, table: str, deliveries: Collection[date] | None = None) -> DataFrame:
-        """A fact table with its partition columns, and optionally only some of its deliveries.
+    def partitioned(self, table: str, reaching: date = date.min) -> DataFrame:
+        """A fact table with its partition column and ``ORIGIN_COLUMNS``, null for opening rows.
 
-        The opening rows are always included; their ``file_dt`` is null.
+        Loads that end before the day ``reaching`` are not so much as listed.
         """
-        deliveries = self.archived(table) if deliveries is None else deliveries
-        base = self.warehouse.base
-        schema = _extend(WAREHOUSE_SCHEMAS[table], file_dt=model.DATE)
-        derived = {"file_dt": F.lit(None).cast(model.DATE)}
+        columns = {field.name: field.dataType for field in WAREHOUSE_SCHEMAS[table]}
+        derived = {name: F.lit(None).cast(kind) for name, kind in ORIGIN_COLUMNS.items()}
+        marks = self.loads(table)
         if table == TRANSACTIONS:
-            schema = _extend(schema, **{DAY_COLUMN: model.DATE})
-            derived[DAY_COLUMN] = day_of("trans_date")
-        own = list(deliveries) if base else [NULL_PARTITION, *deliveries]
-        rows = self.warehouse.scan(table, schema, [f"file_dt={value}" for value in own])
-        return base.read(table).withColumns(derived).unionByName(rows) if base else rows
-
-    def transactions_reaching(self, day: date) -> DataFrame:
-        """The transactions, without so much as listing the deliveries that end before a day."""
-        marks = (mark for mark in self.log if mark.table_name == TRANSACTIONS and mark.file_dt)
-        recent = {mark.file_dt for mark in marks if mark.max_update_dt.date() >= day}
-        return self.partitioned(TRANSACTIONS, recent)
+            columns[DAY_COLUMN], derived[DAY_COLUMN] = model.DATE, day_of("trans_date")
+            marks = [m for m in marks if m.max_update_dt.date() >= reaching or m.withdrawn_dt]
+        rows = _in_force(self._delivered(table, columns, marks))
+        if self.warehouse.base:
+            return self.warehouse.base.read(table).withColumns(derived).unionByName(rows)
+        return self.warehouse.scan(table, rows.schema, [f"run={self.opening_run}"]).union(rows)
+
+    def report(self) -> DataFrame:
+        """Each day's report from the last run that rebuilt that day, with ``REPORT_POSITION``."""
+        newest_first = self.loads(REPORT)[::-1]
+
+        def is_current(folder: str) -> bool:
+            run_no, day = (part.partition("=")[2] for part in folder.split("/"))
+            authors = (mark.run_no for mark in newest_first if mark.spans(date.fromisoformat(day)))
+            return next(authors, None) == int(run_no)
+
+        folders = list(filter(is_current, self.warehouse.folders(REPORT, "run=*/report_dt=*")))
+        schema = _extend(WAREHOUSE_SCHEMAS[REPORT], **{REPORT_POSITION: model.LONG})
+        return self.warehouse.scan(REPORT, schema, folders)
+
+    def quarantined(self) -> DataFrame:
+        """Every row that the runs turned away, with its ``run`` and ``step``."""
+        schema = _extend(QUARANTINE_SCHEMA, run=model.INT, step=model.TEXT)
+        rows = self.warehouse.scan(QUARANTINE, schema)
+        return rows.where(F.col("run").between(self.opening_run + 1, self.last_run))
 
     def inventory(self, tables: Collection[str]) -> DataFrame:
         """Each table's ``row_count`` and, if it has one, its stored mark."""
@@ -226,6 +284,19 @@ class Snapshot:
             "table_name", F.zeroifnull("count").alias("row_count"), "max_update_dt"
         )
 
+    def ledger(self) -> DataFrame:
+        """Each consumed file with its feed, date and run, and its ``stored_rows`` of facts."""
+
+        def entries(feed: Feed) -> DataFrame:
+            files, stored_rows = self.files(feed), F.lit(None).cast(model.LONG)
+            if feed.target_table in model.FACT_TABLES:
+                counts = self.partitioned(feed.target_table).groupBy("file_path").count()
+                files, stored_rows = files.join(counts, "file_path", "left"), F.zeroifnull("count")
+            columns = ["file_path", "file_dt", "run_no", stored_rows.alias("stored_rows")]
+            return files.select(F.lit(feed.name).alias("feed"), *columns)
+
+        return reduce(DataFrame.union, map(entries, model.FEEDS))
+
     def _newest_marks(self) -> dict[str, Mark]:
         return {mark.table_name: mark for mark in self.log}
 
@@ -235,6 +306,21 @@ class Snapshot:
         day = latest_day(self.read(table)) if table == TRANSACTIONS else None
         return start_of(day) if day else SEED_MARK
 
+    def _delivered(self, table: str, columns: Mapping, marks: list[Mark]) -> DataFrame:
+        """What some runs stored from their files, and whether a later one has ``withdrawn`` it."""
+        withdrawals = [mark for mark in marks if mark.withdrawn_dt]
+        runs = [mark.run_no for mark in marks if mark.first_day]
+        if table == BLACKLIST and withdrawals:
+            # Withdrawing a list lets later listings in, so that run stores all of them anew.
+            runs = [withdrawals[-1].run_no, *[n for n in runs if n > withdrawals[-1].run_no]]
+        hits = [
+            (F.col("file_dt") == mark.withdrawn_dt) & (F.col("run_no") < mark.run_no)
+            for mark in withdrawals
+        ]
+        schema = model.schema(**columns, **ORIGIN_COLUMNS)
+        rows = self.warehouse.scan(table, schema, [f"run={run_no}" for run_no in runs])
+        return rows.withColumn("withdrawn", any_of([F.lit(False), *hits]))
+
     def _staged(self, table: str, schema: StructType) -> DataFrame:
         # A write that failed leaves no files, which must not pass for a source without rows.
         if not storage.exists(self.spark, self.warehouse.path(table, "_SUCCESS")):
@@ -249,23 +335,35 @@ class Run(Snapshot):
         self, warehouse: Warehouse, log: list[Mark], number: int, time: datetime | None
     ) -> None:
         super().__init__(warehouse, log)
-        self.number = number
+        self.number = self.last_run = number
         self.time = time
+        self.folder = f"run={number}"
+        if time is None:
+            self.opening_run = number
 
     def create_table(self, table: str, rows: DataFrame | None) -> None:
         """Store a table's opening rows, or an empty table, and derive its mark."""
         warehouse, schema = self.warehouse, WAREHOUSE_SCHEMAS[table]
         rows = warehouse.empty(table) if rows is None else rows.to(schema)
         if table in model.HISTORY_TABLES:
-            self.store_history(table, rows)
-        elif table in model.FACT_TABLES:
-            self.store_delivery(table, NULL_PARTITION, rows)
-        elif table == REPORT:
-            warehouse.write(rows.drop("report_dt"), table, f"report_dt={NULL_PARTITION}")
+            self.loaded(table, self.store_history(table, rows))
+        elif table in model.MARKED_TABLES:
+            self.store(table, rows)
+            self.mark(table)
         else:
             self.stage(table, rows)
-        if table in model.MARKED_TABLES:
-            self.mark(table)
+
+    def claim(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """Fix the list of files that this run loads. They are consumed once it has finished."""
+        return self.store(f"files_{feed.name}", self.signed(files).select(*ORIGIN_COLUMNS))
+
+    def land(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        """Keep the rows of workbooks, and return them as stored."""
+        kept = self.signed(rows).select(*_LANDED_COLUMNS[feed], *ORIGIN_COLUMNS)
+        return self.store(f"rows_{feed.name}", kept)
+
+    def signed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_no", F.lit(self.number))
 
     def stage(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a staging table, and return the rows as stored.
@@ -273,65 +371,55 @@ class Run(Snapshot):
         Rows with a ``reject_reason`` are set aside in the same pass and are no part of the table.
         """
         is_rejected = F.isnotnull(REJECT_REASON) if REJECT_REASON in rows.columns else F.lit(False)
-        (
-            rows.withColumn("rejected", is_rejected)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .option("partitionOverwriteMode", "static")
-            .parquet(self.warehouse.path(table), mode="overwrite", partitionBy="rejected")
-        )
+        path = self.warehouse.path(table)
+        storage.write_partitioned(rows.withColumn("rejected", is_rejected), path, "rejected")
         return self._staged(table, rows.schema).drop("rejected")
 
-    def quarantine(self, step: str, rows: DataFrame) -> None:
-        """Keep rows that are not loaded, with their ``reject_reason``."""
-        self.warehouse.write(
-            _quarantine_records(rows), QUARANTINE, f"run={self.number}", f"step={step}"
-        )
-
-    def store_history(self, table: str, history: DataFrame) -> DataFrame:
-        """Store this run's version of a history, and return it as stored."""
-        folder = f"run={self.number}"
-        self.warehouse.write(history, table, folder)
-        return self.warehouse.scan(table, history.schema, [folder]).select(history.columns)
+    def quarantine(self, step: str, rows: DataFrame, unless_in: Collection[int] = ()) -> None:
+        """Keep rows that are not loaded, with their ``reject_reason``, unless some runs have."""
+        records = _quarantine_records(rows)
+        if unless_in:
+            folders = [f"run={run_no}/step={step}" for run_no in unless_in]
+            records = records.exceptAll(self.warehouse.scan(QUARANTINE, QUARANTINE_SCHEMA, folders))
+        self.warehouse.write(records, QUARANTINE, self.folder, f"step={step}")
 
-    def store_delivery(self, table: str, file_dt: date | str, rows: DataFrame) -> None:
-        """Store one delivery's facts, in place of any earlier attempt at the same delivery."""
-        folder = f"file_dt={file_dt}"
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store this run's part of a table, over any earlier attempt, and return it as stored."""
         if table == TRANSACTIONS:
-            write_by_day(rows, self.warehouse.path(table, folder), "overwrite", in_time_order=True)
-        else:
-            self.warehouse.write(rows, table, folder)
-
-    def store_report(self, rows: DataFrame, emptied: Collection[date]) -> None:
-        """Replace the report days that occur in ``rows``, and clear the ``emptied`` ones."""
-        (
-            rows.select(F.lit(self.number).alias("run_no"), *model.REPORT_COLUMNS)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.warehouse.path(REPORT), mode="overwrite", partitionBy="report_dt")
-        )
-        nothing = self.warehouse.empty(REPORT).drop("report_dt")
-        for day in emptied:
-            self.warehouse.write(nothing, REPORT, f"report_dt={day}")
-
-    def report_days(self) -> list[date]:
-        """The days for which a report is stored."""
-        folders = storage.matching(self.spark, self.warehouse.path(REPORT, "report_dt=*"))
-        days = (folder.rpartition("=")[2] for folder in folders)
-        return [date.fromisoformat(day) for day in days if day != NULL_PARTITION]
-
-    def loaded(self, table: str, mark: datetime | None, delivery: Delivery | None = None) -> None:
-        """Note that a table is stored. Without a new ``mark``, the old one stays."""
+            path = self.warehouse.path(table, self.folder)
+            return write_by_day(rows, path, "overwrite", in_time_order=True)
+        self.warehouse.write(rows, table, self.folder)
+        return self.warehouse.scan(table, rows.schema, [self.folder])
+
+    def store_history(self, table: str, history: DataFrame) -> datetime:
+        """Store this run's version of a history, and return the start of its newest version."""
+        newest = Newest(history, "effective_from")
+        self.warehouse.write(newest.rows, table, self.folder)
+        return newest.value() or SEED_MARK
+
+    def store_report(self, sorted_rows: DataFrame) -> None:
+        """Store this run's report days. Its mark says which days they replace."""
+        rows = self.signed(sorted_rows).withColumn(REPORT_POSITION, F.monotonically_increasing_id())
+        storage.write_partitioned(rows, self.warehouse.path(REPORT, self.folder), "report_dt")
+
+    def loaded(self, table: str, mark: datetime | None, *days: date | None, **more: date) -> None:
+        """Note that a table is stored, with the dates of ``Mark``. A mark of None stays put."""
         value = mark or self.mark(table).max_update_dt
-        origin = (delivery.file_dt, delivery.files) if delivery else ()
-        self.log.append(Mark(table, value, self.number, self.time, *origin))
+        self.log.append(Mark(table, value, self.number, self.time, *days, **more))
 
     def finish(self, tables: Collection[str] = ()) -> None:
-        """Store the marks in one file, and thereby make this run's loads count.
+        """Store the marks in one file, and thereby make this run's loads count, if it made any.
 
         The marks of ``tables`` are included even if no run has loaded them yet.
         """
         for table in tables:
             self.mark(table)
-        self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, f"run={self.number}")
+        if any(mark.run_no == self.number for mark in self.log):
+            self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, self.folder)
+
+
+def _in_force(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("withdrawn")).drop("withdrawn")
 
 
 def _quarantine_records(rows: DataFrame) -> DataFrame:

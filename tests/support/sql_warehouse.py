@@ -40,6 +40,11 @@ class SqlWarehouse:
             self.load(table, delivery_no)
         return self.rows(f"FROM {table}")
 
+    def report_after_all_feeds(self) -> list[tuple]:
+        for table in FEED_LOADS:
+            self.load_all(table)
+        return self.rows(fraud_sql.WHOLE_REPORT)
+
     def run(self, number: int) -> tuple[date, list[tuple]]:
         """Do a daily run, and return its report day and its report."""
         for table, statement in SOURCE_LOADS.items() if number == 1 else ():

@@ -49,6 +49,14 @@ def test_terminal_snapshots_in_batch_and_as_a_stream(scenarios):
     for_each(scenarios, check)
 
 
+def test_the_streamed_report_is_that_of_the_loaded_tables(scenarios):
+    def check(scenario):
+        expected = SqlWarehouse(scenario).report_after_all_feeds()
+        assert_same_rows(scenario.run(streams.stream_fraud_report), expected)
+
+    for_each(scenarios, check)
+
+
 def test_blacklist_load(scenarios):
     def check(scenario):
         expected = SqlWarehouse(scenario).load_all(BLACKLIST)

@@ -8,7 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tellerhouse.model import BLACKLIST_FEED, FEEDS, LINES, TRANSACTION_COLUMNS, TRANSACTIONS_FEED
+from tellerhouse.model import (
+    BLACKLIST_FEED,
+    FEEDS,
+    LINES,
+    TERMINALS_FEED,
+    TRANSACTION_COLUMNS,
+    TRANSACTIONS_FEED,
+)
 from tellerhouse.plans.bank import Bank
 from tellerhouse.sources.delimited import parse_transactions
 from tellerhouse.sources.inbox import FolderInbox
@@ -25,6 +32,9 @@ def test_deliveries_are_ordered_by_date_and_strays_have_no_number(spark, tmp_pat
         "a/transactions_31012024.txt": ("transactions", date(2024, 1, 31), 1),
         "b +%/v1.2_transactions_31012024.csv": ("transactions", date(2024, 1, 31), 1),
         "b +%/terminals_29022024": ("terminals", date(2024, 2, 29), 1),
+        "_b/transactions_31012024.txt": ("transactions", date(2024, 1, 31), 1),
+        "a/_transactions_01022024.txt": ("transactions", date(2024, 2, 1), 2),
+        "terminals_no_transactions_29022024.xlsx": ("terminals", date(2024, 2, 29), 1),
         "transactions_31022024.txt": ("transactions", None, None),
         "transactions_01010000.txt": ("transactions", None, None),
         "transactions_101022024.txt": ("transactions", None, None),
@@ -45,16 +55,27 @@ def test_a_folder_reads_like_the_landed_tables(spark, messy, messy_tables, tmp_p
     in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     folder = FolderInbox(in_small_blocks, write_files(tmp_path, inbox_files(messy_tables)))
     landed = Bank(spark, messy.folder).inbox
-    for file_dt in (None, date(2024, 3, 2)):
-        expected = landed.read(feed, file_dt).drop("modified_at")
+    for dates in ([], [date(2024, 2, 29), date(2024, 3, 2)]):
+        expected = landed.read(feed, *dates).drop("modified_at")
         # The text reader consumes a byte-order mark, which can only precede the header.
         expected = expected.replace("\N{BYTE ORDER MARK}header", "header")
-        assert_same_rows(folder.read(feed, file_dt), expected)
+        assert_same_rows(folder.read(feed, *dates), expected)
+
+
+def test_files_that_spark_hides_are_read_all_the_same(spark, tmp_path):
+    texts = [f"{start}transactions_15012024.txt" for start in ("", "_b/", "a b/_", ".", "_k=v/")]
+    books = {"terminals_no_transactions_15012024.xlsx": b"PK", "_terminals_15012024.xlsx": b"PK"}
+    books["_empty/terminals_15012024.xlsx"] = b""
+    files = dict.fromkeys(texts, "h\r\né\r\rlast".encode()) | books
+    inbox = FolderInbox(spark, write_files(tmp_path / "in box", files))
+    lines = [(path, *line) for path in texts for line in enumerate(["h", "é", "", "last"], 1)]
+    assert_same_rows(inbox.read(TRANSACTIONS_FEED).drop("file_dt"), lines)
+    assert_same_rows(inbox.read(TERMINALS_FEED).drop("file_dt"), books.items())
 
 
 def test_an_empty_inbox_has_no_deliveries_and_a_missing_one_fails(spark, tmp_path):
     assert FolderInbox(spark, str(tmp_path)).delivery_dates(BLACKLIST_FEED) == []
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         FolderInbox(spark, str(tmp_path / "missing")).delivery_dates(BLACKLIST_FEED)
 
 

@@ -15,14 +15,17 @@ from tellerhouse.model import CLIENTS, LINES, TERMINALS, TRANSACTIONS, VERDICTS,
 from tellerhouse.plans import fraud_sql, staging_sql, streams_sql
 from tellerhouse.plans.bank import Bank, end_as_text
 from tellerhouse.sources.inbox import FolderInbox
+from tellerhouse.streaming import tables
 from tellerhouse.streaming.activity import CardSessions, RejectWindows
 from tellerhouse.streaming.alerts import AmountProbingAlerts, CityChangeAlerts, DocumentAlerts
 from tellerhouse.streaming.histories import ChangeHistory, TerminalHistory
 from tellerhouse.streaming.ingest import NewTransactions, TransactionIngest
-from tellerhouse.streaming.job import RevisableTable
+from tellerhouse.streaming.report import LiveReport, all_feeds
+from tellerhouse.streaming.tables import ByKey, Log, RevisableTable
 from tellerhouse.streaming.verdicts import VerdictMatching, interleave
-from tests.support.banks import Scenario, assert_same_rows, started_early, write_table
+from tests.support.banks import Scenario, assert_same_rows, started_early, write_table, write_tables
 from tests.support.inboxes import inbox_files, write_files
+from tests.support.rows import ALWAYS, at, transaction
 from tests.support.sql_warehouse import SqlWarehouse
 
 BATCHES = 3
@@ -67,6 +70,8 @@ class RoughRide:
 
 
 def withdrew_rows(table: RevisableTable) -> bool:
+    """Whether any row was taken back, of which a plain Parquet reader must see no trace."""
+    assert_same_rows(table.spark.read.parquet(table.path).drop(table.layout.name), table.read())
     return not table.revisions.read().where("copies < 0").isEmpty()
 
 
@@ -78,13 +83,35 @@ def workbooks_apply_in_date_order(ride: RoughRide):
 
 
 def client_changes_merge_in_time_order(ride: RoughRide):
-    job = ride.on_tables([CLIENTS.source_table], ChangeHistory, CLIENTS, ride.bank.history(CLIENTS))
+    opening = ride.bank.history(CLIENTS)
+    job = ride.on_tables([CLIENTS.source_table], ChangeHistory, CLIENTS, opening, 12)
+    assert withdrew_rows(job.history)
     expected = ride.messy.sql(streams_sql.CLIENTS_AFTER_EVERY_CHANGE)
     assert_same_rows(end_as_text(job.result()), expected)
     reasons = job.quarantine.read().select("reject_reason").distinct()
     assert_same_rows(reasons, zip(["no_key", "too_long", "conflict"]))
 
 
+def late_files_revise_the_report(ride: RoughRide):
+    opening = ride.bank.transactions, ride.bank.histories, ride.bank.blacklist
+    job = ride.on_tables([LINES, WORKBOOKS], LiveReport, *opening, combine=all_feeds)
+    assert_same_rows(job.result(), SqlWarehouse(ride.messy).report_after_all_feeds())
+
+
+def a_late_transaction_clears_the_next_day_s_report(ride: RoughRide):
+    cities = [(name, "ATM", name, None, *ALWAYS) for name in "XY"]
+    uses = [(14, "23:50", "X"), (15, "00:10", "Y"), (17, "10:00", "X"), (17, "10:01", "Y")]
+    facts = [transaction(None, at(clock, day), terminal=name) for day, clock, name in uses]
+    folder = write_tables(ride.folder, {TERMINALS.history_table: cities, TRANSACTIONS: facts})
+    bank, arrivals = Bank(ride.bank.spark, folder), Bank(ride.bank.spark, f"{folder}/arrivals")
+    job = LiveReport(bank.spark, f"{folder}/job", bank.transactions, bank.histories, bank.blacklist)
+    for line, days in [("", [15, 17]), (";2024-01-14 23:55:00;;C1;;;Y", [14, 17])]:
+        path = Path(arrivals.folder, f"{LINES}.parquet", f"{days[0]}.parquet")
+        write_table(path, LINES, [("transactions_18012024.txt", 2, line)])
+        report = job.drain(all_feeds(arrivals.stream(LINES), bank.stream(WORKBOOKS)))
+        assert_same_rows(report.selectExpr("day(report_dt)"), zip(days))
+
+
 def documents_are_judged_as_of_each_transaction(ride: RoughRide):
     job = ride.on_tables([TRANSACTIONS], DocumentAlerts, ride.bank.histories, ride.bank.blacklist)
     assert_same_rows(job.result(), ride.messy.sql(streams_sql.DOCUMENT_ALERTS))
@@ -138,6 +165,8 @@ def real_files_land_exactly_once(ride: RoughRide):
 
 
 CASES = [
+    late_files_revise_the_report,
+    a_late_transaction_clears_the_next_day_s_report,
     workbooks_apply_in_date_order,
     client_changes_merge_in_time_order,
     documents_are_judged_as_of_each_transaction,
@@ -165,3 +194,14 @@ def rides(request, spark, messy, messy_tables, tmp_path_factory):
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.__name__)
 def test_stream(case, rides):
     rides[case].result()
+
+
+def test_many_batches_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCHES_PER_MERGE", 3)
+    log = Log(spark, str(tmp_path), spark.range(0).schema, ByKey("id", 1))
+    for batch_id in range(13):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(log.read(13).inputFiles()) == 3
+    for n_batches in (13, 11):
+        assert_same_rows(log.read(n_batches), zip(range(n_batches)))
+    assert_same_rows(spark.read.parquet(log.path).select("id"), log.read())

@@ -14,7 +14,7 @@ from tellerhouse.model import BLACKLIST, CARDS, MARKS, OPEN_END, REPORT, TERMINA
 from tellerhouse.sources.inbox import FolderInbox
 from tellerhouse.sources.tables import ParquetTables
 from tellerhouse.warehouse import loads
-from tellerhouse.warehouse.daily import DailyJob, load_feed
+from tellerhouse.warehouse.daily import DailyJob, load_pending
 from tellerhouse.warehouse.store import Warehouse
 from tests.support.banks import assert_same_rows, rows_of, table, write_tables
 from tests.support.inboxes import write_files
@@ -37,7 +37,19 @@ def mark(warehouse: Warehouse, name: str) -> datetime:
     return warehouse.current().mark(name).max_update_dt
 
 
-def test_creation_can_be_repeated_but_never_resets_loaded_data(spark, tmp_path):
+def two_cities(days: list[int]) -> dict[str, list[tuple]]:
+    """A card that goes back and forth between two cities four times on each of some days."""
+    return {
+        TERMINALS.history_table: [(name, "ATM", name, None, *ALWAYS) for name in "XY"],
+        TRANSACTIONS: [
+            transaction(str(n), at(f"10:0{n}:00", day), terminal="XY"[n % 2])
+            for day in days
+            for n in (3, 0, 4, 1, 2)
+        ],
+    }
+
+
+def test_creation_can_be_repeated_but_resets_loaded_data_only_on_request(spark, tmp_path):
     warehouse, cards = Warehouse(spark, str(tmp_path)), [("C1", "A1", *ALWAYS)]
     with pytest.raises(ValueError, match="create it first"):
         warehouse.begin(RUN_TIME)
@@ -50,6 +62,21 @@ def test_creation_can_be_repeated_but_never_resets_loaded_data(spark, tmp_path):
         loads.repair_dimension(run, CARDS)
     with pytest.raises(ValueError, match="loaded data"):
         warehouse.create()
+    warehouse.create(replace=True)
+    assert warehouse.read(CARDS.history_table).isEmpty()
+    assert_same_rows(warehouse.read(MARKS).select("max_update_dt"), [(model.SEED_MARK,)] * 7)
+
+
+def test_a_stopped_run_s_report_is_never_served(spark, tmp_path):
+    existing = {name: table(spark, name, rows) for name, rows in two_cities([15]).items()}
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create(existing)
+    first = rows_of(warehouse.current().inventory(model.WAREHOUSE_SCHEMAS))
+    run = warehouse.begin(RUN_TIME)
+    loads.write_report(run)
+    assert run.read(REPORT).count() == 4 and warehouse.read(REPORT).isEmpty()
+    warehouse.create(existing)
+    assert_same_rows(warehouse.current().inventory(model.WAREHOUSE_SCHEMAS), first)
 
 
 def test_a_load_stages_quarantines_and_only_then_moves_the_mark(spark, warehouse_on):
@@ -64,7 +91,7 @@ def test_a_load_stages_quarantines_and_only_then_moves_the_mark(spark, warehouse
     assert_same_rows(run.read("stg_cards"), [("new", "A2", changed), ("twice", "A2", changed)])
     assert_same_rows(run.read("stg_cards_del"), zip(["new", "twice", "", "untimed"]))
     assert_same_rows(
-        warehouse.quarantined().select("run", "step", "reject_reason"),
+        run.quarantined().select("run", "step", "reject_reason"),
         [(1, "stg_cards", "no_key"), (1, "dim_cards_hist", "several_open")],
     )
     assert mark(warehouse, CARDS.history_table) == ALWAYS[0]
@@ -105,86 +132,87 @@ def test_a_second_resync_changes_nothing_and_the_mark_stays(spark, warehouse_on,
     assert mark(warehouse, CARDS.history_table) == before
 
 
-def test_a_corrected_delivery_replaces_only_its_own_rows(spark, warehouse_on, tmp_path):
-    # The malformed line is made up for the test.
-    files = {
-        "transactions_15012024.txt": b"h\nfirst;2024-01-15 10:00:00;;;;;\nbroken line\n",
-        "transactions_16012024.txt": b"h\nlate;2024-01-15 11:00:00;;;;;\n;2024-01-16 10:00:00;;;;;",
-    }
+def test_a_replay_replaces_only_the_rows_of_its_own_files(spark, warehouse_on, tmp_path):
     warehouse = warehouse_on({TRANSACTIONS: [transaction("stored", at("09:00:00"))]})
-    inbox = FolderInbox(spark, write_files(tmp_path / "inbox", files))
-    _, newest = load_feed(warehouse, inbox, model.TRANSACTIONS_FEED, RUN_TIME)
-    assert load_feed(warehouse, inbox, model.TRANSACTIONS_FEED, RUN_TIME) == []
+    job = DailyJob(warehouse.base, FolderInbox(spark, str(tmp_path / "inbox")), warehouse)
+
+    def send(day: int, content: bytes) -> None:
+        write_files(tmp_path / "inbox", {f"transactions_{day}012024.txt": content})
+
+    # The malformed line is made up for the test.
+    send(15, b"h\nfirst;2024-01-15 10:00:00;;;;;\nbroken line\n")
+    load_pending(warehouse, job.inbox, RUN_TIME)
+    send(16, b"h\nlate;2024-01-15 11:00:00;;;;;\n;2024-01-16 10:00:00;;;;;")
+    job.run(RUN_TIME)
     assert mark(warehouse, TRANSACTIONS) == at("00:00:00", day=16)
-    assert_same_rows(
-        warehouse.quarantined().drop("run", "step"),
-        [("field_count", "transactions_15012024.txt", 3, "broken line")],
-    )
+    assert warehouse.read(MARKS).count() == 7
+    tidied = FolderInbox(spark, write_files(tmp_path / "tidied", {}))
+    with pytest.raises(ValueError, match="left the inbox"):
+        DailyJob(warehouse.base, tidied, warehouse).replay()
 
-    write_files(tmp_path / "inbox", {"transactions_16012024.txt": b"h\nundated;;;;;;\n"})
-    with warehouse.run(RUN_TIME) as run:
-        loads.load_delivery(run, inbox, newest)
+    send(16, b"h\nundated;;;;;;\n")
+    job.replay()
     ids = warehouse.read(TRANSACTIONS).select("trans_id")
     assert_same_rows(ids, zip(["stored", "first", "undated"]))
     assert mark(warehouse, TRANSACTIONS) == at("00:00:00", day=15)
+    assert_same_rows(
+        warehouse.quarantined().drop("run", "step"),
+        [("field_count", "transactions_15012024.txt", 3, "broken line")],
+    )
 
 
-def test_a_straggling_file_is_loaded_and_a_vanished_one_blocks_the_replay(
-    spark, warehouse_on, tmp_path
-):
-    def files(*senders: str) -> dict[str, bytes]:
-        line = "header\n{};2024-01-15 10:00:00;;;;;"
-        return {f"{s}/transactions_15012024.txt": line.format(s).encode() for s in senders}
+def test_each_file_loads_once_although_the_inbox_is_tidied(spark, warehouse_on, tmp_path):
+    def inbox_of(senders: str) -> FolderInbox:
+        files = {}
+        for name in senders:
+            files[f"{name}/transactions_15012024.txt"] = f"header\n{name};;;;;;".encode()
+            files[f"{name}/passport_blacklist_15012024.xlsx"] = workbook([(None, name)])
+        return FolderInbox(spark, write_files(tmp_path / senders, files))
 
-    def job(inbox: str, *senders: str) -> DailyJob:
-        folder = FolderInbox(spark, write_files(tmp_path / inbox, files(*senders)))
-        return DailyJob(warehouse.base, folder, warehouse)
+    def load(run, inbox: FolderInbox) -> None:
+        for feed in model.FEEDS:
+            loads.load_files(run, inbox, feed, run.pending(inbox, feed))
 
     terminals = [("X", "ATM", "City", None, *ALWAYS)]
     warehouse = warehouse_on({TERMINALS.history_table: terminals})
-    load_feed(warehouse, job("inbox", "early").inbox, model.TRANSACTIONS_FEED, RUN_TIME)
-    job("inbox", "early", "late").run(RUN_TIME)
-    with pytest.raises(ValueError, match="left the inbox"):
-        job("tidied", "late").replay()
-    assert_same_rows(warehouse.read(TRANSACTIONS).select("trans_id"), zip(["early", "late"]))
-    assert_same_rows(warehouse.read(TERMINALS.history_table), terminals)
-    assert warehouse.read(MARKS).count() == 7
-
-
-def test_replaying_an_older_blacklist_delivery_changes_nothing(spark, warehouse_on, tmp_path):
+    load_pending(warehouse, inbox_of("A"), RUN_TIME)
+    load(warehouse.begin(RUN_TIME), inbox_of("BC"))
+    for senders in ("B", "BC", "ABC"):
+        load_pending(warehouse, inbox_of(senders), RUN_TIME)
+    load(replay := warehouse.reopen(), inbox_of("ABC"))
+    replay.finish()
+
+    state = warehouse.current()
+    assert_same_rows(state.read(TRANSACTIONS).select("trans_id"), zip("ABC"))
+    assert_same_rows(state.read(BLACKLIST).select("passport_num"), zip("ABC"))
+    assert_same_rows(state.read(TERMINALS.history_table), terminals)
+    consumed = state.ledger().select(F.left("file_path", F.lit(1)), "run_no", "stored_rows")
+    assert_same_rows(consumed, [("A", 1, 1), ("B", 2, 1), ("C", 3, 1)] * 2)
+
+
+def test_the_oldest_list_decides_a_passport_s_dates(spark, warehouse_on, tmp_path):
     files = {
         "passport_blacklist_15012024.xlsx": workbook([("2024-01-15", "P"), ("2024-01-15", "P")]),
         "passport_blacklist_16012024.xlsx": workbook([("2024-01-01", "P"), (None, "P")]),
     }
     warehouse, inbox = warehouse_on({}), FolderInbox(spark, write_files(tmp_path / "inbox", files))
-    oldest, _ = load_feed(warehouse, inbox, model.BLACKLIST_FEED, RUN_TIME)
+    for _ in range(2):
+        load_pending(warehouse, inbox, RUN_TIME, [model.BLACKLIST_FEED])
     assert mark(warehouse, BLACKLIST) == at("00:00:00", day=16)
-    with warehouse.run(RUN_TIME) as run:
-        loads.load_delivery(run, inbox, oldest)
     expected = [("P", date(2024, 1, 15)), ("P", date(2024, 1, 15)), ("P", None)]
     assert_same_rows(warehouse.read(BLACKLIST), expected)
 
 
 def test_a_rebuilt_report_day_is_sorted_and_replaced_even_without_hits(warehouse_on):
-    def tables(days: list[int]) -> dict[str, list[tuple]]:
-        return {
-            TERMINALS.history_table: [(name, "ATM", name, None, *ALWAYS) for name in "XY"],
-            TRANSACTIONS: [
-                transaction(str(n), at(f"10:0{n}:00", day), terminal="XY"[n % 2])
-                for day in days
-                for n in (3, 0, 4, 1, 2)
-            ],
-        }
-
-    warehouse = warehouse_on(tables([14, 15, 16]))
+    warehouse = warehouse_on(two_cities([14, 15, 16]))
     with warehouse.run(RUN_TIME) as run:
         loads.write_report(run)
-    files = sorted(Path(warehouse.path(REPORT, "report_dt=2024-01-15")).glob("*.parquet"))
+    files = sorted(Path(warehouse.path(REPORT)).glob("run=1/report_dt=2024-01-15/*.parquet"))
     times = [time for file in files for time in pq.read_table(file)["event_dt"].to_pylist()]
     assert times == [at(f"10:0{n}:00") for n in range(1, 5)]
     assert mark(warehouse, REPORT) == at("00:00:00", day=16)
 
-    with warehouse_on(tables([14, 16])).run(RUN_TIME) as run:
+    with warehouse_on(two_cities([14, 16])).run(RUN_TIME) as run:
         loads.write_report(run, date(2024, 1, 14), date(2024, 1, 15))
     counts = warehouse.read(REPORT).groupBy(F.day("report_dt"), "run_no").count()
     assert_same_rows(counts, [(14, 2, 4), (16, 1, 4)])
