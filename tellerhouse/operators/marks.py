@@ -8,13 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tellerhouse.functions.columns import ColumnLike
 from tellerhouse.model import SEED_MARK
 
 
 class Newest:
     """Notes the greatest value of a time column while ``rows`` are written, to save a pass."""
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
+    def __init__(self, rows: DataFrame, column: ColumnLike) -> None:
         self._observation = Observation()
         self.rows = rows.observe(self._observation, F.max(column).cast("string").alias("newest"))
 
@@ -23,6 +24,18 @@ class Newest:
         return datetime.fromisoformat(text) if text else None
 
 
+class Dates:
+    """Likewise notes the distinct values of a date column. The calendar bounds their count."""
+
+    def __init__(self, rows: DataFrame, column: ColumnLike) -> None:
+        self._observation = Observation()
+        dates = F.collect_set(column).cast("array<string>")
+        self.rows = rows.observe(self._observation, dates.alias("dates"))
+
+    def value(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self._observation.get["dates"]))
+
+
 def latest(rows: DataFrame, column: str, otherwise: Any = None) -> Any:
     """A column's greatest value, or ``otherwise`` if it has none."""
     value = rows.agg(F.max(column)).first()[0]

@@ -20,7 +20,6 @@ from tellerhouse.functions.columns import ColumnLike, first_label
 from tellerhouse.functions.temporal import SECOND, moment, shift
 from tellerhouse.model import OPEN_END, Dimension
 from tellerhouse.operators.intervals import chain
-from tellerhouse.operators.marks import latest
 from tellerhouse.operators.ordered import previous, with_previous
 from tellerhouse.operators.skew import attach
 
@@ -60,12 +59,11 @@ class Deletions:
     estimated: bool = False
 
     @classmethod
-    def beside(cls, staged: DataFrame, live_keys: DataFrame, run_time: datetime) -> Deletions:
+    def beside(cls, newest: datetime | None, live_keys: DataFrame, run_time: datetime) -> Deletions:
         """Deletions from a source that does not say when they happened.
 
-        They take the time of the newest change seen with them, or failing that the run time.
+        They take the time of the ``newest`` change seen with them, or failing that the run time.
         """
-        newest = latest(staged, "update_dt")
         return cls(live_keys, newest or run_time, estimated=newest is None)
 
     def time_for(self, version_start: Column) -> Column:

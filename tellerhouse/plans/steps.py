@@ -26,7 +26,7 @@ from tellerhouse.model import (
 )
 from tellerhouse.operators import scd2
 from tellerhouse.operators.asof import Lookup, as_of_join
-from tellerhouse.operators.marks import history_mark, latest_day
+from tellerhouse.operators.marks import history_mark, latest, latest_day
 from tellerhouse.operators.ordered import with_previous
 from tellerhouse.operators.validation import accepted
 from tellerhouse.plans.bank import RUN_TIME, Bank
@@ -140,7 +140,8 @@ def _planned(action: str, bank: Bank, dimension: Dimension) -> DataFrame:
     source, history = bank.source(dimension), bank.history(dimension)
     judged = changes.stage_changes(source, dimension, history_mark(history))
     staged = materialize(accepted(judged), "staged")
-    deletions = scd2.Deletions.beside(staged, changes.live_keys(source, dimension), RUN_TIME)
+    newest = latest(staged, "update_dt")
+    deletions = scd2.Deletions.beside(newest, changes.live_keys(source, dimension), RUN_TIME)
     planned = scd2.plan_changes(history, staged, dimension, deletions)
     wanted = planned.where(F.col("action") == action)
     return wanted.select(*entity(dimension), "changed_at", scd2.SKIP_REASON)

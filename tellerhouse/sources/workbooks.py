@@ -66,6 +66,11 @@ def is_unreadable() -> Column:
     return F.col("row_no") == UNREADABLE_ROW
 
 
+def damaged_date() -> Column:
+    """The file's date in a row that stands for an unreadable file, and otherwise null."""
+    return F.when(is_unreadable(), F.col("file_dt"))
+
+
 def _data_rows(workbooks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Bind cells to names by position, leaving out the header and blank rows."""
     values = [

@@ -92,7 +92,8 @@ class DailyJob:
         """Do the last run again, from the state before it and with the same files."""
         state = self.warehouse.current()
         last = {mark.table_name for mark in state.log if mark.run_no == state.last_run}
-        if state.last_run == state.opening_run or not {TRANSACTIONS, REPORT} <= last:
+        is_special = state.last_run in (state.opening_run, *state.withdrawing_runs())
+        if is_special or not {TRANSACTIONS, REPORT} <= last:
             raise ValueError("The last run was not a daily run")
 
         def same_files(feed: Feed) -> DataFrame:
@@ -127,7 +128,7 @@ class DailyJob:
             concurrently(run.spark, loads, self.parallel_loads)
             write_report(run, first_day=report_day(run), thresholds=self.thresholds)
             self._announce(REPORT)
-        run.finish(MARKED_TABLES)
+            run.finish(MARKED_TABLES)
 
     def _announce(self, table: str) -> None:
         if self.on_stored:

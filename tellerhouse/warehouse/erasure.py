@@ -43,7 +43,7 @@ def erase_clients(warehouse: Warehouse, cutoff: datetime, run_time: datetime) ->
     """Erase the due clients from the history and all its older copies; return it as stored.
 
     The new history is published first and the mark stays. If the job stops while it goes through
-    the older copies, which nothing reads from then on, starting it again completes them.
+    the older copies, the one being rewritten may be left empty; starting it again does the rest.
     """
     if warehouse.base:
         raise ValueError("A base is never written to, so nothing can be erased from it")

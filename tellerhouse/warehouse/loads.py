@@ -7,6 +7,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerhouse import model
 from tellerhouse.fraud.enrich import Histories
@@ -15,7 +16,7 @@ from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
 from tellerhouse.functions.temporal import start_of
 from tellerhouse.functions.text import is_blank, too_long
 from tellerhouse.model import BLACKLIST, REPORT, TERMINALS, TRANSACTIONS, Dimension, Feed
-from tellerhouse.operators.marks import Newest, latest_day
+from tellerhouse.operators.marks import Dates, Newest, latest_day
 from tellerhouse.operators.scd2 import (
     SKIP_REASON,
     Deletions,
@@ -28,8 +29,9 @@ from tellerhouse.operators.validation import REJECT_REASON, accepted, rejected
 from tellerhouse.quality.histories import repair
 from tellerhouse.sources import changes
 from tellerhouse.sources.delimited import parse_transactions
-from tellerhouse.sources.inbox import Inbox, dates_of
+from tellerhouse.sources.inbox import Inbox
 from tellerhouse.sources.workbooks import (
+    damaged_date,
     decode_terminals,
     parse_blacklist,
     parse_terminals,
@@ -43,15 +45,23 @@ from tellerhouse.warehouse.store import Run
 from tellerhouse.warehouse.terminals import Rewound
 
 
-def stage_dimension(run: Run, source: DataFrame, dimension: Dimension) -> DataFrame:
-    """Stage the source rows changed since the mark, and all live keys. Returns the judged rows."""
+def stage_dimension(
+    run: Run, source: DataFrame, dimension: Dimension
+) -> tuple[DataFrame, Deletions]:
+    """Stage the source rows changed since the mark, and all live keys.
 
-    def stage_increment() -> DataFrame:
+    Returns the judged rows, and the deletions that go with them.
+    """
+
+    def stage_increment() -> tuple[DataFrame, datetime | None]:
         mark = run.mark(dimension.history_table).max_update_dt
-        return _stage(run, dimension.staging_table, changes.stage_changes(source, dimension, mark))
+        judged = changes.stage_changes(source, dimension, mark)
+        newest = Newest(judged, F.when(F.isnull(REJECT_REASON), F.col("update_dt")))
+        return _stage(run, dimension.staging_table, newest.rows), newest.value()
 
     stage_keys = partial(run.stage, dimension.live_keys_table, changes.live_keys(source, dimension))
-    return concurrently(run.spark, [stage_increment, stage_keys])[0]
+    (judged, newest), live_keys = concurrently(run.spark, [stage_increment, stage_keys])
+    return judged, Deletions.beside(newest, live_keys, run.time)
 
 
 def stage_transactions(run: Run, lines: DataFrame) -> DataFrame:
@@ -77,9 +87,8 @@ def load_dimension(run: Run, source: DataFrame, dimension: Dimension, revive: bo
     If nothing was staged, deletions are dated by the run time. That says nothing about how far the
     source has been read, so the mark then stays where it is.
     """
-    staged = accepted(stage_dimension(run, source, dimension))
-    deletions = Deletions.beside(staged, run.read(dimension.live_keys_table), run.time)
-    newest = _merge(run, staged, dimension, deletions, revive)
+    judged, deletions = stage_dimension(run, source, dimension)
+    newest = _merge(run, accepted(judged), dimension, deletions, revive)
     run.loaded(dimension.history_table, None if deletions.estimated else newest)
 
 
@@ -111,8 +120,7 @@ def load_files(run: Run, inbox: Inbox, feed: Feed, files: DataFrame) -> list[dat
 
     Without files the feed is skipped, never read as empty. A run can do this once per feed.
     """
-    claimed = run.claim(feed, files)
-    dates = dates_of(claimed)
+    claimed, dates = run.claim(feed, files)
     if dates:
         paths = claimed.select("file_path")
         contents = attach(inbox.read(feed, *dates), paths, "file_path", "left_semi")
@@ -125,21 +133,19 @@ def apply_terminal_snapshots(
 ) -> datetime:
     """Stage the snapshots of some dates, store the history after them, and return its mark."""
     staging_table, table = TERMINALS.staging_table, TERMINALS.history_table
-    judged = run.stage(staging_table, stamp_file_date(validate_terminals(rows.drop("run_no"))))
+    damaged = Dates(stamp_file_date(validate_terminals(rows.drop("run_no"))), damaged_date())
+    judged = run.stage(staging_table, damaged.rows)
+    run.quarantine(staging_table, rejected(judged), rewound.merging_runs)
 
     def merge() -> datetime:
-        planned = rewound.plan(judged, dates)
+        planned = rewound.plan(judged, dates, damaged.value())
         skipped = _skipped(planned.drop("first_change", "next_change"))
-        store = partial(run.store_history, table, rewound.apply(planned))
-        quarantine = partial(run.quarantine, table, skipped, rewound.merging_runs)
-        return concurrently(run.spark, [store, quarantine])[0]
+        run.quarantine(table, skipped, rewound.merging_runs)
+        return run.store_history(table, rewound.apply(planned))
 
-    steps = [
-        merge,
-        partial(run.stage, TERMINALS.live_keys_table, judged.select(TERMINALS.key).dropna()),
-        partial(run.quarantine, staging_table, rejected(judged), rewound.merging_runs),
-    ]
-    return concurrently(run.spark, steps)[0]
+    live_keys = judged.select(TERMINALS.key).dropna()
+    stage_keys = partial(run.stage, TERMINALS.live_keys_table, live_keys)
+    return concurrently(run.spark, [merge, stage_keys])[0]
 
 
 def _load_terminals(run: Run, workbooks: DataFrame, dates: list[date]) -> datetime:
@@ -225,5 +231,5 @@ def _merge(
     table = dimension.history_table
     history = run.read(table)
     planned = materialize(plan_changes(history, staged, dimension, deletions, revive), "changes")
-    store = partial(run.store_history, table, apply_changes(history, planned, dimension))
-    return concurrently(run.spark, [store, partial(run.quarantine, table, _skipped(planned))])[0]
+    run.quarantine(table, _skipped(planned))
+    return run.store_history(table, apply_changes(history, planned, dimension))

@@ -33,7 +33,8 @@ from tellerhouse.model import (
     Feed,
 )
 from tellerhouse.operators.marks import latest, latest_day
-from tellerhouse.sources.workbooks import stamp_file_date, validate_terminals
+from tellerhouse.sources.inbox import dates_of
+from tellerhouse.sources.workbooks import is_unreadable, stamp_file_date, validate_terminals
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.facts import unseen_in_turn
@@ -64,6 +65,11 @@ def withdraw(
     if not faulty:
         return
     first_run = min(delivery.run_no for _, delivery in faulty)
+    # The reports before that run may still show files that were withdrawn only after it.
+    for mark in reversed(state.log):
+        if mark.withdrawn_dt and mark.run_no > first_run:
+            loads = (load for load in state.loads(mark.table_name) if load.first_day)
+            first_run = min(first_run, *[m.run_no for m in loads if m.spans(mark.withdrawn_dt)])
     queues = {
         feed: [each for each in queue if each.run_no >= first_run and (feed, each) not in faulty]
         for feed, queue in loaded.items()
@@ -160,14 +166,15 @@ class _Rerun:
         undone = [mark for mark in run.loads(REPORT) if mark.run_no >= self.first_run]
         if not undone:
             return
-        daily = sorted({mark.run_no for mark in undone} & self._runs(TRANSACTIONS))
+        redone = [mark for mark in undone if mark.run_no not in run.withdrawing_runs()]
+        daily = sorted({mark.run_no for mark in redone} & self._runs(TRANSACTIONS))
         merging = self._runs(*[dimension.history_table for dimension in DATABASE_DIMENSIONS])
         needed = [step for step, run_no in enumerate(daily, 1) if run_no in merging]
         n_steps = max(*map(len, self.queues.values()), *needed) if daily else 0
         tasks = [partial(self._daily, step, daily[:step][-1]) for step in range(1, n_steps + 1)]
         # Days that were rebuilt on request are rebuilt from everything that is known now.
         known = run.partitioned(TRANSACTIONS), Histories.read(run), run.read(BLACKLIST)
-        requested = [(mark.first_day, mark.last_day) for mark in undone if mark.run_no not in daily]
+        requested = [(mark.first_day, mark.last_day) for mark in redone if mark.run_no not in daily]
         tasks += [partial(self._edition, *known, *days) for days in requested]
         editions = concurrently(run.spark, tasks)
 
@@ -203,7 +210,8 @@ class _Rerun:
         rewound = Rewound.to_before(min(each.file_dt for each in unseen), self.run)
         seen = {each.file_dt for each in set(_deliveries(self.run, TERMINALS_FEED)) - set(unseen)}
         judged = stamp_file_date(validate_terminals(rewound.rows.where(~_came_with(unseen))))
-        planned = rewound.plan(judged, seen.intersection(rewound.dates))
+        damaged = dates_of(judged.where(is_unreadable()))
+        planned = rewound.plan(judged, seen.intersection(rewound.dates), damaged)
         return materialize(rewound.apply(planned), "terminals")
 
     def _edition(

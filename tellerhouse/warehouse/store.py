@@ -44,7 +44,7 @@ from tellerhouse.model import (
     WAREHOUSE_SCHEMAS,
     Feed,
 )
-from tellerhouse.operators.marks import Newest, history_mark, latest_day
+from tellerhouse.operators.marks import Dates, Newest, history_mark, latest_day
 from tellerhouse.operators.validation import REJECT_REASON
 from tellerhouse.sources.inbox import Inbox
 from tellerhouse.sources.tables import Tables
@@ -56,6 +56,7 @@ QUARANTINE_SCHEMA = model.schema(
     reject_reason=model.TEXT, file_path=model.TEXT, row_no=model.LONG, record=model.TEXT
 )
 
+_QUARANTINE_FOLDERS = {"run": model.INT, "step": model.TEXT}
 _LANDED_COLUMNS = {
     model.TERMINALS_FEED: {"row_no": model.INT, **model.TERMINALS.columns},
     model.BLACKLIST_FEED: model.BLACKLIST_COLUMNS,
@@ -146,7 +147,7 @@ class Warehouse:
         run = self.begin(run_time)
         with storage.discarding_intermediates(self.spark):
             yield run
-        run.finish()
+            run.finish()
 
     def reopen(self) -> Run:
         """Start the last run anew. Its marks are withdrawn first, as if it had never finished."""
@@ -206,6 +207,9 @@ class Snapshot:
         """The marks of all the runs that have changed a table, oldest first."""
         return [mark for mark in self.log if mark.table_name == table and mark.run_time]
 
+    def withdrawing_runs(self) -> set[int]:
+        return {mark.run_no for mark in self.log if mark.withdrawn_dt}
+
     def files(self, feed: Feed) -> DataFrame:
         """A feed's consumed files, as ``ORIGIN_COLUMNS`` and whether they were ``withdrawn``."""
         return self._delivered(f"files_{feed.name}", {}, self.loads(feed.target_table))
@@ -266,8 +270,7 @@ class Snapshot:
 
     def quarantined(self) -> DataFrame:
         """Every row that the runs turned away, with its ``run`` and ``step``."""
-        schema = _extend(QUARANTINE_SCHEMA, run=model.INT, step=model.TEXT)
-        rows = self.warehouse.scan(QUARANTINE, schema)
+        rows = self.warehouse.scan(QUARANTINE, _extend(QUARANTINE_SCHEMA, **_QUARANTINE_FOLDERS))
         return rows.where(F.col("run").between(self.opening_run + 1, self.last_run))
 
     def inventory(self, tables: Collection[str]) -> DataFrame:
@@ -338,6 +341,7 @@ class Run(Snapshot):
         self.number = self.last_run = number
         self.time = time
         self.folder = f"run={number}"
+        self._turned_away: list[DataFrame] = []
         if time is None:
             self.opening_run = number
 
@@ -345,7 +349,7 @@ class Run(Snapshot):
         """Store a table's opening rows, or an empty table, and derive its mark."""
         warehouse, schema = self.warehouse, WAREHOUSE_SCHEMAS[table]
         rows = warehouse.empty(table) if rows is None else rows.to(schema)
-        if table in model.HISTORY_TABLES:
+        if table in model.HISTORY_TABLES and not warehouse.base:
             self.loaded(table, self.store_history(table, rows))
         elif table in model.MARKED_TABLES:
             self.store(table, rows)
@@ -353,9 +357,13 @@ class Run(Snapshot):
         else:
             self.stage(table, rows)
 
-    def claim(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Fix the list of files that this run loads. They are consumed once it has finished."""
-        return self.store(f"files_{feed.name}", self.signed(files).select(*ORIGIN_COLUMNS))
+    def claim(self, feed: Feed, files: DataFrame) -> tuple[DataFrame, list[date]]:
+        """Fix the files that this run loads, and return them and their dates.
+
+        They count as consumed once the run has finished.
+        """
+        dates = Dates(self.signed(files).select(*ORIGIN_COLUMNS), "file_dt")
+        return self.store(f"files_{feed.name}", dates.rows), dates.value()
 
     def land(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Keep the rows of workbooks, and return them as stored."""
@@ -376,12 +384,19 @@ class Run(Snapshot):
         return self._staged(table, rows.schema).drop("rejected")
 
     def quarantine(self, step: str, rows: DataFrame, unless_in: Collection[int] = ()) -> None:
-        """Keep rows that are not loaded, with their ``reject_reason``, unless some runs have."""
-        records = _quarantine_records(rows)
+        """Note stored rows that are not loaded, with their reason, unless some runs have."""
+        records = _quarantine_records(rows).withColumn("step", F.lit(step))
         if unless_in:
-            folders = [f"run={run_no}/step={step}" for run_no in unless_in]
-            records = records.exceptAll(self.warehouse.scan(QUARANTINE, QUARANTINE_SCHEMA, folders))
-        self.warehouse.write(records, QUARANTINE, self.folder, f"step={step}")
+            folders = [f"run={run_no}" for run_no in unless_in]
+            earlier = self.warehouse.scan(QUARANTINE, records.schema, folders)
+            records = records.exceptAll(earlier.where(F.col("step") == step))
+        self._turned_away.append(records)
+
+    def store_quarantine(self) -> None:
+        """Store what all steps have turned away, in one write. Finishing the run does this."""
+        nothing = storage.small_table(self.spark, [], _extend(QUARANTINE_SCHEMA, step=model.TEXT))
+        records = reduce(DataFrame.union, self._turned_away, nothing)
+        storage.write_partitioned(records, self.warehouse.path(QUARANTINE, self.folder), "step")
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Store this run's part of a table, over any earlier attempt, and return it as stored."""
@@ -414,8 +429,11 @@ class Run(Snapshot):
         """
         for table in tables:
             self.mark(table)
-        if any(mark.run_no == self.number for mark in self.log):
-            self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, self.folder)
+        if not any(mark.run_no == self.number for mark in self.log):
+            return
+        if self.time:
+            self.store_quarantine()
+        self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, self.folder)
 
 
 def _in_force(rows: DataFrame) -> DataFrame:

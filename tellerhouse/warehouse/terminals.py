@@ -19,7 +19,6 @@ from tellerhouse.model import TERMINALS, TERMINALS_FEED
 from tellerhouse.operators.snapshots import apply_snapshot_changes, plan_snapshot_changes
 from tellerhouse.quality.histories import repair
 from tellerhouse.sources.inbox import dates_of
-from tellerhouse.sources.workbooks import is_unreadable
 from tellerhouse.storage import materialize
 from tellerhouse.warehouse.store import Mark, Snapshot
 
@@ -54,9 +53,8 @@ class Rewound:
         """The undone runs that applied snapshots. The others were repairs."""
         return [mark.run_no for mark in self.undone if mark.first_day or mark.withdrawn_dt]
 
-    def plan(self, judged: DataFrame, dates: Collection[date]) -> DataFrame:
-        """The changes that some snapshots make. One with an unreadable file deletes nothing."""
-        damaged = dates_of(judged.where(is_unreadable()))
+    def plan(self, judged: DataFrame, dates: Collection[date], damaged: list[date]) -> DataFrame:
+        """The changes that some snapshots make. One with a damaged file deletes nothing."""
         is_complete = {start_of(day): day not in damaged for day in dates}
         planned = plan_snapshot_changes(self.history, judged, TERMINALS, is_complete)
         return materialize(planned, "changes")

@@ -81,6 +81,10 @@ def test_a_withdrawn_delivery_might_as_well_never_have_come(spark, messy, messy_
     main(["withdraw", *location, "2024-02-29", "--feed=transactions"])
     assert_holds(without("_01032024", "transactions_29022024"))
     assert job.warehouse.current().mark(model.TRANSACTIONS).max_update_dt == datetime(2024, 3, 2)
+    withdraw(job.warehouse, date(2024, 3, 2), RUN_TIME)
+    assert_holds(without("_01032024", "transactions_29022024", "_02032024"))
+    with pytest.raises(ValueError, match="not a daily run"):
+        job.replay()
 
 
 def test_without_a_delivery_of_that_date_nothing_is_withdrawn(empty):

@@ -90,14 +90,14 @@ def test_a_load_stages_quarantines_and_only_then_moves_the_mark(spark, warehouse
     loads.load_dimension(run, source, CARDS)
     assert_same_rows(run.read("stg_cards"), [("new", "A2", changed), ("twice", "A2", changed)])
     assert_same_rows(run.read("stg_cards_del"), zip(["new", "twice", "", "untimed"]))
-    assert_same_rows(
-        run.quarantined().select("run", "step", "reject_reason"),
-        [(1, "stg_cards", "no_key"), (1, "dim_cards_hist", "several_open")],
-    )
     assert mark(warehouse, CARDS.history_table) == ALWAYS[0]
     assert_same_rows(warehouse.read(CARDS.history_table), history)
 
     run.finish()
+    assert_same_rows(
+        warehouse.quarantined().select("run", "step", "reject_reason"),
+        [(1, "stg_cards", "no_key"), (1, "dim_cards_hist", "several_open")],
+    )
     assert mark(warehouse, CARDS.history_table) == changed
     assert warehouse.read(CARDS.history_table).count() == 3
 
