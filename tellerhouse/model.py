@@ -128,6 +128,7 @@ MARKS = "meta_dwh"
 LINES = "transaction_lines"
 WORKBOOKS = "feed_workbooks"
 VERDICTS = "fraud_reviews"
+RECEIPTS = "feed_receipts"
 
 
 @dataclass(frozen=True)
@@ -182,6 +183,7 @@ INPUT_SCHEMAS = {
     LINES: schema(file_path=TEXT, line_no=LONG, raw_line=TEXT),
     WORKBOOKS: schema(file_path=TEXT, modified_at=TIME, file_bytes=T.BinaryType()),
     VERDICTS: schema(trans_id=TEXT, reviewed_at=TIME, is_fraud=FLAG),
+    RECEIPTS: schema(receipt_id=LONG, file_path=TEXT, received_at=TIME),
 }
 
 WAREHOUSE_SCHEMAS = {

@@ -52,11 +52,10 @@ STAGED_ACCOUNTS = staged_changes(ACCOUNTS, mark_of(ACCOUNTS))
 STAGED_CARDS = staged_changes(CARDS, mark_of(CARDS))
 STAGED_CLIENTS = staged_changes(CLIENTS, mark_of(CLIENTS))
 
-MANIFEST = r"""
-WITH files AS (
-    SELECT 'transaction_lines' AS source_table, file_path FROM transaction_lines
-    UNION SELECT 'feed_workbooks', file_path FROM feed_workbooks
-), stems AS (
+
+def _manifest(files: str) -> str:
+    return rf"""
+WITH files AS ({files}), stems AS (
     SELECT *, regexp_replace(string_split(file_path, '/')[-1], '\.[^.]*$', '') AS stem FROM files
 ), named AS (
     SELECT source_table, file_path,
@@ -65,7 +64,7 @@ WITH files AS (
                 WHEN contains(stem, 'terminals') THEN 'terminals'
                 WHEN contains(stem, 'passport_blacklist') THEN 'passport_blacklist' END AS feed,
            if(stem LIKE '%0000', NULL,
-              try_strptime(regexp_extract(stem, '_(\d{8})$', 1), '%d%m%Y')::DATE) AS file_dt
+              try_strptime(regexp_extract(stem, '_(\d{{8}})$', 1), '%d%m%Y')::DATE) AS file_dt
     FROM stems
 )
 SELECT *, if(feed IS NULL OR file_dt IS NULL, NULL,
@@ -73,6 +72,12 @@ SELECT *, if(feed IS NULL OR file_dt IS NULL, NULL,
 FROM named
 """
 
+
+MANIFEST = _manifest("""
+    SELECT 'transaction_lines' AS source_table, file_path FROM transaction_lines
+    UNION SELECT 'feed_workbooks', file_path FROM feed_workbooks
+""")
+
 STAGED_TRANSACTIONS = rf"""
 WITH split AS (
     SELECT file_path, line_no, file_dt,
@@ -204,9 +209,49 @@ WHERE d.feed = 'passport_blacklist' AND last_day(d.file_dt) = last_day(l.file_dt
 GROUP BY ALL
 """
 
+_SENDER = "array_to_string(string_split(file_path, '/')[:-2], '/') AS sender"
+
+_RECEIVED_FILES = _manifest(r"""
+    SELECT DISTINCT file_path,
+           if(regexp_matches(lower(file_path), '\.xls'), 'feed_workbooks', 'transaction_lines')
+               AS source_table
+    FROM feed_receipts
+""")
+
+DELIVERY_GAPS = f"""
+WITH sent AS (
+    SELECT DISTINCT feed, {_SENDER}, file_dt, max(file_dt) OVER (PARTITION BY feed) AS newest
+    FROM (({MANIFEST}) UNION ALL ({_RECEIVED_FILES})) WHERE delivery_no IS NOT NULL
+), due AS (
+    SELECT feed, sender, newest,
+           unnest(generate_series(min(file_dt), newest, INTERVAL 1 DAY))::DATE AS file_dt
+    FROM sent GROUP BY feed, sender, newest
+), missed AS (
+    SELECT *, file_dt - (row_number() OVER (PARTITION BY feed, sender ORDER BY file_dt))::INT AS gap
+    FROM due ANTI JOIN sent USING (feed, sender, file_dt)
+)
+SELECT feed, sender, min(file_dt) AS first_missed, max(file_dt) AS last_missed, count(*) AS days,
+       bool_or(file_dt = newest) AS ongoing
+FROM missed GROUP BY feed, sender, gap
+"""
+
+SENDER_PUNCTUALITY = f"""
+WITH uploads AS (
+    SELECT feed, {_SENDER}, file_dt, file_path,
+           date_sub('second', file_dt + INTERVAL 30 HOUR,
+                    min(received_at) OVER (PARTITION BY file_path)) AS delay
+    FROM feed_receipts JOIN ({_RECEIVED_FILES}) USING (file_path) WHERE delivery_no IS NOT NULL
+)
+SELECT feed, sender, count(DISTINCT file_dt) AS days_sent,
+       count(DISTINCT file_dt) FILTER (delay > 0) AS days_late,
+       greatest(max(delay), 0) AS longest_delay_seconds,
+       count(*) - count(DISTINCT file_path) AS repeated_uploads
+FROM uploads GROUP BY feed, sender
+"""
+
 SENDER_COVERAGE = f"""
 WITH files AS (
-    SELECT feed, file_dt, array_to_string(string_split(file_path, '/')[:-2], '/') AS sender
+    SELECT feed, file_dt, {_SENDER}
     FROM ({MANIFEST}) WHERE delivery_no IS NOT NULL
 )
 SELECT feed, d.file_dt, sender, bool_or(s.file_dt = d.file_dt) AS arrived

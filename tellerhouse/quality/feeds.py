@@ -25,7 +25,7 @@ from tellerhouse.operators.scd2 import live_versions
 from tellerhouse.operators.skew import attach
 from tellerhouse.operators.validation import REJECT_REASON
 from tellerhouse.sources.delimited import parse_transactions
-from tellerhouse.sources.inbox import Inbox
+from tellerhouse.sources.inbox import Inbox, sender
 from tellerhouse.sources.workbooks import UNREADABLE, parse_blacklist, parse_terminals
 from tellerhouse.storage import small_table
 
@@ -68,11 +68,10 @@ def sender_coverage(inbox: Inbox) -> DataFrame:
 
     Loading a terminal snapshot without one branch's workbook deletes all that branch's terminals.
     """
-    sender = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("sender")
     sent = (
         inbox.classified_files()
         .where(present("feed", "file_dt"))
-        .groupBy("feed", sender)
+        .groupBy("feed", sender().alias("sender"))
         .agg(F.collect_set("file_dt").alias("sent"))
     )
     arrived = F.array_contains("sent", F.col("file_dt")).alias("arrived")

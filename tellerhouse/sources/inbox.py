@@ -30,6 +30,18 @@ def file_stem() -> Column:
     return F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.[^.]*\z", "")
 
 
+def sender() -> Column:
+    """The folder of ``file_path``."""
+    return F.regexp_replace("file_path", r"/?[^/]*\z", "")
+
+
+def kind_by_name() -> Column:
+    """A file is text if it names the transactions feed and has no workbook's extension."""
+    is_workbook = F.col("file_path").rlike(r"(?i)\.xls[xm]?(\.[^/.]*)?\z")
+    is_text = file_stem().contains(TRANSACTIONS_FEED.name) & ~is_workbook
+    return F.when(is_text, LINES).otherwise(WORKBOOKS)
+
+
 def classify(files: DataFrame, source_table: Column) -> DataFrame:
     """Add the ``feed`` and ``file_dt`` that ``file_path`` names; a stray lacks one or both.
 
@@ -121,25 +133,23 @@ class TableInbox(Inbox):
 
 @dataclass(frozen=True)
 class FolderInbox(Inbox):
-    """An inbox of real files, at any depth under ``root``. Paths are given relative to it.
-
-    A file is text if it names the transactions feed and has no workbook's extension.
-    """
+    """An inbox of real files, at any depth under ``root``. Paths are given relative to it."""
 
     spark: SparkSession
     root: str
 
     def files(self) -> DataFrame:
-        return list_files(self.spark, self.root).select(_kind().alias("source_table"), "file_path")
+        listed = list_files(self.spark, self.root)
+        return listed.select(kind_by_name().alias("source_table"), "file_path")
 
     def stream_lines(self) -> DataFrame:
         """The lines of transaction files as they arrive; ``number_lines`` finishes each batch."""
         reader = self.spark.readStream.options(**_search(f"*{TRANSACTIONS_FEED.name}*"))
-        return self._located(reader.text(self.root)).where(_kind() == LINES)
+        return self._located(reader.text(self.root)).where(kind_by_name() == LINES)
 
     def _contents(self, feed: Feed, stamps: Sequence[str]) -> DataFrame:
         reader = self.spark.read.options(**_search(f"*{feed.name}*_{{{','.join(stamps)}}}*"))
-        is_wanted = _mentions(feed, stamps) & (_kind() == feed.source_table)
+        is_wanted = _mentions(feed, stamps) & (kind_by_name() == feed.source_table)
         is_scanned = is_wanted & ~hidden.is_hidden()
         listed = list_files(self.spark, self.root).where(is_wanted)
         if feed.source_table == LINES:
@@ -171,12 +181,6 @@ class FolderInbox(Inbox):
         return F.substr(decoded, F.lit(len(root) + 2)).alias("file_path")
 
 
-def _kind() -> Column:
-    is_workbook = F.col("file_path").rlike(r"(?i)\.xls[xm]?(\.[^/.]*)?\z")
-    is_text = file_stem().contains(TRANSACTIONS_FEED.name) & ~is_workbook
-    return F.when(is_text, LINES).otherwise(WORKBOOKS)
-
-
 def _mentions(feed: Feed, stamps: Sequence[str]) -> Column:
     path = F.col("file_path")
     return path.contains(feed.name) & any_of(path.contains(f"_{stamp}") for stamp in stamps)

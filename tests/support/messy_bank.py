@@ -73,6 +73,7 @@ class MessyBank:
             model.VERDICTS: self._verdicts(transactions),
             model.LINES: self._lines(transactions),
             model.WORKBOOKS: self._workbooks(),
+            model.RECEIPTS: self._receipts(),
         }
 
     def _chance(self, probability: float) -> bool:
@@ -200,6 +201,17 @@ class MessyBank:
                 files[f"in/{branch}/passport_blacklist_{day:%d%m%Y}.xlsx"] = workbook(listings)
         return [(path, self._near(DELIVERY_DAYS[-1]), content) for path, content in files.items()]
 
+    def _receipts(self) -> list[tuple]:
+        names = ["a/terminals_{}.xlsx", "a/more_terminals_{}.xlsx", "gone/terminals_{}.xlsx"]
+        names += ["a/transactions_{}.txt", "a/TERMINALS_{}.xlsx", "a/transactions_{} (1).txt"]
+        uploads = [
+            (f"in/{name.format(f'{day:%d%m%Y}')}", self._near(day + timedelta(hours=30)))
+            for day in (LAST_DAY - timedelta(age) for age in range(10))
+            for name in names * 2
+            if self._chance(0.35)
+        ]
+        return [(number, *upload) for number, upload in enumerate(uploads)]
+
     def _listing_cells(self) -> tuple:
         passport, listed = self._listing()
         if listed:
