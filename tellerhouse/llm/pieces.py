@@ -31,6 +31,7 @@ from tellerhouse.llm.arrays import (
     list_lengths,
     offsets,
     run_starts,
+    stable_order,
 )
 from tellerhouse.llm.suffix_array import SuffixArray
 from tellerhouse.llm.tables import Batches, map_batches, texts
@@ -38,6 +39,7 @@ from tellerhouse.llm.tables import Batches, map_batches, texts
 # The character that stands for a space inside pieces.
 _SPACE = "▁"
 _IDS_PER_DECODE = 1 << 21
+_STEPS_SIDE_BY_SIDE = 64
 
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "lossless": pa.bool_()})
 _DECODED = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -182,8 +184,13 @@ class _Lattice:
         origins = np.maximum.accumulate(np.where(is_border, positions, 0))
 
         best, last = np.full(len(positions), -inf), np.full(len(positions), self._none, np.int32)
-        for step in groups(ends - origins[starts]):
+        deepest = self._patterns.shape[1] + _STEPS_SIDE_BY_SIDE
+        depths = (ends - origins[starts]).clip(max=deepest)
+        for step in groups(depths):
             start, end, piece = starts[step], ends[step], pieces[step]
+            if depths[step[0]] == deepest:
+                self._relax_in_turn(start, end, piece, best, last)
+                break
             opens = is_border[start]
             weights = self._weights(np.where(opens, self._none, last[start]), piece)
             totals = np.where(opens, 0, best[start]) + weights
@@ -200,6 +207,25 @@ class _Lattice:
         ends = np.flatnonzero(on_path)
         return ends - self._lengths[last[ends]], last[ends]
 
+    def _relax_in_turn(
+        self,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        pieces: np.ndarray,
+        best: np.ndarray,
+        last: np.ndarray,
+    ) -> None:
+        """Finish very long words edge by edge; they are too few to share the cost of a step."""
+        order = stable_order(ends)
+        best, last, scores = memoryview(best), memoryview(last), memoryview(self._scores)
+        for start, end, piece in zip(*[memoryview(each[order]) for each in (starts, ends, pieces)]):
+            if self._merges is None:
+                total = best[start] + scores[piece]
+            else:
+                total = best[start] if self._merges[last[start] << 32 | piece] else -inf
+            if total >= best[end]:
+                best[end], last[end] = total, piece
+
     def _edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pieces, starts = SuffixArray(symbols, self._patterns.shape[1]).find(self._patterns)
         unknown = symbols > 0

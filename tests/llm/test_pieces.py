@@ -59,7 +59,8 @@ def test_odd_texts_get_the_librarys_ids_and_come_back(cramped):
     names = [library.id_to_piece(each).replace("▁", " ") for each in range(len(library))]
     glued = ["".join(random.choices(names, k=12)) for _ in range(1500)]
     runs = [mark * size + "x" for mark in " -=a\n" for size in range(1, 40)]
-    rows = numbered([*ODD_TEXTS, *glued, *runs, "ab" * 3000, "long text " * 100_000, "<s> <0x41>"])
+    long = ["ab" * 100_000, "-" * 1001, "international" * 99, "long text " * 100_000]
+    rows = numbered([*ODD_TEXTS, *glued, *runs, *long, "<s> <0x41>"])
     encoded = encode_pieces(documents(cramped, rows), path)
     assert rows_of(encoded) == [(key, library.encode(text or ""), True) for key, text in rows]
     assert_same_rows(decode_pieces(encoded, path), [(key, text or "") for key, text in rows])
@@ -75,6 +76,7 @@ def test_made_up_models_agree_with_the_library(kind, seed):
     model = toy_model({name: draw() for name in [*names, "a▁b"][: len(names) + seed % 2]}, kind)
     library, codec = SentencePieceProcessor(model_proto=model), Codec(model)
     texts = ["".join(random.choices("aaabbbccc  z", k=size % 25)) for size in range(500)]
+    texts += [name * 100 for name in longer[:10]]
     for text, ids in zip(texts, codec.encode(pa.array(texts)).to_pylist()):
         # The same pieces in another order are equally likely, and rounding breaks that tie.
         arrange = sorted if kind == UNIGRAM else list
