@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -24,6 +26,13 @@ def bounded(
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows as dictionaries, converted one at a time since each may be large."""
     for batch in batches:

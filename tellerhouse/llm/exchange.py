@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellerhouse.llm.arrays import (
-    MEGABYTE,
     bounded,
     each_row,
     groups,
@@ -32,16 +31,15 @@ from tellerhouse.llm.arrays import (
     mix,
     non_empty_parts,
     owners,
+    release_memory,
     run_starts,
     stable_order,
 )
-from tellerhouse.llm.tables import Batches, map_batches, texts
+from tellerhouse.llm.tables import Batches, block_bytes, map_batches, texts
 
-# Larger blocks and shards make fewer and fuller rows, and need more memory in a task.
-BLOCK_BYTES_SETTING = "spark.tellerhouse.blockBytes"
+# Larger shards, like larger blocks, make fewer and fuller rows and need more memory in a task.
 SHARD_KEYS_SETTING = "spark.tellerhouse.shardKeys"
 
-_BLOCK_BYTES = 8 * MEGABYTE
 _SHARD_KEYS = 1_000_000
 
 _WORD_BLOCK = pa.schema(
@@ -130,7 +128,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     A block has the ``hashes`` of its distinct words, its text as ``indices`` into them, and each
     document's number of words. Store the result before using it, to fix the blocks' numbers.
     """
-    limit = int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
+    limit = block_bytes(docs)
 
     def split(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
@@ -226,7 +224,9 @@ def receive(
     """Bring each block together with its replies, and return the rows that ``use`` makes."""
 
     def deliver(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        return use(block.to_pylist()[0], Answers(parcels, shards))
+        rows = use(block.to_pylist()[0], Answers(parcels, shards))
+        release_memory()
+        return rows
 
     both = _fresh(blocks).groupBy("block").cogroup(replies.groupBy("block"))
     return both.applyInArrow(deliver, from_arrow_schema(schema))

@@ -9,6 +9,7 @@ can be short.
 from __future__ import annotations
 
 import json
+import os
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
@@ -100,13 +101,15 @@ def assemble(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0)
 
 
 def _tokenise(definition: str, end_id: int, id_type: np.dtype, batches: Batches) -> Batches:
+    # A task has one core, and each further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(_encode, tokenizer)
     by_words = _treats_words_alone(tokenizer)
     partition, before = TaskContext.get().partitionId(), 0
-    for batch in bounded(batches, "text", 12 * MEGABYTE if by_words else MEGABYTE):
+    for batch in bounded(batches, "text", 8 * MEGABYTE if by_words else MEGABYTE):
         text = batch["text"]
         ids = encode_by_chunks(text, _word_ends, encode) if by_words else encode(text)
         sizes = list_lengths(ids)

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tellerhouse.llm.arrays import MEGABYTE, release_memory
 from tellerhouse.storage import new_folder, read_folders, temporary_folder
 
 # Overrides the measured size up to which a stored table is broadcast.
 BROADCAST_BYTES_SETTING = "spark.tellerhouse.broadcastBytes"
+# Overrides how much text a task takes in at a time.
+BLOCK_BYTES_SETTING = "spark.tellerhouse.blockBytes"
 
-_BROADCAST_BYTES = 32 << 20
+_BROADCAST_BYTES = 32 * MEGABYTE
+_BLOCK_BYTES = 8 * MEGABYTE
 _BYTES_PER_FIELD = 16
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row can hold megabytes, and by default Parquet looks at its buffers only every hundred rows.
 _PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
@@ -33,7 +36,15 @@ def texts(docs: DataFrame) -> DataFrame:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
-    return rows.mapInArrow(work, from_arrow_schema(schema))
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, from_arrow_schema(schema))
+
+
+def block_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(_BLOCK_BYTES)))
 
 
 def partitions(rows: DataFrame) -> int:
@@ -43,12 +54,18 @@ def partitions(rows: DataFrame) -> int:
 def store_at(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new path and read them from there, releasing the shuffles that made them."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes(rows)),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return read_folders(spark, [path], rows.schema)
 
 

@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from tellerhouse.llm.exchange import BLOCK_BYTES_SETTING, SHARD_KEYS_SETTING
-from tellerhouse.llm.tables import BROADCAST_BYTES_SETTING
+from tellerhouse.llm.exchange import SHARD_KEYS_SETTING
+from tellerhouse.llm.tables import BLOCK_BYTES_SETTING, BROADCAST_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
