@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tellerhouse.llm.tables import Batches, broadcast_if_small, partitions, salt
 from tellerhouse.storage import small_table
 
 _DIGESTS_PER_SHARD = 1_000_000
+_BATCHES_THINNED_TOGETHER = 64
 
 # Runs of ASCII white space, except the single spaces that are already as they should be.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -165,8 +167,8 @@ def _digests(rows: DataFrame) -> DataFrame:
 
 def _at_most_twice(batches: Batches) -> Batches:
     """Thin out copies before the shuffle: the second arrival of a digest already raises its hit."""
-    for batch in batches:
-        batch = batch.sort_by("digest")
+    for some in batched(batches, _BATCHES_THINNED_TOGETHER):
+        batch = pa.concat_batches(some).sort_by("digest")
         digests = batch["digest"].dictionary_encode().indices.to_numpy()
         wanted = np.ones(len(batch), bool)
         wanted[2:] = digests[2:] != digests[:-2]

@@ -6,6 +6,11 @@ one compressed row with its share, so even the most frequent key reaches its sha
 block. Answers come back in the order asked and need no keys. Blocks and shards have a bounded
 size; it is their number that grows with the corpus.
 
+With very many shards those parcels would be nearly empty. They then travel by way of relays, each
+of which merges what some senders have for a range of shards and deals it out more finely. So no
+one sends or receives more than about the fan-out's number of parcels, and the hops grow only with
+the logarithm of the corpus: one up to half a billion words, and three for a hundred trillion.
+
 Keys are the rows of a matrix of non-negative integers, and values those of any numeric matrix.
 Several numbered tables can be served in one exchange.
 """
@@ -13,6 +18,9 @@ Several numbered tables can be served in one exchange.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +47,10 @@ from tellerhouse.llm.tables import Batches, block_bytes, map_batches, texts
 
 # Larger shards, like larger blocks, make fewer and fuller rows and need more memory in a task.
 SHARD_KEYS_SETTING = "spark.tellerhouse.shardKeys"
+FAN_OUT_SETTING = "spark.tellerhouse.fanOut"
 
 _SHARD_KEYS = 1_000_000
+_FAN_OUT = 512
 
 _WORD_BLOCK = pa.schema(
     {
@@ -55,12 +65,13 @@ _WORD_BLOCK = pa.schema(
 _PARCEL = pa.schema(
     {
         "table": pa.int32(),
-        "shard": pa.int32(),
+        "shard": pa.int64(),
         "block": pa.int64(),
         "keys": pa.binary(),
         "values": pa.binary(),
     }
 )
+_ADDRESS = ["table", "shard"]
 SHARD = _PARCEL.remove(_PARCEL.get_field_index("block"))
 
 # What a block has for each table: its number, keys, and values to add up (or None to count).
@@ -148,18 +159,37 @@ def shards_for(blocks: DataFrame) -> int:
     return (blocks.agg(F.sum("n_keys")).first()[0] or 0) // limit + 1
 
 
+class _Hop(NamedTuple):
+    """One step on the way to the shards. It leads into the right range of ``stride`` of them.
+
+    The range has as many relays, which share its senders. With a stride of one that is the shard.
+    """
+
+    shards: int
+    stride: int
+
+    def deal(self, sender: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each receiver of some of the keys, with their positions."""
+        hashes = np.zeros(len(keys), np.uint64)
+        for column in keys.T:
+            hashes = mix(hashes + column.astype(np.uint64))
+        ranges = (hashes % self.shards).astype(np.int64) // self.stride
+        lane = int(mix(np.array([sender]))[0]) % self.stride
+        return ((int(ranges[share[0]]) * self.stride + lane, share) for share in groups(ranges))
+
+
 class Answers:
-    """What the shards replied to one block."""
+    """The replies to one block or relay."""
 
-    def __init__(self, replies: pa.Table, shards: int):
+    def __init__(self, replies: pa.Table, hop: _Hop, asker: int):
         self._replies = {(row["table"], row["shard"]): row["values"] for row in replies.to_pylist()}
-        self._shards = shards
+        self._deal = partial(hop.deal, asker)
 
     def get(self, table: int, keys: np.ndarray, width: int = 1, kind: type = int) -> np.ndarray:
         """The values of exactly the keys that were asked of a table; zeros for keys it lacks."""
         keys, places = distinct(keys)
         values = np.zeros((len(keys), width), kind)
-        for shard, share in _deal(keys, self._shards):
+        for shard, share in self._deal(keys):
             if (table, shard) in self._replies:
                 values[share] = unpack(self._replies[table, shard])
         return values.take(places, axis=0)
@@ -174,12 +204,12 @@ def sum_by_key(
     """Tables with one row per shard: its keys, and what ``finish`` makes of their sums."""
 
     def reduce(parcels: pa.Table) -> pa.Table:
-        table, shard = parcels["table"][0].as_py(), parcels["shard"][0].as_py()
+        table, shard = _address(parcels)
         keys, sums, _ = _merge(parcels)
         return pa.table([[table], [shard], [pack_keys(keys)], [pack(finish(shard, sums))]], SHARD)
 
-    parcels = _send(blocks, entries, shards).groupBy("table", "shard")
-    return parcels.applyInArrow(reduce, from_arrow_schema(SHARD))
+    arrived = _send(blocks, entries, _hops(blocks, shards))[-1]
+    return arrived.groupBy(_ADDRESS).applyInArrow(reduce, from_arrow_schema(SHARD))
 
 
 def count_keys(blocks: DataFrame, questions: Questions, shards: int) -> DataFrame:
@@ -189,8 +219,10 @@ def count_keys(blocks: DataFrame, questions: Questions, shards: int) -> DataFram
         _, sums, places = _merge(parcels)
         return _replies(parcels, [sums[share] for share in places])
 
-    parcels = _send(blocks, _counted(questions), shards).groupBy("table", "shard")
-    return parcels.applyInArrow(reply, from_arrow_schema(_PARCEL))
+    hops = _hops(blocks, shards)
+    *relayed, arrived = _send(blocks, _counted(questions), hops)
+    replies = arrived.groupBy(_ADDRESS).applyInArrow(reply, from_arrow_schema(_PARCEL))
+    return _send_back(replies, relayed, hops)
 
 
 def fetch_keys(
@@ -209,9 +241,10 @@ def fetch_keys(
         values[own] = held
         return _replies(parcels, [values[share] for share in shares])
 
-    parcels = _send(blocks, _counted(questions), shards, with_values=False)
-    both = parcels.groupBy("table", "shard").cogroup(_fresh(tables).groupBy("table", "shard"))
-    return both.applyInArrow(reply, from_arrow_schema(_PARCEL))
+    hops = _hops(blocks, shards)
+    *relayed, arrived = _send(blocks, _counted(questions), hops, with_values=False)
+    both = arrived.groupBy(_ADDRESS).cogroup(_fresh(tables).groupBy(_ADDRESS))
+    return _send_back(both.applyInArrow(reply, from_arrow_schema(_PARCEL)), relayed, hops)
 
 
 def receive(
@@ -222,9 +255,11 @@ def receive(
     schema: pa.Schema,
 ) -> DataFrame:
     """Bring each block together with its replies, and return the rows that ``use`` makes."""
+    first_hop = _hops(blocks, shards)[0]
 
-    def deliver(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        rows = use(block.to_pylist()[0], Answers(parcels, shards))
+    def deliver(one_block: pa.Table, parcels: pa.Table) -> pa.Table:
+        (block,) = one_block.to_pylist()
+        rows = use(block, Answers(parcels, first_hop, block["block"]))
         release_memory()
         return rows
 
@@ -241,40 +276,76 @@ def _counted(questions: Questions) -> Entries:
     return lambda block: ((table, keys, None) for table, keys in questions(block))
 
 
-def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some of the keys belong to, with their positions."""
-    hashes = np.zeros(len(keys), np.uint64)
-    for column in keys.T:
-        hashes = mix(hashes + column.astype(np.uint64))
-    homes = (hashes % shards).astype(np.int64)
-    return ((int(homes[share[0]]), share) for share in groups(homes))
-
+def _hops(blocks: DataFrame, shards: int) -> list[_Hop]:
+    """As few hops as the fan-out allows, each fanning out equally."""
+    limit = max(int(blocks.sparkSession.conf.get(FAN_OUT_SETTING, str(_FAN_OUT))), 2)
+    n_hops = next(n for n in count(1) if limit**n >= shards)
+    fan_out = next(n for n in count(1) if n**n_hops >= shards)
+    return [_Hop(shards, fan_out**power) for power in reversed(range(n_hops))]
+
+
+def _send(
+    blocks: DataFrame, entries: Entries, hops: list[_Hop], with_values: bool = True
+) -> list[DataFrame]:
+    """The parcels of each hop. Their ``shard`` is the receiver, and their ``block`` the sender."""
+
+    def parcels(hop: _Hop, table: int, sender: int, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+        rows = [
+            {
+                "table": table,
+                "shard": receiver,
+                "block": sender,
+                "keys": pack_keys(keys.take(share, axis=0)),
+                "values": pack(sums[share]) if with_values else None,
+            }
+            for receiver, share in hop.deal(sender, keys)
+        ]
+        return pa.Table.from_pylist(rows, _PARCEL)
 
-def _send(blocks: DataFrame, entries: Entries, shards: int, with_values: bool = True) -> DataFrame:
     def send(batches: Batches) -> Batches:
         for block in each_row(batches):
             for table, keys, values in entries(block):
                 keys, sums, _ = add_up(keys, values)
-                parcels = [
-                    {
-                        "table": table,
-                        "shard": shard,
-                        "block": block["block"],
-                        "keys": pack_keys(keys.take(share, axis=0)),
-                        "values": pack(sums[share]) if with_values else None,
-                    }
-                    for shard, share in _deal(keys, shards)
-                ]
-                yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
+                yield from parcels(hops[0], table, block["block"], keys, sums).to_batches()
+
+    def relay(hop: _Hop) -> Callable[[pa.Table], pa.Table]:
+        return lambda arrived: parcels(hop, *_address(arrived), *_merge(arrived)[:2])
+
+    sent = [map_batches(blocks, send, _PARCEL)]
+    for hop in hops[1:]:
+        # The way back needs these parcels again, and finds them in the same shuffle.
+        sent[-1] = sent[-1].repartition(*_ADDRESS)
+        sent.append(sent[-1].groupBy(_ADDRESS).applyInArrow(relay(hop), from_arrow_schema(_PARCEL)))
+    return sent
+
+
+def _send_back(replies: DataFrame, relayed: list[DataFrame], hops: list[_Hop]) -> DataFrame:
+    """Pass the shards' replies through the relays, each of which answers its own senders."""
+    if not relayed:
+        return replies
+
+    def pass_back(parcels: pa.Table, answered: pa.Table) -> pa.Table:
+        if not len(answered):
+            return _PARCEL.empty_table()
+        (table, relay), like = _address(parcels), unpack(answered["values"][0].as_py())
+        keys, _, places = _merge(parcels)
+        values = Answers(answered, hops[-1], relay).get(table, keys, like.shape[1], like.dtype)
+        return _replies(parcels, [values[share] for share in places])
+
+    both = _fresh(relayed[-1]).groupBy(_ADDRESS).cogroup(replies.groupBy("table", "block"))
+    earlier = both.applyInArrow(pass_back, from_arrow_schema(_PARCEL))
+    return _send_back(earlier, relayed[:-1], hops[:-1])
+
 
-    return map_batches(blocks, send, _PARCEL)
+def _address(parcels: pa.Table) -> list[int]:
+    return [parcels[name][0].as_py() for name in _ADDRESS]
 
 
 def _merge(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A shard's distinct keys, their sums, and for each parcel the places of its keys."""
+    """The parcels' distinct keys, their sums, and for each parcel the places of its keys."""
     sent = [unpack_keys(keys.as_py()) for keys in parcels["keys"]]
-    values = np.concatenate([unpack(values.as_py()) for values in parcels["values"]])
-    keys, sums, places = add_up(np.concatenate(sent), values)
+    values = [unpack(values.as_py()) for values in parcels["values"].drop_null()]
+    keys, sums, places = add_up(np.concatenate(sent), np.concatenate(values) if values else None)
     return keys, sums, _split_like(places, sent)
 
 
@@ -283,5 +354,5 @@ def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]
 
 
 def _replies(parcels: pa.Table, values: list[np.ndarray]) -> pa.Table:
-    address = [parcels[name] for name in ("table", "shard", "block")]
+    address = [parcels[name] for name in (*_ADDRESS, "block")]
     return pa.table([*address, [None] * len(values), [pack(each) for each in values]], _PARCEL)

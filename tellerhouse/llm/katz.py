@@ -162,7 +162,7 @@ class KatzModel:
         """Evaluate the shorter model on every n-gram, and sum up the masses by context."""
         summary = self.summary
         counts = self._read(spark, "counts").where(F.col("table") == order)
-        blocks = counts.select(F.col("shard").cast("long").alias("block"), "keys", "values")
+        blocks = counts.select(F.col("shard").alias("block"), "keys", "values")
         replies = fetch_keys(
             blocks,
             lambda block: _questions(unpack_keys(block["keys"])[:, 1:]),

@@ -3,17 +3,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from tellerhouse.llm.exchange import SHARD_KEYS_SETTING
+from tellerhouse.llm.exchange import FAN_OUT_SETTING, SHARD_KEYS_SETTING
 from tellerhouse.llm.tables import BLOCK_BYTES_SETTING, BROADCAST_BYTES_SETTING
 
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
-    """A session that treats tiny data as it would huge data: in many shards, never broadcast."""
+    """A session that treats tiny data as it would huge data: by way of relays, never broadcast."""
     session = spark.newSession()
     settings = {
         BLOCK_BYTES_SETTING: "4000",
-        SHARD_KEYS_SETTING: "5000",
+        SHARD_KEYS_SETTING: "2500",
+        FAN_OUT_SETTING: "4",
         BROADCAST_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",

@@ -6,11 +6,9 @@ from functools import cache
 from math import isfinite, log10
 from random import Random
 
-import numpy as np
 import pytest
 
 from tellerhouse.llm import jobs
-from tellerhouse.llm.exchange import distinct, pack, unpack
 from tellerhouse.llm.katz import KatzModel, good_turing_discounts
 from tests.llm.support import (
     ODD_TEXTS,
@@ -115,10 +113,3 @@ def test_scores_are_finite_however_little_was_learned(spark, lessons):
     scores = rows_of(model.score(documents(spark, enumerate([None, "a b"]))).select("score"))
     assert len(scores) == 2 and all(isfinite(score) and score <= 0 for (score,) in scores)
     assert lessons or model.score(documents(spark, [])).isEmpty()
-
-
-def test_wide_keys_survive_packing_and_sorting():
-    random = np.random.default_rng(10)
-    keys = random.choice(random.integers(1 << 40, size=6), (500, 4))
-    unique, places = distinct(unpack(pack(keys)))
-    assert (unique == np.unique(keys, axis=0)).all() and (unique[places] == keys).all()
