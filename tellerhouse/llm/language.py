@@ -43,7 +43,9 @@ _WORD_COUNT = pa.schema({"language": pa.int32(), "word": pa.string(), "count": p
 _FEATURE_COUNT = pa.schema(
     {"language": pa.int32(), "feature": pa.int64(), "count": pa.int64(), "size": pa.int32()}
 )
-_PREDICTION = pa.schema({"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64()})
+_PREDICTION = pa.schema(
+    {"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64(), "known": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -59,24 +61,26 @@ class LanguageModel:
     feature_languages: np.ndarray
     gains: np.ndarray
 
-    def classify(self, text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The language of each text, and the confidence in it."""
+    def classify(self, text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The language of each text, the confidence in it, and how much of the text is known."""
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(text)), np.zeros(len(text))
+            return pa.repeat(UNDETERMINED, len(text)), *np.zeros((2, len(text)))
         rows, indices, words = _words(text)
-        sums = [np.bincount(rows, gains[indices], len(text)) for gains in self._score(words).T]
+        n_words = np.bincount(rows, minlength=len(text)).clip(1)
+        gains, known = self._score(words)
+        *sums, known = [np.bincount(rows, each[indices], len(text)) for each in (*gains.T, known)]
         # The words of a text are not independent, so its evidence grows only with their root.
-        evidence = np.array(sums) / np.sqrt(np.bincount(rows, minlength=len(text)).clip(1))
+        evidence = np.array(sums) / np.sqrt(n_words)
         best = evidence.max(0)
         confidence = 1 / np.exp(evidence - best).sum(0)
         lettered = pc.match_substring_regex(text, r"\pL").to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
         chosen = np.where(lettered, evidence.argmax(0), len(self.languages))
-        return names.take(chosen), np.where(lettered & (best > 0), confidence, 0.0)
+        return names.take(chosen), np.where(lettered & (best > 0), confidence, 0.0), known / n_words
 
-    def _score(self, words: pa.Array) -> np.ndarray:
-        """The gain of each word in each language."""
-        scores = np.zeros((len(words), len(self.languages)))
+    def _score(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The gain of each word in each language, and how well it is known."""
+        scores, familiarity = np.zeros((len(words), len(self.languages))), np.zeros(len(words))
         pending = np.arange(len(words))
         for size in (_WHOLE_WORD, *range(self.longest_ngram, 0, -1)):
             word, hashes = _features(words.take(pending), size)
@@ -84,15 +88,20 @@ class LanguageModel:
             first = np.searchsorted(self.features, distinct)[places]
             entries = np.searchsorted(self.features, distinct, "right")[places] - first
             known = np.bincount(word, entries > 0, len(pending))
+            share = known / np.bincount(word, minlength=len(pending)).clip(1)
+            familiarity[pending] = share * (size / self.longest_ngram if size else 1) ** 2
             word, entry = np.repeat(word, entries), ranges(first, entries)
             cells = pending[word] * len(self.languages) + self.feature_languages[entry]
             np.add.at(scores.ravel(), cells, self.gains[entry] / known[word])
             pending = pending[known == 0]
-        return scores
+        return scores, familiarity
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, ``lang_pred``, and a confidence ``score`` from 0 to 1.
+    """Each row's ``doc_id``, ``lang_pred``, and two numbers from 0 to 1.
+
+    The ``score`` is the confidence in that language over the other learned ones. ``known`` is the
+    share of known words, others counting in part by their n-grams; it is low in a foreign language.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     has learned nothing. Ties go to the language with the most labelled rows, then by name; a text

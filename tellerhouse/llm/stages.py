@@ -20,7 +20,11 @@ BYTE_BPE = "byte_bpe_50k.json"
 
 
 def keep_identified(
-    spark: SparkSession, docs: DataFrame, folder: str, min_score: float = 0.5
+    spark: SparkSession,
+    docs: DataFrame,
+    folder: str,
+    min_score: float = 0.5,
+    min_known: float = 0.2,
 ) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are not clearly in one of them.
 
@@ -29,8 +33,8 @@ def keep_identified(
     model = fit_languages(docs)
     if not len(model.features):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    verdicts = identify_languages(docs, model).withColumn("kept", F.col("score") >= min_score)
-    return keep_documents(docs, verdicts)
+    is_clear = (F.col("score") >= min_score) & (F.col("known") >= min_known)
+    return keep_documents(docs, identify_languages(docs, model).withColumn("kept", is_clear))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

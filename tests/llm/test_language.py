@@ -61,10 +61,10 @@ def test_predictions_equal_a_plain_version(cramped):
     texts = ["the cat", "DIE Küche", "die", "schöner tanzt", "worthy things", "мышка спит in", "ä"]
     model = fit_languages(lessons(cramped, [*LESSONS, (None, "xx"), ("fr", None)]), longest_ngram=3)
     predicted = rows_of(identify_languages(documents(cramped, enumerate(texts)), model))
-    for doc_id, lang, score in predicted:
+    for doc_id, lang, score, _ in predicted:
         expected_lang, expected_score = plain_prediction(texts[doc_id])
         assert (lang, score) == (expected_lang, pytest.approx(expected_score))
-    assert [lang for _, lang, _ in predicted] == ["en", "de", "de", "de", "en", "ru", "de"]
+    assert [lang for _, lang, *_ in predicted] == ["en", "de", "de", "de", "en", "ru", "de"]
 
 
 def test_held_out_accuracy(spark):
@@ -88,9 +88,9 @@ def test_odd_rows_and_no_rows(spark):
     model = fit_languages(lessons(spark))
     docs = documents(spark, numbered([*ODD_TEXTS, "z" * 300_000 + " die Katze" * 50_000]))
     predicted = rows_of(identify_languages(docs, model))
-    undetermined = [doc_id for doc_id, *verdict in predicted if verdict == ["und", 0]]
+    undetermined = [doc_id for doc_id, *verdict in predicted if verdict == ["und", 0, 0]]
     assert undetermined == [0, 1, 2, 3, 11]
-    assert predicted[9] == (9, "en", 0) and predicted[-1] == (None, "de", 1)
+    assert predicted[9] == (9, "en", 0, 0) and predicted[-1][:3] == (None, "de", 1)
     assert identify_languages(documents(spark, []), model).isEmpty()
     ignorant = identify_languages(docs, fit_languages(lessons(spark, [])))
-    assert set(rows_of(ignorant.drop("doc_id"))) == {("und", 0)}
+    assert set(rows_of(ignorant.drop("doc_id"))) == {("und", 0, 0)}

@@ -26,6 +26,7 @@ def test_the_pipeline_packs_one_of_each_text_that_has_a_language(spark, tmp_path
         (42, "123 456", "en"),
         (43, rows[1][1].replace(" ", "\n"), None),
         (44, " ".join(["Changed", *words[1:]]), None),
+        (45, "Hyvää huomenta, kyllä täällä järvellä kesäyö kuluu nopeasti", None),
         rows[3],
     ]
     labelled(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
