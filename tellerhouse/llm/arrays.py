@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -28,6 +29,7 @@ def bounded(
 
 def release_memory() -> None:
     """Give freed memory back to the system. Workers are reused, and would keep their peak size."""
+    gc.collect()
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)
@@ -112,25 +114,53 @@ def non_empty_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Arr
     return lengths, coded.indices.to_numpy()[filled], coded.dictionary
 
 
-def encode_by_chunks(
-    texts: pa.Array,
-    find_cuts: Callable[[np.ndarray], np.ndarray],
-    encode: Callable[[pa.Array], pa.ListArray],
-) -> pa.ListArray:
-    """Token ids of non-null texts, encoding each distinct chunk of the batch only once.
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some non-null strings, one after the other, and their ``offsets``."""
+    strings = strings.cast(pa.large_string())
+    _, bounds, content = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
-    ``find_cuts`` gets the UTF-8 bytes of all texts and names positions at which cutting a text
-    does not change its tokens.
+
+def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
+
+
+class ChunkEncoder:
+    """Turns non-null texts into token ids, encoding each distinct chunk of them only once.
+
+    ``find_cuts`` gets the UTF-8 bytes of some texts and names positions at which cutting a text
+    does not change its tokens. The first chunks met, which include the frequent ones, are
+    remembered from batch to batch.
     """
-    texts = texts.cast(pa.large_string())
-    _, bounds, content = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = is_cut[find_cuts(data)] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    coded = chunks.dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+
+    _REMEMBERED_BYTES = 12 * MEGABYTE
+
+    def __init__(
+        self,
+        find_cuts: Callable[[np.ndarray], np.ndarray],
+        encode: Callable[[pa.Array], pa.ListArray],
+    ):
+        self._find_cuts, self._encode = find_cuts, encode
+        self._chunks = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        data, bounds = utf8_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[self._find_cuts(data)] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = as_strings(data, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        places = np.full(len(chunks) + 1, -1)
+        places[pc.index_in(self._chunks, chunks).fill_null(-1)] = np.arange(len(self._chunks))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(chunks.take(new))])
+        if self._chunks.nbytes + self._ids.nbytes < self._REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks.take(new)]), ids
+        return ids.take(places[:-1])

@@ -9,7 +9,7 @@ size; it is their number that grows with the corpus.
 With very many shards those parcels would be nearly empty. They then travel by way of relays, each
 of which merges what some senders have for a range of shards and deals it out more finely. So no
 one sends or receives more than about the fan-out's number of parcels, and the hops grow only with
-the logarithm of the corpus: one up to half a billion words, and three for a hundred trillion.
+the logarithm of the corpus: one up to 300 million words, and three for 80 trillion.
 
 Keys are the rows of a matrix of non-negative integers, and values those of any numeric matrix.
 Several numbered tables can be served in one exchange.
@@ -39,7 +39,6 @@ from tellerhouse.llm.arrays import (
     mix,
     non_empty_parts,
     owners,
-    release_memory,
     run_starts,
     stable_order,
 )
@@ -49,7 +48,7 @@ from tellerhouse.llm.tables import Batches, block_bytes, map_batches, texts
 SHARD_KEYS_SETTING = "spark.tellerhouse.shardKeys"
 FAN_OUT_SETTING = "spark.tellerhouse.fanOut"
 
-_SHARD_KEYS = 1_000_000
+_SHARD_KEYS = 600_000
 _FAN_OUT = 512
 
 _WORD_BLOCK = pa.schema(
@@ -259,9 +258,7 @@ def receive(
 
     def deliver(one_block: pa.Table, parcels: pa.Table) -> pa.Table:
         (block,) = one_block.to_pylist()
-        rows = use(block, Answers(parcels, first_hop, block["block"]))
-        release_memory()
-        return rows
+        return use(block, Answers(parcels, first_hop, block["block"]))
 
     both = _fresh(blocks).groupBy("block").cogroup(replies.groupBy("block"))
     return both.applyInArrow(deliver, from_arrow_schema(schema))

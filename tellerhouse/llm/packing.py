@@ -20,21 +20,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tellerhouse.llm.arrays import (
     MEGABYTE,
+    ChunkEncoder,
+    as_lists,
+    as_strings,
     bounded,
-    encode_by_chunks,
     list_lengths,
     offsets,
     owners,
     ranges,
+    utf8_bytes,
 )
 from tellerhouse.llm.tables import Batches, map_batches, store, texts
 
 SEQUENCE_LENGTH = 1024
 
-_CHUNKS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 # The bytes in which a white-space character can end in UTF-8; none lies above U+3000.
 _ENDS_SPACE = np.isin(
     np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
@@ -107,11 +111,11 @@ def _tokenise(definition: str, end_id: int, id_type: np.dtype, batches: Batches)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(_encode, tokenizer)
-    by_words = _treats_words_alone(tokenizer)
+    if _treats_words_alone(tokenizer):
+        encode = ChunkEncoder(_word_ends, partial(_encode_words, tokenizer, _widths(tokenizer)))
     partition, before = TaskContext.get().partitionId(), 0
-    for batch in bounded(batches, "text", 8 * MEGABYTE if by_words else MEGABYTE):
-        text = batch["text"]
-        ids = encode_by_chunks(text, _word_ends, encode) if by_words else encode(text)
+    for batch in bounded(batches, "text", 2 * MEGABYTE):
+        ids = encode(batch["text"])
         sizes = list_lengths(ids)
         stream = np.insert(ids.flatten().to_numpy().astype(id_type), offsets(sizes)[1:], end_id)
         bounds = offsets(sizes + 1)
@@ -128,7 +132,9 @@ def _treats_words_alone(tokenizer: Tokenizer) -> bool:
     return (
         tokenizer.normalizer is None
         and plain.items() <= splitter.items()
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and all(token.content.split() == [token.content] for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
@@ -137,13 +143,30 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return spaces[~_ENDS_SPACE[data[spaces - 1]]]
 
 
-def _encode(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
-    strings = chunks.to_numpy(zero_copy_only=False)
-    parts = []
-    for part in np.array_split(strings, len(strings) // _CHUNKS_PER_CALL + 1):
-        encodings = tokenizer.encode_batch_fast(part.tolist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-    return pa.concat_arrays(parts)
+def _widths(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    widths = np.array([len(token or "") for token in tokens])
+    for id_, token in tokenizer.get_added_tokens_decoder().items():
+        widths[id_] = len(token.content.encode())
+    return widths
+
+
+def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+    def ids(text: str) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+    return pa.array(list(map(ids, strings.to_pylist())), pa.list_(pa.int32()))
+
+
+def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode many words per call, run together wherever text could be cut, and part their ids."""
+    data, bounds = utf8_bytes(words)
+    must_cut = ~np.isin(bounds, _word_ends(data))
+    must_cut[::_WORDS_PER_CALL] = True
+    ids = _encode(tokenizer, as_strings(data, bounds[must_cut])).values
+    return as_lists(ids, np.searchsorted(offsets(widths[ids]), bounds))
 
 
 def _cut(partition_starts: dict, length: int, id_type: np.dtype, batches: Batches) -> Batches:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tellerhouse.llm.arrays import (
+    ChunkEncoder,
     as_lists,
     bounded,
-    encode_by_chunks,
     groups,
     list_lengths,
     offsets,
@@ -96,6 +96,7 @@ class Codec:
         self._ids = np.array([*ordinary, model.unk_id()], np.int32)
         self._byte_ids = np.flatnonzero(is_byte).astype(np.int32)
         self._by_words = not any(_SPACE in names[id_].lstrip(_SPACE) for id_ in ordinary)
+        self._encode_normal = ChunkEncoder(self._word_starts, self._encode_words)
 
         surfaces = [name.replace(_SPACE, " ").encode() for name in names]
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
@@ -110,7 +111,7 @@ class Codec:
 
     def encode(self, text: pa.Array) -> pa.ListArray:
         normal = pa.array([self._model.normalize(each) for each in text.to_pylist()], pa.string())
-        return encode_by_chunks(normal, self._word_starts, self._encode_words)
+        return self._encode_normal(normal)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat, lengths = ids.flatten().to_numpy(), list_lengths(ids)

@@ -19,7 +19,7 @@ BROADCAST_BYTES_SETTING = "spark.tellerhouse.broadcastBytes"
 BLOCK_BYTES_SETTING = "spark.tellerhouse.blockBytes"
 
 _BROADCAST_BYTES = 32 * MEGABYTE
-_BLOCK_BYTES = 8 * MEGABYTE
+_BLOCK_BYTES = 4 * MEGABYTE
 _BYTES_PER_FIELD = 16
 
 # A row can hold megabytes, and by default Parquet looks at its buffers only every hundred rows.
