@@ -3,7 +3,9 @@
 Shingles are counted over all documents and ordered rarest first. Two similar sets must share one
 in their short prefixes, so a document whose prefix occurs nowhere else is finished at once. The
 others are reduced to distinct sets and joined on prefix shingles under the length and positional
-filters. Each candidate pair then meets the suffix filter, and is verified once.
+filters. Each candidate pair then meets the suffix filter, and is verified once. So that a crowd of
+texts just short of the threshold does not leave the join as pairs, it also compares small bitmaps
+(Sandes, Teodoro and Melo, 2020).
 
 A shingle is represented by a *token*: the logarithm of its frequency in the top bits and its
 56-bit hash below, so that the order of the integers is the rarest-first order.
@@ -43,6 +45,7 @@ _TOP_CLASS = 127
 # Shingles that share a counter only seem more frequent than they are, which costs no link.
 _COUNTERS_PER_SHARD = 1 << 28
 _SUFFIX_FILTER_DEPTH = 2
+_BITMAP_WORDS = 8
 _POSTINGS_PER_TILE = 128
 _PAIRS_PER_POSTING = 4
 
@@ -53,6 +56,7 @@ _ROW = pa.schema(
         "set": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "tokens": pa.binary(),
+        "bitmap": pa.list_(pa.int64()),
     }
 )
 _VERDICT = pa.schema({"a": pa.binary(), "b": pa.binary(), "similarity": pa.float64()})
@@ -83,7 +87,7 @@ class JaccardJoin:
             )
             ordered = partial(_order_rarest_first, words, exact, shards)
             rows = store(receive(blocks, replies, shards, ordered, _ROW), "shingles")
-        content = [F.first(name, True).alias(name) for name in ("size", "prefix", "tokens")]
+        content = [F.first(name, True).alias(name) for name in rows.drop("doc_id", "set").columns]
         sets = rows.where(F.isnotnull("set")).groupBy("set")
         sets = store(sets.agg(F.min("doc_id").alias("first_id"), *content), "sets")
         return cls(rows.select("doc_id", F.col("size").alias("n_shingles"), "set"), sets, exact)
@@ -96,7 +100,7 @@ class JaccardJoin:
         """Every link between different sets: their ``class_a``, ``class_b`` and ``similarity``."""
         postings = self._postings(self._own_labels())
         indexed = postings.where(F.col("reach") >= F.col("size"))
-        links = self._verify(_candidates(indexed, postings)).dropna()
+        links = self._verify(_candidates(indexed, postings, self.threshold)).dropna()
         for end, other in ("ab", "ba"):
             ids = self.sets.select(F.col("set").alias(end), F.col("first_id").alias(f"id_{end}"))
             links = look_up(links, ids, end, other)
@@ -121,8 +125,8 @@ class JaccardJoin:
                 break
             is_last = step > 0 and not _PAIRS_PER_POSTING * size < pairs < pairs_before / 2
             probes = _minorities(postings, tokens) if is_last else tokens.select("token", "pivot.*")
-            candidates = reduce(_untested, verdicts, _candidates(probes, postings))
-            verdicts.append(self._verify(candidates))
+            candidates = _candidates(probes, postings, self.threshold)
+            verdicts.append(self._verify(reduce(_untested, verdicts, candidates)))
             labels, pairs_before = _hook(labels, verdicts[-1]), pairs
             if is_last:
                 break
@@ -149,12 +153,12 @@ class JaccardJoin:
         Two sets pass the length and positional filters if each is within the other's reach.
         """
         part, whole = self.threshold.as_integer_ratio()
-        remaining = f"(size * {part} + {whole - 1}) div {whole} + size(prefix) - 1 - place"
-        reach = F.expr(f"({remaining}) * {part + whole} div {part} - size")
+        shared = F.expr(f"(size * {part} + {whole - 1}) div {whole} + size(prefix) - 1")
+        reach = F.expr(f"(shared - place) * {part + whole} div {part} - size")
         return (
             self.sets.join(broadcast_if_small(labels), "set")
-            .select("*", F.posexplode("prefix").alias("place", "token"))
-            .select("token", "set", "label", "size", reach.alias("reach"))
+            .select("*", shared.alias("shared"), F.posexplode("prefix").alias("place", "token"))
+            .select("token", "set", "label", "size", reach.alias("reach"), "shared", "bitmap")
         )
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
@@ -219,9 +223,16 @@ def _order_rarest_first(
             if key not in seen:
                 seen.add(key)
                 rows[-1] |= {"prefix": tokens[:n_prefix], "tokens": tokens.tobytes()}
+                rows[-1]["bitmap"] = _bitmap(tokens)
     return pa.Table.from_pylist(rows, _ROW)
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit."""
+    n_bits = 64 * _BITMAP_WORDS
+    return np.packbits(np.bincount(tokens % n_bits, minlength=n_bits) % 2).view(np.int64)
+
+
 def _contested_tokens(postings: DataFrame, step: int) -> DataFrame:
     """The tokens at which sets with different labels may still link, each with its largest label.
 
@@ -266,18 +277,31 @@ def _within_reach(size: str, reach: str) -> Column:
 
 def _minorities(postings: DataFrame, tokens: DataFrame) -> DataFrame:
     limits = tokens.select("token", "majority", "least_size", "most_reach")
-    return _join_on_token(postings, limits).where(
-        (F.col("label") != F.col("majority")) & _within_reach("least_size", "most_reach")
-    )
+    may_link = (F.col("label") != F.col("majority")) & _within_reach("least_size", "most_reach")
+    return _join_on_token(postings, limits).where(may_link).select(postings.columns)
+
 
+def _bitmaps_agree(threshold: Fraction) -> Column:
+    """Two sets differ in all their unshared shingles, and in a token for each unequal bit."""
+    part, whole = threshold.as_integer_ratio()
+    own, other = F.col("bitmap"), F.col("probe.bitmap")
+    sizes = F.col("size") + F.col("probe.size")
+    unshared = sizes - F.col("shared") - F.col("probe.shared")
+    bits = (F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(_BITMAP_WORDS))
+    return sum(bits, unshared) * (whole + part) <= sizes * (whole - part)
 
-def _candidates(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each pair of a probing set ``a`` and a set ``b`` that passes the filters, once."""
-    probes = probes.select("token", F.struct("set", "label", "size", "reach").alias("probe"))
+
+def _candidates(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of a probing set ``a`` and a set ``b`` that passes the filters, once.
+
+    Pivots have few pairs, and spare the postings the weight of their bitmaps by having none.
+    """
+    may_link = _bitmaps_agree(threshold) if "bitmap" in probes.columns else F.lit(True)
+    probes = probes.select("token", F.struct(*probes.drop("token").columns).alias("probe"))
     return (
         _join_on_token(postings, probes)
         .where(F.col("label") != F.col("probe.label"))
-        .where(_within_reach("probe.size", "probe.reach"))
+        .where(_within_reach("probe.size", "probe.reach") & may_link)
         .groupBy(*_unordered("set", "probe.set"))
         .agg(F.bool_or(F.col("probe.set") < F.col("set")).alias("low_probes"))
         .withColumn("a", F.when(F.col("low_probes"), F.col("low")).otherwise(F.col("high")))

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -75,7 +75,7 @@ def test_drifting_copies_equal_brute_force(spark, cramped, size, threshold):
     assert_same_rows(join.components(), components)
 
 
-def test_a_crowd_of_near_copies_needs_about_one_test_each(spark, monkeypatch):
+def test_crowds_need_about_one_test_per_member_whether_they_link_or_not(spark, monkeypatch):
     random, tested, verify = Random(7), [], JaccardJoin._verify
 
     def counting(join, pairs):
@@ -86,9 +86,15 @@ def test_a_crowd_of_near_copies_needs_about_one_test_each(spark, monkeypatch):
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
     original = prose(random, 300)
     crowd = [edited(random, original, 3) for _ in range(1500)]
-    components = JaccardJoin.of(documents(spark, enumerate(crowd))).components()
-    assert set(rows_of(components.select("component_id"))) == {(0,)}
-    assert len(set(tested)) == len(tested) < 5 * len(crowd)
+    # Any two of these differ in eight places or more, which is a little too many for a link.
+    template, loners = [f"t{number}" for number in range(300)], []
+    for first, step in product(range(11), repeat=2):
+        places = {60 * part + 5 + 5 * ((first + step * part) % 11) for part in range(5)}
+        words = [f"{first}.{step}" if at in places else word for at, word in enumerate(template)]
+        loners.append(" ".join(words))
+    components = JaccardJoin.of(documents(spark, enumerate(loners + crowd))).components()
+    assert all(first == min(doc_id, len(loners)) for doc_id, _, first in rows_of(components))
+    assert len(set(tested)) == len(tested) < 3 * len(crowd)
 
 
 def test_the_sample_equals_sql(spark):
