@@ -17,7 +17,7 @@ from tellerhouse.functions.text import full_name
 from tellerhouse.model import DIMENSIONS, SEED_MARK
 from tellerhouse.operators.asof import Lookup, Period, as_of_join
 from tellerhouse.operators.intervals import composed
-from tellerhouse.operators.skew import KeyProfile, having_key
+from tellerhouse.operators.skew import KeyProfile, having_key, will_be_broadcast
 from tellerhouse.sources.tables import Tables
 from tellerhouse.threads import concurrently
 
@@ -63,7 +63,8 @@ class Holders:
     def of(cls, histories: Histories, transactions: DataFrame, *keys: Sequence[str]) -> Holders:
         """The lookups for the period that some transactions span.
 
-        The one pass that finds the period also finds the hot cards, and hot values of other keys.
+        The one pass that finds the period also profiles some ``keys``, and the cards and terminals
+        if their joins will need a shuffle.
         """
         name_parts = ("last_name", "first_name", "patronymic")
         clients = (
@@ -73,7 +74,8 @@ class Holders:
         )
         chain = {"card_num": histories.cards, "account_num": histories.accounts, "client": clients}
         tasks = [partial(Lookup.of, rows.drop("deleted_flg"), key) for key, rows in chain.items()]
-        keys = (["card_num"], *keys)
+        joined = {"card_num": chain.values(), "terminal": [histories.terminals]}
+        keys += tuple([key] for key in joined if not all(map(will_be_broadcast, joined[key])))
         tasks.append(partial(KeyProfile.of, transactions, *keys, extent_of="trans_date"))
         *lookups, profile = concurrently(clients.sparkSession, tasks)
         period = Period(*[bound or SEED_MARK for bound in profile.extent])
@@ -117,7 +119,7 @@ def with_terminal(
 
 def enrich(transactions: DataFrame, histories: Histories) -> DataFrame:
     """Transactions with their holder and ``terminal_city``."""
-    holders = Holders.of(histories, transactions, ["terminal"])
+    holders = Holders.of(histories, transactions)
     # The terminal comes first, so that the wide client columns pass through no further shuffle.
     located = with_terminal(
         transactions, histories.terminals, "terminal_city", profile=holders.profile

@@ -73,7 +73,7 @@ def rule_hits(
     The transactions are read four times: for a profile, by each sequence rule, and for documents.
     """
     sliced = in_slices(transactions, "trans_date", thresholds.lookback)
-    holders = Holders.of(histories, sliced, *rules.SEQUENCE_KEYS)
+    holders = Holders.of(histories, sliced, rules.SEQUENCE_KEY)
     sequences = sequence_hits(transactions, histories.terminals, thresholds, holders.profile)
     return _judge(_suspects(transactions, holders, blacklist).union(sequences), holders, blacklist)
 

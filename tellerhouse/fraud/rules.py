@@ -4,7 +4,7 @@ Three *document* rules judge a single transaction, of any type and result, by it
 A date stands for the midnight that starts it, so a document is void from one second into its last
 day. Few holders are ever at fault, so these rules narrow the histories before they touch the
 transactions. Two *sequence* rules judge a transaction by the ones just before it on the same card.
-They find hot keys themselves, unless they are given a ``profile`` of ``SEQUENCE_KEYS``.
+They find hot keys themselves, unless they are given a ``profile`` of ``SEQUENCE_KEY``.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ USE_ORDER = ("trans_date", "trans_id", "terminal", "terminal_city")
 WITHDRAWAL_ORDER = ("trans_date", "trans_id", "oper_result", "amt", "terminal")
 
 # What the sequence rules shuffle by, in transactions cut into slices by the look-back.
-SEQUENCE_KEYS = (("terminal",), ("card_num", SLICE))
+SEQUENCE_KEY = ("card_num", SLICE)
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ def city_steps(
     sliced = in_slices(uses, "trans_date", reach)
     steps = with_previous(
         with_terminal(sliced, terminals, "terminal_city", profile=profile),
-        ["card_num", SLICE],
+        SEQUENCE_KEY,
         USE_ORDER,
         ["trans_date", "terminal_city"],
         key_sizes_from=profile or sliced,
@@ -188,7 +188,7 @@ def withdrawal_runs(
     """Each withdrawal with the card's ``depth`` before it, as far as they are within reach."""
     runs = with_previous(
         in_slices(withdrawals(transactions), "trans_date", reach),
-        ["card_num", SLICE],
+        SEQUENCE_KEY,
         WITHDRAWAL_ORDER,
         ["trans_date", "oper_result", "amt"],
         depth,

@@ -61,7 +61,7 @@ class KeyProfile:
 
     def hottest(self, *keys: str) -> Column | None:
         """A condition that is true for the listed hot values of a key, or None without any."""
-        listed = self.fingerprints[keys]
+        listed = self.fingerprints.get(keys)
         return F.xxhash64(*keys).isin(listed) if listed else None
 
 
