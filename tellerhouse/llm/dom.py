@@ -18,7 +18,7 @@ KINDS = {
     )
 }
 
-# What an element's attributes suggest. Names of regions also occur on wrappers, as in has-sidebar.
+# What an element's attributes suggest. Names of regions also occur in stories, as in entry-header.
 CONTENT_HINT, REGION_HINT, CLUTTER_HINT, _HIDDEN = 1, 2, 4, 8
 _HINT_WORDS = {
     CONTENT_HINT: "article body content entry headline main post prose story text",
@@ -57,6 +57,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as has-sidebar or modal-open tell the state of a page, and not what the element is.
+_STATE = re.compile(
+    r"(?<![a-z])(?:(?:has|no|with|without)[-_]+[\w-]+|[a-z]+[-_](?:closed|disabled|enabled|open)\b)"
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A decimal character reference that is too long to be converted to an integer as it stands.
@@ -191,7 +195,7 @@ def _hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_PART.findall(value):
+            for word in _NAME_PART.findall(_STATE.sub("", value)):
                 hints |= _HINTS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             hints |= _HIDDEN

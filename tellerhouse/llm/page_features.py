@@ -85,7 +85,7 @@ class Pages:
         is_core = self._above(title | lead)
         share = np.digitize(plain / plain[self.roots][self.page].clip(1), [0.05, 0.2, 0.5, 0.8])
         aspects = [
-            nodes.kind,
+            nodes.kind * 2 + self._in_data_table(),
             (nodes.hints * 2 + is_core) * 2 + is_text,
             self._clutter * 1,
             links * 5 + shape,
@@ -100,6 +100,12 @@ class Pages:
         ]
         return (np.column_stack(aspects) + np.arange(ASPECTS) * _VALUES).astype(np.int16)
 
+    def _in_data_table(self) -> np.ndarray:
+        """A table of data has heading cells or a caption, which one that lays out a page lacks."""
+        tables = self._is("table")
+        innermost = tables & (self.trees.subtree_sums(tables) == 1)
+        return self._below(innermost & self._above(self._is("caption", "th")))
+
     def _relation(self, landmarks: np.ndarray) -> np.ndarray:
         """Where each node lies from its page's one landmark, if it has one."""
         above, parents = self._above(landmarks), self._nodes.parent

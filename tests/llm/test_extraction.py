@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tellerhouse.llm.corpus import read_pages
-from tellerhouse.llm.dom import Forest
+from tellerhouse.llm.dom import CLUTTER_HINT, CONTENT_HINT, REGION_HINT, Forest
 from tellerhouse.llm.extraction import extract_text, fit_page_model, label_by_markup
 from tellerhouse.llm.tree_model import Trees
 from tests.llm.support import article, pages, prose, sample_folder, sample_rows
@@ -61,6 +61,21 @@ def test_blocks_of_tag_soup(html, blocks):
     assert list(Forest([html]).texts.values()) == blocks
 
 
+@pytest.mark.parametrize(
+    ("names", "hints"),
+    [
+        ("sidebar", REGION_HINT),
+        ("has-sidebar", 0),
+        ("page-with-top-ads modal-open", 0),
+        ("no-ads post comments-closed", CONTENT_HINT),
+        ("modal is-open", CLUTTER_HINT),
+        ("casino-ads", CLUTTER_HINT),
+    ],
+)
+def test_names_of_a_page_s_state_give_no_hint(names, hints):
+    assert Forest([f'<div class="{names}">']).nodes[1].hints == hints
+
+
 def test_the_sample_yields_its_articles(spark, model):
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in sample_rows("pages")]
     assert_same_rows(extract_text(read_pages(spark, sample_folder()), model), expected)
