@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.text import full_name
-from tellerhouse.model import DIMENSIONS, SEED_MARK
+from tellerhouse.model import DIMENSIONS
 from tellerhouse.operators.asof import Lookup, Period, as_of_join
 from tellerhouse.operators.intervals import composed
 from tellerhouse.operators.skew import KeyProfile, having_key, will_be_broadcast
@@ -78,7 +78,7 @@ class Holders:
         keys += tuple([key] for key in joined if not all(map(will_be_broadcast, joined[key])))
         tasks.append(partial(KeyProfile.of, transactions, *keys, extent_of="trans_date"))
         *lookups, profile = concurrently(clients.sparkSession, tasks)
-        period = Period(*[bound or SEED_MARK for bound in profile.extent])
+        period = Period.profiled(profile)
         return cls(*[lookup.during(period) for lookup in lookups], period, profile)
 
     def only_clients(self, versions: DataFrame) -> Holders:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.columns import ColumnLike, as_column
 from tellerhouse.functions.temporal import clock_seconds, moment, seconds_between
 from tellerhouse.model import OPEN_END, SEED_MARK
-from tellerhouse.operators.skew import KeySizes, profile_of, will_be_broadcast
+from tellerhouse.operators.skew import KeyProfile, KeySizes, profile_of, will_be_broadcast
 
 # Overrides the number of versions above which a key's history is searched slot by slot.
 LONG_HISTORY_SETTING = "spark.tellerhouse.longHistoryVersions"
@@ -45,6 +45,11 @@ class Period(NamedTuple):
         first, last = events.agg(F.min(at), F.max(at)).first()
         return cls(first or SEED_MARK, last or SEED_MARK)
 
+    @classmethod
+    def profiled(cls, profile: KeyProfile) -> Period:
+        """The same from a profile that took the extent of the events' times."""
+        return cls(*[bound or SEED_MARK for bound in profile.extent])
+
 
 @dataclass(frozen=True)
 class SlotGrid:

@@ -13,8 +13,9 @@ from tellerhouse.fraud.rules import succeeded
 from tellerhouse.functions.columns import first_label, present
 from tellerhouse.functions.temporal import day_of
 from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
-from tellerhouse.operators.asof import Lookup, as_of_join
-from tellerhouse.operators.intervals import coverage
+from tellerhouse.operators.asof import Lookup, Period, as_of_join
+from tellerhouse.operators.intervals import composed, coverage
+from tellerhouse.operators.skew import KeyProfile
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 
@@ -45,7 +46,7 @@ def audit_links(transactions: DataFrame, histories: Histories) -> DataFrame:
         "client": F.when(one_card & one_account, _status("client", "client")),
     }
     return (
-        as_of_join(dated, "trans_date", *_lookups(histories, _counted_periods))
+        _with_links(dated, histories, _counted_periods)
         .withColumns(statuses)
         .groupBy(day_of("trans_date").alias("trans_day"), *statuses)
         .count()
@@ -76,7 +77,7 @@ def uses_after_deletion(transactions: DataFrame, histories: Histories) -> DataFr
         for link, (_, key, *_) in _LINKS.items()
     ]
     return (
-        as_of_join(transactions.where(succeeded()), "trans_date", *_lookups(histories, deletions))
+        _with_links(transactions.where(succeeded()), histories, deletions)
         .where(F.coalesce(*[f"{link}_deleted" for link in _LINKS]).isNotNull())
         .select("trans_id", "card_num", "trans_date", "amt", F.inline(F.array(*findings)))
         .where(present("deleted_at"))
@@ -84,15 +85,26 @@ def uses_after_deletion(transactions: DataFrame, histories: Histories) -> DataFr
     )
 
 
-def _lookups(histories: Histories, versions: Callable[..., DataFrame]) -> list[Lookup]:
-    """One lookup per link, into what ``versions`` makes of that link's history."""
+def _with_links(
+    events: DataFrame, histories: Histories, versions: Callable[..., DataFrame]
+) -> DataFrame:
+    """Attach what ``versions`` makes of each link's history.
+
+    Histories that are too large to broadcast are first joined to each other. The events are then
+    shuffled only by terminal and by card, with hot and null keys spread over all tasks.
+    """
 
     def lookup(link: str, dimension: Dimension, key: str, *leads_to: str) -> Lookup:
         history = getattr(histories, dimension.name).withColumnRenamed(dimension.key, key)
         return Lookup.of(versions(link, history, key, *leads_to), key)
 
     tasks = [partial(lookup, link, *path) for link, path in _LINKS.items()]
-    return concurrently(histories.cards.sparkSession, tasks)
+    lookups = concurrently(events.sparkSession, tasks)
+    if not all(each.is_broadcast for each in lookups):
+        profile = KeyProfile.of(events, ["terminal"], ["card_num"], extent_of="trans_date")
+        terminal, *holder = [each.during(Period.profiled(profile)) for each in lookups]
+        lookups = [each.spread_over(profile) for each in (terminal, composed(*holder))]
+    return as_of_join(events, "trans_date", *lookups)
 
 
 def _counted_periods(link: str, history: DataFrame, key: str, *leads_to: str) -> DataFrame:

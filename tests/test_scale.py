@@ -17,9 +17,10 @@ from tellerhouse.fraud.enrich import enrich
 from tellerhouse.fraud.report import lookback_slice
 from tellerhouse.functions.temporal import HOUR, SECOND, moment
 from tellerhouse.model import CLIENTS, TRANSACTIONS
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import HOT_KEY_ROWS_SETTING, attach
 from tellerhouse.plans import analytics, fraud, histories
 from tellerhouse.plans.bank import Bank
+from tellerhouse.quality.links import audit_links, uses_after_deletion
 from tellerhouse.sources.changes import changed_since
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.store import Warehouse
@@ -60,6 +61,16 @@ def test_only_suspects_get_past_the_card_join(uncoalesced, sample, job):
     assert not re.search(r"hashpartitioning\((account_num|client)", plan)
 
 
+@pytest.mark.parametrize("audit", [audit_links, uses_after_deletion])
+def test_link_audits_shuffle_the_facts_only_on_spread_keys(uncoalesced, sample, audit):
+    uncoalesced.conf.set(HOT_KEY_ROWS_SETTING, "40")
+    bank = Bank(uncoalesced, sample.folder)
+    plan = physical_plan(audit(bank.transactions, bank.histories))
+    join_keys = re.findall(r"Left keys \[\d+\]: \[(\w+)#(.*)", plan)
+    assert sorted(first for first, _ in join_keys) == ["card_num", "terminal"]
+    assert all("_lot" in others for _, others in join_keys)
+
+
 def test_enriching_shuffles_twice_and_spreads_a_flood_on_one_card(uncoalesced, sample):
     bank = Bank(uncoalesced, sample.folder)
     card = bank.transactions.dropna().first()["card_num"]
