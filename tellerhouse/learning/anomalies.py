@@ -36,7 +36,7 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
         }
     )
     bank = events.agg(*_aliased(_tallies())).first().asDict()
-    located = as_of_join(events, "trans_date", place_lookup(terminals))
+    located = as_of_join(events, "trans_date", place_lookup(terminals).spread_over(events))
     cards = events.groupBy("card_num").agg(*_aliased(_tallies()))
     cities = located.groupBy("card_num", "terminal_city").agg(F.count("*").alias("rows_here"))
     habits = attach(cities, cards, "card_num")

@@ -35,7 +35,7 @@ def judged_before(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime
 
 def describe(wanted: DataFrame, transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``features`` to the ``wanted`` ones among the transactions."""
-    places = place_lookup(terminals)
+    places = place_lookup(terminals).spread_over(transactions)
 
     def located(rows: DataFrame) -> DataFrame:
         day = F.unix_date(day_of("trans_date"))
