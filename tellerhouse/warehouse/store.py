@@ -342,6 +342,7 @@ class Run(Snapshot):
         self.time = time
         self.folder = f"run={number}"
         self._turned_away: list[DataFrame] = []
+        self._quarantine_is_stored = False
         if time is None:
             self.opening_run = number
 
@@ -391,12 +392,14 @@ class Run(Snapshot):
             earlier = self.warehouse.scan(QUARANTINE, records.schema, folders)
             records = records.exceptAll(earlier.where(F.col("step") == step))
         self._turned_away.append(records)
+        self._quarantine_is_stored = False
 
     def store_quarantine(self) -> None:
         """Store what all steps have turned away, in one write. Finishing the run does this."""
         nothing = storage.small_table(self.spark, [], _extend(QUARANTINE_SCHEMA, step=model.TEXT))
         records = reduce(DataFrame.union, self._turned_away, nothing)
         storage.write_partitioned(records, self.warehouse.path(QUARANTINE, self.folder), "step")
+        self._quarantine_is_stored = True
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Store this run's part of a table, over any earlier attempt, and return it as stored."""
@@ -431,7 +434,7 @@ class Run(Snapshot):
             self.mark(table)
         if not any(mark.run_no == self.number for mark in self.log):
             return
-        if self.time:
+        if self.time and not self._quarantine_is_stored:
             self.store_quarantine()
         self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, self.folder)
 
