@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import all_of
 
 # Overrides the number of rows above which a key counts as hot.
 HOT_KEY_ROWS_SETTING = "spark.tellerhouse.hotKeyRows"
+# Overrides the number of rows that one task is given to group or sort.
+ROWS_PER_TASK_SETTING = "spark.tellerhouse.rowsPerTask"
 
+_ROWS_PER_TASK = 1_000_000
 _MIN_HOT_ROWS = 5_000
 _PROBES_PER_HOT_KEY = 50
 _MAX_LISTED_KEYS = 10_000
@@ -26,11 +30,13 @@ class KeyProfile:
 
     A value is hot if it alone would fill more than an average shuffle partition. Sizes are
     estimated from a share of the rows. They only choose between two exact ways of processing a
-    row, so a wrong estimate costs time and never changes a result. The extent is exact.
+    row, so a wrong estimate costs time and never changes a result. The extent and the ``total``
+    number of rows are exact.
     """
 
     fingerprints: Mapping[tuple[str, ...], list[int]]
     extent: tuple
+    total: int
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: Sequence[str], extent_of: str | None = None) -> KeyProfile:
@@ -57,7 +63,8 @@ class KeyProfile:
         for kind, fingerprint, size, *_ in largest[1:]:
             if size / fraction > threshold:
                 hot[kind].append(fingerprint)
-        return cls({tuple(key): hot[kind] for kind, key in enumerate(keys, 1)}, tuple(extent))
+        fingerprints = {tuple(key): hot[kind] for kind, key in enumerate(keys, 1)}
+        return cls(fingerprints, tuple(extent), total)
 
     def hottest(self, *keys: str) -> Column | None:
         """A condition that is true for the listed hot values of a key, or None without any."""
@@ -83,6 +90,29 @@ def hot_key_condition(sizes: KeySizes, *keys: str) -> Column | None:
     return profile.hottest(*keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks must share some rows for a task's memory not to grow with their number."""
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / per_task))
+
+
+def group_in_parts(
+    rows: DataFrame, keys: Sequence[str], *finer: str, profile: KeyProfile | None = None
+) -> GroupedData:
+    """Group by ``keys`` and any ``finer`` columns, where groups are nearly as many as rows.
+
+    A plain ``groupBy`` would hold all groups of a file split, and then of a shuffle partition, in
+    one hash table. Here the rows are first dealt out to tasks of a bounded size. A hot key is
+    dealt to several and forms a group in each, so the caller must combine the results further.
+    """
+    profile = profile or KeyProfile.of(rows, keys)
+    hot = hot_key_condition(profile, *keys)
+    if hot is not None:
+        rows, keys = rows.withColumn("_part", F.when(hot, F.spark_partition_id())), [*keys, "_part"]
+    tasks = tasks_for(rows.sparkSession, profile.total)
+    return rows.repartition(tasks, *keys).groupBy(*keys, *finer)
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast some rows."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

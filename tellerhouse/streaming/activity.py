@@ -14,7 +14,7 @@ from tellerhouse.functions.temporal import moment, shift, slot_start, time_slot
 from tellerhouse.model import LONG, MONEY_TOTAL, TEXT, TIME, schema
 from tellerhouse.operators.asof import Period
 from tellerhouse.operators.intervals import with_island
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import attach, group_in_parts, tasks_for
 from tellerhouse.storage import materialize
 from tellerhouse.streaming.alerts import NeighbourhoodJob
 from tellerhouse.streaming.job import StreamingJob
@@ -44,22 +44,25 @@ class RejectWindows(NeighbourhoodJob):
         self.min_rejects = min_rejects
 
     def select_events(self, transactions: DataFrame) -> DataFrame:
+        pane = time_slot("trans_date", self.slide)
+        located = transactions.where(present("terminal")).withColumn("pane", pane)
         return (
-            transactions.where(present("terminal"))
-            .groupBy("terminal", time_slot("trans_date", self.slide).alias("pane"))
+            group_in_parts(located, ["terminal", "pane"])
             .agg(*_counts(), total("amt", was_rejected()).alias("rejected_amt"))
             .withColumn("trans_date", slot_start("pane", self.slide))
         )
 
     def evaluate(self, events: DataFrame) -> DataFrame:
         starts = [shift("trans_date", -self.slide * back) for back in range(self.panes)]
+        tasks = tasks_for(self.spark, events.count() * self.panes)
         # Shuffling first moves each pane once, and not once for every window that holds it.
         return (
-            events.repartition("terminal")
+            events.repartition(tasks, "terminal")
             .withColumn("window_start", F.explode(F.array(*starts)))
             .groupBy("terminal", "window_start")
             .agg(*_sums("transactions", "rejects", "rejected_amt"))
             .where(F.col("rejects") >= self.min_rejects)
+            .hint("rebalance")
         )
 
 
