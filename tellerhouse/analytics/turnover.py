@@ -12,6 +12,9 @@ from tellerhouse.functions.money import total
 from tellerhouse.functions.temporal import day_of
 from tellerhouse.operators.asof import Lookup, as_of_join
 from tellerhouse.operators.intervals import distinct_periods
+from tellerhouse.operators.ordered import window_by
+from tellerhouse.operators.scd2 import differs
+from tellerhouse.operators.skew import KeyProfile, group_in_parts, tasks_for
 
 _TOTALS = {"deposits": DEPOSIT, "withdrawals": WITHDRAW, "payments": PAYMENT}
 
@@ -39,21 +42,35 @@ def city_rollup(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
     ``depth`` says by how many of the three a row is grouped, which tells a subtotal from a group
     whose city or type is unknown.
+
+    Each card's uses are sorted, and it is counted at its first use in each group. These counts add
+    up like the other measures, so no task has to remember the cards of a group.
     """
-    levels = ["terminal_city", "terminal_type", "trans_day"]
+    levels, card_day = ["terminal_city", "terminal_type", "trans_day"], ["card_num", "trans_day"]
     dated = transactions.where(present("trans_date")).withColumn("trans_day", day_of("trans_date"))
-    measures = {
-        "transactions": F.count("*"),
-        "rejects": F.count_if(was_rejected()),
-        "cards": F.count_distinct("card_num"),
-        "success_amt": total("amt", succeeded()),
-    }
+    profile = KeyProfile.of(dated, ["terminal"], card_day)
+    located = with_terminal(dated, terminals, *levels[:2], profile=profile)
+    uses = group_in_parts(located, card_day, *levels[:2], profile=profile).agg(
+        F.count("*").alias("transactions"),
+        F.count_if(was_rejected()).alias("rejects"),
+        F.sum(F.when(succeeded(), F.col("amt"))).alias("success_amt"),
+    )
+    in_card = window_by("card_num").orderBy(levels)
+    path = list(enumerate(["card_num", *levels]))
+    changes = [F.when(differs(name, F.lag(name).over(in_card)), depth) for depth, name in path]
+    counts = [F.sum(name).alias(name) for name in ("transactions", "rejects")]
+    turnover = total("success_amt").alias("success_amt")
+    days = (
+        uses.repartition(tasks_for(uses.sparkSession, profile.total), "card_num")
+        .withColumn("new_from_depth", F.when(present("card_num"), F.coalesce(*changes)))
+        .groupBy(*levels, "new_from_depth")
+        .agg(*counts, turnover, F.count("*").alias("uses"))
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    cards = [F.sum(F.when(F.col("new_from_depth") <= each, F.col("uses"))) for each, _ in path]
     return (
-        with_terminal(dated, terminals, "terminal_city", "terminal_type")
-        .rollup(levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            *[measure.alias(name) for name, measure in measures.items()],
-        )
-        .select("depth", *levels, *measures)
+        days.rollup(levels)
+        .agg(depth.alias("depth"), *counts, F.array(*cards).alias("cards"), turnover)
+        .withColumn("cards", F.zeroifnull(F.get("cards", "depth")))
+        .select("depth", *levels, "transactions", "rejects", "cards", "success_amt")
     )

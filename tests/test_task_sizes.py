@@ -7,13 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from tellerhouse.model import TRANSACTIONS
+from tellerhouse.analytics.turnover import city_rollup
+from tellerhouse.model import TERMINALS, TRANSACTIONS
 from tellerhouse.operators.skew import HOT_KEY_ROWS_SETTING, ROWS_PER_TASK_SETTING, group_in_parts
 from tellerhouse.streaming.activity import RejectWindows
 from tellerhouse.streaming.tables import Log
 from tests.support.banks import assert_same_rows, table
 from tests.support.plans import physical_plan
-from tests.support.rows import at, transaction
+from tests.support.rows import ALWAYS, at, transaction
 
 
 @pytest.fixture
@@ -55,3 +56,30 @@ def test_more_transactions_give_reject_windows_more_tasks(cramped, written_plans
     starts = [at("09:20"), at("09:40"), at("10:00")]
     expected = [(str(n), start, 3, 3, Decimal(3)) for n in range(20) for start in starts]
     assert_same_rows(job.result(), expected)
+
+
+def test_the_rollup_counts_cards_once_in_tasks_of_bounded_size(cramped):
+    places = [("X", "ATM", "A", None, *ALWAYS), ("Y", None, "A", None, *ALWAYS)]
+    rows = [transaction("t", at("10:00"))] * 36 + [
+        transaction("t", at("10:00", 16)),
+        transaction("t", at("10:00"), terminal="Y", result="REJECT"),
+        transaction("t", at("10:00"), "C2", terminal=None),
+        transaction("t", at("10:00"), None, terminal=None, amount=None),
+    ]
+    terminals = table(cramped, TERMINALS.history_table, places)
+    rollup = city_rollup(table(cramped, TRANSACTIONS, rows), terminals)
+    assert tasks_by("card_num", physical_plan(rollup)) == [4, 4]
+    first, second = (at("10:00", day).date() for day in (15, 16))
+    expected = [
+        (0, None, None, None, 40, 1, 2, 38),
+        (1, "A", None, None, 38, 1, 1, 37),
+        (1, None, None, None, 2, 0, 1, 1),
+        (2, "A", "ATM", None, 37, 0, 1, 37),
+        (2, "A", None, None, 1, 1, 1, 0),
+        (2, None, None, None, 2, 0, 1, 1),
+        (3, "A", "ATM", first, 36, 0, 1, 36),
+        (3, "A", "ATM", second, 1, 0, 1, 1),
+        (3, "A", None, first, 1, 1, 1, 0),
+        (3, None, None, first, 2, 0, 1, 1),
+    ]
+    assert_same_rows(rollup, expected)
