@@ -23,6 +23,7 @@ from tellerhouse.model import (
     BLACKLIST,
     BLACKLIST_FEED,
     DATABASE_DIMENSIONS,
+    FACT_TABLES,
     FEEDS,
     REPORT,
     REPORT_COLUMNS,
@@ -81,14 +82,26 @@ def withdraw(
 
 
 def differences(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
-    """For each table, how many rows it had, lost, gained and has. Repeated rows all count."""
+    """For each table, how many rows it had, lost, gained and has. Repeated rows all count.
+
+    No run changes a warehouse's opening facts. Where both states read the same ones, these cancel
+    out, so they are only counted and just the rows that runs have loaded are compared.
+    """
+    states = (before, after)
+    same_opening = (before.warehouse, before.opening_run) == (after.warehouse, after.opening_run)
+
+    def copies_in(table: str) -> DataFrame:
+        old, new = (state.read(table).drop("run_no") for state in states)
+        if table not in FACT_TABLES or not same_opening:
+            return _copies(old, new)
+        is_opening = F.isnull("run_no")
+        loaded = [state.partitioned(table).where(~is_opening) for state in states]
+        opening = before.partitioned(table).where(is_opening).groupBy().count()
+        compared = _copies(*[rows.select(old.columns) for rows in loaded])
+        return compared.union(opening.select("count", "count"))
 
     def compare(table: str) -> DataFrame:
-        old, new = (state.read(table).drop("run_no") for state in (before, after))
-        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        copies = both.groupBy(old.columns).agg(
-            F.count_if(~F.col("is_new")).alias("had"), F.count_if("is_new").alias("has")
-        )
+        copies = copies_in(table)
         had, has, stayed = F.col("had"), F.col("has"), F.least("had", "has")
         parts = {"before": had, "removed": had - stayed, "added": has - stayed, "after": has}
         totals = [F.zeroifnull(F.sum(rows)).alias(f"rows_{name}") for name, rows in parts.items()]
@@ -97,6 +110,13 @@ def differences(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> Dat
     return reduce(DataFrame.union, map(compare, tables))
 
 
+def _copies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each distinct row, how many copies a table ``had`` and ``has``."""
+    both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    counts = [F.count_if(~F.col("is_new")).alias("had"), F.count_if("is_new").alias("has")]
+    return both.groupBy(old.columns).agg(*counts).select("had", "has")
+
+
 def _deliveries(state: Snapshot, feed: Feed) -> list[Delivery]:
     files = state.files(feed).where(~F.col("withdrawn"))
     return sorted(Delivery(*row) for row in files.select(*Delivery._fields).distinct().collect())
