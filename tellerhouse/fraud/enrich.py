@@ -19,6 +19,7 @@ from tellerhouse.operators.asof import Lookup, Period, as_of_join
 from tellerhouse.operators.intervals import composed
 from tellerhouse.operators.skew import KeyProfile, having_key, will_be_broadcast
 from tellerhouse.sources.tables import Tables
+from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 
 HOLDER_COLUMNS = (
@@ -81,6 +82,22 @@ class Holders:
         period = Period.profiled(profile)
         return cls(*[lookup.during(period) for lookup in lookups], period, profile)
 
+    @property
+    def is_broadcast(self) -> bool:
+        return all(lookup.is_broadcast for lookup in (self.cards, self.accounts, self.clients))
+
+    def reached_by(self, events: DataFrame) -> Holders:
+        """The lookups narrowed to the chains that start at the cards of some stored events.
+
+        Each is stored in turn, so that it is broadcast if what remains of it is small.
+        """
+        narrowed, reached = [], events
+        for lookup in (self.cards, self.accounts, self.clients):
+            reached = materialize(having_key(lookup.versions, reached, lookup.key), "versions")
+            is_small = will_be_broadcast(reached)
+            narrowed.append(replace(lookup, versions=reached, is_broadcast=is_small))
+        return Holders(*narrowed, self.period, self.profile)
+
     def only_clients(self, versions: DataFrame) -> Holders:
         """The lookups narrowed to the chains that can end in one of these client versions."""
         accounts = having_key(self.accounts.versions, versions, "client")
@@ -100,7 +117,7 @@ def with_holder(events: DataFrame, holders: Holders, how: str = "left") -> DataF
     are shuffled once and not three times.
     """
     chain = [holders.cards, holders.accounts, holders.clients]
-    if not all(lookup.is_broadcast for lookup in chain):
+    if not holders.is_broadcast:
         chain = [composed(*chain, how=how).spread_over(holders.profile)]
     held = as_of_join(events, "trans_date", *chain, how=how)
     return held.withColumn("fio", F.coalesce("fio", F.lit(_NO_NAME)))

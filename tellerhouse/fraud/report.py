@@ -21,6 +21,7 @@ from tellerhouse.functions.temporal import DAY, day_of, moment, shift, start_of
 from tellerhouse.model import DAY_COLUMN, INT, REPORT_COLUMNS, REPORT_POSITION, TEXT
 from tellerhouse.operators.ordered import in_slices, number_by_position
 from tellerhouse.operators.skew import KeyProfile, attach, having_key
+from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 
 # The order of a day's report, ascending with nulls last.
@@ -137,10 +138,11 @@ def _suspects(transactions: DataFrame, holders: Holders, blacklist: DataFrame) -
     """The transactions to hold against the document rules.
 
     Screening by card spares most of them two joins, at the price of a second pass over the
-    histories. That pays once the transactions outnumber the cards, which a day's do not.
+    histories. That pays once the transactions outnumber the cards, which a day's do not, or
+    once the histories are too large to broadcast and would have to be joined to each other whole.
     """
     events = _events(transactions, None)
-    if holders.period.last - holders.period.first < _WORTH_SCREENING:
+    if holders.is_broadcast and holders.period.last - holders.period.first < _WORTH_SCREENING:
         return events
     return having_key(events, rules.suspect_cards(holders, blacklist), "card_num")
 
@@ -172,8 +174,12 @@ def _judge(events: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFra
         every_label(expiries),
         F.array_repeat(F.lit(rules.BLACKLISTED_PASSPORT), F.coalesce(times_listed, F.lit(0))),
     )
+    holders = _with_listings(holders, blacklist)
+    if not holders.is_broadcast:
+        events = materialize(events, "events")
+        holders = holders.reached_by(events)
     hits = (
-        with_holder(events, _with_listings(holders, blacklist))
+        with_holder(events, holders)
         .where(present("rule") | present("listings") | any_of(expiries.values()))
         .withColumn("rule", F.explode(F.when(present("rule"), F.array("rule")).otherwise(breaches)))
         .where(present("rule"))

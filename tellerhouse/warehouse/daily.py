@@ -126,7 +126,8 @@ class DailyJob:
         loads += [partial(take_changes, dimension) for dimension in dimensions]
         with discarding_intermediates(run.spark):
             concurrently(run.spark, loads, self.parallel_loads)
-            report = partial(write_report, run, report_day(run), thresholds=self.thresholds)
+            day = report_day(run)
+            report = partial(write_report, run, first_day=day, thresholds=self.thresholds)
             concurrently(run.spark, [report, run.store_quarantine])
             self._announce(REPORT)
             run.finish(MARKED_TABLES)

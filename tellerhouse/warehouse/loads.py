@@ -188,6 +188,19 @@ def report_day(run: Run) -> date:
     return run.mark(TRANSACTIONS).max_update_dt.date()
 
 
+def transactions_to_report(
+    transactions: DataFrame, first_day: date | None, last_day: date | None, thresholds: Thresholds
+) -> DataFrame:
+    """The ``lookback_slice`` of a range of days, set aside unless it is the whole table.
+
+    The rules pass over it several times. Opening rows that are read in place have no folders by
+    day, so each of those passes would otherwise scan them all.
+    """
+    in_reach = lookback_slice(transactions, first_day, last_day, thresholds)
+    in_reach = in_reach.select(*model.TRANSACTION_COLUMNS)
+    return materialize(in_reach, "in_reach") if first_day or last_day else in_reach
+
+
 def write_report(
     run: Run,
     first_day: date | None = None,
@@ -201,7 +214,7 @@ def write_report(
     """
     since = (start_of(first_day) - thresholds.lookback).date() if first_day else date.min
     transactions = run.partitioned(TRANSACTIONS, reaching=since)
-    transactions = lookback_slice(transactions, first_day, last_day, thresholds)
+    transactions = transactions_to_report(transactions, first_day, last_day, thresholds)
     found = report_rows(transactions, Histories.read(run), run.read(BLACKLIST), thresholds)
     newest = Newest(found, "report_dt")
     # Sorting first samples its input, which would otherwise evaluate the rules twice.

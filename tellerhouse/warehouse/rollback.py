@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.enrich import Histories
-from tellerhouse.fraud.report import in_report_order, lookback_slice, report_rows, within_days
+from tellerhouse.fraud.report import in_report_order, report_rows, within_days
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
 from tellerhouse.functions.temporal import calendar_day, start_of
 from tellerhouse.model import (
@@ -39,7 +39,7 @@ from tellerhouse.sources.workbooks import is_unreadable, stamp_file_date, valida
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.facts import unseen_in_turn
-from tellerhouse.warehouse.loads import apply_terminal_snapshots
+from tellerhouse.warehouse.loads import apply_terminal_snapshots, transactions_to_report
 from tellerhouse.warehouse.store import Run, Snapshot, Warehouse
 from tellerhouse.warehouse.terminals import Rewound
 
@@ -241,6 +241,6 @@ class _Rerun:
         blacklist: DataFrame,
         *days: date | None,
     ) -> _Edition:
-        in_reach = lookback_slice(transactions, *days, self.thresholds)
+        in_reach = transactions_to_report(transactions, *days, self.thresholds)
         hits = report_rows(in_reach, histories, blacklist, self.thresholds)
         return _Edition(materialize(hits, "hits"), *days)

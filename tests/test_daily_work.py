@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from tellerhouse import model
-from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, TRANSACTIONS
+from tellerhouse.fraud import enrich
+from tellerhouse.fraud.report import report_rows
+from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, REPORT, TRANSACTIONS
 from tellerhouse.plans.bank import RUN_TIME, Bank
+from tellerhouse.warehouse import loads
 from tellerhouse.warehouse.daily import load_pending
 from tellerhouse.warehouse.rollback import differences
 from tests.support.banks import assert_same_rows, write_tables
@@ -29,6 +32,35 @@ def small_bank(spark, folder, **more: list[tuple]) -> Bank:
     return Bank(spark, write_tables(folder, tables | more))
 
 
+def test_a_report_joins_only_the_histories_that_its_suspects_reach(strained, tmp_path, monkeypatch):
+    sizes, composed = [], enrich.composed
+
+    def counting(*lookups, how):
+        sizes.extend(lookup.versions.count() for lookup in lookups)
+        return composed(*lookups, how=how)
+
+    monkeypatch.setattr(enrich, "composed", counting)
+    bank = small_bank(strained, tmp_path)
+    today = bank.transactions.where("day(trans_date) = 15")
+    assert_same_rows(report_rows(today, bank.histories, bank.blacklist), [EXPIRED_ACCOUNT_HIT])
+    assert sizes == [1, 1, 1]
+
+
+def test_the_rules_of_a_day_s_report_do_not_scan_the_opening_facts(spark, tmp_path, monkeypatch):
+    scanned = []
+
+    def noting_files(transactions, *others):
+        scanned.extend(transactions.inputFiles())
+        return report_rows(transactions, *others)
+
+    monkeypatch.setattr(loads, "report_rows", noting_files)
+    bank = small_bank(spark, tmp_path)
+    with bank.new_warehouse().run(RUN_TIME) as run:
+        loads.write_report(run, DAY)
+    assert_same_rows(run.read(REPORT).drop("run_no"), [EXPIRED_ACCOUNT_HIT])
+    assert scanned and not set(scanned) & set(bank.transactions.inputFiles())
+
+
 def test_differences_count_the_opening_facts_without_reading_their_columns(spark, tmp_path):
     repeat = ("transactions_15012024.txt", 2, "t;2024-01-15 10:00:00;1,00;C1;PAYMENT;SUCCESS;X")
     bank = small_bank(spark, tmp_path / "bank", **{model.LINES: [repeat]})
