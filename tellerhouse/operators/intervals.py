@@ -86,14 +86,18 @@ def composed(first: Lookup, *others: Lookup, how: str = "left") -> Lookup:
     return Lookup.of(materialize(periods, "periods"), first.key)
 
 
-def with_island(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+def with_island(
+    spans: DataFrame, key: str, start: str, end: str, gap: timedelta, tasks: int | None = None
+) -> DataFrame:
     """Give the same ``island`` number to a key's spans that no pause longer than ``gap`` separates.
 
     Events within one time slot of the gap's length always share an island. Aggregating them into
-    one span first leaves even the busiest key with few rows for this window.
+    one span first leaves even the busiest key with few rows for this window. The keys are shared
+    among so many ``tasks``, or by default among as many as Spark chooses.
     """
+    dealt = spans.repartition(tasks, key) if tasks else spans.repartition(key)
     # As in window_by, but with the hash as a column, so that both windows share one sort.
-    hashed = spans.repartition(key).withColumn("_hash", F.xxhash64(key))
+    hashed = dealt.withColumn("_hash", F.xxhash64(key))
     in_time = Window.partitionBy("_hash", key).orderBy(start)
     reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col(start) > shift(reached, gap)

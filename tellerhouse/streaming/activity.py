@@ -14,7 +14,7 @@ from tellerhouse.functions.temporal import moment, shift, slot_start, time_slot
 from tellerhouse.model import LONG, MONEY_TOTAL, TEXT, TIME, schema
 from tellerhouse.operators.asof import Period
 from tellerhouse.operators.intervals import with_island
-from tellerhouse.operators.skew import attach, group_in_parts, tasks_for
+from tellerhouse.operators.skew import KeyProfile, attach, group_in_parts, tasks_for
 from tellerhouse.storage import materialize
 from tellerhouse.streaming.alerts import NeighbourhoodJob
 from tellerhouse.streaming.job import StreamingJob
@@ -89,14 +89,16 @@ class CardSessions(StreamingJob):
         self.sessions = self.revisable("sessions", columns, by="session_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        slot, keys = time_slot("trans_date", self.gap), ["card_num", "slot"]
+        uses = batch.where(present("card_num", "trans_date")).withColumn("slot", slot)
+        profile = KeyProfile.of(uses, keys)
         fragments = (
-            batch.where(present("card_num", "trans_date"))
-            .groupBy("card_num", time_slot("trans_date", self.gap))
+            group_in_parts(uses, keys, profile=profile)
             .agg(*_span("trans_date", "trans_date"), *_counts(), total("amt").alias("total_amt"))
             .select(self.sessions.columns.names)
         )
         if batch_id == 0:
-            self.sessions.revise(batch_id, None, self._merged(fragments))
+            self.sessions.revise(batch_id, None, self._merged(fragments, profile.total))
             return
         fragments = materialize(fragments, "fragments")
         since = Period.of(fragments, "session_start").first - self.gap
@@ -104,15 +106,16 @@ class CardSessions(StreamingJob):
         stored = self.sessions.as_before(batch_id, days)
         recent = stored.where(F.col("session_end") >= moment(since))
         touched = attach(recent, fragments.select("card_num").distinct(), "card_num")
-        self.sessions.revise(batch_id, touched, self._merged(touched.union(fragments)))
+        merged = self._merged(touched.union(fragments), recent.count() + profile.total)
+        self.sessions.revise(batch_id, touched, merged)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _merged(self, fragments: DataFrame) -> DataFrame:
+    def _merged(self, fragments: DataFrame, at_most: int) -> DataFrame:
         bounds = ("session_start", "session_end")
         return (
-            with_island(fragments, "card_num", *bounds, self.gap)
+            with_island(fragments, "card_num", *bounds, self.gap, tasks_for(self.spark, at_most))
             .groupBy("card_num", "island")
             .agg(*_span(*bounds), *_sums("transactions", "rejects", "total_amt"))
         )

@@ -10,7 +10,7 @@ import pytest
 from tellerhouse.analytics.turnover import city_rollup
 from tellerhouse.model import TERMINALS, TRANSACTIONS
 from tellerhouse.operators.skew import HOT_KEY_ROWS_SETTING, ROWS_PER_TASK_SETTING, group_in_parts
-from tellerhouse.streaming.activity import RejectWindows
+from tellerhouse.streaming.activity import CardSessions, RejectWindows
 from tellerhouse.streaming.tables import Log
 from tests.support.banks import assert_same_rows, table
 from tests.support.plans import physical_plan
@@ -58,6 +58,20 @@ def test_more_transactions_give_reject_windows_more_tasks(cramped, written_plans
     assert_same_rows(job.result(), expected)
 
 
+def test_more_transactions_give_sessions_more_tasks(cramped, written_plans, tmp_path):
+    def uses(*clocks: str):
+        rows = [transaction("t", at(clock), str(n)) for n in range(30) for clock in clocks]
+        return table(cramped, TRANSACTIONS, rows)
+
+    job = CardSessions(cramped, str(tmp_path))
+    job.process(uses("10:00", "10:40"), 0)
+    assert tasks_by("card_num", *written_plans) == [6, 6]
+    job.process(uses("10:20"), 1)
+    assert max(tasks_by("card_num", written_plans[-1])) == 9
+    expected = [(str(n), at("10:00"), at("10:40"), 3, 0, Decimal(3)) for n in range(30)]
+    assert_same_rows(job.result(), expected)
+
+
 def test_the_rollup_counts_cards_once_in_tasks_of_bounded_size(cramped):
     places = [("X", "ATM", "A", None, *ALWAYS), ("Y", None, "A", None, *ALWAYS)]
     rows = [transaction("t", at("10:00"))] * 36 + [
