@@ -105,9 +105,10 @@ def plan_changes(
         evidence = evidence.unionByName(live, allowMissingColumns=True)
     # Each input has one row for a sound key, which max picks out. Of several open versions, the
     # least and the greatest are enough to tell whether any differs from the staged row.
+    # Structs are aggregated by sorting, which a hash in front speeds up as it does in window_by.
     keys = (
         evidence.where(F.isnotnull(key))
-        .groupBy(key)
+        .groupBy(F.xxhash64(key), key)
         .agg(
             F.count("old").alias("open_count"),
             F.min("old").alias("other_old"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from tellerhouse import model
 from tellerhouse.fraud import enrich
 from tellerhouse.fraud.report import report_rows
 from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, REPORT, TRANSACTIONS
+from tellerhouse.operators.scd2 import plan_changes
 from tellerhouse.plans.bank import RUN_TIME, Bank
 from tellerhouse.warehouse import loads
 from tellerhouse.warehouse.daily import load_pending
@@ -73,3 +75,12 @@ def test_differences_count_the_opening_facts_without_reading_their_columns(spark
     unrelated = Bank(spark, write_tables(tmp_path / "empty", {})).new_warehouse().current()
     gained = differences(unrelated, warehouse.current(), [TRANSACTIONS])
     assert_same_rows(gained, [(TRANSACTIONS, 0, 0, 21, 21)])
+
+
+def test_a_history_merge_sorts_by_a_hash_before_the_key(spark, tmp_path):
+    history = small_bank(spark, tmp_path).history(CARDS)
+    staged = history.selectExpr("card_num", "'A0' AS account_num", "effective_to AS update_dt")
+    planned = plan_changes(history, staged, CARDS)
+    first_sort_keys = re.findall(r"Arguments: \[(\w+)#\d+L? ASC", physical_plan(planned))
+    assert first_sort_keys and "card_num" not in first_sort_keys
+    assert_same_rows(planned.select("card_num"), [(f"C{n}",) for n in range(1, 10)])
