@@ -114,8 +114,10 @@ class CardSessions(StreamingJob):
 
     def _merged(self, fragments: DataFrame, at_most: int) -> DataFrame:
         bounds = ("session_start", "session_end")
+        # A task holds each fragment twice: once to sort it and once to group it.
+        tasks = tasks_for(self.spark, 2 * at_most)
         return (
-            with_island(fragments, "card_num", *bounds, self.gap, tasks_for(self.spark, at_most))
+            with_island(fragments, "card_num", *bounds, self.gap, tasks)
             .groupBy("card_num", "island")
             .agg(*_span(*bounds), *_sums("transactions", "rejects", "total_amt"))
         )

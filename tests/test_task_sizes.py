@@ -65,9 +65,9 @@ def test_more_transactions_give_sessions_more_tasks(cramped, written_plans, tmp_
 
     job = CardSessions(cramped, str(tmp_path))
     job.process(uses("10:00", "10:40"), 0)
-    assert tasks_by("card_num", *written_plans) == [6, 6]
+    assert tasks_by("card_num", *written_plans) == [6, 12]
     job.process(uses("10:20"), 1)
-    assert max(tasks_by("card_num", written_plans[-1])) == 9
+    assert max(tasks_by("card_num", written_plans[-1])) == 18
     expected = [(str(n), at("10:00"), at("10:40"), 3, 0, Decimal(3)) for n in range(30)]
     assert_same_rows(job.result(), expected)
 
