@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tellerhouse.llm.arrays import (
@@ -32,6 +35,7 @@ from tellerhouse.llm.arrays import (
     offsets,
     owners,
     ranges,
+    run_starts,
     utf8_bytes,
 )
 from tellerhouse.llm.tables import Batches, map_batches, store, texts
@@ -39,10 +43,12 @@ from tellerhouse.llm.tables import Batches, map_batches, store, texts
 SEQUENCE_LENGTH = 1024
 
 _WORDS_PER_CALL = 256
-# The bytes in which a white-space character can end in UTF-8; none lies above U+3000.
-_ENDS_SPACE = np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
+# Byte-level BPE splits text into runs of four kinds of character; here is one of each kind.
+_KINDS = "\ta1!"
+_SPACE, _UNKNOWN = 0, len(_KINDS)
+_CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
+# A byte that UTF-8 never uses, and that a byte-level vocabulary spells as itself.
+_SEPARATOR = "\xff"
 
 _DOCUMENT = pa.schema(
     dict.fromkeys(["doc_id", "partition", "before", "doc_tokens"], pa.int64())
@@ -112,7 +118,8 @@ def _tokenise(definition: str, end_id: int, id_type: np.dtype, batches: Batches)
     tokenizer.no_padding()
     encode = partial(_encode, tokenizer)
     if _treats_words_alone(tokenizer):
-        encode = ChunkEncoder(_word_ends, partial(_encode_words, tokenizer, _widths(tokenizer)))
+        words = _WordEncoder(tokenizer)
+        encode = ChunkEncoder(words.ends, words.encode)
     partition, before = TaskContext.get().partitionId(), 0
     for batch in bounded(batches, "text", 2 * MEGABYTE):
         ids = encode(batch["text"])
@@ -125,7 +132,7 @@ def _tokenise(definition: str, end_id: int, id_type: np.dtype, batches: Batches)
 
 
 def _treats_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether text can be cut between a word and a space, as in plain byte-level BPE."""
+    """Whether text can be cut at the end of a word, as in plain byte-level BPE."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     added = tokenizer.get_added_tokens_decoder().values()
@@ -134,13 +141,85 @@ def _treats_words_alone(tokenizer: Tokenizer) -> bool:
         and plain.items() <= splitter.items()
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all(token.content.split() == [token.content] for token in added)
-        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    return spaces[~_ENDS_SPACE[data[spaces - 1]]]
+class _WordEncoder:
+    """Cuts text into words and encodes them, to the ids that the tokenizer gives the whole text."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._widths = tokenizer, _widths(tokenizer)
+        self._model = Tokenizer(tokenizer.model) if _separator_stops_merges(tokenizer) else None
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._inseparable = np.zeros((256, 256), bool)
+        for token in _CONTRACTIONS + self._added:
+            for pair in pairwise(token.encode()):
+                self._inseparable[pair] = True
+        self._ascii_kinds = bytes(map(self._kind, range(128))).ljust(256)
+        self._wide_kinds = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
+
+    def ends(self, data: np.ndarray) -> np.ndarray:
+        """Where runs of letters, digits or signs end, and single line breaks after them."""
+        kinds = self._kinds(data)
+        may_end = kinds != _SPACE
+        may_end[1:] |= may_end[:-1] & (data[1:] == ord("\n"))
+        ends = np.flatnonzero(may_end[:-1] & (kinds[:-1] != kinds[1:])) + 1
+        return ends[~self._inseparable[data[ends - 1], data[ends]]]
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of non-empty words. Splitting costs more than merging, and few words need it."""
+        if self._model is None:
+            return self._split_and_merge(words)
+        split = self._needs_splitting(words)
+        plain = _merge(self._model, words.filter(~split))
+        places = np.where(split, len(plain) + np.cumsum(split), np.cumsum(~split)) - 1
+        return pa.concat_arrays([plain, self._split_and_merge(words.filter(split))]).take(places)
+
+    def _needs_splitting(self, words: pa.Array) -> np.ndarray:
+        """Which words hold an added token or, a leading space aside, several kinds of character."""
+        data, bounds = utf8_bytes(words)
+        starts = bounds[:-1]
+        changes = np.zeros(len(data) + 1, bool)
+        changes[run_starts(self._kinds(data))] = True
+        changes[starts] = changes[starts + (data[starts] == ord(" "))] = False
+        split = np.logical_or.reduceat(changes, starts)
+        for token in self._added:
+            split |= np.asarray(pc.match_substring(words, token))
+        return split
+
+    def _split_and_merge(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words per call, run together where text could be cut, and part their ids."""
+        data, bounds = utf8_bytes(words)
+        must_cut = ~np.isin(bounds, self.ends(data))
+        must_cut[::_WORDS_PER_CALL] = True
+        ids = _encode(self._tokenizer, as_strings(data, bounds[must_cut])).values
+        return as_lists(ids, np.searchsorted(offsets(self._widths[ids]), bounds))
+
+    def _kinds(self, data: np.ndarray) -> np.ndarray:
+        """For each byte of some UTF-8, the kind of its character."""
+        kinds = np.frombuffer(bytearray(data).translate(self._ascii_kinds), np.uint8)
+        wide = data > 0x7F
+        codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        for code in np.unique(codes[self._wide_kinds[codes] == _UNKNOWN]):
+            self._wide_kinds[code] = self._kind(code)
+        kinds[wide] = np.repeat(self._wide_kinds[codes], 2 + (codes > 0x7FF) + (codes > 0xFFFF))
+        return kinds
+
+    def _kind(self, code: int) -> int:
+        """Asks the tokenizer, whose Unicode version need not be Python's."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return next(kind for kind, char in enumerate(_KINDS) if len(split(char + chr(code))) == 1)
+
+
+def _separator_stops_merges(tokenizer: Tokenizer) -> bool:
+    """Whether the model encodes words between separators just as it does each one alone."""
+    model = tokenizer.model
+    return (
+        isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges)
+        and [token for token in tokenizer.get_vocab() if _SEPARATOR in token] == [_SEPARATOR]
+    )
 
 
 def _widths(tokenizer: Tokenizer) -> np.ndarray:
@@ -160,13 +239,18 @@ def _encode(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     return pa.array(list(map(ids, strings.to_pylist())), pa.list_(pa.int32()))
 
 
-def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.ListArray:
-    """Encode many words per call, run together wherever text could be cut, and part their ids."""
+def _merge(model: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode many words per call by a byte-level model alone, with a separator after each."""
     data, bounds = utf8_bytes(words)
-    must_cut = ~np.isin(bounds, _word_ends(data))
-    must_cut[::_WORDS_PER_CALL] = True
-    ids = _encode(tokenizer, as_strings(data, bounds[must_cut])).values
-    return as_lists(ids, np.searchsorted(offsets(widths[ids]), bounds))
+    letters = np.array(sorted(map(ord, ByteLevel.alphabet())))
+    alphabet = np.arange(256, dtype="<u2")
+    alphabet[~np.isin(alphabet, letters)] = letters[letters > 0xFF]
+    text = alphabet[np.insert(data, bounds[1:], ord(_SEPARATOR))].tobytes().decode("utf-16-le")
+    starts = (bounds[:-1] + np.arange(len(words)))[::_WORDS_PER_CALL]
+    calls = pa.array([text[start:end] for start, end in pairwise([*starts, len(text)])])
+    ids = _encode(model, calls).values.to_numpy()
+    ends = np.flatnonzero(ids == model.token_to_id(_SEPARATOR))
+    return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _cut(partition_starts: dict, length: int, id_type: np.dtype, batches: Batches) -> Batches:

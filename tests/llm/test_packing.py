@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+import json
 import zlib
 from collections import Counter
+from pathlib import Path
 from random import Random
+from string import ascii_lowercase
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tellerhouse.llm import jobs
+from tellerhouse.llm import jobs, packing
 from tellerhouse.llm.corpus import tokenizer_file
 from tellerhouse.llm.packing import assemble, pack_documents
 from tellerhouse.llm.stages import BYTE_BPE
@@ -75,3 +80,56 @@ def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, n_docs, las
 
 def test_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(BYTE_BPE)).isEmpty()
+
+
+@pytest.fixture
+def definition() -> dict:
+    return json.loads(Path(tokenizer_file(BYTE_BPE)).read_text(encoding="utf-8"))
+
+
+def assert_a_task_encodes_plainly(monkeypatch, definition: dict, *batches: list[str]) -> None:
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    rows = [pa.record_batch({"doc_id": range(len(texts)), "text": texts}) for texts in batches]
+    encoded = packing._tokenise(json.dumps(definition), 0, np.dtype("<u4"), iter(rows))
+    found = [np.frombuffer(ids, "<u4").tolist() for b in encoded for ids in b["ids"].to_pylist()]
+    encode = Tokenizer.from_str(json.dumps(definition)).encode
+    texts = [text for batch in batches for text in batch]
+    assert found == [[*encode(text, add_special_tokens=False).ids, 0] for text in texts]
+
+
+def test_a_word_is_merged_once_and_not_split_again_whatever_follows_it(monkeypatch, definition):
+    # The words are made up for the test.
+    random = Random(3)
+    words = ["".join(random.choices(ascii_lowercase + "ñж語", k=20)) for _ in range(500)]
+    texts = ["".join(f" {word}{sign}" for word in words) for sign in ",.;:!?»。"]
+    encode, characters = packing._encode, Counter()
+
+    def counting(tokenizer, strings):
+        step = "split" if tokenizer.pre_tokenizer else "merged"
+        characters[step] += sum(map(len, strings.to_pylist()))
+        return encode(tokenizer, strings)
+
+    monkeypatch.setattr(packing, "_encode", counting)
+    assert_a_task_encodes_plainly(monkeypatch, definition, texts[:4], texts[4:])
+    assert characters.total() < 1.1 * len(" ".join(words).encode())
+    assert characters["split"] == 0
+
+
+@pytest.mark.parametrize("variant", ["plain", "added", "single_word", "ignore_merges", "byte_ff"])
+def test_cutting_into_words_changes_no_id(monkeypatch, definition, variant):
+    model, added = definition["model"], definition["added_tokens"]
+    if variant in ("added", "single_word"):
+        token = added[0] | {"single_word": variant == "single_word"}
+        added += [token | {"id": 50257 + n, "content": c} for n, c in enumerate(["ll", "7語!"])]
+    elif variant == "ignore_merges":
+        model.update(ignore_merges=True, merges=model["merges"][:3])
+    elif variant == "byte_ff":
+        model["vocab"]["a\xff"], added[0]["id"] = 50256, 50257
+        model["merges"].insert(0, ["a", "\xff"])
+    # Made-up texts, of characters and fragments that sit on the edges of the splitting rules.
+    parts = [*"   \n\n\t\r\x00\x1c\x85\xa0\u3000'''astmdéÿж語𠜎7²٣!.。\u0301😀", "re", "ve", "ll"]
+    parts += ["<|", "endoftext", "|>", "<|endoftext|>"]
+    random = Random(4)
+    soup = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(3000)]
+    odd = [text or "" for text in ODD_TEXTS]
+    assert_a_task_encodes_plainly(monkeypatch, definition, [""], ["'s"], odd, odd, soup)
