@@ -6,6 +6,7 @@ import ctypes
 import gc
 import platform
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,17 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+@cache
+def settle_worker() -> None:
+    """Once per process, exempt what is loaded so far, mostly modules, from garbage collection.
+
+    Spark collects after every task, and would go through all of them each time. They are still
+    freed when nothing refers to them, and all later objects are collected as usual.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows as dictionaries, converted one at a time since each may be large."""
     for batch in batches:
@@ -65,14 +77,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers, by way of NumPy's much faster plain sort."""
+def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in order, and their stable argsort, by NumPy's faster plain sort.
+
+    Values too wide to carry their position are first sorted by their leading bits, which usually
+    leaves the slow sort little to do.
+    """
     index_bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + index_bits > 63:
-        return np.argsort(values, kind="stable")
-    tagged = values.astype(np.int64) << index_bits | np.arange(len(values))
+    excess = max(int(values.max(initial=0)).bit_length() + index_bits - 63, 0)
+    tagged = (values >> excess).astype(np.int64, copy=False)
+    tagged <<= index_bits
+    tagged |= np.arange(len(values))
     tagged.sort()
-    return tagged & ((1 << index_bits) - 1)
+    order = tagged & ((1 << index_bits) - 1)
+    if not excess:
+        tagged >>= index_bits
+        return tagged, order
+    values = values[order]
+    rest = np.argsort(values, kind="stable")
+    return values[rest], order[rest]
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers. NumPy's own takes linear time up to 16 bits."""
+    if int(values.max(initial=0)) < 1 << 16:
+        return np.argsort(values.astype(np.uint16), kind="stable")
+    return stable_sort(values)[1]
 
 
 def groups(values: np.ndarray) -> list[np.ndarray]:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,13 +34,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tellerhouse.llm.arrays import (
     bounded,
     each_row,
-    groups,
     hash_strings,
     mix,
     non_empty_parts,
+    offsets,
     owners,
     run_starts,
+    settle_worker,
     stable_order,
+    stable_sort,
 )
 from tellerhouse.llm.tables import Batches, block_bytes, map_batches, texts
 
@@ -81,43 +83,41 @@ Questions = Callable[[dict], Iterable[tuple[int, np.ndarray]]]
 
 def pack(matrix: np.ndarray) -> bytes:
     """A vector or matrix in the narrowest type that holds it, compressed by byte planes."""
-    matrix = matrix[:, None] if matrix.ndim == 1 else matrix
-    if matrix.dtype.kind != "f":
-        matrix = matrix.astype(np.min_scalar_type(matrix.max(initial=0)))
-    planes = np.ascontiguousarray(np.ascontiguousarray(matrix).view(np.uint8).T)
-    header = bytes([ord(matrix.dtype.char), matrix.shape[1]])
-    return header + zstandard.compress(planes.tobytes(), 1)
+    return _pack_parts(matrix, offsets([len(matrix)]))[0]
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """What was packed, as a matrix of 64-bit numbers."""
-    kind, width = np.dtype(chr(packed[0])), packed[1]
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8)
-    matrix = np.ascontiguousarray(planes.reshape(width * kind.itemsize, -1).T).view(kind)
-    return matrix if kind.kind == "f" else matrix.astype(np.int64)
+    return _unpack_parts([packed])[0]
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys, with the first column as differences."""
-    return pack(np.column_stack([np.diff(keys[:, 0], prepend=0), keys[:, 1:]]))
+    return _pack_key_parts(keys, offsets([len(keys)]))[0]
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    keys = unpack(packed)
-    keys[:, 0] = np.cumsum(keys[:, 0])
-    return keys
+    return _unpack_key_parts([packed])[0]
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and each key's place among them."""
+    """The distinct keys in ascending order, and each key's place among them.
+
+    Keys that come in that order are not sorted again.
+    """
     codes = keys[:, 0]
     for column in keys.T[1:]:
         base = int(column.max(initial=0)) + 1
         if int(codes.max(initial=0)) * base >= 1 << 62:
             codes = distinct(codes[:, None])[1].astype(np.int64)
         codes = codes * base + column
-    order = stable_order(codes)
-    starts = run_starts(codes[order])
+    if (codes[1:] >= codes[:-1]).all():
+        if (codes[1:] != codes[:-1]).all():
+            return keys, np.arange(len(keys), dtype=np.int32)
+        order = np.arange(len(keys))
+    else:
+        codes, order = stable_sort(codes)
+    starts = run_starts(codes)
     places = np.empty(len(keys), np.int32)
     places[order] = owners(np.diff(starts, append=len(keys)))
     return keys.take(order[starts], axis=0), places
@@ -167,30 +167,35 @@ class _Hop(NamedTuple):
     shards: int
     stride: int
 
-    def deal(self, sender: int, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each receiver of some of the keys, with their positions."""
+    def deal(self, sender: int, keys: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Who receives keys, the keys' positions receiver by receiver, and each share's bounds."""
         hashes = np.zeros(len(keys), np.uint64)
         for column in keys.T:
             hashes = mix(hashes + column.astype(np.uint64))
-        ranges = (hashes % self.shards).astype(np.int64) // self.stride
+        ranges = (hashes % self.shards).astype(np.int32) // self.stride
         lane = int(mix(np.array([sender]))[0]) % self.stride
-        return ((int(ranges[share[0]]) * self.stride + lane, share) for share in groups(ranges))
+        sizes = np.bincount(ranges)
+        used = np.flatnonzero(sizes)
+        return (used * self.stride + lane).tolist(), stable_order(ranges), offsets(sizes[used])
 
 
 class Answers:
     """The replies to one block or relay."""
 
     def __init__(self, replies: pa.Table, hop: _Hop, asker: int):
-        self._replies = {(row["table"], row["shard"]): row["values"] for row in replies.to_pylist()}
+        addresses = zip(*(replies[name].to_pylist() for name in _ADDRESS))
+        self._replies = dict(zip(addresses, replies["values"].to_pylist()))
         self._deal = partial(hop.deal, asker)
 
     def get(self, table: int, keys: np.ndarray, width: int = 1, kind: type = int) -> np.ndarray:
         """The values of exactly the keys that were asked of a table; zeros for keys it lacks."""
         keys, places = distinct(keys)
+        shards, order, bounds = self._deal(keys)
+        replies = [self._replies.get((table, shard)) for shard in shards]
         values = np.zeros((len(keys), width), kind)
-        for shard, share in self._deal(keys):
-            if (table, shard) in self._replies:
-                values[share] = unpack(self._replies[table, shard])
+        if any(replies):
+            answered = np.repeat([reply is not None for reply in replies], np.diff(bounds))
+            values[order[answered]] = _unpack_parts(filter(None, replies))[0]
         return values.take(places, axis=0)
 
 
@@ -204,7 +209,7 @@ def sum_by_key(
 
     def reduce(parcels: pa.Table) -> pa.Table:
         table, shard = _address(parcels)
-        keys, sums, _ = _merge(parcels)
+        keys, sums, *_ = _merge(parcels)
         return pa.table([[table], [shard], [pack_keys(keys)], [pack(finish(shard, sums))]], SHARD)
 
     arrived = _send(blocks, entries, _hops(blocks, shards))[-1]
@@ -215,8 +220,8 @@ def count_keys(blocks: DataFrame, questions: Questions, shards: int) -> DataFram
     """Replies that tell each block how often its keys occur in all blocks together."""
 
     def reply(parcels: pa.Table) -> pa.Table:
-        _, sums, places = _merge(parcels)
-        return _replies(parcels, [sums[share] for share in places])
+        _, sums, places, bounds = _merge(parcels)
+        return _replies(parcels, sums.take(places, axis=0), bounds)
 
     hops = _hops(blocks, shards)
     *relayed, arrived = _send(blocks, _counted(questions), hops)
@@ -233,12 +238,11 @@ def fetch_keys(
         if not len(parcels) or not len(shard):
             return _PARCEL.empty_table()
         held = unpack(shard["values"][0].as_py())
-        asked = [unpack_keys(keys.as_py()) for keys in [*shard["keys"], *parcels["keys"]]]
-        keys, places = distinct(np.concatenate(asked))
-        own, *shares = _split_like(places, asked)
+        asked, bounds = _unpack_key_parts(parcels["keys"].to_pylist())
+        keys, places = distinct(np.concatenate([unpack_keys(shard["keys"][0].as_py()), asked]))
         values = np.zeros((len(keys), held.shape[1]), held.dtype)
-        values[own] = held
-        return _replies(parcels, [values[share] for share in shares])
+        values[places[: len(held)]] = held
+        return _replies(parcels, values.take(places[len(held) :], axis=0), bounds)
 
     hops = _hops(blocks, shards)
     *relayed, arrived = _send(blocks, _counted(questions), hops, with_values=False)
@@ -287,19 +291,14 @@ def _send(
     """The parcels of each hop. Their ``shard`` is the receiver, and their ``block`` the sender."""
 
     def parcels(hop: _Hop, table: int, sender: int, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
-        rows = [
-            {
-                "table": table,
-                "shard": receiver,
-                "block": sender,
-                "keys": pack_keys(keys.take(share, axis=0)),
-                "values": pack(sums[share]) if with_values else None,
-            }
-            for receiver, share in hop.deal(sender, keys)
-        ]
-        return pa.Table.from_pylist(rows, _PARCEL)
+        receivers, order, bounds = hop.deal(sender, keys)
+        n = len(receivers)
+        shares = _pack_key_parts(keys.take(order, axis=0), bounds)
+        values = _pack_parts(sums.take(order, axis=0), bounds) if with_values else [None] * n
+        return pa.table([[table] * n, receivers, [sender] * n, shares, values], _PARCEL)
 
     def send(batches: Batches) -> Batches:
+        settle_worker()
         for block in each_row(batches):
             for table, keys, values in entries(block):
                 keys, sums, _ = add_up(keys, values)
@@ -325,9 +324,9 @@ def _send_back(replies: DataFrame, relayed: list[DataFrame], hops: list[_Hop]) -
         if not len(answered):
             return _PARCEL.empty_table()
         (table, relay), like = _address(parcels), unpack(answered["values"][0].as_py())
-        keys, _, places = _merge(parcels)
+        keys, _, places, bounds = _merge(parcels)
         values = Answers(answered, hops[-1], relay).get(table, keys, like.shape[1], like.dtype)
-        return _replies(parcels, [values[share] for share in places])
+        return _replies(parcels, values.take(places, axis=0), bounds)
 
     both = _fresh(relayed[-1]).groupBy(_ADDRESS).cogroup(replies.groupBy("table", "block"))
     earlier = both.applyInArrow(pass_back, from_arrow_schema(_PARCEL))
@@ -338,18 +337,52 @@ def _address(parcels: pa.Table) -> list[int]:
     return [parcels[name][0].as_py() for name in _ADDRESS]
 
 
-def _merge(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The parcels' distinct keys, their sums, and for each parcel the places of its keys."""
-    sent = [unpack_keys(keys.as_py()) for keys in parcels["keys"]]
-    values = [unpack(values.as_py()) for values in parcels["values"].drop_null()]
-    keys, sums, places = add_up(np.concatenate(sent), np.concatenate(values) if values else None)
-    return keys, sums, _split_like(places, sent)
+def _merge(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+    """The parcels' distinct keys, their sums, each sent key's place, and each parcel's bounds."""
+    sent, bounds = _unpack_key_parts(parcels["keys"].to_pylist())
+    values = parcels["values"].drop_null().to_pylist()
+    return *add_up(sent, _unpack_parts(values)[0] if values else None), bounds
 
 
-def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
-    return np.split(values, np.cumsum([len(part) for part in parts])[:-1])
+def _replies(parcels: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    address = [parcels[name] for name in (*_ADDRESS, "block")]
+    return pa.table([*address, [None] * len(parcels), _pack_parts(values, bounds)], _PARCEL)
 
 
-def _replies(parcels: pa.Table, values: list[np.ndarray]) -> pa.Table:
-    address = [parcels[name] for name in (*_ADDRESS, "block")]
-    return pa.table([*address, [None] * len(values), [pack(each) for each in values]], _PARCEL)
+def _pack_parts(matrix: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Pack each run of rows. Runs are many and short, so they share one type and compressor."""
+    matrix = matrix[:, None] if matrix.ndim == 1 else matrix
+    if matrix.dtype.kind != "f":
+        matrix = matrix.astype(np.min_scalar_type(matrix.max(initial=0)))
+    planes = np.ascontiguousarray(matrix).view(np.uint8).T
+    header = bytes([ord(matrix.dtype.char), matrix.shape[1]])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [
+        header + compress(np.ascontiguousarray(planes[:, start:end]).tobytes())
+        for start, end in pairwise(bounds.tolist())
+    ]
+
+
+def _unpack_parts(parts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of one or more packed parts, one after the other, and each part's bounds."""
+    decompress, matrices = zstandard.ZstdDecompressor().decompress, []
+    for packed in parts:
+        kind, width = np.dtype(chr(packed[0])), packed[1]
+        planes = np.frombuffer(decompress(packed[2:]), np.uint8).reshape(width * kind.itemsize, -1)
+        matrices.append(np.ascontiguousarray(planes.T).view(kind))
+    matrix, bounds = np.concatenate(matrices), offsets([len(part) for part in matrices])
+    return (matrix if matrix.dtype.kind == "f" else matrix.astype(np.int64)), bounds
+
+
+def _pack_key_parts(keys: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    previous = np.concatenate(([0], keys[:, 0]))
+    previous[bounds] = 0
+    return _pack_parts(np.column_stack([keys[:, 0] - previous[:-1], keys[:, 1:]]), bounds)
+
+
+def _unpack_key_parts(parts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    keys, bounds = _unpack_parts(parts)
+    # The running sum over all parts may wrap around, which the subtraction undoes.
+    sums = offsets(keys[:, 0])
+    keys[:, 0] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    return keys, bounds

@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tellerhouse.llm.arrays import each_row, offsets, owners, ranges
+from tellerhouse.llm.arrays import each_row, offsets, owners
 from tellerhouse.llm.exchange import (
     SHARD,
     Answers,
     add_up,
+    distinct,
     fetch_keys,
     pack,
+    pack_keys,
     receive,
     shards_for,
     sum_by_key,
@@ -48,7 +50,7 @@ _VOCABULARY = 0
 
 _ID_BLOCK = pa.schema(
     {"block": pa.int64(), "doc_ids": pa.list_(pa.int64())}
-    | dict.fromkeys(["lengths", "ids"], pa.binary())
+    | dict.fromkeys(["lengths", "indices", "ids"], pa.binary())
 )
 _MASSES = pa.schema({"block": pa.int64(), "contexts": pa.binary(), "masses": pa.binary()})
 _COUNT_CLASS = pa.schema(dict.fromkeys(["order", "count", "ngrams", "tokens"], pa.int64()))
@@ -78,19 +80,24 @@ class Summary:
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
-    def probabilities(self, ngrams: np.ndarray, answers: Answers) -> np.ndarray:
-        """The probability of each n-gram's last word after the others."""
+    def probabilities(self, ids: np.ndarray, ngrams: np.ndarray, answers: Answers) -> np.ndarray:
+        """The probability of each n-gram's last word after the others.
+
+        The n-grams' words are indices into the ascending ``ids``.
+        """
         order = ngrams.shape[1]
-        counts = answers.get(order, ngrams)[:, 0]
+        ngrams, places = _distinct_ngrams(ids, ngrams)
+        keys = ids[ngrams]
+        counts = answers.get(order, keys)[:, 0]
         if order == 1:
             totals, weights = _normalise(np.array([[self.tokens, self.freed_by_words, 0]])).T
             shorter = 1 / (self.distinct_tokens + 1)
         else:
-            totals, weights = answers.get(-order, ngrams[:, :-1], 2, float).T
+            totals, weights = answers.get(-order, keys[:, :-1], 2, float).T
             weights[totals == 0] = 1
-            shorter = self.probabilities(ngrams[:, 1:], answers)
+            shorter = self.probabilities(ids, ngrams[:, 1:], answers)
         seen = self.discounted(order, counts) / totals.clip(1)
-        return np.where(counts > 0, seen, weights * shorter)
+        return np.where(counts > 0, seen, weights * shorter).take(places)
 
 
 @dataclass(frozen=True)
@@ -115,8 +122,13 @@ class KatzModel:
         folder = folder or new_folder(spark, "katz")
 
         def ngrams_of(block: dict) -> Iterator[tuple]:
-            ngrams = _ngrams(block, order)
-            return ((size, ngrams[:, -size:], None) for size in range(1, order + 1))
+            ids, ngrams = _ngrams(block, order)
+            counts = None
+            for size in range(order, 0, -1):
+                ngrams, places = _distinct_ngrams(ids, ngrams[:, -size:])
+                counts = np.bincount(places, counts).astype(np.int64)
+                used = np.flatnonzero(counts)
+                yield size, ids[ngrams.take(used, axis=0)], counts[used][:, None]
 
         with ExitStack() as cleanup:
             with stored_for_now(word_blocks(docs), "words") as words:
@@ -151,7 +163,7 @@ class KatzModel:
                 blocks = cleanup.enter_context(ids)
             replies = fetch_keys(
                 blocks,
-                lambda block: _questions(_ngrams(block, summary.order)),
+                lambda block: _questions(*_ngrams(block, summary.order)),
                 summary.shards,
                 self._tables(spark, summary.order),
             )
@@ -165,7 +177,7 @@ class KatzModel:
         blocks = counts.select(F.col("shard").alias("block"), "keys", "values")
         replies = fetch_keys(
             blocks,
-            lambda block: _questions(unpack_keys(block["keys"])[:, 1:]),
+            lambda block: _questions(*_shortened(unpack_keys(block["keys"]))),
             summary.shards,
             self._tables(spark, order - 1),
         )
@@ -218,9 +230,16 @@ def _word_ids(shards: int, shard: int, counts: np.ndarray) -> np.ndarray:
 
 
 def _id_blocks(words: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+    """Blocks with the ascending ``ids`` of their words, and their text as ``indices`` into them.
+
+    Indices sort as the ids do, but stay narrow however large the vocabulary grows. Every block has
+    the reserved ids, so each of those is its own index.
+    """
+
     def translate(block: dict, answers: Answers) -> pa.Table:
-        ids = answers.get(_VOCABULARY, unpack(block["hashes"]))[:, 0]
-        block["ids"] = pack(ids[unpack(block["indices"])[:, 0]])
+        found = answers.get(_VOCABULARY, unpack(block["hashes"]))
+        ids, places = distinct(np.concatenate([found, np.arange(_FIRST_WORD)[:, None]]))
+        block |= {"ids": pack_keys(ids), "indices": pack(places[unpack(block["indices"])[:, 0]])}
         return pa.Table.from_pylist([block], _ID_BLOCK)
 
     replies = fetch_keys(
@@ -229,23 +248,37 @@ def _id_blocks(words: DataFrame, vocabulary: DataFrame, shards: int) -> DataFram
     return receive(words, replies, shards, translate, _ID_BLOCK)
 
 
-def _ngrams(block: dict, order: int) -> np.ndarray:
-    """For each token of a block, the n-gram that ends in it."""
+def _ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ids, and for each token the n-gram that ends in it, as indices into them."""
     lengths = unpack(block["lengths"])[:, 0]
-    starts = offsets(lengths + order)
-    padded = np.full(starts[-1], _START)
-    padded[ranges(starts[:-1] + order - 1, lengths)] = unpack(block["ids"])[:, 0]
-    padded[starts[1:] - 1] = _END
-    firsts = ranges(starts[:-1], lengths + 1)
-    return np.column_stack([padded[firsts + step] for step in range(order)])
+    columns = [np.insert(unpack(block["indices"])[:, 0], offsets(lengths)[1:], _END)]
+    for _ in range(order - 1):
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][offsets(lengths + 1)[:-1]] = _START
+    return unpack_keys(block["ids"])[:, 0], np.column_stack(columns[::-1])
+
+
+def _shortened(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some n-grams of ids without their first words, in the form that ``_ngrams`` gives."""
+    ids, places = distinct(keys[:, 1:].reshape(-1, 1))
+    return ids[:, 0], places.astype(np.int64).reshape(len(keys), -1)
+
+
+def _distinct_ngrams(ids: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``distinct``, but single words need no sort: all indices are listed, used or not."""
+    if ngrams.shape[1] == 1:
+        return np.arange(len(ids))[:, None], ngrams[:, 0]
+    return distinct(ngrams)
 
 
-def _questions(ngrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _questions(ids: np.ndarray, ngrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """All that ``Summary.probabilities`` will want to know about some n-grams."""
-    for size in range(1, ngrams.shape[1] + 1):
-        yield size, ngrams[:, -size:]
+    for size in range(ngrams.shape[1], 0, -1):
+        ngrams, _ = _distinct_ngrams(ids, ngrams[:, -size:])
+        keys = ids[ngrams]
+        yield size, keys
         if size > 1:
-            yield -size, ngrams[:, -size:-1]
+            yield -size, keys[:, :-1]
 
 
 def _summarise(counts: DataFrame, order: int, max_discounted: int, shards: int) -> Summary:
@@ -271,7 +304,7 @@ def _summarise(counts: DataFrame, order: int, max_discounted: int, shards: int)
 def _masses(summary: Summary, block: dict, answers: Answers) -> pa.Table:
     ngrams, counts = unpack_keys(block["keys"]), unpack(block["values"])[:, 0]
     freed = counts - summary.discounted(ngrams.shape[1], counts)
-    shorter = summary.probabilities(ngrams[:, 1:], answers)
+    shorter = summary.probabilities(*_shortened(ngrams), answers)
     contexts, masses, _ = add_up(ngrams[:, :-1], np.column_stack([counts, freed, shorter]))
     return pa.table([[block["block"]], [pack(contexts)], [pack(masses)]], _MASSES)
 
@@ -289,9 +322,11 @@ def _normalise(masses: np.ndarray) -> np.ndarray:
 
 
 def _score(summary: Summary, block: dict, answers: Answers) -> pa.Table:
-    ngrams, n_tokens = _ngrams(block, summary.order), unpack(block["lengths"])[:, 0] + 1
+    ids, ngrams = _ngrams(block, summary.order)
+    n_tokens = unpack(block["lengths"])[:, 0] + 1
     per_document = partial(np.bincount, owners(n_tokens))
-    counts = answers.get(1, ngrams[:, -1:])[:, 0]
+    counts = answers.get(1, ids[:, None])[:, 0]
     add_one = (counts + 1) / (summary.tokens + summary.distinct_tokens + 1)
-    per_token = counts > 0, np.log10(add_one), np.log10(summary.probabilities(ngrams, answers))
+    per_token = [per_word[ngrams[:, -1]] for per_word in (counts > 0, np.log10(add_one))]
+    per_token.append(np.log10(summary.probabilities(ids, ngrams, answers)))
     return pa.table([block["doc_ids"], n_tokens, *map(per_document, per_token)], _SCORE)

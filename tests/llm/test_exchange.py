@@ -1,12 +1,18 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from random import Random
+from textwrap import dedent
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tellerhouse.llm import exchange
+from tellerhouse.llm.arrays import offsets, stable_order, stable_sort
 from tellerhouse.llm.exchange import count_keys, distinct, pack, receive, unpack, word_blocks
 from tellerhouse.llm.tables import store
 from tests.llm.support import documents, prose
@@ -21,6 +27,54 @@ def test_wide_keys_survive_packing_and_sorting():
     assert (unique == np.unique(keys, axis=0)).all() and (unique[places] == keys).all()
 
 
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_keys_that_are_in_order_are_not_sorted_again(monkeypatch, repeats):
+    sort, keys = Mock(wraps=stable_sort), np.array([[0, 7], [2, 0], [2, 5], [9, 1]])
+    monkeypatch.setattr(exchange, "stable_sort", sort)
+    unique, places = distinct(keys.repeat(repeats, axis=0))
+    assert np.array_equal(unique, keys) and np.array_equal(places, np.arange(4).repeat(repeats))
+    sort.assert_not_called()
+
+
+@pytest.mark.parametrize("bits", [3, 16, 17, 53, 54, 63])
+def test_the_order_is_stable_for_values_of_any_width(bits):
+    random = np.random.default_rng(bits)
+    leading = random.choice([0, 1 << bits - 1, (1 << bits) - 4], 1000)
+    values = leading + random.integers(4, size=1000)
+    assert np.array_equal(stable_order(values), np.argsort(values, kind="stable"))
+    assert np.array_equal(stable_sort(values), [np.sort(values), stable_order(values)])
+
+
+def test_a_settled_worker_skips_its_modules_but_collects_later_garbage():
+    script = """
+        import gc, weakref
+        from tellerhouse.llm.arrays import settle_worker
+
+        tracked = len(gc.get_objects())
+        settle_worker()
+        assert len(gc.get_objects()) < tracked / 100
+
+        def cycle(): ...
+        cycle.itself, alive = cycle, weakref.ref(cycle)
+        settle_worker()
+        del cycle
+        gc.collect()
+        assert alive() is None
+    """
+    subprocess.run([sys.executable, "-c", dedent(script)], check=True, timeout=120)
+
+
+def test_keys_packed_together_can_be_unpacked_apart_and_the_other_way_round():
+    top = (1 << 63) - 1
+    rows = [[], [[5, 1], [top, 0]], [[top - 1, 300], [top, 2]], [], [[0, 0], [0, 4]], []]
+    parts = [np.array(part, np.int64).reshape(-1, 2) for part in rows]
+    keys, bounds = np.concatenate(parts), offsets([len(part) for part in parts])
+    packed = exchange._pack_key_parts(keys, bounds)
+    assert [exchange.unpack_keys(part).tolist() for part in packed] == rows
+    joined, found = exchange._unpack_key_parts(map(exchange.pack_keys, parts))
+    assert np.array_equal(joined, keys) and np.array_equal(found, bounds)
+
+
 def test_counts_come_back_through_two_relays_that_each_send_few_parcels(cramped):
     def words(block: dict) -> list[tuple]:
         return [(0, unpack(block["hashes"])[unpack(block["indices"])[:, 0]])]

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import isfinite, log10
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
-from tellerhouse.llm import jobs
+from tellerhouse.llm import exchange, jobs, katz
 from tellerhouse.llm.katz import KatzModel, good_turing_discounts
 from tests.llm.support import (
     ODD_TEXTS,
@@ -107,6 +108,24 @@ def test_the_sample_equals_plain_counting(spark):
     assert sorted(rows_of(scored)) == sorted(expected)
 
 
+def test_scoring_a_block_sorts_its_tokens_only_once(spark, monkeypatch):
+    def receive_here(blocks, replies, shards, use, schema):
+        if "score" not in schema.names:
+            return exchange.receive(blocks, replies, shards, use, schema)
+        (block,), (hop,) = blocks.toArrow().to_pylist(), exchange._hops(blocks, shards)
+        answers = exchange.Answers(replies.toArrow(), hop, block["block"])
+        monkeypatch.setattr(exchange, "stable_sort", sort)
+        return spark.createDataFrame(use(block, answers))
+
+    text, sort = " ".join(LESSONS), Mock(wraps=exchange.stable_sort)
+    docs, probability = documents(spark, [(1, text)]), plain_katz([text], 2)
+    model = KatzModel.fit(docs)
+    monkeypatch.setattr(katz, "receive", receive_here)
+    (row,) = model.score(docs).collect()
+    assert row.score == pytest.approx(sum(log10(probability(ngram)) for ngram in ngrams(text, 2)))
+    assert [len(call.args[0]) for call in sort.call_args_list].count(row.n_tokens) == 1
+
+
 @pytest.mark.parametrize("lessons", [[], [None], ["a a a"] * 10])
 def test_scores_are_finite_however_little_was_learned(spark, lessons):
     model = KatzModel.fit(documents(spark, enumerate(lessons)))
