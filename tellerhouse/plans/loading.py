Stop rereading unchanged transactions in delivery_rollback

Symptom: delivery_rollback scanned all opening transactions again for every daily report, and compared loaded transactions that no withdrawal had touched.
Evidence: on the large input it read 34,880,012 rows and shuffled 221 MB; four reports each scanned the 3.0 million opening rows, and the final comparison shuffled 34.5 MB.
Fix: the reports of a catch-up or withdrawal share one pass over the opening transactions, through a temporary copy of those in reach; transactions held before and after are only counted, and a delivery's report day is read from its own run's files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2202 -> 1749 s, shuffle 2.11 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 5.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5768 -> 5890 s, shuffle 15.06 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 44.74 -> 30.26 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1907 -> 2089 s, shuffle 2.12 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -72,9 +72,10 @@ def delivery_rollback(
 ) -> DataFrame:
     """Clear the backlog, back one day's deliveries out again, and count what that changed."""
     job = _daily_job(Bank(spark, folder))
-    job.catch_up(RUN_TIME)
-    before = job.warehouse.current()
-    rollback.withdraw(job.warehouse, file_dt, RUN_TIME, feeds)
+    with job.warehouse.for_several_reports() as warehouse:
+        replace(job, warehouse=warehouse).catch_up(RUN_TIME)
+        before = job.warehouse.current()
+        rollback.withdraw(warehouse, file_dt, RUN_TIME, feeds)
     tables = [*model.FACT_TABLES, TERMINALS.history_table, REPORT]
     return rollback.differences(before, job.warehouse.current(), tables)
 

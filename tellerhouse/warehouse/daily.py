@@ -78,15 +78,16 @@ class DailyJob:
         this again with the same time therefore continues a stopped catch-up, or does nothing.
         """
         numbers = []
-        while True:
-            run = self.warehouse.begin(run_time)
-            done = {mark.table_name for mark in run.log if mark.run_time == run.time}
-            dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
-            files = oldest_pending(self.inbox, run)
-            if not dimensions and reduce(DataFrame.union, files.values()).isEmpty():
-                return numbers
-            self._execute(run, dimensions, files)
-            numbers.append(run.number)
+        with self.warehouse.for_several_reports() as warehouse:
+            while True:
+                run = warehouse.begin(run_time)
+                done = {mark.table_name for mark in run.log if mark.run_time == run.time}
+                dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
+                files = oldest_pending(self.inbox, run)
+                if not dimensions and reduce(DataFrame.union, files.values()).isEmpty():
+                    return numbers
+                self._execute(run, dimensions, files)
+                numbers.append(run.number)
 
     def replay(self) -> int:
         """Do the last run again, from the state before it and with the same files."""

@@ -188,6 +188,19 @@ def report_day(run: Run) -> date:
     return run.mark(TRANSACTIONS).max_update_dt.date()
 
 
+def transactions_around(
+    run: Run, first_day: date | None, last_day: date | None, thresholds: Thresholds
+) -> DataFrame:
+    """The stored transactions, without the folders that a report of some days cannot need."""
+    if not first_day:
+        return run.partitioned(TRANSACTIONS)
+    start = start_of(first_day) - thresholds.lookback
+    if last_day:
+        # A closed range may lie far back, and what follows it is not worth setting aside.
+        return run.partitioned(TRANSACTIONS, reaching=start.date())
+    return run.transactions_since(start)
+
+
 def transactions_to_report(
     transactions: DataFrame, first_day: date | None, last_day: date | None, thresholds: Thresholds
 ) -> DataFrame:
@@ -212,8 +225,7 @@ def write_report(
     Every stored day in the range is replaced, even one that no longer has a hit. The mark becomes
     the day of the newest hit found, counting those in the look-back before the first day.
     """
-    since = (start_of(first_day) - thresholds.lookback).date() if first_day else date.min
-    transactions = run.partitioned(TRANSACTIONS, reaching=since)
+    transactions = transactions_around(run, first_day, last_day, thresholds)
     transactions = transactions_to_report(transactions, first_day, last_day, thresholds)
     found = report_rows(transactions, Histories.read(run), run.read(BLACKLIST), thresholds)
     newest = Newest(found, "report_dt")

@@ -39,7 +39,11 @@ from tellerhouse.sources.workbooks import is_unreadable, stamp_file_date, valida
 from tellerhouse.storage import materialize
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.facts import unseen_in_turn
-from tellerhouse.warehouse.loads import apply_terminal_snapshots, transactions_to_report
+from tellerhouse.warehouse.loads import (
+    apply_terminal_snapshots,
+    transactions_around,
+    transactions_to_report,
+)
 from tellerhouse.warehouse.store import Run, Snapshot, Warehouse
 from tellerhouse.warehouse.terminals import Rewound
 
@@ -75,7 +79,7 @@ def withdraw(
         feed: [each for each in queue if each.run_no >= first_run and (feed, each) not in faulty]
         for feed, queue in loaded.items()
     }
-    with warehouse.run(run_time) as run:
+    with warehouse.for_several_reports() as sharing, sharing.run(run_time) as run:
         affected = {feed for feed, _ in faulty}
         concurrently(run.spark, [partial(_CORRECTIONS[feed], run, file_dt) for feed in affected])
         _Rerun(run, first_run, queues, thresholds).rewrite_report()
@@ -84,8 +88,8 @@ def withdraw(
 def differences(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> DataFrame:
     """For each table, how many rows it had, lost, gained and has. Repeated rows all count.
 
-    No run changes a warehouse's opening facts. Where both states read the same ones, these cancel
-    out, so they are only counted and just the rows that runs have loaded are compared.
+    No run changes a warehouse's opening facts, or the transactions that another run has loaded.
+    Those that both states read cancel out, so they are only counted and just the rest is compared.
     """
     states = (before, after)
     same_opening = (before.warehouse, before.opening_run) == (after.warehouse, after.opening_run)
@@ -94,11 +98,13 @@ def differences(before: Snapshot, after: Snapshot, tables: Sequence[str]) -> Dat
         old, new = (state.read(table).drop("run_no") for state in states)
         if table not in FACT_TABLES or not same_opening:
             return _copies(old, new)
-        is_opening = F.isnull("run_no")
-        loaded = [state.partitioned(table).where(~is_opening) for state in states]
-        opening = before.partitioned(table).where(is_opening).groupBy().count()
-        compared = _copies(*[rows.select(old.columns) for rows in loaded])
-        return compared.union(opening.select("count", "count"))
+        in_both = F.isnull("run_no")
+        if table == TRANSACTIONS:
+            in_both |= before.holds_transaction() & after.holds_transaction()
+        others = [state.partitioned(table).where(~in_both) for state in states]
+        common = before.partitioned(table).where(in_both).groupBy().count()
+        compared = _copies(*[rows.select(old.columns) for rows in others])
+        return compared.union(common.select("count", "count"))
 
     def compare(table: str) -> DataFrame:
         copies = copies_in(table)
@@ -124,7 +130,9 @@ def _deliveries(state: Snapshot, feed: Feed) -> list[Delivery]:
 
 def _came_with(deliveries: Collection[Delivery]) -> Column:
     labels = [f"{run_no} {file_dt}" for run_no, file_dt in deliveries]
-    return F.concat_ws(" ", *Delivery._fields).isin(labels)
+    # Unlike the labels, the runs reach the Parquet scan, which then skips the other runs' files.
+    in_their_runs = F.col("run_no").isin([each.run_no for each in deliveries])
+    return in_their_runs & F.concat_ws(" ", *Delivery._fields).isin(labels)
 
 
 def _report_day(transactions: DataFrame, just_loaded: Collection[Delivery]) -> date:
@@ -193,7 +201,7 @@ class _Rerun:
         n_steps = max(*map(len, self.queues.values()), *needed) if daily else 0
         tasks = [partial(self._daily, step, daily[:step][-1]) for step in range(1, n_steps + 1)]
         # Days that were rebuilt on request are rebuilt from everything that is known now.
-        known = run.partitioned(TRANSACTIONS), Histories.read(run), run.read(BLACKLIST)
+        known = F.lit(True), Histories.read(run), run.read(BLACKLIST)
         requested = [(mark.first_day, mark.last_day) for mark in redone if mark.run_no not in daily]
         tasks += [partial(self._edition, *known, *days) for days in requested]
         editions = concurrently(run.spark, tasks)
@@ -214,14 +222,15 @@ class _Rerun:
         return {mark.run_no for table in tables for mark in self.run.loads(table)}
 
     def _daily(self, step: int, run_no: int) -> _Edition:
-        transactions, blacklist = (
-            self.run.partitioned(feed.target_table).where(~_came_with(self.queues[feed][step:]))
-            for feed in (TRANSACTIONS_FEED, BLACKLIST_FEED)
+        is_known, is_listed = (
+            ~_came_with(self.queues[feed][step:]) for feed in (TRANSACTIONS_FEED, BLACKLIST_FEED)
         )
+        transactions = self.run.partitioned(TRANSACTIONS).where(is_known)
+        blacklist = self.run.partitioned(BLACKLIST).where(is_listed)
         holders = Histories.read(self.run.before(run_no + 1))
         histories = replace(holders, terminals=self._terminals(step))
         day = _report_day(transactions, self.queues[TRANSACTIONS_FEED][step - 1 : step])
-        return self._edition(transactions, histories, blacklist, day, None)
+        return self._edition(is_known, histories, blacklist, day, None)
 
     def _terminals(self, step: int) -> DataFrame:
         unseen = self.queues[TERMINALS_FEED][step:]
@@ -236,11 +245,12 @@ class _Rerun:
 
     def _edition(
         self,
-        transactions: DataFrame,
+        is_known: Column,
         histories: Histories,
         blacklist: DataFrame,
         *days: date | None,
     ) -> _Edition:
+        transactions = transactions_around(self.run, *days, self.thresholds).where(is_known)
         in_reach = transactions_to_report(transactions, *days, self.thresholds)
         hits = report_rows(in_reach, histories, blacklist, self.thresholds)
         return _Edition(materialize(hits, "hits"), *days)

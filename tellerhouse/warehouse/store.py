@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,7 @@ from tellerhouse.sources.inbox import Inbox
 from tellerhouse.sources.tables import Tables
 from tellerhouse.threads import concurrently
 from tellerhouse.warehouse.facts import write_by_day
+from tellerhouse.warehouse.recent import RecentTransactions
 
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = model.schema(
@@ -93,6 +94,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: Tables | None = None
+    recent: RecentTransactions | None = field(default=None, compare=False, repr=False)
 
     def create(
         self, existing: Mapping[str, DataFrame] | None = None, replace: bool = False
@@ -149,6 +151,20 @@ class Warehouse:
             yield run
             run.finish()
 
+    @contextmanager
+    def for_several_reports(self) -> Iterator[Warehouse]:
+        """The same warehouse for a block whose daily reports share one pass over the base.
+
+        The base's transactions have no folders by day, so each report would scan them all. Those
+        in reach of the first are set aside instead, until the block ends.
+        """
+        if self.recent or not self.base:
+            yield self
+            return
+        opening = Snapshot(self, []).partitioned(TRANSACTIONS)
+        with storage.temporary_folder(self.spark, "recent") as folder:
+            yield Warehouse(self.spark, self.root, self.base, RecentTransactions(opening, folder))
+
     def reopen(self) -> Run:
         """Start the last run anew. Its marks are withdrawn first, as if it had never finished."""
         state = self.current()
@@ -255,6 +271,17 @@ class Snapshot:
             return self.warehouse.base.read(table).withColumns(derived).unionByName(rows)
         return self.warehouse.scan(table, rows.schema, [f"run={self.opening_run}"]).union(rows)
 
+    def transactions_since(self, start: datetime) -> DataFrame:
+        """At least those of the ``partitioned`` transactions that are dated ``start`` or later."""
+        rows, recent = self.partitioned(TRANSACTIONS, start.date()), self.warehouse.recent
+        return recent.since(start).union(rows.where(F.isnotnull("run_no"))) if recent else rows
+
+    def holds_transaction(self) -> Column:
+        """True for a loaded transaction that one of these runs stored and none has withdrawn."""
+        marks = self.loads(TRANSACTIONS)
+        runs = [mark.run_no for mark in marks if mark.first_day]
+        return F.col("run_no").isin(runs) & ~_is_withdrawn(marks)
+
     def report(self) -> DataFrame:
         """Each day's report from the last run that rebuilt that day, with ``REPORT_POSITION``."""
         newest_first = self.loads(REPORT)[::-1]
@@ -316,13 +343,9 @@ class Snapshot:
         if table == BLACKLIST and withdrawals:
             # Withdrawing a list lets later listings in, so that run stores all of them anew.
             runs = [withdrawals[-1].run_no, *[n for n in runs if n > withdrawals[-1].run_no]]
-        hits = [
-            (F.col("file_dt") == mark.withdrawn_dt) & (F.col("run_no") < mark.run_no)
-            for mark in withdrawals
-        ]
         schema = model.schema(**columns, **ORIGIN_COLUMNS)
         rows = self.warehouse.scan(table, schema, [f"run={run_no}" for run_no in runs])
-        return rows.withColumn("withdrawn", any_of([F.lit(False), *hits]))
+        return rows.withColumn("withdrawn", _is_withdrawn(marks))
 
     def _staged(self, table: str, schema: StructType) -> DataFrame:
         # A write that failed leaves no files, which must not pass for a source without rows.
@@ -439,6 +462,15 @@ class Run(Snapshot):
         self.warehouse.write(self.read(MARKS).coalesce(1), MARKS, self.folder)
 
 
+def _is_withdrawn(marks: Iterable[Mark]) -> Column:
+    hits = [
+        (F.col("file_dt") == mark.withdrawn_dt) & (F.col("run_no") < mark.run_no)
+        for mark in marks
+        if mark.withdrawn_dt
+    ]
+    return any_of([F.lit(False), *hits])
+
+
 def _in_force(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("withdrawn")).drop("withdrawn")
 
