@@ -21,7 +21,7 @@ from tellerhouse.functions.temporal import SECOND, moment, shift
 from tellerhouse.model import OPEN_END, Dimension
 from tellerhouse.operators.intervals import chain
 from tellerhouse.operators.ordered import previous, with_previous
-from tellerhouse.operators.skew import attach
+from tellerhouse.operators.skew import attach, will_be_broadcast
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 SKIP_REASON = "skip_reason"
@@ -151,11 +151,23 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension)
 
 
 def close_versions(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """End each changed key's open version one second before its ``changed_at``."""
+    """End each changed key's open version one second before its ``changed_at``.
+
+    Changes that Spark broadcasts meet the whole history in one scan. Otherwise the versions that
+    are already closed are read apart, which spares them the shuffle.
+    """
+    changes = changes.select(key, "changed_at")
+    of_open = changes.withColumn("effective_to", moment(OPEN_END))
     end = F.coalesce(shift("changed_at", -SECOND), "effective_to")
-    current = attach(open_versions(history), changes.select(key, "changed_at"), key, "left")
+
+    def close(versions: DataFrame) -> DataFrame:
+        matched = attach(versions, of_open, [key, "effective_to"], "left")
+        return matched.withColumn("effective_to", end).drop("changed_at")
+
+    if will_be_broadcast(changes):
+        return close(history)
     others = history.where(differs("effective_to", moment(OPEN_END)))
-    return others.union(current.withColumn("effective_to", end).drop("changed_at"))
+    return others.union(close(open_versions(history)))
 
 
 def merge(

@@ -59,8 +59,10 @@ def daily_run_restart(spark: SparkSession, folder: str, run_time: datetime = RUN
     job = _daily_job(Bank(spark, folder))
     with suppress(DrillStop):
         replace(job, parallel_loads=4, on_stored=stop).run(run_time)
-    job.run(run_time)
-    job.replay()
+    with job.warehouse.for_several_reports() as warehouse:
+        restarted = replace(job, warehouse=warehouse)
+        restarted.run(run_time)
+        restarted.replay()
     return job.warehouse.current().inventory(model.MARKED_TABLES)
 
 

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tellerhouse import model
-from tellerhouse.model import LINES, REPORT, TERMINALS, TRANSACTIONS
+from tellerhouse.model import CARDS, LINES, OPEN_END, REPORT, TERMINALS, TRANSACTIONS
+from tellerhouse.operators.scd2 import close_versions
 from tellerhouse.plans import loading
 from tellerhouse.plans.bank import RUN_TIME, Bank
+from tellerhouse.storage import small_table
 from tellerhouse.warehouse import rollback
 from tellerhouse.warehouse.daily import load_pending
 from tests.support.banks import assert_same_rows, write_tables
@@ -25,6 +27,7 @@ OPENING = [
     *[transaction("ahead", at("23:50", 15), "C2")] * 2,
     transaction(None, None, None),
 ]
+TWO_CITIES = [(name, "POS", f"{name} city", None, *ALWAYS) for name in "XY"]
 
 
 def line(path: str, line_no: int, time: str, card: str = "C1") -> tuple:
@@ -56,7 +59,7 @@ def written(monkeypatch) -> list[DataFrame]:
 def test_the_reports_of_a_rollback_share_one_pass_over_the_opening_facts(spark, tmp_path, written):
     tables = {
         TRANSACTIONS: OPENING,
-        TERMINALS.history_table: [(name, "POS", f"{name} city", None, *ALWAYS) for name in "XY"],
+        TERMINALS.history_table: TWO_CITIES,
         LINES: [
             line("transactions_15012024.txt", 2, "2024-01-15 00:10:00"),
             line("transactions_16012024.txt", 2, "2024-01-16 00:10:00", "C2"),
@@ -101,3 +104,35 @@ def test_differences_compare_only_the_transactions_that_one_state_lacks(
     result = rollback.differences(before, warehouse.current(), [TRANSACTIONS])
     assert_same_rows(result, [(TRANSACTIONS, 9, 2, 1, 8)])
     assert compared == [(3, 2)]
+
+
+def test_a_restart_and_its_replay_share_one_pass_over_the_opening_facts(spark, tmp_path, written):
+    tables = {
+        TRANSACTIONS: OPENING,
+        TERMINALS.history_table: TWO_CITIES,
+        LINES: [line("transactions_15012024.txt", 2, "2024-01-15 00:10:00")],
+    }
+    result = loading.daily_run_restart(spark, write_tables(tmp_path, tables))
+    expected = [(TRANSACTIONS, 6, at("00:00")), (REPORT, 1, at("00:00"))]
+    assert_same_rows(result.where(result["table_name"].isin(TRANSACTIONS, REPORT)), expected)
+    assert sum(scans(frame, TRANSACTIONS) for frame in written) == 1
+
+
+def test_versions_are_closed_in_one_scan_unless_that_would_shuffle_more(spark, strained, tmp_path):
+    untouched = [
+        ("C1", "closed", at("01:00"), at("02:00"), False),
+        ("C1", "no end", at("01:00"), None, False),
+        ("C2", "unchanged", *ALWAYS),
+        (None, "no key", *ALWAYS),
+    ]
+    history = untouched + [("C1", None, at("03:00"), OPEN_END, False)] * 2
+    expected = untouched + [("C1", None, at("03:00"), at("09:59:59"), False)] * 2
+    folder = write_tables(tmp_path, {CARDS.history_table: history})
+    columns = model.schema(card_num=model.TEXT, changed_at=model.TIME)
+    for session, n_scans in ((spark, 1), (strained, 2)):
+        stored = Bank(session, folder).history(CARDS)
+        changes = small_table(session, [("C1", at("10:00"))], columns)
+        closed = close_versions(stored, changes, CARDS.key)
+        assert_same_rows(closed, expected)
+        assert_same_rows(close_versions(stored, changes.limit(0), CARDS.key), history)
+        assert scans(closed, CARDS.history_table) == n_scans
