@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.functions.temporal import moment
 from tellerhouse.functions.text import full_name
-from tellerhouse.model import DIMENSIONS
-from tellerhouse.operators.asof import Lookup, Period, as_of_join
+from tellerhouse.model import DIMENSIONS, OPEN_END
+from tellerhouse.operators.asof import Lookup, Period, SlotGrid, as_of_join
 from tellerhouse.operators.intervals import composed
 from tellerhouse.operators.skew import KeyProfile, having_key, will_be_broadcast
 from tellerhouse.sources.tables import Tables
@@ -61,11 +62,14 @@ class Holders:
     profile: KeyProfile
 
     @classmethod
-    def of(cls, histories: Histories, transactions: DataFrame, *keys: Sequence[str]) -> Holders:
+    def of(
+        cls, histories: Histories, transactions: DataFrame, *keys: Sequence[str], probe: bool = True
+    ) -> Holders:
         """The lookups for the period that some transactions span.
 
         The one pass that finds the period also profiles some ``keys``, and the cards and terminals
-        if their joins will need a shuffle.
+        if their joins will need a shuffle. Without ``probe``, the search for long histories is left
+        to ``probed``, which is cheaper once the lookups have been narrowed.
         """
         name_parts = ("last_name", "first_name", "patronymic")
         clients = (
@@ -74,7 +78,8 @@ class Holders:
             .drop(*name_parts, "date_of_birth")
         )
         chain = {"card_num": histories.cards, "account_num": histories.accounts, "client": clients}
-        tasks = [partial(Lookup.of, rows.drop("deleted_flg"), key) for key, rows in chain.items()]
+        prepare = Lookup.of if probe else Lookup.unprobed
+        tasks = [partial(prepare, rows.drop("deleted_flg"), key) for key, rows in chain.items()]
         joined = {"card_num": chain.values(), "terminal": [histories.terminals]}
         keys += tuple([key] for key in joined if not all(map(will_be_broadcast, joined[key])))
         tasks.append(partial(KeyProfile.of, transactions, *keys, extent_of="trans_date"))
@@ -86,6 +91,20 @@ class Holders:
     def is_broadcast(self) -> bool:
         return all(lookup.is_broadcast for lookup in (self.cards, self.accounts, self.clients))
 
+    def probed(self) -> Holders:
+        """The lookups with time slots for the long histories among the versions they now have."""
+        # A version cut off at the period's end counts as open, or it would widen the slots.
+        end = F.col("effective_to")
+        uncut = F.when(end < moment(self.period.last), end).otherwise(moment(OPEN_END))
+
+        def with_grid(lookup: Lookup) -> Lookup:
+            versions = lookup.versions.withColumn("effective_to", uncut)
+            return replace(lookup, grid=SlotGrid.of(versions, lookup.key))
+
+        tasks = [partial(with_grid, each) for each in (self.cards, self.accounts, self.clients)]
+        lookups = concurrently(self.cards.versions.sparkSession, tasks)
+        return Holders(*lookups, self.period, self.profile)
+
     def reached_by(self, events: DataFrame) -> Holders:
         """The lookups narrowed to the chains that start at the cards of some stored events.
 

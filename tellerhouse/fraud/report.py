@@ -40,7 +40,7 @@ def event_type() -> Column:
 
 def document_hits(transactions: DataFrame, histories: Histories, blacklist: DataFrame) -> DataFrame:
     """The hits of the three document rules."""
-    holders = Holders.of(histories, transactions)
+    holders = Holders.of(histories, transactions, probe=False)
     return _judge(_suspects(transactions, holders, blacklist), holders, blacklist)
 
 
@@ -74,7 +74,7 @@ def rule_hits(
     The transactions are read four times: for a profile, by each sequence rule, and for documents.
     """
     sliced = in_slices(transactions, "trans_date", thresholds.lookback)
-    holders = Holders.of(histories, sliced, rules.SEQUENCE_KEY)
+    holders = Holders.of(histories, sliced, rules.SEQUENCE_KEY, probe=False)
     sequences = sequence_hits(transactions, histories.terminals, thresholds, holders.profile)
     return _judge(_suspects(transactions, holders, blacklist).union(sequences), holders, blacklist)
 
@@ -174,10 +174,11 @@ def _judge(events: DataFrame, holders: Holders, blacklist: DataFrame) -> DataFra
         every_label(expiries),
         F.array_repeat(F.lit(rules.BLACKLISTED_PASSPORT), F.coalesce(times_listed, F.lit(0))),
     )
-    holders = _with_listings(holders, blacklist)
-    if not holders.is_broadcast:
+    if holders.is_broadcast:
+        holders = _with_listings(holders.probed(), blacklist)
+    else:
         events = materialize(events, "events")
-        holders = holders.reached_by(events)
+        holders = _with_listings(holders, blacklist).reached_by(events).probed()
     hits = (
         with_holder(events, holders)
         .where(present("rule") | present("listings") | any_of(expiries.values()))

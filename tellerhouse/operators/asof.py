@@ -134,6 +134,12 @@ class Lookup:
         usable = versions.where(has_extent() & F.isnotnull(key))
         return cls(usable, key, SlotGrid.of(usable, key), will_be_broadcast(usable))
 
+    @classmethod
+    def unprobed(cls, versions: DataFrame, key: str) -> Lookup:
+        """The same without that job, and so without a grid."""
+        usable = versions.where(has_extent() & F.isnotnull(key))
+        return cls(usable, key, None, will_be_broadcast(usable))
+
     def during(self, period: Period) -> Lookup:
         """Only the versions that events of a period can meet, each cut off at the period's end."""
         first, last = map(moment, period)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.fraud.rules import DEFAULT_THRESHOLDS, Thresholds
-from tellerhouse.functions.temporal import start_of
+from tellerhouse.functions.temporal import calendar_day, start_of
 from tellerhouse.model import (
     DATABASE_DIMENSIONS,
     FEEDS,
@@ -43,12 +43,19 @@ def load_pending(
 
 
 def oldest_pending(inbox: Inbox, state: Snapshot) -> dict[Feed, DataFrame]:
-    """Each feed's pending files of the oldest date that has any, even if that date was loaded."""
+    """Each feed's pending files of the oldest date that has any, even if that date was loaded.
 
-    def oldest(files: DataFrame) -> DataFrame:
-        return files.join(files.agg(F.min("file_dt").alias("file_dt")), "file_dt", "left_semi")
+    The pending files are set aside, so the inbox is listed once however often they are looked at.
+    """
+    listings = [state.pending(inbox, feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
+    pending = materialize(reduce(DataFrame.union, listings), "pending")
+    first_dates = dict(pending.groupBy("feed").agg(F.min("file_dt")).collect())
+
+    def oldest(feed: Feed) -> DataFrame:
+        files = pending.where(F.col("feed") == feed.name).select("file_dt", "file_path")
+        return files.where(F.col("file_dt") == calendar_day(first_dates.get(feed.name)))
 
-    return {feed: oldest(state.pending(inbox, feed)) for feed in FEEDS}
+    return {feed: oldest(feed) for feed in FEEDS}
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,8 @@ class DailyJob:
     def run(self, run_time: datetime) -> int:
         """Load the database changes and each feed's oldest delivery. Returns the run's number."""
         run = self.warehouse.begin(run_time)
-        self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self.inbox, run))
+        with discarding_intermediates(run.spark):
+            self._execute(run, DATABASE_DIMENSIONS, oldest_pending(self.inbox, run))
         return run.number
 
     def catch_up(self, run_time: datetime) -> list[int]:
@@ -83,10 +91,11 @@ class DailyJob:
                 run = warehouse.begin(run_time)
                 done = {mark.table_name for mark in run.log if mark.run_time == run.time}
                 dimensions = [d for d in DATABASE_DIMENSIONS if d.history_table not in done]
-                files = oldest_pending(self.inbox, run)
-                if not dimensions and reduce(DataFrame.union, files.values()).isEmpty():
-                    return numbers
-                self._execute(run, dimensions, files)
+                with discarding_intermediates(run.spark):
+                    files = oldest_pending(self.inbox, run)
+                    if not dimensions and reduce(DataFrame.union, files.values()).isEmpty():
+                        return numbers
+                    self._execute(run, dimensions, files)
                 numbers.append(run.number)
 
     def replay(self) -> int:

@@ -9,6 +9,7 @@ from tellerhouse import model
 from tellerhouse.fraud import enrich
 from tellerhouse.fraud.report import report_rows
 from tellerhouse.model import ACCOUNTS, CARDS, CLIENTS, REPORT, TRANSACTIONS
+from tellerhouse.operators.asof import SlotGrid
 from tellerhouse.operators.scd2 import plan_changes
 from tellerhouse.plans.bank import RUN_TIME, Bank
 from tellerhouse.warehouse import loads
@@ -48,6 +49,23 @@ def test_a_report_joins_only_the_histories_that_its_suspects_reach(strained, tmp
     assert sizes == [1, 1, 1]
 
 
+def test_a_report_seeks_long_histories_only_among_its_suspects(strained, tmp_path, monkeypatch):
+    probes, probe = {}, SlotGrid.of
+
+    def noting(versions, key):
+        grid = probe(versions, key)
+        probes.setdefault(key, (versions.count(), grid is not None))
+        return grid
+
+    monkeypatch.setattr(SlotGrid, "of", noting)
+    cards = [(f"C{n}", f"A{n}", *ALWAYS) for n in (0, 0, *range(10))] + [(None, "A0", *ALWAYS)]
+    bank = small_bank(strained, tmp_path, **{CARDS.history_table: cards})
+    today = bank.transactions.where("day(trans_date) = 15")
+    assert_same_rows(report_rows(today, bank.histories, bank.blacklist), [EXPIRED_ACCOUNT_HIT] * 3)
+    assert probes["card_num"] == (3, True)
+    assert probes["account_num"] == probes["client"] == (1, False)
+
+
 def test_the_rules_of_a_day_s_report_do_not_scan_the_opening_facts(spark, tmp_path, monkeypatch):
     scanned = []
 

@@ -14,9 +14,9 @@ from tellerhouse.model import CARDS, LINES, OPEN_END, REPORT, TERMINALS, TRANSAC
 from tellerhouse.operators.scd2 import close_versions
 from tellerhouse.plans import loading
 from tellerhouse.plans.bank import RUN_TIME, Bank
-from tellerhouse.storage import small_table
+from tellerhouse.storage import matching, shared_folder, small_table
 from tellerhouse.warehouse import rollback
-from tellerhouse.warehouse.daily import load_pending
+from tellerhouse.warehouse.daily import DailyJob, load_pending
 from tests.support.banks import assert_same_rows, write_tables
 from tests.support.rows import ALWAYS, at, transaction
 
@@ -136,3 +136,23 @@ def test_versions_are_closed_in_one_scan_unless_that_would_shuffle_more(spark, s
         assert_same_rows(closed, expected)
         assert_same_rows(close_versions(stored, changes.limit(0), CARDS.key), history)
         assert scans(closed, CARDS.history_table) == n_scans
+
+
+def test_a_catch_up_lists_the_inbox_once_per_run(spark, tmp_path, written, monkeypatch):
+    def noting(frame: DataFrame) -> bool:
+        asked.append(frame)
+        return is_empty(frame)
+
+    asked, is_empty = [], type(spark.range(0)).isEmpty
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", noting)
+    paths = ["a/transactions_15012024.txt", "b/transactions_15012024.txt", "transactions_01022024"]
+    lines = [line(path, 2, "", "") for path in (*paths, paths[0], "transactions_undated.txt")]
+    bank = Bank(spark, write_tables(tmp_path, {LINES: lines}))
+    job = DailyJob(bank, bank.inbox, bank.new_warehouse())
+    set_aside = matching(spark, shared_folder(spark), "tellerhouse/pending-*")
+    assert job.catch_up(RUN_TIME) == [1, 2]
+    # Two runs list and read their files, and a last listing finds nothing.
+    assert sum(scans(frame, LINES) for frame in written + asked) == 5
+    assert matching(spark, shared_folder(spark), "tellerhouse/pending-*") == set_aside
+    ledger = job.warehouse.current().ledger().select("file_path", "run_no", "stored_rows")
+    assert_same_rows(ledger, zip(paths, (1, 1, 2), (2, 1, 1)))
